@@ -1,7 +1,8 @@
 """Local variables for column expressions.
 
 An expression is copied wherever it is used, and a copy inside an array function is evaluated for every
-element. Passing it through a one-element array evaluates it once and gives it a name.
+element. As the start value of a fold over no elements, it is evaluated once and handed to the fold's final
+step under a name.
 """
 
 from collections.abc import Callable
@@ -9,25 +10,23 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_UNCHANGED = "(value, ignored) -> value"
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)`, with `value` evaluated once."""
-    return F.get(F.transform(F.array(value), body), 0)
+    return F.aggregate(F.expr("array()"), value, lambda unchanged, _: unchanged, body)
 
 
 def sql_let(body: str, **values: str) -> str:
     """SQL for `body`, in which each of `values` is known by its name. Later values may use earlier ones."""
     for name, value in reversed(values.items()):
-        body = f"get(transform(array({value}), {name} -> {body}), 0)"
+        body = f"aggregate(array(), {value}, {_UNCHANGED}, {name} -> {body})"
     return body
 
 
 def sql_over(body: str, **columns: Column) -> Column:
-    """The SQL expression `body`, in which one or two `columns` are known by their names."""
-    function = {1: "transform", 2: "zip_with"}[len(columns)]
-    arrays = [F.array(column) for column in columns.values()]
-    return F.get(F.call_function(function, *arrays, F.expr(f"{_parameters(*columns)} -> {body}")), 0)
-
-
-def _parameters(*names: str) -> str:
-    return names[0] if len(names) == 1 else f"({', '.join(names)})"
+    """The SQL expression `body`, in which each of `columns` is known by its name."""
+    packed = F.struct(*(column.alias(name) for name, column in columns.items()))
+    unpacking = sql_let(body, **{name: f"packed.{name}" for name in columns})
+    return F.call_function("aggregate", F.expr("array()"), packed, F.expr(_UNCHANGED), F.expr(f"packed -> {unpacking}"))

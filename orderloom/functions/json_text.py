@@ -3,37 +3,39 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from orderloom.functions.binding import let
 from orderloom.functions.text import strip
 
 _FENCE = "```"
 
 
-def unfence(reply: Column | str) -> Column:
+def unfence(reply: Column) -> Column:
     """A reply without outer white space and, if it opens with a code fence, only the first fenced block.
 
     A null reply counts as empty.
     """
     text = strip(F.ifnull(reply, F.lit("")))
     block = F.regexp_replace(F.split_part(text, F.lit(_FENCE), F.lit(2)), "^json", "")
-    return F.when(text.startswith(_FENCE), strip(block)).otherwise(text)
+    already_bare = reply.startswith("{") & reply.endswith("}")
+    return F.when(already_bare, reply).when(text.startswith(_FENCE), strip(block)).otherwise(text)
 
 
-def json_object(text: Column | str, struct_type: str) -> Column:
-    """Text that is exactly one JSON object, as a struct; null for anything else.
+def json_object(text: Column | str) -> Column:
+    """Text that is exactly one JSON object, as a variant; null for anything else.
 
-    A field of the wrong JSON type is null without spoiling its neighbours, and a string field takes any value
-    as text. Spark's parsers stop after the first complete value and would overlook whatever follows it, so
-    the text is parsed as the first item of a list whose second item must turn out to be the text's hash.
+    Spark's parsers stop after the first complete value and overlook whatever follows it. Text is one whole
+    value only if it makes a list of one item, and with another item after it a list of two.
     """
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')))
 
-    def first_item(items: Column) -> Column:
-        intact = F.try_variant_get(items, "$[1]", "string") == seal
-        return F.when(intact, F.try_variant_get(items, "$[0]", struct_type))
+    def items(ending: str) -> Column:
+        return F.json_array_length(F.concat(F.lit("["), text, F.lit(ending)))
 
-    return let(sealed, first_item)
+    opens_object = F.rlike(text, F.lit(r"^\s*\{"))
+    return F.when(opens_object & (items("]") == 1) & (items(",0]") == 2), F.try_parse_json(text))
+
+
+def json_field(body: Column | str, path: str, data_type: str = "string") -> Column:
+    """A field of a variant. Text takes any JSON value; a part of another type that does not fit is null."""
+    return F.try_variant_get(body, f"$.{path}", data_type)
 
 
 def json_text(value: Column | str) -> Column:

@@ -1,50 +1,52 @@
 """The three JSON messages that agents exchange (request, report, correction) as typed structs."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from orderloom.functions.json_text import json_field
 from orderloom.functions.numbers import AMOUNT, PRICE, QUANTITY, read_number
 
-# Each field's name here, its name in JSON, and its type.
-_LINE_FIELDS = (
-    ("description_raw", "descrizione_raw", "string"),
-    ("product_code", "codice", "string"),
-    ("description", "descrizione", "string"),
-    ("quantity", "quantita", QUANTITY),
-    ("unit", "unita", "string"),
-    ("unit_price", "prezzo_unitario", PRICE),
-    ("amount", "importo", AMOUNT),
-)
-_HEADER_FIELDS = (
-    ("kind", "tipo", "string"),
-    ("confidence", "confidenza", "double"),
-    ("customer_raw", "cliente_raw", "string"),
-    ("vat_number", "partita_iva", "string"),
-    ("customer_ref", "riferimento_cliente", "string"),
-    ("order_date_raw", "data_ordine", "string"),
-    ("declared_total", "totale", AMOUNT),
-    ("notes", "note", "string"),
-    ("answer", "risposta", "string"),
-    ("reason", "motivo", "string"),
-    ("source", "fonte", "string"),
-)
-
-LINE_COLUMNS = [name for name, _, _ in _LINE_FIELDS]
+# Each field's name here, with its name in JSON and its type.
+_LINE_FIELDS = {
+    "description_raw": ("descrizione_raw", "string"),
+    "product_code": ("codice", "string"),
+    "description": ("descrizione", "string"),
+    "quantity": ("quantita", QUANTITY),
+    "unit": ("unita", "string"),
+    "unit_price": ("prezzo_unitario", PRICE),
+    "amount": ("importo", AMOUNT),
+}
+_HEADER_FIELDS = {
+    "kind": ("tipo", "string"),
+    "confidence": ("confidenza", "double"),
+    "customer_raw": ("cliente_raw", "string"),
+    "vat_number": ("partita_iva", "string"),
+    "customer_ref": ("riferimento_cliente", "string"),
+    "order_date_raw": ("data_ordine", "string"),
+    "declared_total": ("totale", AMOUNT),
+    "notes": ("note", "string"),
+    "answer": ("risposta", "string"),
+    "reason": ("motivo", "string"),
+    "source": ("fonte", "string"),
+}
+_LINES_KEY = "righe"
+
+LINE_COLUMNS = tuple(_LINE_FIELDS)
 GENERATED_NUMBER_PREFIX = "ORD-"
 
 
 def _request_type(field_pattern: str, lines_name: str) -> str:
     header, line = (
-        ", ".join(field_pattern.format(name=name, key=key, type=data_type) for name, key, data_type in fields)
+        ", ".join(field_pattern.format(name=name, key=key, type=kind) for name, (key, kind) in fields.items())
         for fields in (_HEADER_FIELDS, _LINE_FIELDS)
     )
     return f"struct<{header}, {lines_name} array<struct<{line}>>>"
 
 
 REQUEST_TYPE = _request_type("{name} {type}", "lines")
-REQUEST_JSON_TYPE = _request_type("{key} {type}", "righe")
-# Agents sometimes quote their numbers, so a reply is first read with every value as text.
-REQUEST_TEXT_TYPE = _request_type("{key} string", "righe")
+REQUEST_JSON_TYPE = _request_type("{key} {type}", _LINES_KEY)
 
 REPORT_TYPE = f"""struct<
     validation_status string,
@@ -62,38 +64,48 @@ REPORT_TYPE = f"""struct<
         total_errors int, blocking_issues array<string>, review_required array<string>,
         recommended_action string, notes string>>"""
 
-# The part of a report that most readers need.
-VERDICT_TYPE = "struct<validation_status string, customer_validation struct<matched_customer_id string>>"
-
 CORRECTION_TYPE = f"""struct<
     correctable boolean, request {REQUEST_TYPE}, changes array<string>, lines_changed int, blockers string,
     reason string>"""
-CORRECTION_TEXT_TYPE = f"""struct<
-    correggibile variant, ordine_corretto {REQUEST_TEXT_TYPE}, correzioni_applicate array<string>,
-    motivo_non_correggibile string>"""
 
 
-def _typed_fields(texts: Column, fields: tuple[tuple[str, str, str], ...]) -> list[Column]:
-    return [
-        (texts[key] if data_type == "string" else read_number(texts[key], data_type)).alias(name)
-        for name, key, data_type in fields
-    ]
+def _typed(text: Column, data_type: str) -> Column:
+    """Agents sometimes quote their numbers, so every value is first taken as text."""
+    return text if data_type == "string" else read_number(text, data_type)
+
+
+def header_field(body: Column | str, name: str) -> Column:
+    """One header field of the request in a variant."""
+    key, data_type = _HEADER_FIELDS[name]
+    return _typed(json_field(body, key), data_type)
+
+
+def line_texts(body: Column | str, columns: Sequence[str] = LINE_COLUMNS) -> Column:
+    """The lines of the request in a variant, with the given fields still as text. Null without a list of lines."""
+    fields = ", ".join(f"{_LINE_FIELDS[name][0]} string" for name in columns)
+    return json_field(body, _LINES_KEY, f"array<struct< {fields} >>")
+
+
+def typed_line(texts: Column, columns: Sequence[str] = LINE_COLUMNS) -> list[Column]:
+    """One element of `line_texts` as typed columns."""
+    return [_typed(texts[_LINE_FIELDS[name][0]], _LINE_FIELDS[name][1]).alias(name) for name in columns]
 
 
-def typed_line(texts: Column) -> list[Column]:
-    """One line of a `REQUEST_TEXT_TYPE` value as the `LINE_COLUMNS`."""
-    return _typed_fields(texts, _LINE_FIELDS)
+def typed_lines(body: Column | str, columns: Sequence[str] = LINE_COLUMNS) -> Column:
+    """The lines of the request in a variant. The array is never null, and neither is any one line."""
+    lines = F.transform(line_texts(body, columns), lambda texts: F.struct(*typed_line(texts, columns)))
+    return F.ifnull(lines, F.array())
 
 
-def typed_request(texts: Column) -> Column:
-    """A `REQUEST_TEXT_TYPE` value as a request. Its lines are never null, and neither is any one line."""
-    lines = F.transform(texts["righe"], lambda line: F.struct(*typed_line(line)))
-    return F.struct(*_typed_fields(texts, _HEADER_FIELDS), F.coalesce(lines, F.array()).alias("lines"))
+def typed_request(body: Column | str, line_columns: Sequence[str] = LINE_COLUMNS) -> Column:
+    """The request in a variant. Most of the work is in the lines, so a reader may ask for fewer of their fields."""
+    header = (header_field(body, name).alias(name) for name in _HEADER_FIELDS)
+    return F.struct(*header, typed_lines(body, line_columns).alias("lines"))
 
 
 def new_request(lines: Column, **header: Column) -> Column:
     """A request with the given header fields; the others are null."""
-    fields = (header.get(name, F.lit(None)).cast(kind).alias(name) for name, _, kind in _HEADER_FIELDS)
+    fields = (header.get(name, F.lit(None)).cast(kind).alias(name) for name, (_, kind) in _HEADER_FIELDS.items())
     return F.struct(*fields, lines.alias("lines"))
 
 

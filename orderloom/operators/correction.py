@@ -156,8 +156,8 @@ def correct_by_rules(request: Column, report: Column, attempt: Column | None = N
     its blockers and reason.
     """
     given = F.struct(report.alias("report"), _hints(request["notes"]).alias("hints"), *_normalized_header(request))
-    verdict = f"get(zip_with(array({_BLOCKERS_FOUND}), array({_CHANGES}), (blockers, changes) -> {_VERDICT}), 0)"
-    return sql_over(sql_let(verdict, drafts=_DRAFTS), request=request, given=given)
+    verdict = sql_let(_VERDICT, drafts=_DRAFTS, blockers=_BLOCKERS_FOUND, changes=_CHANGES)
+    return sql_over(verdict, request=request, given=given)
 
 
 def correct_invalid(validated: DataFrame) -> DataFrame:

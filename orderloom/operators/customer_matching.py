@@ -48,11 +48,9 @@ def _closest_names(directory: DataFrame, min_similarity: float) -> DataFrame:
     exact = names.where("asked AND holders > 0").selectExpr(
         "text AS wanted_text", "text AS known_text", "1D AS similarity"
     )
-    near = similar_texts(
-        names.where("holders = 0").select("text"), names.where("holders > 0").select("text"), min_similarity
-    )
+    near = similar_texts(names.selectExpr("text", "holders = 0 AS wanted"), min_similarity)
     place = F.rank().over(Window.partitionBy("wanted_text").orderBy(F.desc("similarity")))
-    best = near.withColumn("place", place).where("place = 1").drop("place")
+    best = near.withColumn("place", place).where("place = 1").drop("place").distinct()
     return exact.unionByName(best).withColumnRenamed("wanted_text", "_name")
 
 

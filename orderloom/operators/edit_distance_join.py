@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 from orderloom.operators.relational import lookup
 from orderloom.sources.storage import checkpointed
 
+# A block is crowded with more texts than this on both sides. Inputs with few pairs in all are not checked for that.
 CROWD_SIZE = 200
+FEW_PAIRS = 5_000_000
 
 
 def _cut(blocks: DataFrame) -> DataFrame:
@@ -49,13 +51,13 @@ def _cut(blocks: DataFrame) -> DataFrame:
     )
 
 
-def _blocks_by_length(wanted: DataFrame, known: DataFrame, similarity: Fraction, longest: int) -> DataFrame:
+def _blocks_by_length(texts: DataFrame, similarity: Fraction, longest: int) -> DataFrame:
+    """A known text is in the block of its length, and a wanted one in those of all lengths within its reach."""
     kept, whole = similarity.numerator, similarity.denominator
-    reachable = f"sequence((length(text) * {kept} + {whole - 1}) div {whole}, length(text) * {whole} div {kept})"
+    reach = f"sequence((length(text) * {kept} + {whole - 1}) div {whole}, length(text) * {whole} div {kept})"
     return (
-        wanted.selectExpr("text", "true AS wanted", f"explode({reachable}) AS block")
+        texts.selectExpr("text", "wanted", f"explode(if(wanted, {reach}, array(length(text)))) AS block")
         .where(f"block <= {longest}")
-        .unionByName(known.selectExpr("text", "false AS wanted", "bigint(length(text)) AS block"))
         .selectExpr("*", f"int(block * {whole - kept} div {kept}) AS edits", "text AS rest", "int(block) AS span")
     )
 
@@ -72,32 +74,36 @@ def _meetings(blocks: DataFrame) -> DataFrame:
     return wanted.join(known, "block").drop("block")
 
 
+def _meetings_without_crowds(blocks: DataFrame, crowd_size: int) -> DataFrame:
+    settled = []
+    while not (crowded := checkpointed(_crowded(blocks, crowd_size))).isEmpty():
+        settled.append(_meetings(lookup(blocks, crowded, "block", "left_anti")))
+        blocks = _cut(checkpointed(lookup(blocks, crowded, "block", "left_semi").distinct()))
+    return reduce(DataFrame.unionByName, settled, _meetings(blocks))
+
+
 def similar_texts(
-    wanted: DataFrame, known: DataFrame, min_similarity: float, crowd_size: int = CROWD_SIZE
+    texts: DataFrame, min_similarity: float, crowd_size: int = CROWD_SIZE, few_pairs: int = FEW_PAIRS
 ) -> DataFrame:
-    """All distinct (`wanted_text`, `known_text`, `similarity`) with at least the given similarity.
+    """Every (`wanted_text`, `known_text`, `similarity`) with at least the given similarity, some more than once.
 
-    Similarity is 1 minus the Levenshtein distance divided by the longer length. Both inputs have one column,
-    `text`, of distinct non-empty values, and are read several times.
+    Similarity is 1 minus the Levenshtein distance divided by the longer length. The input has distinct non-empty
+    values of `text`, each either `wanted` or not, which makes it known. It is read several times.
     """
     threshold = Fraction(str(min_similarity))
     if not 0 < threshold <= 1:
         raise ValueError(f"min_similarity must be above 0 and at most 1, not {min_similarity}")
-    longest = known.agg(F.max(F.length("text"))).first()[0] or 0
-    blocks = _cut(_blocks_by_length(wanted, known, threshold, longest))
-    candidates = []
-    while not (crowded := checkpointed(_crowded(blocks, crowd_size))).isEmpty():
-        candidates.append(_meetings(lookup(blocks, crowded, "block", "left_anti")))
-        blocks = _cut(checkpointed(lookup(blocks, crowded, "block", "left_semi").distinct()))
-    candidates.append(_meetings(blocks))
+    pair_count, longest = texts.selectExpr(
+        "double(count_if(wanted)) * count_if(NOT wanted)", "zeroifnull(max(length(text)) FILTER (WHERE NOT wanted))"
+    ).first()
+    blocks = _cut(_blocks_by_length(texts, threshold, longest))
+    candidates = _meetings(blocks) if pair_count <= few_pairs else _meetings_without_crowds(blocks, crowd_size)
 
     slack = 1 - threshold
     allowed_edits = f"int(longer * {slack.numerator} div {slack.denominator})"
     return (
-        reduce(DataFrame.unionByName, candidates)
-        .selectExpr("*", "greatest(length(wanted_text), length(known_text)) AS longer")
+        candidates.selectExpr("*", "greatest(length(wanted_text), length(known_text)) AS longer")
         .selectExpr("*", f"levenshtein(wanted_text, known_text, {allowed_edits}) AS distance")
         .where("distance >= 0")
         .selectExpr("wanted_text", "known_text", "1 - distance / longer AS similarity")
-        .distinct()
     )

@@ -10,10 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import date_key, iso_date, year_month
-from orderloom.functions.messages import order_number, typed_line
+from orderloom.functions.json_text import json_object
+from orderloom.functions.messages import header_field, line_texts, order_number, typed_line
 from orderloom.functions.numbers import AMOUNT, PRICE, QUANTITY
 from orderloom.operators import silver
-from orderloom.operators.relational import lookup
+from orderloom.operators.relational import lookup, with_elements
 from orderloom.sources.logs import JSON_OPTIONS
 from orderloom.vocabulary import DOCUMENT_ORIGIN, HISTORY_ORIGIN
 
@@ -69,20 +70,19 @@ def document_order_key() -> Column:
 
 def document_lines(final_orders: DataFrame, run_time: datetime | None = None, *carried: str) -> DataFrame:
     """One row per line of Silver's final orders. Amounts are copied, never recomputed."""
-    order = F.col("order_texts")
-    headers = silver.with_order_texts(silver.with_verdict(final_orders)).select(
+    headers = silver.with_order_body(silver.with_verdict(final_orders)).select(
         "document_id",
         "customer_id",
         "report_status",
         document_order_key(),
-        order_number(order["riferimento_cliente"]).alias("order_number"),
-        iso_date(order["data_ordine"]).alias("order_date"),
-        F.coalesce(order["fonte"], "file_name").alias("source_document"),
+        order_number(header_field("body", "customer_ref")).alias("order_number"),
+        iso_date(header_field("body", "order_date_raw")).alias("order_date"),
+        F.ifnull(header_field("body", "source"), "file_name").alias("source_document"),
         F.lit(run_time).cast("timestamp").alias("processed_at"),
-        order["righe"].alias("lines"),
+        line_texts("body").alias("lines"),
         *carried,
     )
-    lines = headers.selectExpr("*", "posexplode(lines) AS (position, line)").select("*", *typed_line(F.col("line")))
+    lines = with_elements(headers, "lines", "line").select("*", *typed_line(F.col("line")))
     return lines.selectExpr(
         "concat(document_id, '-', position) AS line_id",
         "order_key",
@@ -126,8 +126,8 @@ def merge_origins(final_orders: DataFrame, history: DataFrame, run_time: datetim
     A document's line id holds a hyphen, so it can equal a history id only as a negative number, which takes an
     empty document id. Checking the lines of that one document spares a shuffle of the whole fact.
     """
-    nameless = silver.with_order_texts(final_orders.where("document_id = ''"))
-    taken = nameless.selectExpr("posexplode(order_texts.righe)").where("pos > 0").selectExpr("-bigint(pos) AS line_id")
+    nameless = final_orders.where("document_id = ''").select(F.posexplode(line_texts(json_object("order_json"), [])))
+    taken = nameless.where("pos > 0").selectExpr("-bigint(pos) AS line_id")
     uncontested = history.join(F.broadcast(taken), "line_id", "left_anti")
     return document_lines(final_orders, run_time).unionByName(history_lines(uncontested))
 

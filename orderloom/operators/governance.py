@@ -2,13 +2,12 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.functions.binding import let
 from orderloom.functions.dates import seconds_between, utc_date, year_month
-from orderloom.functions.json_text import json_object
-from orderloom.functions.messages import REQUEST_TEXT_TYPE, typed_request
+from orderloom.functions.json_text import json_field, json_object
+from orderloom.functions.messages import typed_lines, typed_request
 from orderloom.functions.numbers import TOTAL, ratio
 from orderloom.operators import silver
 from orderloom.operators.master_data import with_masters
@@ -131,10 +130,8 @@ def revalidation(
     final_orders: DataFrame, customers: DataFrame, products: DataFrame, rules: RuleBook = STANDARD_RULES
 ) -> DataFrame:
     """Set the hosted validator's verdicts against the written rules and today's master data."""
-    readable = silver.with_order_texts(silver.with_verdict(final_orders)).dropna(subset="order_texts")
-    orders = readable.select(
-        "document_id", "report_status", "customer_id", typed_request(F.col("order_texts")).alias("request")
-    )
+    readable = silver.with_order_body(silver.with_verdict(final_orders)).where("body IS NOT NULL")
+    orders = readable.select("document_id", "report_status", "customer_id", typed_request("body").alias("request"))
     return rules.validate(with_masters(checkpointed(orders), customers, products)).selectExpr(
         "document_id",
         "report_status AS recorded_status",
@@ -147,20 +144,18 @@ def revalidation(
     )
 
 
-def _lines_of(order_json: str) -> Column:
-    return let(json_object(order_json, REQUEST_TEXT_TYPE), lambda texts: typed_request(texts)["lines"])
-
-
 def correction_invariants(validations: DataFrame, corrections: DataFrame) -> DataFrame:
     """Compare each corrected order with its rejected original: lines, codes and valid lines must stay."""
     corrected = silver.winners(silver.corrected_orders(corrections))
     originals = keep_greatest(
         rejections(validations).select("document_id", "landed_at", "order_json", "validation_json"), ["document_id"]
     )
-    report = json_object("validation_json", "struct<line_validations array<struct<line_number int, status string>>>")
-    before = originals.select("document_id", _lines_of("order_json").alias("before"), report.alias("report"))
-    after = corrected.select("document_id", _lines_of("order_json").alias("after"))
-    same = " AND ".join(f"a.{name} <=> b.{name}" for name in ("product_code", "quantity", "unit", "unit_price", "amount"))
+    compared = ("product_code", "quantity", "unit", "unit_price", "amount")
+    lines = typed_lines(json_object("order_json"), compared)
+    statuses = json_field(json_object("validation_json"), "line_validations", "array<struct<line_number int, status string>>")
+    before = originals.select("document_id", lines.alias("before"), statuses.alias("statuses"))
+    after = corrected.select("document_id", lines.alias("after"))
+    same = " AND ".join(f"a.{name} <=> b.{name}" for name in compared)
     return (
         before.join(after, "document_id")
         .selectExpr(
@@ -170,7 +165,7 @@ def correction_invariants(validations: DataFrame, corrections: DataFrame) -> Dat
             f"""slice(zip_with(before, after, (a, b) ->
                     struct(NOT ({same}) AS changed, NOT a.product_code <=> b.product_code AS recoded)
                 ), 1, least(size(before), size(after))) AS pairs""",
-            "ifnull(filter(report.line_validations, line -> line.status = 'VALID').line_number, array()) AS valid",
+            "ifnull(filter(statuses, line -> line.status = 'VALID').line_number, array()) AS valid",
         )
         .selectExpr("*", "array_compact(transform(pairs, (pair, i) -> if(pair.changed, i + 1, NULL))) AS changed")
         .selectExpr(

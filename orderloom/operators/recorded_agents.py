@@ -5,8 +5,10 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.functions.binding import let
+from orderloom.functions.json_text import json_object, unfence
 from orderloom.operators.loop import MAX_ATTEMPTS, run_loop, with_owed_call
-from orderloom.operators.replies import NEWEST_FIRST, read_correction, read_report
+from orderloom.operators.replies import NEWEST_FIRST, as_correction, as_report
 from orderloom.vocabulary import CORRECTION_STAGE, VALIDATION_STAGE
 
 
@@ -25,19 +27,20 @@ def newest_replies(max_attempts: int = MAX_ATTEMPTS) -> list[Column]:
     ]
 
 
-def _recorded(stage: str, attempt: Column, read: Callable[[Column], Column]) -> Column:
+def _recorded(stage: str, attempt: Column, read: Callable[[Column, Column], Column]) -> Column:
     call = F.get(f"{stage}_replies", attempt)
-    return F.when(call.isNotNull(), read(call["reply"]))
+    message = let(unfence(call["reply"]), lambda text: let(json_object(text), lambda body: read(text, body)))
+    return F.when(call.isNotNull(), message)
 
 
 def recorded_validator(request: Column, attempt: Column) -> Column:
     """A validator for rows that have their `newest_replies`."""
-    return _recorded(VALIDATION_STAGE, attempt, read_report)["report"]
+    return _recorded(VALIDATION_STAGE, attempt, as_report)
 
 
 def recorded_corrector(request: Column, report: Column, attempt: Column) -> Column:
     """A corrector for rows that have their `newest_replies`."""
-    return _recorded(CORRECTION_STAGE, attempt, read_correction)["correction"]
+    return _recorded(CORRECTION_STAGE, attempt, as_correction)
 
 
 def replay(recorded: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:

@@ -41,6 +41,15 @@ def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def with_elements(rows: DataFrame, array: str, name: str) -> DataFrame:
+    """One row per element of a dear array, with its `position` from 0.
+
+    A plain explode makes Spark add a filter on the array's size, which computes the array two more times.
+    """
+    exploded = rows.selectExpr("*", f"posexplode_outer({array}) AS (position, {name})")
+    return exploded.where("position IS NOT NULL").drop(array)
+
+
 def with_grand_total(groups: DataFrame, label: str, maxima: Sequence[str] = ()) -> DataFrame:
     """Add a row labelled `ALL`, even to an empty frame. It sums every column but the `maxima`."""
     both_levels = groups.withColumn(label, F.explode(F.array(label, F.lit(ALL))))

@@ -4,106 +4,70 @@ A model may fence its JSON, cut it off or answer in prose. No reply stops a job:
 that hands the document to a person.
 """
 
-from collections.abc import Callable
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.binding import let
-from orderloom.functions.json_text import json_object, unfence
-from orderloom.functions.messages import CORRECTION_TEXT_TYPE, REPORT_TYPE, REQUEST_TEXT_TYPE, typed_request
-from orderloom.operators.relational import keep_greatest
+from orderloom.functions.json_text import json_field, json_object, unfence
+from orderloom.functions.messages import LINE_COLUMNS, REPORT_TYPE, typed_request
+from orderloom.operators.relational import keep_greatest, with_computed, with_elements
 from orderloom.vocabulary import CORRECTION_STAGE, HUMAN, INVALID, VALIDATION_STAGE
 
 EXCERPT_LENGTH = 300
 NEWEST_FIRST = ("received_at", "reply_id")
 
 
-def _reading(
-    reply: Column | str,
-    struct_type: str,
-    fallback: Callable[[Column], dict[str, Column]],
-    message: Callable[[Column], Column],
-) -> Column:
-    """A struct of `parsed`, `raw_excerpt` and the `message` made from the reply's JSON object.
+def _or_else(body: Column, **fields: Column) -> Column:
+    """A reply's JSON object, or one with the given fields if the reply has none."""
+    return F.ifnull(body, F.to_variant_object(F.struct(*(value.alias(key) for key, value in fields.items()))))
 
-    For an unreadable reply, `fallback` turns a complaint into the fields of the object that stands in for it.
-    """
 
-    def from_text(text: Column) -> Column:
-        excerpt = text.substr(1, EXCERPT_LENGTH)
-        fields = fallback(F.concat(F.lit("Unreadable reply: "), excerpt))
-        stand_in = F.to_variant_object(F.struct(*(value.alias(name) for name, value in fields.items())))
-        return let(
-            json_object(text, struct_type),
-            lambda body: F.struct(
-                body.isNotNull().alias("parsed"),
-                F.when(body.isNull(), excerpt).alias("raw_excerpt"),
-                message(F.coalesce(body, stand_in.cast(struct_type))),
-            ),
-        )
-
-    return let(unfence(reply), from_text)
-
-
-def read_request(reply: Column | str) -> Column:
-    """A reply read as a `request`. An unreadable one is a request for a person, with confidence 0."""
-    return _reading(
-        reply,
-        REQUEST_TEXT_TYPE,
-        lambda complaint: {"tipo": F.lit(HUMAN), "confidenza": F.lit(0)},
-        lambda body: let(body, typed_request).alias("request"),
-    )
+def _complaint(text: Column) -> Column:
+    return F.concat(F.lit("Unreadable reply: "), text.substr(1, EXCERPT_LENGTH))
 
 
-def read_report(reply: Column | str) -> Column:
-    """A reply read as a validation `report`. An unreadable one rejects the order, with one error."""
-    return _reading(
-        reply,
-        REPORT_TYPE,
-        lambda complaint: {"validation_status": F.lit(INVALID), "errors": F.array(complaint)},
-        lambda body: body.alias("report"),
-    )
+def as_report(text: Column, body: Column) -> Column:
+    """The report in a cleaned reply with the JSON object `body`. An unreadable one rejects the order."""
+    return _or_else(body, validation_status=F.lit(INVALID), errors=F.array(_complaint(text))).try_cast(REPORT_TYPE)
 
 
-def _typed_correction(body: Column) -> Column:
-    correctable = F.to_json(body["correggibile"]).eqNullSafe("true")
-    corrected = body["ordine_corretto"]
+def as_correction(text: Column, body: Column) -> Column:
+    """The correction in a cleaned reply with the JSON object `body`. Anything but the verdict `true` is a refusal.
+
+    Its `request` is null where the current order stands.
+    """
+    correctable = F.to_json(json_field(body, "correggibile", "variant")).eqNullSafe("true")
+    has_order = json_field(body, "ordine_corretto", "struct<tipo string>").isNotNull()
+    order = let(json_field(body, "ordine_corretto", "variant"), lambda corrected: typed_request(corrected))
     return F.struct(
         correctable.alias("correctable"),
-        F.when(correctable & corrected.isNotNull(), typed_request(corrected)).alias("request"),
-        F.coalesce(body["correzioni_applicate"], F.array()).alias("changes"),
+        F.when(correctable & has_order, order).alias("request"),
+        F.ifnull(json_field(body, "correzioni_applicate", "array<string>"), F.array()).alias("changes"),
         F.lit(None).cast("int").alias("lines_changed"),
         F.lit(None).cast("string").alias("blockers"),
-        body["motivo_non_correggibile"].alias("reason"),
+        F.when(body.isNull(), _complaint(text)).otherwise(json_field(body, "motivo_non_correggibile")).alias("reason"),
     )
 
 
-def read_correction(reply: Column | str) -> Column:
-    """A reply read as a `correction`. Anything but the JSON verdict `true` is a refusal.
-
-    The correction's `request` is null where the current order stands.
-    """
-    return _reading(
-        reply,
-        CORRECTION_TEXT_TYPE,
-        lambda complaint: {"motivo_non_correggibile": complaint},
-        lambda body: let(body, _typed_correction).alias("correction"),
+def _with_body(replies: DataFrame) -> DataFrame:
+    """Clean `reply`, and add its JSON object as `body`, whether it has one, and otherwise a `raw_excerpt`."""
+    cleaned = replies.withColumn("reply", unfence(F.col("reply")))
+    return with_computed(cleaned, "body", json_object("reply")).selectExpr(
+        "*", "body IS NOT NULL AS parsed", f"if(body IS NULL, left(reply, {EXCERPT_LENGTH}), NULL) AS raw_excerpt"
     )
 
 
-def _with_reading(replies: DataFrame, read: Callable[[str], Column]) -> DataFrame:
-    return replies.select("*", F.inline(F.array(read("reply")))).drop("reply")
-
-
 def latest_per_document(extraction_replies: DataFrame) -> DataFrame:
     """The newest reply of each document."""
     return keep_greatest(extraction_replies, ["document_id"], NEWEST_FIRST)
 
 
-def parse_requests(replies: DataFrame) -> DataFrame:
-    """Replace each row's `reply` by `parsed`, `raw_excerpt` and `request`."""
-    return _with_reading(replies, read_request)
+def parse_requests(replies: DataFrame, line_columns: Sequence[str] = LINE_COLUMNS) -> DataFrame:
+    """Replace `reply` by `parsed`, `raw_excerpt` and `request`. An unreadable one is a request for a person."""
+    read = _with_body(replies).withColumn("body", _or_else(F.col("body"), tipo=F.lit(HUMAN), confidenza=F.lit(0)))
+    return read.withColumn("request", typed_request("body", line_columns)).drop("reply", "body")
 
 
 def request_headers(requests: DataFrame) -> DataFrame:
@@ -122,7 +86,7 @@ def request_headers(requests: DataFrame) -> DataFrame:
 
 def request_lines(requests: DataFrame, *carried: str) -> DataFrame:
     """One row per line, numbered from 1, with `document_id` and the `carried` columns of its request."""
-    lines = requests.selectExpr("document_id", *carried, "posexplode(request.lines) AS (position, line)")
+    lines = with_elements(requests.select("document_id", *carried, "request.lines"), "lines", "line")
     return lines.selectExpr("document_id", *carried, "position + 1 AS line_number", "line.*")
 
 
@@ -131,9 +95,10 @@ def review_reply_summaries(review_replies: DataFrame) -> DataFrame:
     call = ["document_id", "stage", "attempt"]
 
     def newest(stage: str) -> DataFrame:
-        return keep_greatest(review_replies.where(F.col("stage") == stage), call, NEWEST_FIRST)
+        return _with_body(keep_greatest(review_replies.where(F.col("stage") == stage), call, NEWEST_FIRST))
 
-    reports = _with_reading(newest(VALIDATION_STAGE), read_report).selectExpr(
+    reply = F.col("reply"), F.col("body")
+    reports = newest(VALIDATION_STAGE).withColumn("report", as_report(*reply)).selectExpr(
         *call,
         "parsed",
         "report.validation_status",
@@ -142,7 +107,7 @@ def review_reply_summaries(review_replies: DataFrame) -> DataFrame:
         "zeroifnull(array_size(report.warnings)) AS warning_count",
         "raw_excerpt",
     )
-    corrections = _with_reading(newest(CORRECTION_STAGE), read_correction).selectExpr(
+    corrections = newest(CORRECTION_STAGE).withColumn("correction", as_correction(*reply)).selectExpr(
         *call,
         "parsed",
         "correction.correctable",

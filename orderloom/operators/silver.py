@@ -5,9 +5,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.json_text import json_object, json_text
-from orderloom.functions.messages import REQUEST_TEXT_TYPE, VERDICT_TYPE, sourced_json_struct
-from orderloom.functions.numbers import AMOUNT, read_number, total_of
+from orderloom.functions.json_text import json_field, json_object, json_text
+from orderloom.functions.messages import sourced_json_struct, typed_lines
+from orderloom.functions.numbers import total_of
 from orderloom.functions.text import null_if_empty
 from orderloom.operators.relational import keep_greatest, with_computed
 from orderloom.vocabulary import CORRECTED, MANUAL, VALID, WARNING
@@ -80,26 +80,20 @@ def final_orders(validations: DataFrame, corrections: DataFrame) -> DataFrame:
 
 def with_verdict(orders: DataFrame) -> DataFrame:
     """Add `report_status` and `customer_id` from `validation_json`. An unreadable report counts as valid."""
-    return (
-        orders.withColumn("_verdict", json_object("validation_json", VERDICT_TYPE))
-        .withColumns(
-            {
-                "report_status": F.ifnull("_verdict.validation_status", F.lit(VALID)),
-                "customer_id": null_if_empty(F.col("_verdict.customer_validation.matched_customer_id")),
-            }
-        )
-        .drop("_verdict")
-    )
+    verdict = {
+        "report_status": F.ifnull(json_field("_report", "validation_status"), F.lit(VALID)),
+        "customer_id": null_if_empty(json_field("_report", "customer_validation.matched_customer_id")),
+    }
+    return orders.withColumn("_report", json_object("validation_json")).withColumns(verdict).drop("_report")
 
 
-def with_order_texts(orders: DataFrame) -> DataFrame:
-    """Add `order_texts`: `order_json` as a `REQUEST_TEXT_TYPE` value, null if it is not a JSON object."""
-    return with_computed(orders, "order_texts", json_object("order_json", REQUEST_TEXT_TYPE))
+def with_order_body(orders: DataFrame) -> DataFrame:
+    """Add `body`: `order_json` as a variant, null if it is not a JSON object."""
+    return with_computed(orders, "body", json_object("order_json"))
 
 
 def with_order_totals(orders: DataFrame) -> DataFrame:
-    """Add `line_count` and `revenue` from `order_json`, of which only the amounts are extracted."""
-    lines = json_object("order_json", "struct<righe array<struct<importo string>>>")["righe"]
-    amounts = F.coalesce(F.transform(lines, lambda line: read_number(line["importo"], AMOUNT)), F.array())
+    """Add `line_count` and `revenue` from `order_json`."""
+    amounts = typed_lines(json_object("order_json"), ["amount"])["amount"]
     totals = {"line_count": F.size("_amounts"), "revenue": total_of("_amounts")}
     return orders.withColumn("_amounts", amounts).withColumns(totals).drop("_amounts")

@@ -183,9 +183,8 @@ class RuleBook:
     line_rules: Sequence[Rule] = line_rules()
 
     def __call__(self, request: Column, attempt: Column | None = None) -> Column:
-        findings = f"array({_broken(self.header_rules)}), array({self._line_findings()})"
-        report = sql_let(_REPORT, found=_FOUND)
-        return _on_order(f"get(zip_with({findings}, (header_findings, line_findings) -> {report}), 0)", request)
+        findings = {"header_findings": _broken(self.header_rules), "line_findings": self._line_findings()}
+        return _on_order(sql_let(_REPORT, **findings, found=_FOUND), request)
 
     def findings(self, request: Column) -> Column:
         """All findings on an order in one array, those on the header first."""

@@ -1,9 +1,11 @@
 """Intake: from agent replies or inbox documents to the ERP export, the operator's outbox and the review queue."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderloom.functions.messages import LINE_COLUMNS
 from orderloom.operators import document_requests, erp, notices, replies, routing
 from orderloom.operators.customer_matching import with_customer
 from orderloom.operators.loop import MAX_ATTEMPTS, Validator, run_loop
@@ -51,9 +53,9 @@ class IntakeOutputs:
         )
 
 
-def read_requests(extraction_replies: DataFrame) -> DataFrame:
+def read_requests(extraction_replies: DataFrame, line_columns: Sequence[str] = LINE_COLUMNS) -> DataFrame:
     """Each document's newest reply, parsed and routed."""
-    return routing.route_requests(replies.parse_requests(replies.latest_per_document(extraction_replies)))
+    return routing.route_requests(replies.parse_requests(replies.latest_per_document(extraction_replies), line_columns))
 
 
 def process_orders(

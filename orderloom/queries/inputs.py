@@ -60,6 +60,11 @@ class Inputs:
     def requests(self) -> DataFrame:
         return read_requests(self.table(schemas.EXTRACTION_REPLIES))
 
+    @cached_property
+    def request_headers(self) -> DataFrame:
+        """The `requests` with lines that can only be counted, which are much cheaper to read."""
+        return read_requests(self.table(schemas.EXTRACTION_REPLIES), line_columns=())
+
     @cached_property
     def orders(self) -> DataFrame:
         """The requests that are orders, checkpointed because customer matching reads them twice."""

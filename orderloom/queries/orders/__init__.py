@@ -15,7 +15,8 @@ from orderloom.vocabulary import ORDER, QUOTE
 
 def _with_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
-    return with_customer(inputs.orders, inputs.customers)
+    orders = routed_to(inputs.request_headers, ORDER).select("document_id", "request")
+    return with_customer(checkpointed(orders), inputs.customers)
 
 
 def _corrected(spark: SparkSession, data_dir: str) -> DataFrame:

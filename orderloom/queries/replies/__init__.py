@@ -15,7 +15,8 @@ def parse_extraction_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's newest reply as a typed request, after a trip through Bronze files."""
     files = BronzeFolder(spark, scratch_folder(spark, "bronze"))
     files.land_replies(Inputs(spark, data_dir).table(EXTRACTION_REPLIES))
-    return replies.request_headers(replies.parse_requests(replies.latest_per_document(files.read_replies())))
+    newest = replies.latest_per_document(files.read_replies())
+    return replies.request_headers(replies.parse_requests(newest, line_columns=()))
 
 
 def request_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +26,7 @@ def request_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's route. Anything read with low confidence goes to a person."""
-    requests = Inputs(spark, data_dir).requests
+    requests = Inputs(spark, data_dir).request_headers
     return requests.select("document_id", "file_name", "request.kind", "request.confidence", "route", "gated")
 
 

@@ -11,6 +11,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # JSON and text compress very well and are dear to parse, so even a small partition is worth a task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.sql.files.openCostInBytes": "512k",
     # A reply that repeats a JSON key keeps the last value instead of counting as unreadable.
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.streaming.stateStore.providerClass": (
@@ -20,7 +23,8 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The nested rows generate more classes than the default cache holds, and streams reuse them every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording a Python call site for every column operation triples the time it takes to build a plan.
+    # A call site for every column operation, and a formatted plan after every stage, slow down planning.
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
