@@ -18,6 +18,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.aggregate(F.expr("array()"), value, lambda unchanged, _: unchanged, body)
 
 
+def sql_text(text: str) -> str:
+    """SQL for a string constant."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def sql_let(body: str, **values: str) -> str:
     """SQL for `body`, in which each of `values` is known by its name. Later values may use earlier ones."""
     for name, value in reversed(values.items()):

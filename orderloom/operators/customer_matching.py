@@ -1,10 +1,10 @@
 """Resolves the customer name written on a document to one master record. Doubt gives no match."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.text import identifier_key, phrase
-from orderloom.operators.edit_distance_join import similar_texts
+from orderloom.operators.edit_distance_join import closest_texts
 from orderloom.operators.relational import lookup
 from orderloom.sources.storage import checkpointed
 
@@ -48,10 +48,8 @@ def _closest_names(directory: DataFrame, min_similarity: float) -> DataFrame:
     exact = names.where("asked AND holders > 0").selectExpr(
         "text AS wanted_text", "text AS known_text", "1D AS similarity"
     )
-    near = similar_texts(names.selectExpr("text", "holders = 0 AS wanted"), min_similarity)
-    place = F.rank().over(Window.partitionBy("wanted_text").orderBy(F.desc("similarity")))
-    best = near.withColumn("place", place).where("place = 1").drop("place").distinct()
-    return exact.unionByName(best).withColumnRenamed("wanted_text", "_name")
+    near = closest_texts(names.selectExpr("text", "holders = 0 AS wanted"), min_similarity)
+    return exact.unionByName(near).withColumnRenamed("wanted_text", "_name")
 
 
 def _verdicts(directory: DataFrame, min_similarity: float) -> DataFrame:

@@ -1,94 +1,129 @@
-"""An exact similarity join on edit distance that never compares all pairs.
+"""An exact nearest-neighbour join on edit distance that does not compare all pairs.
 
-It rests on the pigeonhole filter of Li, Deng, Wang and Feng (Pass-Join, VLDB 2011). Cut a known text into
-`edits + 1` segments: a text within `edits` edits of it holds one of them unchanged, near the same position.
-Only texts that meet in such a block are compared.
+Three filters keep the work down, and none of them loses a match:
 
-Company names share long stretches, such as the name of a trade, so some blocks are crowded on both sides.
-Those are cut again: everything in the block has the segment in common, so what is left without it must be
-within the same number of edits. No candidate is lost, and the pairs compared stay proportional to the input.
+* Pigeonhole blocks (Li, Deng, Wang and Feng, Pass-Join, VLDB 2011). A known text is cut into `edits + 1`
+  segments, and a text within `r` edits of it holds one of any `r + 1` of them, near the same position.
+* A near search first. Most misspellings are an edit or two away and need only the last segments, which spares
+  them the crowded blocks of the first, where company names have their trade. Only what is left over is
+  searched at the full distance.
+* Bitmaps of letters and letter pairs, which rule out nearly all chance meetings before a distance is computed.
+
+Crowded blocks are split into tiles, so that no task has a large one to itself.
 """
 
 from fractions import Fraction
-from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderloom.functions.binding import sql_let
 from orderloom.operators.relational import lookup
 from orderloom.sources.storage import checkpointed
 
-# A block is crowded with more texts than this on both sides. Inputs with few pairs in all are not checked for that.
-CROWD_SIZE = 200
-FEW_PAIRS = 5_000_000
+NEAR_EDITS = 2
+TILE_SIZE = 1_000
+# Up to this many pairs in all, a single search without tiles is quicker.
+FEW_PAIRS = 20_000_000
 
+_ANY_EDITS = 2**31 - 1
+_PAIR_BITMAPS = [f"pairs_{word}" for word in range(4)]
+_SIGNATURE = ["text", "size", "letters", *_PAIR_BITMAPS]
 
-def _cut(blocks: DataFrame) -> DataFrame:
-    """Refine each block by one more segment.
 
-    A row holds what is left of its text (`rest`) and the length of what is left of the known texts it may
-    match (`span`). A known text yields its own segments; a wanted one yields every piece that could be one.
-    """
-    return (
-        blocks.selectExpr("*", "length(rest) - span AS surplus", "explode(sequence(0, edits)) AS part")
-        .selectExpr(
-            "*",
-            "int(part * span div (edits + 1)) AS start",
-            "int((part + 1) * span div (edits + 1) - part * span div (edits + 1)) AS width",
-            "if(wanted, greatest(-part, surplus - (edits - part)), 0) AS earliest",
-            "if(wanted, least(part, surplus + (edits - part)), 0) AS latest",
-        )
-        .selectExpr("*", "explode(sequence(start + earliest, start + latest)) AS skipped")
-        .where("skipped BETWEEN 0 AND length(rest) - width")
-        .selectExpr(
-            "text",
-            "wanted",
-            "edits",
-            "xxhash64(block, part, substr(rest, skipped + 1, width)) AS block",
-            "concat(left(rest, skipped), substr(rest, skipped + width + 1)) AS rest",
-            "span - width AS span",
-        )
+def _with_bitmaps(texts: DataFrame) -> DataFrame:
+    """One bit per occurrence of a letter, of which an edit removes at most one, and per pair, at most two."""
+    letters = sql_let(
+        """aggregate(transform(sorted, (letter, i) -> ascii(letter) + 26 * int(i - array_position(sorted, letter))),
+            0L, (bits, bit) -> bits | shiftleft(1L, bit))""",
+        sorted="sort_array(split(text, ''))",
     )
+    pairs = "transform(regexp_extract_all(concat('^', text, '$'), '(?s)(?=(..))'), pair -> hash(pair) & 255)"
+    words = (
+        f"aggregate(pairs, 0L, (bits, bit) -> if(bit >> 6 = {word}, bits | shiftleft(1L, bit), bits)) AS {name}"
+        for word, name in enumerate(_PAIR_BITMAPS)
+    )
+    hashed = texts.selectExpr("text", "wanted", f"{pairs} AS pairs")
+    return hashed.selectExpr("text", "wanted", "length(text) AS size", f"{letters} AS letters", *words)
 
 
-def _blocks_by_length(texts: DataFrame, similarity: Fraction, longest: int) -> DataFrame:
-    """A known text is in the block of its length, and a wanted one in those of all lengths within its reach."""
-    kept, whole = similarity.numerator, similarity.denominator
-    reach = f"sequence((length(text) * {kept} + {whole - 1}) div {whole}, length(text) * {whole} div {kept})"
+def _edits(span: str, similarity: Fraction) -> str:
+    """SQL for the most edits that a match of a known text of this length can have."""
+    return f"int({span} * {similarity.denominator - similarity.numerator}L div {similarity.numerator})"
+
+
+def _block(shift: str) -> str:
+    """SQL for the block of the piece of `text` that stands for segment `part` of a known text of length `span`."""
+    start, end = "part * span div (edits + 1)", "(part + 1) * span div (edits + 1)"
+    return f"xxhash64(span, part, substr(text, int({start} + {shift} + 1), int({end} - {start}))) AS block"
+
+
+def _segments(known: DataFrame, similarity: Fraction) -> DataFrame:
     return (
-        texts.selectExpr("text", "wanted", f"explode(if(wanted, {reach}, array(length(text)))) AS block")
-        .where(f"block <= {longest}")
-        .selectExpr("*", f"int(block * {whole - kept} div {kept}) AS edits", "text AS rest", "int(block) AS span")
+        known.selectExpr("*", "bigint(size) AS span", f"{_edits('size', similarity)} AS edits")
+        .selectExpr("*", "explode(sequence(0, edits)) AS part")
+        .selectExpr(*_SIGNATURE, _block("0"))
     )
 
 
-def _crowded(blocks: DataFrame, crowd_size: int) -> DataFrame:
-    """The blocks with many texts on both sides and enough text left to cut again."""
-    crowded = f"least(count_if(wanted), count_if(NOT wanted)) > {crowd_size} AND min(span - edits) > 0"
-    return blocks.groupBy("block").agg(F.expr(crowded).alias("crowded")).where("crowded").select("block")
+def _probes(wanted: DataFrame, similarity: Fraction, longest: int, most_edits: int) -> DataFrame:
+    """For every length within reach, the pieces of a wanted text that could be one of the last segments."""
+    kept, whole = similarity.numerator, similarity.denominator
+    return (
+        wanted.selectExpr(
+            "*", f"explode(sequence((size * {kept}L + {whole - 1}) div {whole}, size * {whole}L div {kept})) AS span"
+        )
+        .selectExpr("*", "size - span AS surplus", f"{_edits('span', similarity)} AS edits")
+        .selectExpr("*", f"least(edits, {most_edits}) AS radius")
+        .where(f"span <= {longest} AND abs(surplus) <= radius")
+        .selectExpr("*", "explode(sequence(0, radius)) AS parts_after")
+        .selectExpr(
+            "*",
+            "edits - parts_after AS part",
+            """explode(sequence(
+                greatest(parts_after - radius, surplus - parts_after), least(radius - parts_after, surplus + parts_after)
+            )) AS shift""",
+        )
+        .selectExpr(*_SIGNATURE, _block("shift"))
+    )
 
 
-def _meetings(blocks: DataFrame) -> DataFrame:
-    wanted = blocks.where("wanted").selectExpr("block", "text AS wanted_text")
-    known = blocks.where("NOT wanted").selectExpr("block", "text AS known_text")
-    return wanted.join(known, "block").drop("block")
+def _closest(probes: DataFrame, segments: DataFrame, meet_on: list[str], similarity: Fraction) -> DataFrame:
+    slack = 1 - similarity
+    longer = "greatest(wanted.size, known.size)"
+    allowed = f"int({longer} * {slack.numerator}L div {slack.denominator})"
 
+    def lost(bitmaps: list[str]) -> str:
+        sides = (("wanted", "known"), ("known", "wanted"))
+        return f"greatest({', '.join(' + '.join(f'bit_count({a}.{m} & ~{b}.{m})' for m in bitmaps) for a, b in sides)})"
 
-def _meetings_without_crowds(blocks: DataFrame, crowd_size: int) -> DataFrame:
-    settled = []
-    while not (crowded := checkpointed(_crowded(blocks, crowd_size))).isEmpty():
-        settled.append(_meetings(lookup(blocks, crowded, "block", "left_anti")))
-        blocks = _cut(checkpointed(lookup(blocks, crowded, "block", "left_semi").distinct()))
-    return reduce(DataFrame.unionByName, settled, _meetings(blocks))
+    place = F.rank().over(Window.partitionBy("wanted_text").orderBy(F.desc("similarity")))
+    return (
+        probes.alias("wanted")
+        .join(segments.alias("known"), meet_on)
+        .where(f"{lost(_PAIR_BITMAPS)} <= 2 * {allowed} AND {lost(['letters'])} <= {allowed}")
+        .selectExpr(
+            "wanted.text AS wanted_text",
+            "known.text AS known_text",
+            f"{longer} AS longer",
+            f"explode(array(levenshtein(wanted.text, known.text, {allowed}))) AS distance",
+        )
+        .where("distance >= 0")
+        .selectExpr("wanted_text", "known_text", "1 - distance / longer AS similarity")
+        .withColumn("place", place)
+        .where("place = 1")
+        .drop("place")
+        .distinct()
+    )
 
 
-def similar_texts(
-    texts: DataFrame, min_similarity: float, crowd_size: int = CROWD_SIZE, few_pairs: int = FEW_PAIRS
+def closest_texts(
+    texts: DataFrame, min_similarity: float, tile_size: int = TILE_SIZE, few_pairs: int = FEW_PAIRS
 ) -> DataFrame:
-    """Every (`wanted_text`, `known_text`, `similarity`) with at least the given similarity, some more than once.
+    """For each wanted text, the known ones that tie for most similar: `wanted_text`, `known_text`, `similarity`.
 
-    Similarity is 1 minus the Levenshtein distance divided by the longer length. The input has distinct non-empty
-    values of `text`, each either `wanted` or not, which makes it known. It is read several times.
+    Similarity is 1 minus the Levenshtein distance divided by the longer length, and must reach `min_similarity`.
+    The input has distinct non-empty values of `text`, each `wanted` or else known. It is read several times.
     """
     threshold = Fraction(str(min_similarity))
     if not 0 < threshold <= 1:
@@ -96,14 +131,24 @@ def similar_texts(
     pair_count, longest = texts.selectExpr(
         "double(count_if(wanted)) * count_if(NOT wanted)", "zeroifnull(max(length(text)) FILTER (WHERE NOT wanted))"
     ).first()
-    blocks = _cut(_blocks_by_length(texts, threshold, longest))
-    candidates = _meetings(blocks) if pair_count <= few_pairs else _meetings_without_crowds(blocks, crowd_size)
-
-    slack = 1 - threshold
-    allowed_edits = f"int(longer * {slack.numerator} div {slack.denominator})"
-    return (
-        candidates.selectExpr("*", "greatest(length(wanted_text), length(known_text)) AS longer")
-        .selectExpr("*", f"levenshtein(wanted_text, known_text, {allowed_edits}) AS distance")
-        .where("distance >= 0")
-        .selectExpr("wanted_text", "known_text", "1 - distance / longer AS similarity")
-    )
+    signed = _with_bitmaps(texts)
+    if pair_count <= few_pairs:
+        probes = _probes(signed.where("wanted"), threshold, longest, _ANY_EDITS)
+        return _closest(probes, _segments(signed.where("NOT wanted"), threshold), ["block"], threshold)
+
+    signed = checkpointed(signed)
+    segments = _segments(signed.where("NOT wanted"), threshold)
+    tile_count = F.ceil(F.count("*") / tile_size).alias("tiles")
+    crowded = checkpointed(segments.groupBy("block").agg(tile_count).where("tiles > 1"))
+    tiled = lookup(segments, crowded, "block").selectExpr("*", "pmod(xxhash64(text), ifnull(tiles, 1)) AS tile")
+
+    def search(wanted: DataFrame, most_edits: int) -> DataFrame:
+        probes = lookup(_probes(wanted, threshold, longest, most_edits), crowded, "block")
+        spread = probes.selectExpr("*", "explode(sequence(0L, ifnull(tiles, 1) - 1)) AS tile")
+        return _closest(spread, tiled, ["block", "tile"], threshold)
+
+    # A text that is further away than the near search looks is at best this similar.
+    unbeatable = f"similarity > 1 - {NEAR_EDITS + 1} / (length(wanted_text) + {NEAR_EDITS + 1})"
+    settled = checkpointed(search(signed.where("wanted"), NEAR_EDITS).where(unbeatable))
+    left_over = signed.where("wanted").join(settled.selectExpr("wanted_text AS text"), "text", "left_anti")
+    return settled.unionByName(search(left_over, _ANY_EDITS))

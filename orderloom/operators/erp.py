@@ -5,8 +5,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.functions.dates import iso_date
 from orderloom.functions.messages import order_number
 from orderloom.functions.numbers import AMOUNT, PRICE, QUANTITY
+from orderloom.operators.relational import with_elements
 from orderloom.sources.semicolon_files import file_content
 from orderloom.vocabulary import VALID
 
@@ -40,33 +42,22 @@ _NUMBER_LENGTH_IN_NAME = 80
 
 def erp_lines(outcomes: DataFrame, run_time: datetime) -> DataFrame:
     """The final lines of valid orders that have their masters. An order with a warning waits for a person."""
-    header = {"order_number": order_number(F.col("request.customer_ref")), "processed_at": F.lit(run_time)}
-    return (
-        outcomes.where(F.col("final_status") == VALID)
-        .withColumns(header)
-        .selectExpr("*", "posexplode(zip_with(request.lines, catalog, (a, b) -> struct(a AS line, b AS product)))")
-        .selectExpr(
-            "document_id",
-            "pos + 1 AS line_number",
-            "order_number",
-            "try_cast(request.order_date_raw AS date) AS order_date",
-            "customer.customer_id",
-            "customer.customer_name",
-            "customer.vat_number",
-            "col.line.product_code",
-            "col.line.description",
-            "col.product.category",
-            "col.line.quantity",
-            "col.line.unit",
-            "col.line.unit_price",
-            "col.line.amount",
-            "final_status AS validation_status",
-            "processed_at",
-            "file_name AS source_document",
-            f"'{LINEAGE}' AS lineage",
-            f"'{VERSION}' AS version",
-        )
+    orders = outcomes.where(F.col("final_status") == VALID).select(
+        "document_id",
+        order_number(F.col("request.customer_ref")).alias("order_number"),
+        iso_date(F.col("request.order_date_raw")).alias("order_date"),
+        "customer.customer_id",
+        "customer.customer_name",
+        "customer.vat_number",
+        F.col("final_status").alias("validation_status"),
+        F.lit(run_time).alias("processed_at"),
+        F.col("file_name").alias("source_document"),
+        F.lit(LINEAGE).alias("lineage"),
+        F.lit(VERSION).alias("version"),
+        F.arrays_zip(F.col("request.lines").alias("line"), F.col("catalog.category").alias("category")).alias("items"),
     )
+    lines = with_elements(orders, "items", "item").select("*", "item.line.*", "item.category")
+    return lines.selectExpr("document_id", "position + 1 AS line_number", *HEADINGS)
 
 
 def import_records(lines: DataFrame) -> DataFrame:

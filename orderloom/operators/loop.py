@@ -4,7 +4,7 @@ An order's loop depends on nothing but its own row, so it is a fold over the att
 projection: no shuffle, no checkpoint, and a plan whose size does not depend on the attempt limit.
 
 The caller may supply both steps. Each gets columns for the current order and the attempt number, may read any
-other column of the frame, and gives a struct, or null while no answer is available.
+other column of the frame, and gives a `REPORT_TYPE` or `CORRECTION_TYPE` struct, or null while it has no answer.
 """
 
 from collections.abc import Callable
@@ -92,6 +92,16 @@ def run_loop(
     )
 
 
+def completed_report(validator: Validator) -> Validator:
+    """Adapt a validator whose reports have only some of the fields; the others become null."""
+    return lambda *given: F.to_variant_object(validator(*given)).cast(REPORT_TYPE)
+
+
+def completed_correction(corrector: Corrector) -> Corrector:
+    """Adapt a corrector whose corrections have only some of the fields; the others become null."""
+    return lambda *given: F.to_variant_object(corrector(*given)).cast(CORRECTION_TYPE)
+
+
 def with_owed_call(outcomes: DataFrame) -> DataFrame:
     """Add `next_stage` and `next_attempt`: the answer that a waiting order needs, null for other orders."""
     needs_correction = "try_element_at(history, -1).report IS NOT NULL"

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.text import or_not_available
 from orderloom.operators.customer_matching import CUSTOMER_FIELDS, with_customer
-from orderloom.operators.relational import lookup
+from orderloom.operators.relational import lookup, with_elements
 
 PRODUCT_FIELDS = ("product_code", "description", "category", "unit", "list_price")
 
@@ -27,16 +27,15 @@ def with_catalog(requests: DataFrame, products: DataFrame) -> DataFrame:
     The request's row travels with its first line, so `requests` is read once. The lines gathered again are
     those of one input row, which bounds the group.
     """
-    columns = [name for name in requests.columns if name != "catalog"]
-    lines = requests.selectExpr("*", "posexplode_outer(request.lines.product_code) AS (position, product_code)")
-    is_first = F.zeroifnull("position") == 0
-    slim = lines.select("document_id", "position", "product_code", F.when(is_first, F.struct(*columns)).alias("row"))
+    row = F.array(F.struct(*requests.drop("catalog").columns)).alias("row")
+    paired = F.arrays_zip(F.col("request.lines.product_code").alias("product_code"), row)
+    lines = with_elements(requests.select("document_id", paired.alias("paired")), "paired", "line")
     return (
-        with_product(slim, products)
+        with_product(lines.select("document_id", "position", "line.*"), products)
         .groupBy("document_id")
         .agg(F.expr("sort_array(collect_list(struct(position, product, row))) AS lines"))
-        .selectExpr("lines[0].row AS row", "if(lines[0].position IS NULL, array(), lines.product) AS catalog")
-        .select("row.*", "catalog")
+        .selectExpr("lines[0].row AS row", "lines.product AS products")
+        .selectExpr("row.*", "slice(products, 1, size(row.request.lines)) AS catalog")
     )
 
 

@@ -11,7 +11,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.binding import sql_let, sql_over
+from orderloom.functions.binding import sql_let, sql_over, sql_text
 from orderloom.functions.dates import iso_date
 from orderloom.functions.json_text import json_text
 from orderloom.functions.text import identifier_key
@@ -23,7 +23,7 @@ PRICE_TOLERANCE_PCT = 5
 
 @dataclass(frozen=True)
 class Rule:
-    """`message` is a printf template without single quotes, filled with the SQL expressions in `arguments`."""
+    """`message` is a printf template, filled with the SQL expressions in `arguments`."""
 
     name: str
     severity: str
@@ -168,8 +168,8 @@ def _broken(rules: Sequence[Rule], prefix: str = "", prefix_arguments: Sequence[
     """SQL for the array of (rule, severity, message) of those rules that are broken."""
 
     def finding(rule: Rule) -> str:
-        message = ", ".join([f"'{prefix}{rule.message}'", *prefix_arguments, *rule.arguments])
-        fields = f"'{rule.name}' AS rule, '{rule.severity}' AS severity, format_string({message}) AS message"
+        message = ", ".join([sql_text(prefix + rule.message), *prefix_arguments, *rule.arguments])
+        fields = f"{sql_text(rule.name)} AS rule, '{rule.severity}' AS severity, format_string({message}) AS message"
         return f"CASE WHEN {rule.broken_when} THEN struct({fields}) END"
 
     return f"array_compact(array({', '.join(map(finding, rules))}))"

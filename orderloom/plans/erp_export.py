@@ -28,6 +28,10 @@ class ErpExport:
         """The lines of all deliveries so far."""
         return self._read_ledger(*self._complete("ledger"))
 
+    def files_folder(self) -> str:
+        """Where the ERP finds its files, in one subfolder per delivery."""
+        return join_path(self.folder, "files")
+
     def deliver(self, lines: DataFrame) -> None:
         """Export the orders among `erp_lines` that no earlier delivery holds."""
         deliveries = self._complete("ledger")
@@ -42,7 +46,7 @@ class ErpExport:
             self._write_files(delivery)
 
     def _write_files(self, delivery: str) -> None:
-        lines, target = self._read_ledger(delivery), join_path(self.folder, "files", delivery)
+        lines, target = self._read_ledger(delivery), join_path(self.files_folder(), delivery)
         if self.file_per_order:
             write_named_files(erp.order_files(lines), target)
         else:

@@ -6,6 +6,7 @@ and retries the failed ones.
 """
 
 from datetime import datetime
+from itertools import product
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -47,7 +48,7 @@ def _read(documents: DataFrame, masters: Masters, reader: Agent, log: ReplyLog)
     log.ask(reader, EXTRACTION_STAGE, questions.withColumn("payload", pdf_payload("content")))
 
     # A failed call has no reply, which counts as unreadable and so sends the document to a person.
-    answers = log.results(reader, EXTRACTION_STAGE).selectExpr("document_id", "call_id AS reply_id", "reply")
+    answers = log.results(reader, EXTRACTION_STAGE).selectExpr("document_id", "unix_micros(called_at) AS reply_id", "reply")
     received = texts.select("document_id", "file_name", "received_at").join(answers, "document_id")
     return routing.route_requests(replies.parse_requests(received))
 
@@ -76,13 +77,13 @@ def _review(orders: DataFrame, agents: Agents, log: ReplyLog, max_attempts: int)
 
     log.ask(agents.validator, VALIDATION_STAGE, orders.withColumn("payload", _payload(VALIDATION_STAGE)))
     unsettled = orders
-    for attempt in range(1, max_attempts + 1):
-        for stage in (CORRECTION_STAGE, VALIDATION_STAGE):
-            waiting = checkpointed(replay(unsettled).where(F.col("next_attempt") >= attempt))
-            due = waiting.where((F.col("next_stage") == stage) & (F.col("next_attempt") == attempt))
-            if not due.isEmpty():
-                log.ask(agent_of[stage], stage, due.withColumns({"attempt": F.lit(attempt), "payload": _payload(stage)}))
-            unsettled = waiting.withColumn("request", F.col("received")).select(*orders.columns)
+    for attempt, stage in product(range(1, max_attempts + 1), (CORRECTION_STAGE, VALIDATION_STAGE)):
+        waiting = checkpointed(replay(unsettled).where(F.col("next_attempt") >= attempt))
+        if waiting.isEmpty():
+            break
+        due = waiting.where((F.col("next_stage") == stage) & (F.col("next_attempt") == attempt))
+        log.ask(agent_of[stage], stage, due.withColumns({"attempt": F.lit(attempt), "payload": _payload(stage)}))
+        unsettled = waiting.withColumn("request", F.col("received")).select(*orders.columns)
     return replay(orders)
 
 

@@ -38,6 +38,12 @@ def history_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.to_fact(inputs.history_lines, *inputs.masters)
 
 
+def fact_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole fact, computed without writing anything."""
+    inputs = Inputs(spark, data_dir)
+    return facts.to_fact(inputs.lines, *inputs.masters)
+
+
 def dim_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date dimension."""
     return facts.dim_dates(Inputs(spark, data_dir).lines)

@@ -11,6 +11,7 @@ from orderloom.plans.end_to_end import run_end_to_end
 from orderloom.plans.erp_export import ErpExport
 from orderloom.plans.silver_landing import SilverTables, run_silver_landing
 from orderloom.queries.inputs import RUN_TIME, Inputs
+from orderloom.sources.documents import read_documents
 from orderloom.sources.storage import checkpointed, join_path, scratch_folder
 
 
@@ -43,6 +44,13 @@ def erp_order_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return export.exported_lines()
 
 
+def erp_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same export with one file per order; returns each file's name and text as read back."""
+    export = ErpExport(spark, scratch_folder(spark, "erp"), file_per_order=True)
+    export.deliver(erp.erp_lines(loop.run_loop(Inputs(spark, data_dir).orders_with_masters), RUN_TIME))
+    return read_documents(spark, export.files_folder(), "*.csv").selectExpr("file_name", "string(content) AS text")
+
+
 def review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored queue of documents that need a person, with the cause."""
     inputs = Inputs(spark, data_dir)
