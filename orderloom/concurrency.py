@@ -7,9 +7,11 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+MAX_JOBS = 32
+
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """The results of the actions, in order. If any fails, the others finish and the first failure is raised."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(MAX_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]

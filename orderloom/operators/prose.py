@@ -1,70 +1,76 @@
 """Reads customers, products and quantities out of letters and faxes that have no table and no list."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.numerals import QUANTITY_PATTERN, read_quantity_words
 from orderloom.functions.text import null_if_empty
 from orderloom.operators import document_text
 from orderloom.operators.customer_matching import with_customer
-from orderloom.operators.product_matching import with_product_match
+from orderloom.operators.product_matching import MIN_SCORE, with_product_match
+from orderloom.operators.relational import with_computed, with_elements
 from orderloom.sources.storage import checkpointed
 
-# Prose wordings carry slang and stray words, so they get more leeway than those in a list.
-MIN_SCORE = 0.5
+# Wordings that are announced as goods may carry slang and stray words, so they get more leeway than usual.
+MIN_SCORE_IF_ANNOUNCED = 0.5
 
-# Phrases that announce goods, words that join them, and greetings that a signature follows.
-LEAD_INS = ("si tratta di", "ci servono", "ci occorrono", "ordiniamo", "vorremmo", "mandateci", "spediteci", "inviateci")
-CONNECTORS = ("e anche", "e poi", "poi", "più", "oltre a", "nonché", "ed", "e")
-CLOSINGS = ("cordiali saluti", "distinti saluti", "saluti", "cordialmente", "in fede")
+# As regular expressions: phrases that announce goods, words that join them, words that point at goods without
+# naming them, and greetings that a signature follows.
+LEAD_INS = "si tratta di|ci servono|ci occorrono|ordiniamo|mandateci|spediteci|inviateci"
+CONNECTORS = "e anche|e poi|poi|più|oltre a|nonché|ed|e"
+POINTERS = "il|lo|la|i|gli|le|quest[oaie]|quell[oaie]|quanto|tutt[oaie]"
+CLOSINGS = "cordiali saluti|distinti saluti|saluti|cordialmente|in fede"
+
+_JOINT = rf"(?:[,;]?+ (?:{CONNECTORS})|[,;]) +"
+# A wording runs to the next item or the end of its sentence. A full stop after its first word does not count,
+# as that word is often abbreviated.
+_WORDING = rf"\p{{L}}[\p{{L}}']*+\.?+.*?(?={_JOINT}| (?:{LEAD_INS}) |[.!?] +(?-i:\p{{Lu}})|[.!?]? *$)"
+_ITEM = rf"(?:({QUANTITY_PATTERN}) +(?:(?:pezzi|pz\.?) +)?(?:di +)?)?({_WORDING})"
+# An item follows a lead-in, follows the item before it, or starts with a quantity.
+_MENTION = rf"(?imdu)(?:\G(?!\A){_JOINT}|(?<!\S)(?:(?:{LEAD_INS}) +|(?={QUANTITY_PATTERN} ))){_ITEM}"
+_PARTS = rf"(?idu)^(?:({_JOINT})|({LEAD_INS}) +)?{_ITEM}"
+_PART_NAMES = ("joint", "lead_in", "quantity_text", "description_raw")
 
-_CONNECTOR = rf"(?:[,;]?+ (?:{'|'.join(CONNECTORS)})|[,;]) +"
-# A wording runs to the next counted item or the end of its sentence. The full stop after its first word does
-# not count, as that word is often abbreviated.
-_END_OF_WORDING = rf"{_CONNECTOR}{QUANTITY_PATTERN} |[.!?] +(?-i:\p{{Lu}})|[.!?]? *$"
-_MENTION = (
-    rf"(?imdu)((?:{'|'.join(LEAD_INS)}) +)?(?<![^\s])({QUANTITY_PATTERN}) +(?:(?:pezzi|pz\.?) +)?(?:di +)?"
-    rf"(\p{{L}}[\p{{L}}']*+\.?+.*?)(?={_END_OF_WORDING})"
-)
 _LABELS = "|".join(rf"\Q{label}\E" for label in (*document_text.LABELS.values(), "Da:"))
 _NOT_PROSE = rf"(?imd)^ *(?:>|- |{_LABELS}|.*\|).*$"
-_SIGNATURE = rf"(?imd)^ *(?:{'|'.join(CLOSINGS)})[,.]? *\n+ *([^>\s].*)$"
+_SIGNATURE = rf"(?imd)^ *(?:{CLOSINGS})[,.]? *\n+ *([^>\s].*)$"
 
 
-def _mentions() -> Column:
-    prose = F.regexp_replace(document_text.plain_text(), _NOT_PROSE, "")
-    return F.regexp_extract_all(prose, F.lit(_MENTION), 0)
+def _letters(documents: DataFrame) -> DataFrame:
+    """The documents with `mentions` of goods in their running text, and their sender as `request`."""
+    text = document_text.plain_text()
+    mentions = F.regexp_extract_all(F.regexp_replace(text, _NOT_PROSE, ""), F.lit(_MENTION), 0)
+    signer = null_if_empty(F.trim(F.regexp_extract(text, _SIGNATURE, 1)))
+    sender = F.struct(F.coalesce("customer_raw", signer).alias("customer_raw"), "vat_number")
+    letters = document_text.with_header(with_computed(documents, "mentions", mentions).where("size(mentions) > 0"))
+    return document_text.once_each(letters.select("document_id", sender.alias("request"), "mentions"))
 
 
 def prose_requests(documents: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """One row per item that a document asks for in running text, numbered from 1.
+    """One row per item that a document names in running text, numbered from 1.
 
-    A number followed by words is an item if the catalog has something like it, or if a lead-in such as "si
-    tratta di" has announced goods; so "sessanta giorni" is none. The customer is the one in the header, or else
-    the one who signs. Quoted earlier messages are ignored.
+    A mention is an item if the catalog has something like it, or if its list was announced by a lead-in such as
+    "si tratta di"; so "sessanta giorni" is none. The customer is the one in the header, or else the one who
+    signs. Quoted earlier messages are ignored.
     """
-    signer = null_if_empty(F.trim(F.regexp_extract(document_text.plain_text(), _SIGNATURE, 1)))
-    sender = F.struct(F.coalesce("customer_raw", signer).alias("customer_raw"), "vat_number")
-    read = document_text.with_header(documents).select("document_id", sender.alias("request"), _mentions().alias("mentions"))
-    letters = checkpointed(document_text.once_each(read)).where("size(mentions) > 0")
+    senders = with_customer(checkpointed(_letters(documents)), customers)
+    letters = senders.select("document_id", "request.customer_raw", "customer.customer_id", "mentions")
+    parts = {name: F.regexp_extract("text", _PARTS, group) for group, name in enumerate(_PART_NAMES, start=1)}
+    mentions = checkpointed(with_elements(letters, "mentions", "text").withColumns(parts))
 
-    parts = {"lead_in": 1, "quantity_text": 2, "description_raw": 3}
-    mentions = (
-        with_customer(letters, customers)
-        .selectExpr("document_id", "request.customer_raw", "customer.customer_id", "posexplode(mentions) AS (position, text)")
-        .withColumns({name: F.regexp_extract("text", _MENTION, group) for name, group in parts.items()})
-    )
     in_order = Window.partitionBy("document_id").orderBy("position")
+    announces = (F.col("lead_in") != "") & ~F.col("description_raw").rlike(f"(?i)^(?:{POINTERS}) ")
+    list_announced = F.last(F.when(F.col("joint") == "", announces), ignorenulls=True).over(in_order)
     return (
-        with_product_match(checkpointed(mentions), products, min_score=MIN_SCORE)
-        .withColumn("announced", F.bool_or(F.col("lead_in") != "").over(in_order))
-        .where("announced OR score IS NOT NULL")
+        with_product_match(mentions, products, min_score=MIN_SCORE_IF_ANNOUNCED)
+        .withColumn("announced", list_announced)
+        .where(f"announced OR score >= {MIN_SCORE}")
         .select(
             "document_id",
             F.row_number().over(in_order).alias("line_number"),
             "customer_raw",
             "customer_id",
-            "quantity_text",
+            null_if_empty(F.col("quantity_text")).alias("quantity_text"),
             read_quantity_words(F.col("quantity_text")).alias("quantity"),
             "description_raw",
             F.col("matched_code").alias("product_code"),

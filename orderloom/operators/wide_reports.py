@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import year_month
+from orderloom.functions.numbers import TOTAL, sum_or_zero
 from orderloom.operators.relational import lookup
 
 MAX_REPORT_COLUMNS = 10_000
@@ -49,3 +50,13 @@ def monthly_revenue_by_category(lines: DataFrame, products: DataFrame, categorie
     cells = F.map_from_entries(F.collect_list(F.when(F.isnotnull("category"), F.struct("category", "revenue"))))
     columns = (F.try_element_at("cells", F.lit(category)).alias(category) for category in categories)
     return per_category.groupBy("order_month").agg(cells.alias("cells")).select(*columns, "order_month")
+
+
+def column_totals(report: DataFrame, original_names: list[str]) -> DataFrame:
+    """One row for each of the report's first columns: the name that it had, the one that it has, and its sum."""
+    totals = (
+        F.struct(F.lit(original), F.lit(safe), sum_or_zero(safe).cast(TOTAL))
+        for original, safe in zip(original_names, report.columns)
+    )
+    columns = F.array(*totals).cast(f"array<struct<original_name string, safe_name string, column_total {TOTAL}>>")
+    return report.agg(columns.alias("totals")).selectExpr("inline(totals)")

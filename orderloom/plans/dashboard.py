@@ -4,8 +4,8 @@ from functools import partial
 
 from pyspark.sql import SparkSession
 
+from orderloom.concurrency import run_together
 from orderloom.operators import measures
-from orderloom.plans.concurrency import run_together
 from orderloom.plans.gold import GoldTables
 from orderloom.sources.tables import open_tables
 from orderloom.vocabulary import FACT

@@ -8,10 +8,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.concurrency import run_together
 from orderloom.functions.numbers import sum_or_zero
 from orderloom.operators import bronze, facts, governance, quality, silver
 from orderloom.operators.wide_reports import sanitize_columns
-from orderloom.plans.concurrency import run_together
 from orderloom.plans.dashboard_names import with_dashboard_names
 from orderloom.plans.inputs import Masters, load_history, load_masters, read_input
 from orderloom.sources import semicolon_files

@@ -5,10 +5,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.concurrency import run_together
 from orderloom.functions.dates import utc_date
 from orderloom.operators import facts, silver
 from orderloom.operators.relational import lookup
-from orderloom.plans.concurrency import run_together
 from orderloom.plans.gold import FACT_PARTITIONS, GoldTables
 from orderloom.plans.inputs import Masters, load_history, load_masters, read_input
 from orderloom.sources.keyed_table import KeyedTable
@@ -69,6 +69,7 @@ class IncrementalGold:
         progress = checkpointed(_progress_of(candidates))
         new_days = progress.join(self.progress(), progress.columns, "left_anti").select("landed_on")
         dated = candidates.withColumn("landed_on", utc_date("landed_at"))
+        # The calendar bounds the number of days, so they are broadcast.
         touched = checkpointed(dated.join(F.broadcast(new_days), "landed_on").select("document_id").distinct())
         lowest_id = touched.agg(F.min("document_id")).first()[0]
         if lowest_id is None:

@@ -5,6 +5,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderloom.concurrency import run_together
 from orderloom.functions.messages import LINE_COLUMNS
 from orderloom.operators import document_requests, erp, notices, replies, routing
 from orderloom.operators.customer_matching import with_customer
@@ -12,7 +13,6 @@ from orderloom.operators.loop import MAX_ATTEMPTS, Validator, run_loop
 from orderloom.operators.master_data import with_masters
 from orderloom.operators.validation import STANDARD_RULES
 from orderloom.plans.audit import AuditArchive
-from orderloom.plans.concurrency import run_together
 from orderloom.plans.erp_export import ErpExport
 from orderloom.plans.inputs import Masters, load_masters, read_input
 from orderloom.sources.keyed_table import KeyedTable

@@ -5,8 +5,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.concurrency import run_together
 from orderloom.operators import silver
-from orderloom.plans.concurrency import run_together
 from orderloom.plans.inputs import load_masters, read_input
 from orderloom.plans.intake import process_orders, read_requests
 from orderloom.sources.keyed_table import KeyedTable

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderloom.concurrency import run_together
 from orderloom.operators import governance, silver
-from orderloom.plans.concurrency import run_together
 from orderloom.plans.inputs import read_input
 from orderloom.sources.schemas import OPERATOR_REVIEWS, SILVER_TABLES
 from orderloom.sources.storage import checkpointed

@@ -5,8 +5,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderloom.concurrency import run_together
 from orderloom.operators import bronze
-from orderloom.plans.concurrency import run_together
 from orderloom.plans.load_audit import audit_bronze
 from orderloom.sources.bronze import BronzeFolder
 from orderloom.sources.schemas import CUSTOMERS, HISTORY_TABLES, PRODUCTS

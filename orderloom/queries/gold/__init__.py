@@ -6,9 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.functions.numbers import TOTAL, sum_or_zero
+from orderloom.concurrency import run_together
 from orderloom.operators import facts, quality, silver, wide_reports
-from orderloom.plans.concurrency import run_together
 from orderloom.plans.gold import GOLD_SCHEMAS, GoldTables, build_gold, export_service_files
 from orderloom.plans.gold_update import IncrementalGold
 from orderloom.queries.bronze import landed_as_csv
@@ -129,9 +128,4 @@ def sanitize_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     path = join_path(scratch_folder(spark, "reports"), "revenue_by_category")
     report.write.parquet(path)
-    totals = (
-        F.struct(F.lit(original), F.lit(safe), sum_or_zero(safe).cast(TOTAL))
-        for original, safe in zip(categories, report.columns)
-    )
-    columns = F.array(*totals).cast(f"array<struct<original_name string, safe_name string, column_total {TOTAL}>>")
-    return spark.read.schema(report.schema).parquet(path).agg(columns.alias("columns")).selectExpr("inline(columns)")
+    return wide_reports.column_totals(spark.read.schema(report.schema).parquet(path), categories)

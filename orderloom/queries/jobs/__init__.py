@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderloom.concurrency import run_together
 from orderloom.operators import erp, loop, notices, routing
 from orderloom.plans import intake
 from orderloom.plans.audit import AuditArchive
-from orderloom.plans.concurrency import run_together
 from orderloom.plans.dispatch import DeliveryLog, dry_run_sender
 from orderloom.plans.end_to_end import run_end_to_end
 from orderloom.plans.erp_export import ErpExport

@@ -12,10 +12,12 @@ time.
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.concurrency import run_together
 from orderloom.sources import storage
 from orderloom.sources.storage import join_path
 from orderloom.sources.tables import SEGMENT
@@ -70,23 +72,22 @@ class KeyedTable:
             added.write.mode("append").partitionBy(*self._layout).parquet(self.path)
             return
         kept = self._scan(self.path, hit).join(keys, list(self.key), "left_anti")
-        with storage.folder_until_done(self.spark, join_path(self.path, _STAGING)) as staged:
+        with storage.folder_until_done(self.spark, join_path(self.path, _STAGING, uuid.uuid4().hex)) as staged:
             kept.unionByName(added).write.mode("append").partitionBy(*self._layout).parquet(staged)
             for partition in hit:
                 if not storage.exists(self.spark, join_path(staged, partition)):
                     storage.write_marker(self.spark, join_path(staged, _EMPTIED, partition.replace("/", "+")))
-            storage.write_marker(self.spark, join_path(staged, _READY))
-            self._apply(staged)
+            with storage.folder_until_done(self.spark, join_path(staged, _READY)):
+                self._apply(staged)
 
     def recover(self) -> None:
         """Complete an upsert that was stopped after its content had been staged."""
-        staging = join_path(self.path, _STAGING)
-        names = set(storage.list_names(self.spark, staging))
-        for name in names:
-            staged = join_path(staging, name)
-            settled = name.endswith(_APPLIED) or name + _APPLIED in names
-            if not settled and storage.exists(self.spark, join_path(staged, _READY)):
+        for name in storage.list_names(self.spark, join_path(self.path, _STAGING)):
+            staged = join_path(self.path, _STAGING, name)
+            ready, applied = join_path(staged, _READY), join_path(staged, _APPLIED)
+            if storage.exists(self.spark, ready) and not storage.exists(self.spark, applied):
                 self._apply(staged)
+                storage.write_marker(self.spark, applied)
 
     @property
     def _layout(self) -> list[str]:
@@ -107,7 +108,9 @@ class KeyedTable:
     def _apply(self, staged: str) -> None:
         writer = self._scan(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*self._layout).parquet(self.path)
-        for marker in storage.list_names(self.spark, join_path(staged, _EMPTIED)):
-            partition = join_path(self.path, marker.replace("+", "/"))
-            storage.no_rows(self.spark, self.schema).write.mode("overwrite").parquet(partition)
-        storage.write_marker(self.spark, staged + _APPLIED)
+        emptied = storage.list_names(self.spark, join_path(staged, _EMPTIED))
+        run_together(self.spark, *(partial(self._empty, marker.replace("+", "/")) for marker in emptied))
+
+    def _empty(self, partition: str) -> None:
+        """Dynamic overwrite passes over a partition that gets no rows, so it takes a write of its own."""
+        storage.no_rows(self.spark, self.schema).write.mode("overwrite").parquet(join_path(self.path, partition))

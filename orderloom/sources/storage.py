@@ -48,10 +48,11 @@ def write_marker(spark: SparkSession, path: str) -> None:
 
 
 @contextmanager
-def folder_until_done(spark: SparkSession, parent: str) -> Iterator[str]:
-    """A new folder under `parent` that is removed when the block succeeds and kept when it fails."""
-    folder = join_path(parent, uuid.uuid4().hex)
+def folder_until_done(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Make a new folder, which is removed when the block succeeds and kept when it fails."""
     file_system, target = _resolve(spark, folder)
+    if file_system.exists(target):
+        raise FileExistsError(folder)
     file_system.mkdirs(target)
     yield folder
     file_system.delete(target, True)

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from orderloom.plans.concurrency import run_together
+from orderloom.concurrency import run_together
 from orderloom.sources.schemas import SCHEMAS
 from orderloom.sources.storage import join_path, make_folder
 

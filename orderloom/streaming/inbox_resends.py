@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from orderloom.concurrency import run_together
 from orderloom.operators.contents import REGISTER_SCHEMA, content_register, with_fingerprint
 from orderloom.operators.document_text import once_each
 from orderloom.operators.relational import lookup
-from orderloom.plans.concurrency import run_together
 from orderloom.sources.keyed_table import KeyedTable
 from orderloom.sources.logs import AppendLog
 from orderloom.sources.schemas import INBOX, SCHEMAS
