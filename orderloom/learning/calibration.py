@@ -46,6 +46,10 @@ def confidence_calibration(validations: DataFrame) -> DataFrame:
             }
         )
         .selectExpr(
-            "confidence", "order_count", "valid_count", f"{_ISOTONIC_FIT} AS calibrated_probability", "valid_rate_from_here"
+            "confidence",
+            "order_count",
+            "valid_count",
+            f"{_ISOTONIC_FIT} AS calibrated_probability",
+            "valid_rate_from_here",
         )
     )

@@ -110,9 +110,11 @@ class ProductMatcher:
             .agg(F.expr("max_by(struct(code AS predicted_code, fit * odds AS score), fit) AS choice"))
         )
         predictions = lookup(translated, choices, "wording", "inner").select("_written", "choice.*")
-        return lookup(keyed, predictions, "_written").fillna({"predicted_code": NOT_FOUND, "score": 0.0}).drop("_written")
+        predicted = lookup(keyed, predictions, "_written").drop("_written")
+        return predicted.fillna({"predicted_code": NOT_FOUND, "score": 0.0})
 
     def _translate(self, phrases: DataFrame) -> DataFrame:
         words = phrases.select("_written", F.explode(_distinct_words("_written")).alias("word"))
         translation = F.array_join(F.sort_array(F.collect_set(F.coalesce("catalog_word", "word"))), " ")
-        return lookup(words, self.lexicon, "word").groupBy("_written").agg(_with_word_ends(translation).alias("wording"))
+        per_phrase = lookup(words, self.lexicon, "word").groupBy("_written")
+        return per_phrase.agg(_with_word_ends(translation).alias("wording"))

@@ -20,7 +20,7 @@ def with_fingerprint(documents: DataFrame) -> DataFrame:
 
 def content_inventory(documents: DataFrame) -> DataFrame:
     """Each document's fingerprint, and how many documents share it. The bytes are read once and not shuffled."""
-    prints = checkpointed(with_fingerprint(documents).select("document_id", "file_name", "size_bytes", "content_sha256"))
+    prints = checkpointed(with_fingerprint(documents.select("document_id", "file_name", "content")).drop("content"))
     counts = prints.groupBy("content_sha256").agg(F.count("*").alias("same_content_count"))
     return lookup(prints, counts, "content_sha256")
 

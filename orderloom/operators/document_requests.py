@@ -14,7 +14,7 @@ from orderloom.sources.storage import checkpointed
 from orderloom.vocabulary import HUMAN, INFO, NOT_FOUND
 
 UNCLEAR_KIND = "Il testo non indica con chiarezza che cosa si richiede"
-ANSWER_OPENING = "Gentile cliente, ecco i dati del nostro catalogo (codice | descrizione | categoria | unità | listino):"
+ANSWER_OPENING = "Gentile cliente, ecco i dati di catalogo (codice | descrizione | categoria | unità | listino):"
 ANSWER_WITHOUT_PRODUCTS = "Gentile cliente, non abbiamo individuato a catalogo gli articoli di vostro interesse."
 ANSWER_ON_UNMATCHED = "Per le voci che non abbiamo riconosciuto vi chiediamo di indicarci il codice."
 

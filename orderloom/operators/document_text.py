@@ -62,7 +62,8 @@ def with_kind(
         return F.filter(candidates, lambda word: F.lower(word).isin(wanted))
 
     hits = {name: F.size(among("_cues", lower_cues[kind])) for kind, name in _HIT_COLUMNS.items()}
-    leader = F.greatest(*(F.struct(F.col(name).alias("hits"), F.lit(kind).alias("kind")) for kind, name in _HIT_COLUMNS.items()))
+    scores = (F.struct(F.col(name).alias("hits"), F.lit(kind).alias("kind")) for kind, name in _HIT_COLUMNS.items())
+    leader = F.greatest(*scores)
     confidence = F.zeroifnull(ratio(leader["hits"], F.expr(" + ".join(hits))))
     return (
         with_computed(documents, "_cues", among(words, any_cue))

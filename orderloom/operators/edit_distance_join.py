@@ -81,7 +81,8 @@ def _probes(wanted: DataFrame, similarity: Fraction, longest: int, most_edits: i
             "*",
             "edits - parts_after AS part",
             """explode(sequence(
-                greatest(parts_after - radius, surplus - parts_after), least(radius - parts_after, surplus + parts_after)
+                greatest(parts_after - radius, surplus - parts_after),
+                least(radius - parts_after, surplus + parts_after)
             )) AS shift""",
         )
         .selectExpr(*_SIGNATURE, _block("shift"))

@@ -14,7 +14,7 @@ from orderloom.functions.json_text import json_object
 from orderloom.functions.messages import header_field, line_texts, order_number, typed_line
 from orderloom.functions.numbers import AMOUNT, PRICE, QUANTITY
 from orderloom.operators import silver
-from orderloom.operators.relational import lookup, with_elements
+from orderloom.operators.relational import lookup, spread, with_elements
 from orderloom.sources.logs import JSON_OPTIONS
 from orderloom.vocabulary import DOCUMENT_ORIGIN, HISTORY_ORIGIN
 
@@ -129,7 +129,7 @@ def merge_origins(final_orders: DataFrame, history: DataFrame, run_time: datetim
     nameless = final_orders.where("document_id = ''").select(F.posexplode(line_texts(json_object("order_json"), [])))
     taken = nameless.where("pos > 0").selectExpr("-bigint(pos) AS line_id")
     uncontested = history.join(F.broadcast(taken), "line_id", "left_anti")
-    return document_lines(final_orders, run_time).unionByName(history_lines(uncontested))
+    return document_lines(spread(final_orders, "document_id"), run_time).unionByName(history_lines(uncontested))
 
 
 def with_product_columns(lines: DataFrame, products: DataFrame) -> DataFrame:

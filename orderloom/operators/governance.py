@@ -26,7 +26,7 @@ TURNAROUND_SCHEMA = (
 
 def order_outcomes(validations: DataFrame, corrections: DataFrame) -> DataFrame:
     """Each Silver document's `outcome`, one of `OUTCOMES`, and the UTC month (`period`) in which it first landed."""
-    landings = validations.select("document_id", "landed_at").unionByName(corrections.select("document_id", "landed_at"))
+    landings = validations.unionByName(corrections, allowMissingColumns=True)
     periods = landings.groupBy("document_id").agg(year_month(utc_date(F.min("landed_at"))).alias("period"))
     outcome = (
         F.when(F.col("report_status") != VALID, "review")
@@ -111,7 +111,7 @@ def correction_turnaround(
     """Pair each of the `rejections` with its first correction result. It is overdue without one in time."""
     paired = with_next_event(
         rejected.selectExpr("document_id", "landed_at AS rejected_at").distinct(),
-        corrections.select("document_id", "landed_at", F.isnull("correction_status").alias("blank"), "correction_status"),
+        corrections.selectExpr("document_id", "landed_at", "correction_status IS NULL AS blank", "correction_status"),
         ["document_id"],
         anchor_time="rejected_at",
         event_time="landed_at",
@@ -152,7 +152,8 @@ def correction_invariants(validations: DataFrame, corrections: DataFrame) -> Dat
     )
     compared = ("product_code", "quantity", "unit", "unit_price", "amount")
     lines = typed_lines(json_object("order_json"), compared)
-    statuses = json_field(json_object("validation_json"), "line_validations", "array<struct<line_number int, status string>>")
+    report = json_object("validation_json")
+    statuses = json_field(report, "line_validations", "array<struct<line_number int, status string>>")
     before = originals.select("document_id", lines.alias("before"), statuses.alias("statuses"))
     after = corrected.select("document_id", lines.alias("after"))
     same = " AND ".join(f"a.{name} <=> b.{name}" for name in compared)

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Mapping
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,30 +20,37 @@ LOADED = "loaded"
 
 
 def _fates_of_table(table_name: str, raw: DataFrame) -> DataFrame:
+    """One aggregate settles the keys that occur once. Only the rows of the other keys are looked at again."""
     key, row = raw.columns[0], F.struct(*raw.columns)
-    versions = empty_text_as_null(raw).groupBy(*raw.columns).agg(F.count("*").alias("copies"))
-    repeated_keys = (
-        versions.groupBy(key)
-        .agg(F.max(row).alias("winner"), F.sum("copies").alias("rows_of_key"))
-        .where("rows_of_key > 1")
-    )
+    rows = empty_text_as_null(raw)
+    winners = rows.dropna(subset=key).groupBy(key).agg(F.max(row).alias("winner"), F.count("*").alias("rows_of_key"))
+
     failures = [F.isnotnull(name) & typed(name).isNull() for name in raw.columns if name in TYPED_COLUMNS]
-    of_first_copy = (
-        F.when(F.isnull(key), KEYLESS)
-        .when(row != F.col("winner"), SUPERSEDED)
-        .when(reduce(lambda a, b: a | b, failures, F.lit(False)), UNREADABLE)
-        .otherwise(LOADED)
+    unreadable = reduce(or_, failures, F.lit(False))
+    kept = winners.select("winner.*", "rows_of_key").select(
+        F.when(unreadable, UNREADABLE).otherwise(LOADED).alias("reason"),
+        F.when(unreadable, json_text(row)).alias("row_json"),
+        F.least("rows_of_key", F.lit(1)).alias("row_count"),
     )
-    of_other_copies = F.when(F.isnull(key), KEYLESS).otherwise(EXACT_COPY)
-    fates = F.stack(F.lit(2), of_first_copy, F.lit(1).cast("long"), of_other_copies, F.col("copies") - 1)
-    return (
-        lookup(versions, repeated_keys, key)
-        .select(row.alias("row"), fates.alias("reason", "row_count"))
+
+    dropped = (
+        lookup(rows, winners.where("rows_of_key > 1"), key)
+        .where(F.isnull(key) | F.isnotnull("winner"))
+        .withColumns({"keyless": F.isnull(key), "lost": row != F.col("winner"), "row_json": json_text(row)})
+        .groupBy("keyless", "lost", "row_json")
+        .agg(F.count("*").alias("copies"))
+        .selectExpr(
+            "row_json",
+            f"""stack(3,
+                '{KEYLESS}', if(keyless, copies, 0),
+                '{EXACT_COPY}', if(keyless, 0, copies - 1),
+                '{SUPERSEDED}', if(lost, 1L, 0)
+            ) AS (reason, row_count)""",
+        )
         .where("row_count > 0")
-        .groupBy("reason", F.when(F.col("reason") != LOADED, json_text("row")).alias("row_json"))
-        .agg(F.sum("row_count").alias("row_count"))
-        .select(F.lit(table_name).alias("table_name"), "*")
     )
+    counted = kept.groupBy("reason", "row_json").agg(F.sum("row_count").alias("row_count"))
+    return counted.unionByName(dropped).select(F.lit(table_name).alias("table_name"), "*")
 
 
 def row_fates(raw_tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -31,7 +31,9 @@ def _call_batches(
             yield pa.RecordBatch.from_pylist(list(results), schema)
 
 
-def call_per_row(rows: DataFrame, connect: Callable[[], Handler], result_schema: str, concurrency: int = 1) -> DataFrame:
+def call_per_row(
+    rows: DataFrame, connect: Callable[[], Handler], result_schema: str, concurrency: int = 1
+) -> DataFrame:
     """Pass each row to a handler that `connect` makes once per task, `concurrency` rows at a time.
 
     A result row takes its columns from what the handler returns and otherwise from the input row. If the

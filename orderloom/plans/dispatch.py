@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.json_text import json_text
 from orderloom.functions.numbers import AMOUNT
 from orderloom.operators.outside_calls import Handler, Record, call_per_row
-from orderloom.operators.relational import keep_greatest
+from orderloom.operators.relational import keep_greatest, spread
 from orderloom.sources.logs import AppendLog
 
 # Takes a message ({"to", "subject", "bodyHtml"}) and a key that is the same whenever that message is retried.
@@ -59,7 +59,7 @@ class DeliveryLog:
         key = F.sha2(json_text(F.struct("document_id", "subject", "body_html")), 256)
         messages = outbox.withColumns({"recipient": F.lit(recipient), "message_key": key})
         due = messages.join(self._log.read().where(F.col("outcome") == DELIVERED), "message_key", "left_anti")
-        attempts = call_per_row(due, partial(_connect, make_sender), _ATTEMPT_SCHEMA)
+        attempts = call_per_row(spread(due, "message_key"), partial(_connect, make_sender), _ATTEMPT_SCHEMA)
         outcome = F.when(F.isnull("error"), DELIVERED).otherwise(FAILED)
         self._log.append(attempts.withColumns({"outcome": outcome, "attempted_at": F.current_timestamp()}))
 

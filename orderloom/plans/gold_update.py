@@ -77,7 +77,8 @@ class IncrementalGold:
 
         # Only the document with the empty id can take, or give back, the line ids of negative history lines.
         contested = history.where("line_id < 0") if lowest_id == "" else history.limit(0)
-        rows = checkpointed(self._fact_rows(lookup(candidates, touched, "document_id", "left_semi"), contested, run_time))
+        versions = lookup(candidates, touched, "document_id", "left_semi")
+        rows = checkpointed(self._fact_rows(versions, contested, run_time))
         stored = self._fact.read().join(touched.select(facts.document_order_key()), "order_key", "left_semi")
         self._fact.upsert(rows, keys=checkpointed(stored.select("line_id").unionByName(rows.select("line_id"))))
         self._finish(progress)

@@ -48,7 +48,8 @@ def _read(documents: DataFrame, masters: Masters, reader: Agent, log: ReplyLog)
     log.ask(reader, EXTRACTION_STAGE, questions.withColumn("payload", pdf_payload("content")))
 
     # A failed call has no reply, which counts as unreadable and so sends the document to a person.
-    answers = log.results(reader, EXTRACTION_STAGE).selectExpr("document_id", "unix_micros(called_at) AS reply_id", "reply")
+    reply_id = F.unix_micros("called_at").alias("reply_id")
+    answers = log.results(reader, EXTRACTION_STAGE).select("document_id", reply_id, "reply")
     received = texts.select("document_id", "file_name", "received_at").join(answers, "document_id")
     return routing.route_requests(replies.parse_requests(received))
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.operators.outside_calls import Handler, Record, call_per_row
-from orderloom.operators.relational import keep_greatest
+from orderloom.operators.relational import keep_greatest, spread
 from orderloom.sources.logs import AppendLog
 
 ANSWERED = "ok"
@@ -92,7 +92,7 @@ class ReplyLog:
         call is recorded, affects no other, and is tried again by the next run.
         """
         defaults = {"attempt": F.lit(0), "context": F.lit(None).cast("string")}
-        questions = questions.withColumns({name: value for name, value in defaults.items() if name not in questions.columns})
+        questions = questions.withColumns({name: defaults[name] for name in defaults.keys() - questions.columns})
         answered = self._calls(agent, stage).where(F.col("status") == ANSWERED)
         due = questions.join(answered, _CALL_KEY, "left_anti").select(*_CALL_KEY, "file_name", "payload", "context")
         record = {
@@ -102,7 +102,8 @@ class ReplyLog:
             "status": F.when(F.isnull("error"), ANSWERED).otherwise(FAILED),
             "called_at": F.current_timestamp(),
         }
-        replies = call_per_row(due, partial(_connect, agent), _REPLY_SCHEMA, agent.concurrency).withColumns(record)
+        calls = call_per_row(spread(due, "document_id"), partial(_connect, agent), _REPLY_SCHEMA, agent.concurrency)
+        replies = calls.withColumns(record)
         self._log.append(replies.withColumn("call_id", F.xxhash64(*replies.columns)))
 
     def results(self, agent: Agent, stage: str) -> DataFrame:

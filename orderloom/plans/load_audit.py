@@ -13,6 +13,7 @@ QUARANTINE = "bronze_quarantine"
 
 def audit_bronze(spark: SparkSession, bronze_location: str, output_location: str) -> DataFrame:
     """Replace the quarantine table with the dropped and unreadable rows, and return the counts per table."""
-    fates = checkpointed(load_audit.row_fates({name: read_input(spark, bronze_location, name) for name in BRONZE_TABLES}))
+    raw_tables = {name: read_input(spark, bronze_location, name) for name in BRONZE_TABLES}
+    fates = checkpointed(load_audit.row_fates(raw_tables))
     open_tables(spark, output_location).replace(QUARANTINE, load_audit.quarantined(fates))
     return load_audit.load_summary(fates, BRONZE_TABLES)

@@ -13,7 +13,9 @@ ADMITTED = "admitted_orders"
 HELD = "held_orders"
 
 
-def run_warning_gate(spark: SparkSession, silver_location: str, reviews_location: str, output_location: str) -> DataFrame:
+def run_warning_gate(
+    spark: SparkSession, silver_location: str, reviews_location: str, output_location: str
+) -> DataFrame:
     """Replace the tables of admitted and of held orders, and return the rows of both."""
     orders = silver.final_orders(*(read_input(spark, silver_location, name) for name in SILVER_TABLES))
     gated = checkpointed(governance.gate_warnings(orders, read_input(spark, reviews_location, OPERATOR_REVIEWS)))

@@ -1,6 +1,7 @@
 -- uses: document_text_lines
 WITH labelled AS (
-    SELECT document_id, position, lower(split_part(text, ':', 1)) AS label, trim(text[instr(text, ':') + 1:], ' ') AS value
+    SELECT
+        document_id, position, lower(split_part(text, ':', 1)) AS label, trim(text[instr(text, ':') + 1:], ' ') AS value
     FROM document_text_lines
     WHERE contains(text, ':')
 )

@@ -7,4 +7,6 @@ SELECT
     if(payload IS NULL, NULL, 16)::BIGINT AS output_tokens,
     input_tokens + output_tokens AS total_tokens,
     (input_tokens * 0.00000044 + output_tokens * 0.00000176)::DECIMAL(28, 8) AS cost_usd
-FROM (SELECT document_id, 'data:application/pdf;base64,' || nullif(to_base64(content), '') AS payload FROM distinct_documents)
+FROM (
+    SELECT document_id, 'data:application/pdf;base64,' || nullif(to_base64(content), '') AS payload
+    FROM distinct_documents)

@@ -32,9 +32,8 @@ def order_intake_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_intake_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole intake of inbox documents without a model; returns each one's route, statuses and destination."""
     outputs = intake.run_document_intake(spark, data_dir, data_dir, scratch_folder(spark, "intake"), RUN_TIME)
-    return outputs.documents.read().select(
-        "document_id", "route", "customer_id", "line_count", "first_status", "final_status", "final_total", "destination"
-    )
+    outcome = ("customer_id", "line_count", "first_status", "final_status", "final_total")
+    return outputs.documents.read().select("document_id", "route", *outcome, "destination")
 
 
 def erp_order_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,4 +91,5 @@ def silver_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replies_to_dashboard_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """All three stages on a copy of Silver; returns the dashboard's figures per month, origin and status."""
-    return run_end_to_end(spark, data_dir, data_dir, _copy_of_silver(spark, data_dir), scratch_folder(spark, "gold"), RUN_TIME)
+    silver_folder, gold_folder = _copy_of_silver(spark, data_dir), scratch_folder(spark, "gold")
+    return run_end_to_end(spark, data_dir, data_dir, silver_folder, gold_folder, RUN_TIME)

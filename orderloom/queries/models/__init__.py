@@ -26,9 +26,8 @@ def learned_document_classifier(
 ) -> DataFrame:
     """The later inbox documents, classified by a saved model of the earlier ones' labels."""
     inbox, is_later = Inputs(spark, data_dir).table(INBOX), F.col("received_at") >= held_out_from
-    earlier, later = (
-        once_each(inbox.where(part).select("document_id", "operator_label", "body_text")) for part in (~is_later, is_later)
-    )
+    columns = ("document_id", "operator_label", "body_text")
+    earlier, later = (once_each(inbox.where(part).select(*columns)) for part in (~is_later, is_later))
     model = document_classifier.train(earlier)
     if model is not None:
         path = join_path(scratch_folder(spark, "models"), "document_classifier")
@@ -39,7 +38,9 @@ def learned_document_classifier(
     return classified
 
 
-def learned_product_matcher(spark: SparkSession, data_dir: str, held_out_from: datetime = LINES_HELD_OUT_FROM) -> DataFrame:
+def learned_product_matcher(
+    spark: SparkSession, data_dir: str, held_out_from: datetime = LINES_HELD_OUT_FROM
+) -> DataFrame:
     """The lines of later Silver orders, mapped to codes by a saved model of the earlier ones' wordings."""
     inputs = Inputs(spark, data_dir)
     lines = facts.document_lines(inputs.final_orders, RUN_TIME, "landed_at").where("line_description != ''")
@@ -58,7 +59,9 @@ def confidence_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return calibration.confidence_calibration(Inputs(spark, data_dir).table(SILVER_VALIDATION))
 
 
-def category_revenue_forecast(spark: SparkSession, data_dir: str, first_month: date = FIRST_FORECAST_MONTH) -> DataFrame:
+def category_revenue_forecast(
+    spark: SparkSession, data_dir: str, first_month: date = FIRST_FORECAST_MONTH
+) -> DataFrame:
     """A year of monthly revenue per category, forecast from the history before it."""
     inputs = Inputs(spark, data_dir)
     rows = forecast.forecast_by_category(inputs.history_lines, inputs.products, first_month)

@@ -1,6 +1,8 @@
 WITH observations AS (
     SELECT DISTINCT
-        *, regexp_extract(if(json_valid(order_json), order_json, 'null') ->> 'confidenza', '^ *([-+.0-9eE]+) *$', 1) AS stated
+        *,
+        regexp_extract(if(json_valid(order_json), order_json, 'null') ->> 'confidenza', '^ *([-+.0-9eE]+) *$', 1)
+            AS stated
     FROM silver_validation
     WHERE validation_status IN ('VALID', 'WARNING', 'INVALID')
 ), levels AS (
@@ -16,7 +18,10 @@ WITH observations AS (
     GROUP BY 1, 2
 ), fitted AS (
     SELECT confidence, min(rate) AS calibrated_probability
-    FROM (SELECT confidence, high, max(rate) AS rate FROM levels JOIN pools ON confidence BETWEEN low AND high GROUP BY 1, 2)
+    FROM (
+        SELECT confidence, high, max(rate) AS rate
+        FROM levels JOIN pools ON confidence BETWEEN low AND high
+        GROUP BY confidence, high)
     GROUP BY confidence
 )
 SELECT *, (SELECT arg_max(rate, high) FROM pools WHERE low = levels.confidence) AS valid_rate_from_here

@@ -1,6 +1,9 @@
 -- uses: correct_order_lines, loop_steps
 WITH changes AS (
-    SELECT document_id, 1 AS attempt, count(*) AS changed FROM correct_order_lines WHERE changed_fields != '' GROUP BY ALL
+    SELECT document_id, 1 AS attempt, count(*) AS changed
+    FROM correct_order_lines
+    WHERE changed_fields != ''
+    GROUP BY document_id
 )
 SELECT
     document_id, attempt,

@@ -1,7 +1,9 @@
 -- uses: verdicts_by_version
 -- One row per attempt made, with the verdict on the version that stands after it.
 WITH moves AS (
-    SELECT document_id, 0 AS attempt, 0 AS version, NULL::BOOLEAN AS correctable FROM verdicts_by_version WHERE version = 0
+    SELECT document_id, 0 AS attempt, 0 AS version, NULL::BOOLEAN AS correctable
+    FROM verdicts_by_version
+    WHERE version = 0
     UNION ALL
     SELECT document_id, 1, if(blockers IS NULL, 1, 0), blockers IS NULL
     FROM verdicts_by_version

@@ -2,7 +2,9 @@
 WITH originals AS (
     FROM silver_validation
     WHERE validation_status = 'INVALID'
-    QUALIFY row_number() OVER (PARTITION BY document_id ORDER BY landed_at DESC, order_json DESC, validation_json DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY document_id ORDER BY landed_at DESC, order_json DESC, validation_json DESC
+    ) = 1
 ), sides AS (
     SELECT
         document_id, unnest(['before', 'after']) AS side, unnest([o.order_json, c.order_json]) AS text,

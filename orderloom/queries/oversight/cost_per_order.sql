@@ -7,5 +7,5 @@ SELECT
     avg(cost) AS avg_cost_usd,
     max(cost)::DECIMAL(28, 8) AS max_cost_usd
 FROM silver_outcomes o
-JOIN (SELECT document_id, count(*) AS calls, sum(cost) AS cost FROM priced_calls GROUP BY document_id) USING (document_id)
+JOIN (SELECT document_id, count(*) AS calls, sum(cost) AS cost FROM priced_calls GROUP BY ALL) USING (document_id)
 GROUP BY ROLLUP (o.outcome)

@@ -1,6 +1,7 @@
 -- uses: totalled_final_orders
 WITH latest AS (
-    FROM operator_reviews QUALIFY row_number() OVER (PARTITION BY document_id ORDER BY decided_at DESC, review_id DESC) = 1
+    FROM operator_reviews
+    QUALIFY row_number() OVER (PARTITION BY document_id ORDER BY decided_at DESC, review_id DESC) = 1
 )
 SELECT
     document_id, report_status, decision,

@@ -40,14 +40,19 @@ def unmatched_product_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return intake_reports.unmatched_demand(Inputs(spark, data_dir).requests)
 
 
+def _drafts(spark: SparkSession, data_dir: str, route: str) -> DataFrame:
+    requests = routed_to(Inputs(spark, data_dir).requests, route)
+    return notices.notices(requests).select("document_id", "subject", "body_html")
+
+
 def render_info_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The draft answer that the operator gets for each information request."""
-    return notices.notices(routed_to(Inputs(spark, data_dir).requests, INFO)).select("document_id", "subject", "body_html")
+    return _drafts(spark, data_dir, INFO)
 
 
 def render_quote_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The draft price table that the operator gets for each quote request."""
-    return notices.notices(routed_to(Inputs(spark, data_dir).requests, QUOTE)).select("document_id", "subject", "body_html")
+    return _drafts(spark, data_dir, QUOTE)
 
 
 def parse_review_replies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +62,8 @@ def parse_review_replies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replay_recorded_loop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's outcome when the hosted agents' recorded replies act as validator and corrector."""
-    recorded = Inputs(spark, data_dir).table(REVIEW_REPLIES).groupBy("document_id").agg(*recorded_agents.newest_replies())
+    per_document = Inputs(spark, data_dir).table(REVIEW_REPLIES).groupBy("document_id")
+    recorded = per_document.agg(*recorded_agents.newest_replies())
     started = recorded_agents.replay(recorded).dropna(subset="report")
     summaries = loop.outcome_summaries(started)
     return summaries.select("document_id", "first_status", "final_status", "attempts", "change_count", "stop_reason")

@@ -15,11 +15,13 @@ from orderloom.sources import storage
 def _write_batches(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     file_system, root = FileSystem.from_uri(folder_uri.replace("s3a://", "s3://", 1))
     make_folder_once = cache(file_system.create_dir)
-    draft = posixpath.join(root, f"_draft-{uuid.uuid4().hex}")
+    draft_name = f"_draft-{uuid.uuid4().hex}"
     for batch in batches:
         for path, content in zip(batch["path"].to_pylist(), batch["content"]):
             target = posixpath.join(root, path)
-            make_folder_once(posixpath.dirname(target))
+            folder = posixpath.dirname(target)
+            draft = posixpath.join(folder, draft_name)
+            make_folder_once(folder)
             with file_system.open_output_stream(draft, compression=None) as stream:
                 stream.write(content.as_buffer())
             file_system.move(draft, target)

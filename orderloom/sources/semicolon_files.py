@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 RECORDS_PER_FILE = 200_000
 
 _DIALECT = {

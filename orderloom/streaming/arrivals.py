@@ -26,7 +26,8 @@ class Arrivals:
         """One input table as a stream with its declared schema."""
         path = join_path(self.folder, name)
         make_folder(self.spark, path)
-        return self.spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", self.files_per_batch).parquet(path)
+        reader = self.spark.readStream.schema(SCHEMAS[name])
+        return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(path)
 
     def add(self, name: str, rows: DataFrame, rows_per_file: int = 0) -> None:
         """Deliver rows of one input table. Zero means one file per task."""

@@ -29,16 +29,19 @@ class InboxResendStream:
         self.folder = folder
         self.sightings = AppendLog(spark, join_path(folder, "sightings"), _SIGHTING_SCHEMA)
         self.register = KeyedTable(spark, join_path(folder, "register"), REGISTER_SCHEMA, ["content_sha256"])
-        self.originals = AppendLog(spark, FolderTables(spark, folder).path(INBOX), f"{SCHEMAS[INBOX]}, content_sha256 string")
+        inbox_path = FolderTables(spark, folder).path(INBOX)
+        self.originals = AppendLog(spark, inbox_path, f"{SCHEMAS[INBOX]}, content_sha256 string")
 
     def start(self, arrivals: Arrivals, interval: str | None = None) -> StreamingQuery:
         return start(arrivals.stream(INBOX), self.apply, self.folder, interval)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Log the batch's fingerprints, count its contents afresh and pass on those not passed on before."""
-        sighted = checkpointed(with_fingerprint(batch).select("content_sha256", "size_bytes", "received_at", "document_id"))
+        fingerprints = with_fingerprint(batch).select("content_sha256", "size_bytes", "received_at", "document_id")
+        sighted = checkpointed(fingerprints)
         self.sightings.append(sighted)
-        related = lookup(self.sightings.read(), sighted.select("content_sha256").distinct(), "content_sha256", "left_semi")
+        contents = sighted.select("content_sha256").distinct()
+        related = lookup(self.sightings.read(), contents, "content_sha256", "left_semi")
         entries = checkpointed(content_register(related))
         run_together(self.spark, lambda: self.register.upsert(entries), lambda: self._pass_on(batch, entries))
 

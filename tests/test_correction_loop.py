@@ -15,21 +15,31 @@ from tests.samples import BELLANI, frame, keyed, line, order, requests, tuples
 
 OVERPRICED = line(prezzo_unitario=9, importo=90)
 
+
+def uncounted(notes):
+    return order(line(quantita=None), note=notes)
+
+
 # Each order, with the statuses in its history (None for a refusal) and the blockers of its last attempt.
 CASES = {
     "valid": (order(), ["VALID"], None),
     "warning is left alone": (order(line(unita="kg")), ["WARNING"], None),
     "untidy": (
-        order(OVERPRICED | {"unita": "kg"}, cliente_raw="oficina bellani torretta", riferimento_cliente=" a \n 1", data_ordine="05.03.2025"),
+        order(
+            OVERPRICED | {"unita": "kg"},
+            cliente_raw="oficina bellani torretta",
+            riferimento_cliente=" a \n 1",
+            data_ordine="05.03.2025",
+        ),
         ["INVALID", "VALID"],
         None,
     ),
     "no date": (order(OVERPRICED, data_ordine=None), ["INVALID", "WARNING"], None),
     "becomes a duplicate": (order(line(), OVERPRICED), ["INVALID", "WARNING"], None),
-    "hint by number": (order(line(quantita=None), note="Riga 1: quantità 12,5"), ["INVALID", "VALID"], None),
-    "agreeing hints": (order(line(quantita=None), note="dad-10: quantita 2; riga 1: quantita 2.0"), ["INVALID", "VALID"], None),
-    "two hints": (order(line(quantita=None), note="riga 1: quantita 2, riga 1: quantita 3"), ["INVALID", None], "quantity"),
-    "bare number is no hint": (order(line(quantita=None), note="1: quantita 2"), ["INVALID", None], "quantity"),
+    "hint by number": (uncounted("Riga 1: quantità 12,5"), ["INVALID", "VALID"], None),
+    "agreeing hints": (uncounted("dad-10: quantita 2; riga 1: quantita 2.0"), ["INVALID", "VALID"], None),
+    "two hints": (uncounted("riga 1: quantita 2, riga 1: quantita 3"), ["INVALID", None], "quantity"),
+    "bare number is no hint": (uncounted("1: quantita 2"), ["INVALID", None], "quantity"),
     "one blocker refuses all": (order(OVERPRICED, line(codice="NON_TROVATO")), ["INVALID", None], "product"),
     "several blockers": (order({}, partita_iva="IT009"), ["INVALID", None], "empty,vat"),
     "no list price": (order(line(codice="TUB-1", unita="m", importo=1)), ["INVALID", None], "list_price"),
@@ -76,7 +86,8 @@ def test_a_correction_repairs_lines_header_and_total_and_says_so(outcomes):
 
 def test_invariants_hold_for_random_faults(spark, masters):
     draw = random.Random(6)
-    faults = [{}, {}, {}, {"unita": "kg"}, {"prezzo_unitario": 1}, {"importo": None}, {"quantita": None}, {"codice": "X"}]
+    faults = [{}] * 3 + [{"unita": "kg"}, {"prezzo_unitario": 1}, {"importo": None}, {"quantita": None}]
+    faults.append({"codice": "X"})
     replies = {
         str(n): order(*(line(**draw.choice(faults)) for _ in range(draw.randint(1, 4))), note="riga 2: quantita 4")
         for n in range(200)
@@ -114,7 +125,8 @@ def test_a_validator_need_give_only_a_status(orders):
     def always_willing(request, report, attempt):
         return F.struct(F.lit(True).alias("correctable"))
 
-    outcome = keyed(loop.run_loop(orders, loop.completed_report(satisfied_at_last), loop.completed_correction(always_willing)))["valid"]
+    steps = loop.completed_report(satisfied_at_last), loop.completed_correction(always_willing)
+    outcome = keyed(loop.run_loop(orders, *steps))["valid"]
     assert statuses(outcome) == ["INVALID", "INVALID", "VALID"]
     assert outcome.request == outcome.received
 

@@ -22,8 +22,10 @@ def documents(spark, **texts):
 def test_an_unreadable_reply_goes_to_a_person_with_an_excerpt(spark):
     found = keyed(requests(spark, awkward.REPLIES))
     unread = {name for name, row in found.items() if not row.parsed}
-    assert unread == {"upper tag", "trailing", "two objects", "closes list", "list", "cut", "long prose", "empty", "null"}
-    assert {(found[name].route, found[name].request.confidence, found[name].gated) for name in unread} == {("umano", 0, False)}
+    not_one_object = {"upper tag", "trailing", "two objects", "closes list", "list", "cut"}
+    assert unread == not_one_object | {"long prose", "empty", "null"}
+    for name in unread:
+        assert (found[name].route, found[name].request.confidence, found[name].gated) == ("umano", 0, False)
     assert (found["long prose"].raw_excerpt, found["null"].raw_excerpt) == ("🙂" * 300, "")
 
 
@@ -38,8 +40,9 @@ def test_confidence_of_exactly_the_threshold_passes(spark):
 
 
 def test_notices_show_gaps_and_cannot_be_given_tags(spark):
-    quote = order(line(descrizione="<i>", quantita=2.5, prezzo_unitario=0.125), {}, tipo="quotazione", cliente_raw="A & B")
-    found = keyed(notices.notices(requests(spark, {"q": quote, "i": order(tipo="info", cliente_raw=None), "o": order()})))
+    tagged = line(descrizione="<i>", quantita=2.5, prezzo_unitario=0.125)
+    quote, question = order(tagged, {}, tipo="quotazione", cliente_raw="A & B"), order(tipo="info", cliente_raw=None)
+    found = keyed(notices.notices(requests(spark, {"q": quote, "i": question, "o": order()})))
     assert (found["q"].subject, found["i"].subject) == ("Quotazione — A & B", "Bozza risposta info — i.pdf")
     assert re.findall("<td>(.*?)</td>", found["q"].body_html) == [
         *("DAD-10", "&lt;i&gt;", "2.5", "€0.13", "€34.00"),
@@ -96,7 +99,8 @@ def test_an_answer_states_the_catalog_facts_and_nothing_else(spark, masters):
 def test_prose_yields_items_with_quantities_in_words(spark, masters):
     letter = (
         "Rif: 12 del mese\nBuongiorno, l'offerta deve valere sessanta giorni.\n"
-        "Si tratta di una dozzina di dadi M10 inox, poi ventotto fasc. Nylon 200mm e anche due scaffali zavorrati. Grazie\n"
+        "Si tratta di una dozzina di dadi M10 inox, poi ventotto fasc. Nylon 200mm "
+        "e anche due scaffali zavorrati. Grazie\n"
         f"Cordiali saluti\n{BELLANI}\n> Si tratta di tre dadi M10."
     )
     fax = "Cliente: Fonderia Marzo e Figli\nServirebbero 2,5 fascetta nylon 300mm entro domani."
@@ -113,10 +117,15 @@ def test_prose_in_the_sample_inbox_is_split_and_resolved(spark, data_root):
     folder = str(data_root / "sf0.01")
     sentence = F.regexp_extract("body_text", r"(?m)^Si tratta di (.*)", 1).alias("sentence")
     letters = FolderTables(spark, folder).read(INBOX).select("document_id", sentence).where("sentence != ''").distinct()
-    expected = {name: len(re.split(r", poi |, | e anche ", row.sentence)) for name, row in keyed(letters).items()}
+    openings = {"due": 2, "tre": 3, "sei": 6, "dieci": 10, "una dozzina": 12, "venti": 20, "una trentina": 30}
+    openings["cento"] = 100
+    expected = {
+        (name, number): next((value for words, value in openings.items() if item.startswith(f"{words} ")), None)
+        for name, row in keyed(letters).items()
+        for number, item in enumerate(re.split(r", poi |, | e anche ", row.sentence), start=1)
+    }
     items = inbox.extract_prose_requests(spark, folder).collect()
-    assert {name: sum(item.document_id == name for item in items) for name in expected} == expected
-    assert len(items) == sum(expected.values())
+    assert {(item.document_id, item.line_number): item.quantity for item in items} == expected
+    assert len(items) == len(expected)
     assert sum(item.product_code != "NON_TROVATO" for item in items) > 0.85 * len(items)
     assert sum(item.customer_id is not None for item in items) > 0.85 * len(items)
-    assert all(item.quantity > 0 for item in items)

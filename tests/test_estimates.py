@@ -70,14 +70,16 @@ def test_the_matcher_learns_slang_and_favourites(spark, tmp_path):
     catalog = [(f"{kind[0]}{size}", f"{kind} {size}") for kind in ("Rondella", "Guarnizione") for size in range(1, 6)]
     accepted = [("ranella 1", "R1"), ("ranella 2", "R2"), ("ranella 3", "R3"), ("guarnizione 4", "G4")]
     products = frame(spark, "product_code string, description string", catalog)
-    ProductMatcher.train(frame(spark, "line_description string, product_code string", accepted), products).save(str(tmp_path))
+    examples = frame(spark, "line_description string, product_code string", accepted)
+    ProductMatcher.train(examples, products).save(str(tmp_path))
     wordings = frame(spark, "line_description string", [["RANELLA 5"], ["guarnizioni"], ["xyz"], ["?"]])
     predicted = keyed(ProductMatcher.load(spark, str(tmp_path)).predict(wordings), "line_description")
     assert [row.predicted_code for _, row in sorted(predicted.items())] == ["NON_TROVATO", "R5", "G4", "NON_TROVATO"]
 
 
 def test_the_forecast_beats_repeating_last_year(spark, data_root):
-    forecast_error, prior_year_error = forecast.report_errors(models.category_revenue_forecast(spark, str(data_root / "sf0.1")))
+    rows = models.category_revenue_forecast(spark, str(data_root / "sf0.1"))
+    forecast_error, prior_year_error = forecast.report_errors(rows)
     assert forecast_error < prior_year_error
 
 

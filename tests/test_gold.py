@@ -58,19 +58,22 @@ def test_fact_rows_keep_unmatched_lines_and_flag_them(gold):
     drifts = [fact[line_id].price_drift_pct for line_id in ("1", "2", "3", "5")]
     assert drifts == [Decimal("5.0"), Decimal("5.1"), Decimal("-5.1"), None]
     assert (fact["10"].order_date, fact["10"].is_incomplete, fact["11"].order_key) == (None, True, None)
-    assert (fact["S8-0"].order_number, fact["S8-0"].validation_status, fact["S8-0"].is_incomplete) == ("ORD-S8", "VALID", True)
+    unreported = fact["S8-0"]
+    assert (unreported.order_number, unreported.validation_status) == ("ORD-S8", "VALID") and unreported.is_incomplete
     assert (fact["S1-0"].amount, fact["S1-0"].source_document, "S1-1" in fact) == (1, "altro.pdf", False)
     assert (fact["-1"].data_origin, fact["-2"].data_origin) == ("Pipeline Agentica", "Storico")
 
 
 def test_the_date_dimension_describes_each_day(gold):
     day = date(2025, 3, 5)
-    assert tuple(keyed(gold.read(DIM_DATES), "date")[day]) == (day, 20250305, 2025, "Q1", 3, "March", "2025-03", 5, "Wednesday")
+    row = keyed(gold.read(DIM_DATES), "date")[day]
+    assert tuple(row) == (day, 20250305, 2025, "Q1", 3, "March", "2025-03", 5, "Wednesday")
 
 
 def test_one_sided_drift_lists_only_overpricing(spark, data):
     inputs = Inputs(spark, data)
-    assert set(keyed(quality.drifted_lines(inputs.history_lines, inputs.products, two_sided=False), "line_id")) == {"2", "4", "11"}
+    overpriced = quality.drifted_lines(inputs.history_lines, inputs.products, two_sided=False)
+    assert keyed(overpriced, "line_id").keys() == {"2", "4", "11"}
 
 
 def test_gold_in_the_catalog_can_wait_for_approvals(spark, data, gold):
@@ -84,7 +87,8 @@ def test_service_files_replace_earlier_ones_and_read_back_as_the_tables(spark, g
     for _ in range(2):
         export_service_files(spark, gold_folder, str(tmp_path))
     for name, schema in GOLD_SCHEMAS.items():
-        assert tuples(semicolon_files.read_files(spark, str(tmp_path / name), schema)) == tuples(gold.read(name).replace("", None))
+        read_back = semicolon_files.read_files(spark, str(tmp_path / name), schema)
+        assert tuples(read_back) == tuples(gold.read(name).replace("", None))
     assert all(path.read_bytes().startswith(b"\xef\xbb\xbf") for path in tmp_path.glob("*/*.csv"))
 
 
@@ -92,7 +96,7 @@ def test_the_command_line_exports_under_the_dashboard_names(gold, gold_folder, t
     monkeypatch.setattr(cli, "build_session", lambda name: spark)
     cli.main(["export-gold", "--gold-location", gold_folder, "--folder", str(tmp_path), "--dashboard-names"])
     assert {path.name for path in tmp_path.iterdir()} == {"dim_clienti", "dim_articoli", "dim_data", "fact_ordini"}
-    assert next(tmp_path.glob("fact_ordini/*.csv")).read_text().startswith("﻿Riga_ID;Numero_Ordine;Data_Ordine;")
+    assert next(tmp_path.glob("fact_ordini/*.csv")).read_text("utf-8-sig").startswith("Riga_ID;Numero_Ordine;")
 
 
 def test_measures_over_the_stored_fact_equal_their_sql(spark, data, gold, gold_folder, tmp_path):

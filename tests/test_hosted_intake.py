@@ -48,18 +48,20 @@ def test_three_agents_take_documents_to_the_outputs_and_no_call_is_paid_twice(sp
         "unread": order(tipo="info"),
     }
     text = f"Cliente: {BELLANI}\n- 10 x dadi M10"
-    documents = frame(spark, INBOX, [(name, f"{name}.pdf", START, body.encode(), text) for name, body in contents.items()])
-    log, outputs, calls = ReplyLog(spark, str(tmp_path / "replies")), IntakeOutputs(spark, str(tmp_path)), tmp_path / "calls"
+    documents = frame(spark, INBOX, [(name, "a.pdf", START, body.encode(), text) for name, body in contents.items()])
+    log, outputs = ReplyLog(spark, str(tmp_path / "replies")), IntakeOutputs(spark, str(tmp_path))
+    calls = tmp_path / "calls"
     calls.mkdir()
 
     def run(*unreachable):
-        clients = {script.__name__: partial(scripted, script, calls, unreachable) for script in (read, validate, correct)}
+        clients = {role.__name__: partial(scripted, role, calls, unreachable) for role in (read, validate, correct)}
         agents = Agents(*(Agent(name, "7", lambda client=client: client, 2) for name, client in clients.items()))
         run_hosted_intake(documents, masters, agents, log, outputs, RUN_TIME)
         return {name: (row.destination, row.attempts) for name, row in keyed(outputs.documents.read()).items()}
 
     settled = {"clean": ("erp", 0), "stubborn": ("erp", 2), "hopeless": ("review", 1)}
-    assert run(("read", "unread"), ("correct", "delayed")) == settled | {"delayed": ("review", 0), "unread": ("review", None)}
+    during_outage = run(("read", "unread"), ("correct", "delayed"))
+    assert during_outage == settled | {"delayed": ("review", 0), "unread": ("review", None)}
     assert run() == settled | {"delayed": ("erp", 1), "unread": ("outbox", None)}
 
     made = Counter(path.read_text() for path in calls.iterdir())

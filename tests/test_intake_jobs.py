@@ -26,8 +26,8 @@ REPLIES = {
     "garbled": "{",
 }
 ERP_HEADER = (
-    "﻿Numero Ordine;Data Ordine;Cliente ID;Cliente;Partita IVA;Codice Articolo;Descrizione;Categoria;Quantità;"
-    "UM;Prezzo Unitario;Importo Riga;Stato Validazione;Data Elaborazione;Documento Origine;Pipeline;Versione"
+    "\N{BYTE ORDER MARK}Numero Ordine;Data Ordine;Cliente ID;Cliente;Partita IVA;Codice Articolo;Descrizione;Categoria;"
+    "Quantità;UM;Prezzo Unitario;Importo Riga;Stato Validazione;Data Elaborazione;Documento Origine;Pipeline;Versione"
 )
 
 
@@ -83,7 +83,8 @@ def test_document_intake_writes_the_same_outputs(spark, tmp_path):
     assert tuples(outputs.outbox.read(), "kind") == [("info",), ("info",), ("quotazione",)]
     assert keyed(outputs.review_queue.read())["D7"].detail == "bad_date,customer_missing,no_lines"
     saved = {record["document_id"]: record["request"] for record in json_records(tmp_path / "out/audit/requests")}
-    assert (saved["D1"]["tipo"], saved["D1"]["fonte"], saved["D1"]["righe"][2]["codice"]) == ("ordine", "ordine.pdf", "FAS-200")
+    assert (saved["D1"]["tipo"], saved["D1"]["fonte"]) == ("ordine", "ordine.pdf")
+    assert saved["D1"]["righe"][2]["codice"] == "FAS-200"
 
 
 def test_orders_with_one_number_get_files_of_their_own(spark, masters, tmp_path):
@@ -105,8 +106,12 @@ def test_landing_replaces_only_its_orders_and_finishes_after_a_stop(spark, tmp_p
     silver.adopt(data)
 
     upsert = KeyedTable.upsert
+
+    def upsert_validations_only(table, rows, keys):
+        (stop if table == silver.corrections else upsert)(table, rows, keys)
+
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(KeyedTable, "upsert", lambda table, *a, **k: (stop if table == silver.corrections else upsert)(table, *a, **k))
+        patch.setattr(KeyedTable, "upsert", upsert_validations_only)
         run_silver_landing(spark, data, data, folder, RUN_TIME)
     run_silver_landing(spark, data, data, folder, RUN_TIME)
 

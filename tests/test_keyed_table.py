@@ -19,7 +19,8 @@ def table(spark, tmp_path):
 
 
 def files_of(table, key):
-    return {row[0] for row in table.spark.read.parquet(table.path).where(f"id = '{key}'").select("_metadata.file_path").collect()}
+    rows = table.spark.read.parquet(table.path).where(f"id = '{key}'")
+    return {path for (path,) in rows.select("_metadata.file_path").collect()}
 
 
 def stop(*arguments):
@@ -52,10 +53,11 @@ def test_a_stop_while_partitions_are_swapped_loses_nothing(spark, table, monkeyp
     assert tuples(table.read()) == [("a", 6), ("b", 3), ("c", 4)]
 
 
-def test_a_stop_while_staging_leaves_the_table_as_it_was(spark, table, monkeypatch):
+def test_a_failure_while_staging_leaves_the_table_as_it_was(spark, table):
     before = tuples(table.read())
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(storage, "write_marker", stop)
-        table.upsert(frame(spark, SCHEMA, [("a", 5)]))
+    keys = frame(spark, "id string", ["a"])
+    with pytest.raises(Exception, match="made-up failure"):
+        table.upsert(keys.repartition(1).selectExpr("id", "int(raise_error('made-up failure')) AS value"), keys)
+    assert storage.list_names(spark, f"{table.path}/_staging")
     table.recover()
     assert tuples(table.read()) == before

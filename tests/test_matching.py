@@ -83,7 +83,8 @@ def test_product_matches_equal_scoring_the_whole_catalog(spark):
         return {(" " + word)[i : i + 3] for word in text.split() for i in range(len(word) - 1)}
 
     def match(wording):
-        merit = {code: (len(grams(wording) & grams(text)), wording.split() == text.split()) for code, text in catalog.items()}
+        asked, words = grams(wording), wording.split()
+        merit = {code: (len(asked & grams(text)), words == text.split()) for code, text in catalog.items()}
         best = max(merit.values())
         if not best[0] or 5 * best[0] < 3 * len(grams(wording)):
             return wording, "NON_TROVATO", None

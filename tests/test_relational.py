@@ -22,7 +22,7 @@ EAGER_SKEW_HANDLING = {
 
 
 def test_the_greatest_row_goes_by_code_point_with_nulls_lowest(spark):
-    rows = [(1, None, "z"), (1, "Z", None), (1, "a", None), (2, "￿", "x"), (2, "🙂", "y")]
+    rows = [(1, None, "z"), (1, "Z", None), (1, "a", None), (2, chr(0xFFFF), "x"), (2, "🙂", "y")]
     assert tuples(keep_greatest(frame(spark, "id int, a string, b string", rows), ["id"])) == [rows[2], rows[4]]
 
 
@@ -42,7 +42,8 @@ def test_running_totals_continue_across_ranges(spark):
     ranked = sorted(enumerate(values), key=lambda row: (-row[1], row[0]))
     expected = zip(itertools.count(1), (key for key, _ in ranked), itertools.accumulate(value for _, value in ranked))
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        rows = with_running_total(frame(spark, "id int, value int", enumerate(values)), [F.desc("value"), F.asc("id")], "value")
+        rows = frame(spark, "id int, value int", enumerate(values))
+        rows = with_running_total(rows, [F.desc("value"), F.asc("id")], "value")
         assert tuples(rows, "position", "id", "running_total") == list(expected)
 
 
@@ -87,6 +88,7 @@ def test_components_of_long_chains_and_random_links_take_few_passes(spark, monke
     passes = []
     large_star = customer_clusters._large_star
     monkeypatch.setattr(customer_clusters, "_large_star", lambda rows: passes.append(1) or large_star(rows))
-    found = customer_clusters.connected_components(frame(spark, "node int, root int", [(max(x), min(x)) for x in links]))
+    pointing_down = frame(spark, "node int, root int", [(max(link), min(link)) for link in links])
+    found = customer_clusters.connected_components(pointing_down)
     assert tuples(found) == sorted((node, min(group)) for node, group in members.items() if node != min(group))
     assert len(passes) <= 12

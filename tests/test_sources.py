@@ -31,10 +31,11 @@ def test_bronze_csv_keeps_every_character(spark, tmp_path):
 
 
 def test_hand_written_csv_with_a_bare_quote_and_leading_zeros(spark, tmp_path):
-    (tmp_path / "articoli.csv").write_bytes('﻿c,d,e,f,g\r\nT1,Tubo 1/2" inox,Idraulica,m,2.5\r\nT2,"a, b",,m,\r\n'.encode())
+    catalog = 'c,d,e,f,g\r\nT1,Tubo 1/2" inox,Tubi,m,2.5\r\nT2,"a, b",,m,\r\n'
+    (tmp_path / "articoli.csv").write_bytes(catalog.encode("utf-8-sig"))
     (tmp_path / "clienti.csv").write_text("id,a,b,c,d,e,f,g,h\n007,Prova Srl,,,00184,,,,0511\n")
     customers, products = load_masters(spark, str(tmp_path))
-    assert tuples(products) == [("T1", 'Tubo 1/2" inox', "Idraulica", "m", Decimal("2.5")), ("T2", "a, b", None, "m", None)]
+    assert tuples(products) == [("T1", 'Tubo 1/2" inox', "Tubi", "m", Decimal("2.5")), ("T2", "a, b", None, "m", None)]
     assert tuples(customers, "customer_id", "postcode", "phone") == [("007", "00184", "0511")]
 
 
@@ -86,7 +87,7 @@ def test_semicolon_files_quote_only_where_needed(spark, tmp_path):
     schema = "name string, note string, flag boolean, price decimal(18,4), stamp timestamp"
     rows = [("#a ", 'b;"c"', True, Decimal(2), RUN_TIME), ("x\ry", "", False)]
     semicolon_files.write_files(frame(spark, schema, rows).coalesce(1), str(tmp_path), records_per_file=1)
-    header = "﻿name;note;flag;price;stamp\n"
+    header = "\N{BYTE ORDER MARK}name;note;flag;price;stamp\n"
     assert [path.read_bytes().decode() for path in sorted(tmp_path.glob("*.csv"))] == [
         header + '#a ;"b;""c""";True;2.0000;2026-02-03 04:05:06\n',
         header + '"x\ry";;False;;\n',
