@@ -17,9 +17,10 @@ from orderloom.plans.gold import build_gold, export_service_files
 from orderloom.plans.gold_update import update_gold
 from orderloom.plans.intake import run_document_intake, run_reply_intake
 from orderloom.plans.load_audit import audit_bronze
-from orderloom.plans.silver_landing import run_silver_landing
+from orderloom.plans.silver_landing import adopt_silver, run_silver_landing
 from orderloom.plans.warning_gate import run_warning_gate
 from orderloom.session import build_session
+from orderloom.streaming.runner import STREAMS, run_stream
 
 
 def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -46,6 +47,7 @@ def run_query(spark: SparkSession, name: str, data_dir: str, output_folder: str
 JOBS = {
     "reply-intake": run_reply_intake,
     "document-intake": run_document_intake,
+    "adopt-silver": adopt_silver,
     "land-silver": run_silver_landing,
     "gate-warnings": run_warning_gate,
     "audit-bronze": audit_bronze,
@@ -54,6 +56,7 @@ JOBS = {
     "export-gold": export_service_files,
     "refresh-dashboard": refresh_dashboard,
     "end-to-end": run_end_to_end,
+    "stream": run_stream,
     "query": run_query,
 }
 
@@ -70,6 +73,8 @@ def _option(parameter: inspect.Parameter) -> dict:
         return {"action": "store_true"}
     if parameter.name == "name":
         return {"required": True, "choices": sorted(ready_made_queries()), "metavar": "NAME", "help": "%(choices)s"}
+    if parameter.name == "stream":
+        return {"required": True, "choices": STREAMS}
     return {"required": parameter.default is parameter.empty}
 
 

@@ -63,8 +63,3 @@ def escape_html(text: Column) -> Column:
     for character, entity in HTML_ESCAPES:
         text = F.replace(text, F.lit(character), F.lit(entity))
     return text
-
-
-def sorted_list(values: Column | str) -> Column:
-    """The distinct values of an array, sorted and joined by commas."""
-    return F.array_join(F.sort_array(F.array_distinct(values)), ",")

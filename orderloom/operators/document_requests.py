@@ -10,6 +10,7 @@ from orderloom.operators.customer_matching import with_customer
 from orderloom.operators.master_data import catalog_text, distinct_products, with_product
 from orderloom.operators.product_matching import with_product_match
 from orderloom.operators.relational import lookup
+from orderloom.operators.replies import request_lines
 from orderloom.sources.storage import checkpointed
 from orderloom.vocabulary import HUMAN, INFO, NOT_FOUND
 
@@ -65,20 +66,40 @@ def _draft_answer(catalog: Column) -> Column:
     return F.when(F.size(products) > 0, with_facts).otherwise(ANSWER_WITHOUT_PRODUCTS)
 
 
+def _priced_items(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Per document, its priced lines in order (`items`) and their `total`. They all come from one input row."""
+    item = F.struct("line_number", F.struct(*LINE_COLUMNS).alias("line"), "product")
+    return (
+        price_lines(lines, products)
+        .groupBy("document_id")
+        .agg(F.sort_array(F.collect_list(item)).alias("items"), sum_or_zero("amount").try_cast(AMOUNT).alias("total"))
+    )
+
+
+def resolve_lines(requests: DataFrame, products: DataFrame, needs_it: Column) -> DataFrame:
+    """Match and price the lines of the requests that were read without the catalog. `requests` is read twice."""
+    lines = request_lines(requests.where(needs_it)).selectExpr(
+        "document_id", "line_number", "product_code AS code_raw", "description_raw", "quantity"
+    )
+    request = F.col("request")
+    resolved = request.withField("lines", F.col("items.line")).withField("declared_total", F.col("total"))
+    return (
+        requests.join(_priced_items(lines, products), "document_id", "left")
+        .withColumn("request", F.when(F.isnull("items"), request).otherwise(resolved))
+        .drop("items", "total")
+    )
+
+
 def to_requests(texts: DataFrame, products: DataFrame) -> DataFrame:
     """Routed requests, with their `catalog`, for the rows of `read_texts`, which are read twice."""
     kind = F.col("kind")
-    priced = price_lines(document_text.item_lines(texts.where(kind != HUMAN)), products)
-    item = F.struct("line_number", F.struct(*LINE_COLUMNS).alias("line"), "product")
-    items = priced.groupBy("document_id").agg(
-        F.sort_array(F.collect_list(item)).alias("items"), sum_or_zero("amount").alias("total")
-    )
+    items = _priced_items(document_text.item_lines(texts.where(kind != HUMAN)), products)
     catalog = F.coalesce("items.product", F.array())
     request = new_request(
         F.coalesce("items.line", F.array()),
         **{name: F.col(name) for name in ("kind", "confidence", "customer_raw", "vat_number", "customer_ref", "notes")},
         order_date_raw=F.col("order_date"),
-        declared_total=F.zeroifnull("total").try_cast(AMOUNT),
+        declared_total=F.when(F.isnull("items"), 0).otherwise(F.col("total")),
         answer=F.when(kind == INFO, _draft_answer(catalog)),
         reason=F.when(kind == HUMAN, UNCLEAR_KIND),
         source=F.col("file_name"),

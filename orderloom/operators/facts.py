@@ -14,8 +14,7 @@ from orderloom.functions.json_text import json_object
 from orderloom.functions.messages import header_field, line_texts, order_number, typed_line
 from orderloom.functions.numbers import AMOUNT, PRICE, QUANTITY
 from orderloom.operators import silver
-from orderloom.operators.relational import lookup, spread, with_elements
-from orderloom.sources.logs import JSON_OPTIONS
+from orderloom.operators.relational import lookup, with_elements
 from orderloom.vocabulary import DOCUMENT_ORIGIN, HISTORY_ORIGIN
 
 DRIFT = "decimal(24,1)"
@@ -129,7 +128,10 @@ def merge_origins(final_orders: DataFrame, history: DataFrame, run_time: datetim
     nameless = final_orders.where("document_id = ''").select(F.posexplode(line_texts(json_object("order_json"), [])))
     taken = nameless.where("pos > 0").selectExpr("-bigint(pos) AS line_id")
     uncontested = history.join(F.broadcast(taken), "line_id", "left_anti")
-    return document_lines(spread(final_orders, "document_id"), run_time).unionByName(history_lines(uncontested))
+    # The branches of a union get tasks by their bytes, which would leave the dear JSON parsing to very few.
+    # Rebalancing the parsed lines gives it a stage of its own.
+    of_documents = document_lines(final_orders, run_time).hint("rebalance", "order_key")
+    return of_documents.unionByName(history_lines(uncontested))
 
 
 def with_product_columns(lines: DataFrame, products: DataFrame) -> DataFrame:
@@ -172,25 +174,24 @@ def dim_dates(lines: DataFrame) -> DataFrame:
     )
 
 
-def fact_digest(fact: DataFrame) -> DataFrame:
-    """Just enough of each fact row for `fact_changes`."""
-    digest = F.sha2(F.to_json(F.struct(*FACT_TYPES), JSON_OPTIONS), 256)
-    return fact.select("line_id", "order_key", "amount", F.unhex(digest).alias("digest"))
+def fact_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """For two sets of fact rows: whether each line was inserted, deleted, updated or left unchanged."""
+    old, new = (rows.selectExpr("line_id", f"struct(*) AS {name}") for rows, name in ((before, "old"), (after, "new")))
+    return old.join(new, "line_id", "full").selectExpr(
+        "line_id",
+        "coalesce(new, old).order_key AS order_key",
+        """CASE WHEN old IS NULL THEN 'inserted'
+                WHEN new IS NULL THEN 'deleted'
+                WHEN old != new THEN 'updated'
+                ELSE 'unchanged' END AS change""",
+        "old.amount AS old_amount",
+        "new.amount AS new_amount",
+    )
 
 
-def fact_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """For two states of the fact as `fact_digest`s: whether each line was inserted, deleted, updated or unchanged."""
-    return (
-        before.alias("old")
-        .join(after.alias("new"), "line_id", "full")
-        .selectExpr(
-            "line_id",
-            "if(new.digest IS NULL, old.order_key, new.order_key) AS order_key",
-            """CASE WHEN old.digest IS NULL THEN 'inserted'
-                    WHEN new.digest IS NULL THEN 'deleted'
-                    WHEN old.digest != new.digest THEN 'updated'
-                    ELSE 'unchanged' END AS change""",
-            "old.amount AS old_amount",
-            "new.amount AS new_amount",
-        )
+def with_untouched_lines(changes: DataFrame, fact: DataFrame) -> DataFrame:
+    """Extend the `fact_changes` of some lines by all other lines of the fact, as unchanged."""
+    untouched = fact.join(changes.select("line_id"), "line_id", "left_anti").selectExpr(
+        "line_id", "order_key", "'unchanged' AS change", "amount AS old_amount", "amount AS new_amount"
     )
+    return changes.unionByName(untouched)

@@ -33,16 +33,6 @@ def lookup(rows: DataFrame, table: DataFrame, key: str | Sequence[str], how: str
     return rows.join(table.withColumnsRenamed(twins), F.expr(condition), how).drop(*twins.values())
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Deal rows that are small but dear to process over all shuffle partitions, by a unique key.
-
-    Adaptive execution sizes tasks by bytes alone, and would otherwise leave such work to very few of them.
-    """
-    partitions = rows.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(max(int(partitions), cores), F.xxhash64(key))
-
-
 def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a dear column that is computed once per row.
 

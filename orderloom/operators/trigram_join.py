@@ -2,7 +2,7 @@
 
 An entry that shares `n` of a wording's `m` catalog trigrams must have one of any `m - n + 1` of them (prefix
 filtering: Chaudhuri, Ganti and Kaushik, ICDE 2006), so only the rarest are looked up. A first look under the
-very rarest shows how many the best entry shares at least, which shortens that list further.
+two rarest shows how many the best entry shares at least, which shortens that list further.
 """
 
 from fractions import Fraction
@@ -56,7 +56,7 @@ def leading_entries(wordings: DataFrame, entries: DataFrame, min_score: float) -
     indexed = checkpointed(entries.withColumn("entry_grams", gram_ids("entry_phrase")))
     postings = indexed.selectExpr("entry_id", "explode(entry_grams) AS gram")
     bounded = (
-        _found_under("1", _rarest_first(wordings, postings, threshold), postings, indexed)
+        _found_under("2", _rarest_first(wordings, postings, threshold), postings, indexed)
         .groupBy("wording", "gram_count", "grams")
         .agg(F.max(F.greatest("needed", "shared")).alias("needed"))
     )

@@ -13,10 +13,10 @@ from orderloom.functions.numbers import sum_or_zero
 from orderloom.operators import bronze, facts, governance, quality, silver
 from orderloom.operators.wide_reports import sanitize_columns
 from orderloom.plans.dashboard_names import with_dashboard_names
-from orderloom.plans.inputs import Masters, load_history, load_masters, read_input
+from orderloom.plans.inputs import Masters, load_history, load_masters, load_silver, read_input
 from orderloom.sources import semicolon_files
 from orderloom.sources.keyed_table import with_partition_columns
-from orderloom.sources.schemas import OPERATOR_REVIEWS, SILVER_TABLES
+from orderloom.sources.schemas import OPERATOR_REVIEWS
 from orderloom.sources.storage import checkpointed, join_path
 from orderloom.sources.tables import SEGMENT, open_tables
 from orderloom.vocabulary import DIM_CUSTOMERS, DIM_DATES, DIM_PRODUCTS, FACT, HISTORY_ORIGIN
@@ -85,7 +85,7 @@ def build_gold(
     gold = GoldTables(spark, gold_location)
     masters = load_masters(spark, bronze_location)
     history = load_history(spark, bronze_location)
-    orders = silver.final_orders(*(read_input(spark, silver_location, name) for name in SILVER_TABLES))
+    orders = silver.final_orders(*load_silver(spark, silver_location))
     if reviews_location:
         gated = governance.gate_warnings(orders, read_input(spark, reviews_location, OPERATOR_REVIEWS))
         orders = gated.where("admitted").select(*orders.columns)

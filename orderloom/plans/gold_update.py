@@ -10,30 +10,41 @@ from orderloom.functions.dates import utc_date
 from orderloom.operators import facts, silver
 from orderloom.operators.relational import lookup
 from orderloom.plans.gold import FACT_PARTITIONS, GoldTables
-from orderloom.plans.inputs import Masters, load_history, load_masters, read_input
+from orderloom.plans.inputs import Masters, Silver, load_history, load_masters, load_silver
 from orderloom.sources.keyed_table import KeyedTable
-from orderloom.sources.schemas import SILVER_TABLES
 from orderloom.sources.storage import checkpointed
 from orderloom.sources.tables import FolderTables
-from orderloom.vocabulary import DIM_CUSTOMERS, DIM_DATES, DIM_PRODUCTS, FACT
+from orderloom.vocabulary import DIM_CUSTOMERS, DIM_DATES, DIM_PRODUCTS, DOCUMENT_ORIGIN, FACT
 
 PROGRESS = "silver_progress"
 _PROGRESS_SCHEMA = "landed_on date, row_count bigint, checksum decimal(38,0), last_landed_at timestamp"
 
 
-def _progress_of(candidates: DataFrame) -> DataFrame:
+def _landings(landed: Silver) -> DataFrame:
+    """All rows count, whatever their status: landing a rejection may have displaced an accepted version."""
+    rows = landed.validations.unionByName(landed.corrections, allowMissingColumns=True)
+    status = F.coalesce("validation_status", "correction_status").alias("status")
+    return rows.select("document_id", "landed_at", status, utc_date("landed_at").alias("landed_on"))
+
+
+def _progress_of(landed: Silver) -> DataFrame:
     """A fingerprint per landing day. Unlike a single high-water mark, it also notices rows that arrive late."""
-    row_hash = F.xxhash64("document_id", "landed_at", "from_correction").cast("decimal(28,0)")
-    return candidates.groupBy(utc_date("landed_at").alias("landed_on")).agg(
-        F.count("*").alias("row_count"), F.sum(row_hash).alias("checksum"), F.max("landed_at").alias("last_landed_at")
+    row_hash = F.xxhash64("document_id", "landed_at", "status").cast("decimal(28,0)")
+    return (
+        _landings(landed)
+        .groupBy("landed_on")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.sum(row_hash).alias("checksum"),
+            F.max("landed_at").alias("last_landed_at"),
+        )
     )
 
 
 class IncrementalGold:
     """Gold in a folder, with a record of how far Silver has been applied to it.
 
-    Silver is taken to grow, and the masters and the history to stay as they are. After rows were taken out of
-    Silver or Bronze has changed, call `initialize` again.
+    The masters and the history are taken to stay as they are; after Bronze has changed, `initialize` again.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -49,39 +60,47 @@ class IncrementalGold:
         """Per landing day, the Silver rows that the fact reflects."""
         return self._tables.read(PROGRESS, _PROGRESS_SCHEMA)
 
-    def initialize(self, masters: Masters, history: DataFrame, candidates: DataFrame, run_time: datetime) -> None:
-        """Write all tables in full, from the history lines and Silver's `candidates`."""
+    def initialize(self, masters: Masters, history: DataFrame, landed: Silver, run_time: datetime) -> None:
+        """Write all tables in full."""
         progress, *_ = run_together(
             self.spark,
-            lambda: checkpointed(_progress_of(candidates)),
+            lambda: checkpointed(_progress_of(landed)),
             lambda: self.gold.replace(DIM_CUSTOMERS, masters.customers),
             lambda: self.gold.replace(DIM_PRODUCTS, masters.products),
         )
-        self.gold.replace(FACT, self._fact_rows(candidates, history, run_time))
+        self.gold.replace(FACT, self._fact_rows(silver.candidates(*landed), history, run_time))
         self._finish(progress)
 
-    def update(self, history: DataFrame, candidates: DataFrame, run_time: datetime) -> None:
-        """Replace the lines of the documents that have new `candidates`, deleting lines that they no longer have.
+    def update(self, history: DataFrame, landed: Silver, run_time: datetime) -> DataFrame:
+        """Replace the lines of the documents that have new Silver rows, deleting lines that they no longer have.
 
-        Progress is recorded last, so a run that was stopped anywhere is simply applied again.
+        Returns the `fact_changes` of those documents' lines. Progress is recorded last, so a run that was stopped
+        anywhere is simply applied again.
         """
         self._fact.recover()
-        progress = checkpointed(_progress_of(candidates))
-        new_days = progress.join(self.progress(), progress.columns, "left_anti").select("landed_on")
-        dated = candidates.withColumn("landed_on", utc_date("landed_at"))
-        # The calendar bounds the number of days, so they are broadcast.
-        touched = checkpointed(dated.join(F.broadcast(new_days), "landed_on").select("document_id").distinct())
+        stored, progress = self._fact.read(), checkpointed(_progress_of(landed))
+        touched = checkpointed(self._touched_documents(landed, progress))
         lowest_id = touched.agg(F.min("document_id")).first()[0]
         if lowest_id is None:
-            return
-
-        # Only the document with the empty id can take, or give back, the line ids of negative history lines.
-        contested = history.where("line_id < 0") if lowest_id == "" else history.limit(0)
-        versions = lookup(candidates, touched, "document_id", "left_semi")
-        rows = checkpointed(self._fact_rows(versions, contested, run_time))
-        stored = self._fact.read().join(touched.select(facts.document_order_key()), "order_key", "left_semi")
-        self._fact.upsert(rows, keys=checkpointed(stored.select("line_id").unionByName(rows.select("line_id"))))
+            return facts.fact_changes(stored.limit(0), stored.limit(0))
+
+        # Only the document with the empty id can take, or give back, the ids of negative history lines.
+        contested = F.lit(lowest_id == "") & F.col("line_id").cast("string").startswith("-")
+        of_document = F.col("data_origin") == DOCUMENT_ORIGIN
+        stale = stored.where(of_document).join(touched.select(facts.document_order_key()), "order_key", "left_semi")
+        old_rows = stored.where(~of_document & contested).unionByName(stale)
+        versions = lookup(silver.candidates(*landed), touched, "document_id", "left_semi")
+        new_rows = checkpointed(self._fact_rows(versions, history.where(contested), run_time))
+
+        changes = checkpointed(facts.fact_changes(old_rows, new_rows))
+        self._fact.upsert(new_rows, keys=changes)
         self._finish(progress)
+        return changes
+
+    def _touched_documents(self, landed: Silver, progress: DataFrame) -> DataFrame:
+        """The documents of the days that differ from the record. The calendar bounds the broadcast."""
+        new_days = progress.join(self.progress(), progress.columns, "left_anti").select("landed_on")
+        return _landings(landed).join(F.broadcast(new_days), "landed_on").select("document_id").distinct()
 
     def _fact_rows(self, candidates: DataFrame, history: DataFrame, run_time: datetime) -> DataFrame:
         lines = facts.merge_origins(silver.winners(candidates), history, run_time)
@@ -97,9 +116,8 @@ def update_gold(
 ) -> None:
     """Apply what has landed in Silver since the last run. The first run writes Gold in full."""
     gold = IncrementalGold(spark, gold_folder)
-    history = load_history(spark, bronze_location).lines
-    candidates = silver.candidates(*(read_input(spark, silver_location, name) for name in SILVER_TABLES))
+    history, landed = load_history(spark, bronze_location).lines, load_silver(spark, silver_location)
     if gold.is_initialized():
-        gold.update(history, candidates, run_time)
+        gold.update(history, landed, run_time)
     else:
-        gold.initialize(load_masters(spark, bronze_location), history, candidates, run_time)
+        gold.initialize(load_masters(spark, bronze_location), history, landed, run_time)

@@ -3,6 +3,8 @@
 Every reply is stored before it is used. The job replays the loop on the stored replies, sees which call each
 order still waits for, makes those calls and replays again. A rerun therefore pays for no answered call twice
 and retries the failed ones.
+
+Small masters go out whole with every call. Of larger ones a call gets the records that its document points to.
 """
 
 from datetime import datetime
@@ -14,16 +16,18 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.json_text import json_text
 from orderloom.functions.messages import sourced_json_struct
-from orderloom.operators import document_requests, document_text, recorded_agents, replies, routing
+from orderloom.operators import document_requests, document_text, master_data, recorded_agents, replies, routing
 from orderloom.operators.customer_matching import with_customer
 from orderloom.operators.loop import MAX_ATTEMPTS
-from orderloom.operators.master_data import with_catalog, with_context, with_masters, with_reported_customer
 from orderloom.plans.inference import ANSWERED, Agent, ReplyLog, pdf_payload
 from orderloom.plans.inputs import Masters
 from orderloom.plans.intake import IntakeOutputs
 from orderloom.sources.storage import checkpointed
 from orderloom.vocabulary import CORRECTION_STAGE, EXTRACTION_STAGE, ORDER, VALIDATION_STAGE
 
+MAX_RECORDS_PER_CALL = 200
+CONTEXT = "Catalog:\n%s\n\nCustomers:\n%s"
+
 
 class Agents(NamedTuple):
     reader: Agent
@@ -31,27 +35,8 @@ class Agents(NamedTuple):
     corrector: Agent
 
 
-def _with_context_text(requests: DataFrame) -> DataFrame:
-    text = F.format_string("Catalog:\n%s\n\nCustomers:\n%s", "catalog_context", "customer_context")
-    return with_context(requests).select(*requests.drop("customer", "catalog").columns, text.alias("context"))
-
-
-def _read(documents: DataFrame, masters: Masters, reader: Agent, log: ReplyLog) -> DataFrame:
-    """Have the documents read. Each goes out with the master records that its text layer points to, if it has one."""
-    if "body_text" not in documents.columns:
-        documents = documents.withColumn("body_text", F.lit(None).cast("string"))
-    texts = checkpointed(document_requests.read_texts(documents))
-    drafts = document_requests.to_requests(texts.withColumn("kind", F.lit(ORDER)), masters.products)
-    contexts = _with_context_text(with_customer(checkpointed(drafts), masters.customers))
-    files = document_text.once_each(documents.select("document_id", "file_name", "content"))
-    questions = files.join(contexts.select("document_id", "context"), "document_id")
-    log.ask(reader, EXTRACTION_STAGE, questions.withColumn("payload", pdf_payload("content")))
-
-    # A failed call has no reply, which counts as unreadable and so sends the document to a person.
-    reply_id = F.unix_micros("called_at").alias("reply_id")
-    answers = log.results(reader, EXTRACTION_STAGE).select("document_id", reply_id, "reply")
-    received = texts.select("document_id", "file_name", "received_at").join(answers, "document_id")
-    return routing.route_requests(replies.parse_requests(received))
+def _context() -> Column:
+    return F.format_string(CONTEXT, "catalog_context", "customer_context").alias("context")
 
 
 def _payload(stage: str) -> Column:
@@ -61,45 +46,85 @@ def _payload(stage: str) -> Column:
     return json_text(F.struct(order.alias("ordine"), F.col("report").alias("validazione")))
 
 
-def _review(orders: DataFrame, agents: Agents, log: ReplyLog, max_attempts: int) -> DataFrame:
-    """Take the orders through the loop, one call at a time. Each pass looks only at the orders still waiting."""
-    agent_of = {VALIDATION_STAGE: agents.validator, CORRECTION_STAGE: agents.corrector}
-
-    def replay(some_orders: DataFrame) -> DataFrame:
+class HostedIntake:
+    def __init__(
+        self,
+        masters: Masters,
+        agents: Agents,
+        log: ReplyLog,
+        max_attempts: int = MAX_ATTEMPTS,
+        max_records_per_call: int = MAX_RECORDS_PER_CALL,
+    ) -> None:
+        self.masters = masters.checkpointed()
+        self.agents = agents
+        self.log = log
+        self.max_attempts = max_attempts
+        self._whole_masters = master_data.whole_context(*self.masters, max_records_per_call)
+
+    def run(self, documents: DataFrame, outputs: IntakeOutputs, run_time: datetime) -> None:
+        """Take documents through the agents to the outputs.
+
+        They have `document_id`, `file_name`, `received_at` and `content`, and may have the text layer `body_text`.
+        """
+        if "body_text" not in documents.columns:
+            documents = documents.withColumn("body_text", F.lit(None).cast("string"))
+        requests = checkpointed(routing.route_requests(self._read(documents)))
+        outcomes = master_data.with_reported_customer(self._review(requests), self.masters.customers)
+        outputs.publish(requests, master_data.with_catalog(outcomes, self.masters.products), run_time)
+
+    def _reading_contexts(self, documents: DataFrame) -> DataFrame:
+        if self._whole_masters:
+            return document_text.once_each(documents).withColumns(self._whole_masters)
+        texts = checkpointed(document_requests.read_texts(documents).withColumn("kind", F.lit(ORDER)))
+        drafts = checkpointed(document_requests.to_requests(texts, self.masters.products))
+        return master_data.with_context(with_customer(drafts, self.masters.customers))
+
+    def _read(self, documents: DataFrame) -> DataFrame:
+        """The documents as requests. A failed call has no reply, which sends its document to a person.
+
+        Where the reader could be shown no products, as for a scan or a letter, its lines are matched afterwards.
+        """
+        described = ("document_id", "file_name", "received_at", "product_count")
+        contexts = checkpointed(self._reading_contexts(documents).select(*described, _context()))
+        files = document_text.once_each(documents.select("document_id", "content")).join(contexts, "document_id")
+        self.log.ask(self.agents.reader, EXTRACTION_STAGE, files.withColumn("payload", pdf_payload("content")))
+
+        reply_id = F.unix_micros("called_at").alias("reply_id")
+        answers = self.log.results(self.agents.reader, EXTRACTION_STAGE).select("document_id", reply_id, "reply")
+        requests = checkpointed(replies.parse_requests(contexts.drop("context").join(answers, "document_id")))
+        resolved = document_requests.resolve_lines(requests, self.masters.products, F.col("product_count") == 0)
+        return resolved.drop("product_count")
+
+    def _review(self, requests: DataFrame) -> DataFrame:
+        """Take the orders through the loop, one call at a time. Each pass looks only at the orders still waiting."""
+        orders = routing.routed_to(requests, ORDER)
+        if self._whole_masters:
+            described = orders.withColumns(self._whole_masters)
+        else:
+            described = master_data.with_context(master_data.with_masters(orders, *self.masters))
+        unsettled = orders = checkpointed(described.select(*orders.columns, _context()))
+
+        self._ask(VALIDATION_STAGE, 0, orders)
+        for attempt, stage in product(range(1, self.max_attempts + 1), (CORRECTION_STAGE, VALIDATION_STAGE)):
+            waiting = checkpointed(self._replay(unsettled).where(F.col("next_attempt") >= attempt))
+            if waiting.isEmpty():
+                break
+            is_due = (F.col("next_stage") == stage) & (F.col("next_attempt") == attempt)
+            self._ask(stage, attempt, waiting.where(is_due))
+            unsettled = waiting.withColumn("request", F.col("received")).select(*orders.columns)
+        return self._replay(orders.drop("context"))
+
+    def _ask(self, stage: str, attempt: int, orders: DataFrame) -> None:
+        agent = self.agents.validator if stage == VALIDATION_STAGE else self.agents.corrector
+        self.log.ask(agent, stage, orders.withColumns({"attempt": F.lit(attempt), "payload": _payload(stage)}))
+
+    def _replay(self, orders: DataFrame) -> DataFrame:
         recorded = (
-            log.results(agents.validator, VALIDATION_STAGE)
-            .unionByName(log.results(agents.corrector, CORRECTION_STAGE))
+            self.log.results(self.agents.validator, VALIDATION_STAGE)
+            .unionByName(self.log.results(self.agents.corrector, CORRECTION_STAGE))
             .where(F.col("status") == ANSWERED)
             .withColumnsRenamed({"called_at": "received_at", "call_id": "reply_id"})
             .groupBy("document_id")
-            .agg(*recorded_agents.newest_replies(max_attempts))
+            .agg(*recorded_agents.newest_replies(self.max_attempts))
         )
-        return recorded_agents.replay(some_orders.join(recorded, "document_id", "left"), max_attempts)
-
-    log.ask(agents.validator, VALIDATION_STAGE, orders.withColumn("payload", _payload(VALIDATION_STAGE)))
-    unsettled = orders
-    for attempt, stage in product(range(1, max_attempts + 1), (CORRECTION_STAGE, VALIDATION_STAGE)):
-        waiting = checkpointed(replay(unsettled).where(F.col("next_attempt") >= attempt))
-        if waiting.isEmpty():
-            break
-        due = waiting.where((F.col("next_stage") == stage) & (F.col("next_attempt") == attempt))
-        log.ask(agent_of[stage], stage, due.withColumns({"attempt": F.lit(attempt), "payload": _payload(stage)}))
-        unsettled = waiting.withColumn("request", F.col("received")).select(*orders.columns)
-    return replay(orders)
-
-
-def run_hosted_intake(
-    documents: DataFrame,
-    masters: Masters,
-    agents: Agents,
-    log: ReplyLog,
-    outputs: IntakeOutputs,
-    run_time: datetime,
-    max_attempts: int = MAX_ATTEMPTS,
-) -> None:
-    """Take documents (`document_id`, `file_name`, `received_at`, `content`) through the agents to the outputs."""
-    masters = Masters(*map(checkpointed, masters))
-    requests = checkpointed(_read(documents, masters, agents.reader, log))
-    orders = checkpointed(_with_context_text(with_masters(routing.routed_to(requests, ORDER), *masters)))
-    outcomes = with_reported_customer(_review(orders, agents, log, max_attempts).drop("context"), masters.customers)
-    outputs.publish(requests, with_catalog(outcomes, masters.products), run_time)
+        return recorded_agents.replay(orders.join(recorded, "document_id", "left"), self.max_attempts)

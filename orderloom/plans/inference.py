@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.operators.outside_calls import Handler, Record, call_per_row
-from orderloom.operators.relational import keep_greatest, spread
+from orderloom.operators.relational import keep_greatest
 from orderloom.sources.logs import AppendLog
 
 ANSWERED = "ok"
@@ -49,12 +49,17 @@ Client = Callable[[ModelCall], ModelReply]
 
 @dataclass(frozen=True)
 class Agent:
-    """A named, versioned agent. `make_client` runs once per task, which makes `concurrency` calls at a time."""
+    """A named, versioned agent.
+
+    `make_client` runs once per task, which makes `concurrency` calls at a time. Spark chooses the number of tasks
+    by the size of the payloads; set `tasks` to fit a service's quota instead.
+    """
 
     name: str
     version: str
     make_client: Callable[[], Client]
     concurrency: int = 1
+    tasks: int | None = None
 
 
 def dry_run_client(call: ModelCall) -> ModelReply:
@@ -102,7 +107,9 @@ class ReplyLog:
             "status": F.when(F.isnull("error"), ANSWERED).otherwise(FAILED),
             "called_at": F.current_timestamp(),
         }
-        calls = call_per_row(spread(due, "document_id"), partial(_connect, agent), _REPLY_SCHEMA, agent.concurrency)
+        if agent.tasks:
+            due = due.repartition(agent.tasks, "document_id")
+        calls = call_per_row(due, partial(_connect, agent), _REPLY_SCHEMA, agent.concurrency)
         replies = calls.withColumns(record)
         self._log.append(replies.withColumn("call_id", F.xxhash64(*replies.columns)))
 

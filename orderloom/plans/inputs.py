@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.operators import bronze
 from orderloom.sources.bronze import BronzeFolder
-from orderloom.sources.schemas import CUSTOMERS, HISTORY_TABLES, PRODUCTS, SCHEMAS
-from orderloom.sources.storage import no_rows
+from orderloom.sources.schemas import CUSTOMERS, HISTORY_TABLES, PRODUCTS, SCHEMAS, SILVER_TABLES
+from orderloom.sources.storage import checkpointed, no_rows
 from orderloom.sources.tables import CATALOG_PREFIX, open_tables
 
 logger = logging.getLogger(__name__)
@@ -24,6 +24,17 @@ class Masters(NamedTuple):
     customers: DataFrame
     products: DataFrame
 
+    def checkpointed(self) -> "Masters":
+        """The masters computed once, for a job that joins them again and again."""
+        return Masters(*map(checkpointed, self))
+
+
+class Silver(NamedTuple):
+    """The two Silver tables."""
+
+    validations: DataFrame
+    corrections: DataFrame
+
 
 class History(NamedTuple):
     """The typed ERP lines; none if the history is not `available`."""
@@ -53,6 +64,10 @@ def load_masters(spark: SparkSession, location: str) -> Masters:
     )
 
 
+def load_silver(spark: SparkSession, location: str) -> Silver:
+    return Silver(*(read_input(spark, location, name) for name in SILVER_TABLES))
+
+
 def load_history(spark: SparkSession, location: str) -> History:
     """History is optional, but only its absence is: a file that cannot be read still fails the job."""
     try:

@@ -56,6 +56,11 @@ class SilverTables:
         )
 
 
+def adopt_silver(spark: SparkSession, source_location: str, silver_folder: str) -> None:
+    """Copy Silver tables that were written by other means into a folder that orders can be landed in."""
+    SilverTables(spark, silver_folder).adopt(source_location)
+
+
 def run_silver_landing(
     spark: SparkSession, replies_location: str, masters_location: str, silver_folder: str, run_time: datetime
 ) -> DataFrame:

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.concurrency import run_together
 from orderloom.operators import governance, silver
-from orderloom.plans.inputs import read_input
-from orderloom.sources.schemas import OPERATOR_REVIEWS, SILVER_TABLES
+from orderloom.plans.inputs import load_silver, read_input
+from orderloom.sources.schemas import OPERATOR_REVIEWS
 from orderloom.sources.storage import checkpointed
 from orderloom.sources.tables import open_tables
 
@@ -17,7 +17,7 @@ def run_warning_gate(
     spark: SparkSession, silver_location: str, reviews_location: str, output_location: str
 ) -> DataFrame:
     """Replace the tables of admitted and of held orders, and return the rows of both."""
-    orders = silver.final_orders(*(read_input(spark, silver_location, name) for name in SILVER_TABLES))
+    orders = silver.final_orders(*load_silver(spark, silver_location))
     gated = checkpointed(governance.gate_warnings(orders, read_input(spark, reviews_location, OPERATOR_REVIEWS)))
     output = open_tables(spark, output_location)
     run_together(

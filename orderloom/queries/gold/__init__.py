@@ -7,14 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.concurrency import run_together
-from orderloom.operators import facts, quality, silver, wide_reports
+from orderloom.operators import facts, quality, wide_reports
 from orderloom.plans.gold import GOLD_SCHEMAS, GoldTables, build_gold, export_service_files
 from orderloom.plans.gold_update import IncrementalGold
+from orderloom.plans.inputs import Silver
 from orderloom.queries.bronze import landed_as_csv
 from orderloom.queries.inputs import RUN_TIME, Inputs
 from orderloom.sources import semicolon_files
 from orderloom.sources.schemas import BRONZE_TABLES, HISTORY_ORDERS, MASTER_TABLES
-from orderloom.sources.storage import checkpointed, join_path, scratch_folder
+from orderloom.sources.storage import join_path, scratch_folder
 from orderloom.vocabulary import FACT
 
 INCREMENT_START = datetime(2025, 6, 1, tzinfo=UTC)
@@ -83,12 +84,11 @@ def gold_service_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_fact_upsert(spark: SparkSession, data_dir: str, increment_start: datetime = INCREMENT_START) -> DataFrame:
     """What changes in a stored fact when the Silver rows from `increment_start` on are merged into it."""
     inputs = Inputs(spark, data_dir)
-    candidates = silver.candidates(*inputs.silver_tables)
+    earlier = Silver(*(table.where(F.col("landed_at") < increment_start) for table in inputs.silver_tables))
     stored = IncrementalGold(spark, scratch_folder(spark, "gold"))
-    stored.initialize(inputs.masters, inputs.history, candidates.where(F.col("landed_at") < increment_start), RUN_TIME)
-    before = checkpointed(facts.fact_digest(stored.gold.read(FACT)))
-    stored.update(inputs.history, candidates, RUN_TIME)
-    return facts.fact_changes(before, facts.fact_digest(stored.gold.read(FACT)))
+    stored.initialize(inputs.masters, inputs.history, earlier, RUN_TIME)
+    changes = stored.update(inputs.history, inputs.silver_tables, RUN_TIME)
+    return facts.with_untouched_lines(changes, stored.gold.read(FACT))
 
 
 def drifted_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.operators import bronze, facts, routing, silver
 from orderloom.operators.master_data import with_masters
-from orderloom.plans.inputs import Masters
+from orderloom.plans.inputs import Masters, Silver
 from orderloom.plans.intake import read_requests
 from orderloom.sources import schemas
 from orderloom.sources.storage import checkpointed
@@ -39,8 +39,8 @@ class Inputs:
         return bronze.history_order_lines(*map(self.table, schemas.HISTORY_TABLES))
 
     @cached_property
-    def silver_tables(self) -> tuple[DataFrame, ...]:
-        return tuple(map(self.table, schemas.SILVER_TABLES))
+    def silver_tables(self) -> Silver:
+        return Silver(*map(self.table, schemas.SILVER_TABLES))
 
     @cached_property
     def final_orders(self) -> DataFrame:

@@ -16,6 +16,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from orderloom.concurrency import run_together
 from orderloom.sources import storage
@@ -61,15 +62,16 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, keys: DataFrame | None = None) -> None:
         """Delete the stored rows of `keys`, by default the keys of `rows`, and add `rows`.
 
-        The keys are read twice, so checkpoint them if they are dear to compute. Repeating an upsert changes
+        The keys are read several times, so checkpoint them if they are dear to compute. Repeating an upsert changes
         nothing.
         """
+        self._check_layout()
         self.recover()
         keys = (rows if keys is None else keys).select(*self.key)
         added = with_partition_columns(rows, self.partitions)
         hit = self._partitions_holding(keys)
         if not hit:
-            added.write.mode("append").partitionBy(*self._layout).parquet(self.path)
+            self._overwrite_partitions(added)
             return
         kept = self._scan(self.path, hit).join(keys, list(self.key), "left_anti")
         with storage.folder_until_done(self.spark, join_path(self.path, _STAGING, uuid.uuid4().hex)) as staged:
@@ -93,6 +95,10 @@ class KeyedTable:
     def _layout(self) -> list[str]:
         return [*self.partitions, SEGMENT]
 
+    def _check_layout(self) -> None:
+        if storage.holds_files(self.spark, self.path, "*.parquet"):
+            raise ValueError(f"{self.path} is not partitioned by {self._layout}; upsert its rows into a new table")
+
     def _scan(self, folder: str, partitions: Sequence[str] = ()) -> DataFrame:
         schema = ", ".join([self.schema, *(f"{name} string" for name in self._layout)])
         paths = [join_path(folder, partition) for partition in partitions] or [folder]
@@ -102,12 +108,19 @@ class KeyedTable:
         """Folder names, at most one per file of the table."""
         if not self.exists():
             return []
-        hit = self._scan(self.path).join(keys, list(self.key), "left_semi").select(*self._layout).distinct()
+        stored, leading = self._scan(self.path), self.key[0]
+        if isinstance(keys.schema[leading].dataType, StringType):
+            # The range lets Parquet's statistics skip most files wherever ids rise over time.
+            stored = stored.where(F.col(leading).between(*keys.agg(F.min(leading), F.max(leading)).first()))
+        hit = stored.join(keys, list(self.key), "left_semi").select(*self._layout).distinct()
         return ["/".join(f"{name}={row[name]}" for name in self._layout) for row in hit.collect()]
 
-    def _apply(self, staged: str) -> None:
-        writer = self._scan(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    def _overwrite_partitions(self, rows: DataFrame) -> None:
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*self._layout).parquet(self.path)
+
+    def _apply(self, staged: str) -> None:
+        self._overwrite_partitions(self._scan(staged))
         emptied = storage.list_names(self.spark, join_path(staged, _EMPTIED))
         run_together(self.spark, *(partial(self._empty, marker.replace("+", "/")) for marker in emptied))
 

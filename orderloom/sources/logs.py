@@ -1,5 +1,6 @@
 """Tables that only grow: archives, and records of calls to outside services."""
 
+import secrets
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -16,6 +17,8 @@ JSON_OPTIONS = {
 
 # Each task's file counts as soon as the task ends, so a stopped job keeps the work it had finished.
 _COMMIT_PER_TASK = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
+# Appends share one working folder unless this differs, and would then also commit what a killed job left there.
+_JOB_ATTEMPT = "mapreduce.job.application.attempt.id"
 
 
 @dataclass(frozen=True)
@@ -39,7 +42,7 @@ class AppendLog:
         return self.spark.read.load(self.path, self.file_format, self.schema, **self._options)
 
     def append(self, rows: DataFrame) -> None:
-        commit = _COMMIT_PER_TASK if self.keep_partial_work else {}
+        commit = {_JOB_ATTEMPT: secrets.randbits(31), **(_COMMIT_PER_TASK if self.keep_partial_work else {})}
         rows.write.save(self.path, self.file_format, "append", **self._options, **commit)
 
     def append_missing(self, rows: DataFrame, key: Sequence[str]) -> None:

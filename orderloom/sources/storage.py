@@ -34,6 +34,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(target))
 
 
+def holds_files(spark: SparkSession, path: str, pattern: str) -> bool:
+    """Whether a path is a file itself, or a folder with a name that matches a glob pattern."""
+    file_system, target = _resolve(spark, path)
+    return file_system.isFile(target) or bool(file_system.globStatus(_resolve(spark, join_path(path, pattern))[1]))
+
+
 def make_folder(spark: SparkSession, folder: str) -> str:
     """Create a folder if need be, and return its full URI."""
     file_system, target = _resolve(spark, folder)

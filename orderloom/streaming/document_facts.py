@@ -19,7 +19,7 @@ class DocumentFactStream:
 
     def __init__(self, spark: SparkSession, folder: str, masters: Masters, run_time: datetime) -> None:
         self.folder = folder
-        self.masters = Masters(*map(checkpointed, masters))
+        self.masters = masters.checkpointed()
         self.run_time = run_time
         self.winners = KeyedTable(spark, join_path(folder, "winners"), silver.FINAL_ORDER_SCHEMA, ["document_id"])
         self.lines = KeyedTable(spark, join_path(folder, "lines"), facts.FACT_SCHEMA, ["order_key"])

@@ -17,7 +17,7 @@ class OrderIntakeStream:
 
     def __init__(self, spark: SparkSession, folder: str, masters: Masters) -> None:
         self.folder = folder
-        self.masters = Masters(*map(checkpointed, masters))
+        self.masters = masters.checkpointed()
         self.outcomes = KeyedTable(spark, join_path(folder, "outcomes"), routing.DISPOSITION_SCHEMA, ["document_id"])
 
     def start(self, arrivals: Arrivals, interval: str | None = None) -> StreamingQuery:

@@ -21,7 +21,7 @@ from orderloom.sources.schemas import EXTRACTION_REPLIES, SILVER_CORRECTION, SIL
 from orderloom.vocabulary import DIM_DATES, FACT
 from tests import awkward
 from tests.plain import assert_same_rows, run_plain_sql
-from tests.samples import RUN_TIME, keyed, order, reply_rows, tuples, write_tables
+from tests.samples import RUN_TIME, at, keyed, order, reply_rows, tuples, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -123,6 +123,14 @@ def test_updates_catch_late_rows_survive_a_stop_and_end_like_a_rebuild(spark, da
     assert set(folder.rglob("*")) == files
 
 
+def test_an_order_that_lands_again_as_rejected_leaves_the_fact(spark, tmp_path):
+    for hours, status in ((0, "VALID"), (48, "INVALID")):
+        data = write_tables(tmp_path / status, {SILVER_VALIDATION: [("a", "a.pdf", status, order(), None, at(hours))]})
+        update_gold(spark, data, data, str(tmp_path / "gold"), RUN_TIME)
+        gold = GoldTables(spark, str(tmp_path / "gold"))
+        assert gold.read(FACT).count() == gold.read(DIM_DATES).count() == (status == "VALID")
+
+
 def test_an_end_to_end_run_resumes_at_its_first_unfinished_stage(spark, tmp_path, monkeypatch):
     data = write_tables(tmp_path / "in", {EXTRACTION_REPLIES: reply_rows({"a": order(), "b": order(cliente_raw=None)})})
     arguments = spark, data, data, str(tmp_path / "silver"), str(tmp_path / "gold"), RUN_TIME

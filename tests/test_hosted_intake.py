@@ -2,20 +2,21 @@
 
 import base64
 import json
+import re
 import uuid
 from collections import Counter
+from decimal import Decimal
 from functools import partial
 
 from orderloom.operators.costs import token_costs
-from orderloom.plans.hosted_intake import Agents, run_hosted_intake
-from orderloom.plans.inference import PDF_PREFIX, Agent, ModelReply, ReplyLog, dry_run_client, pdf_payload
+from orderloom.plans.hosted_intake import Agents, HostedIntake
+from orderloom.plans.inference import PDF_PREFIX, Agent, ModelCall, ModelReply, ReplyLog, dry_run_client, pdf_payload
 from orderloom.plans.intake import IntakeOutputs
 from orderloom.sources.schemas import INBOX
 from tests.samples import BELLANI, RUN_TIME, START, frame, keyed, line, order, report, tuples
 
 
 def read(call):
-    assert call.document_id != "clean" or "DAD-10 | Dado M10 inox" in call.context and BELLANI in call.context
     return base64.b64decode(call.payload.removeprefix(PDF_PREFIX), validate=True).decode()
 
 
@@ -34,10 +35,20 @@ def correct(call):
 def scripted(script, calls_folder, unreachable, call):
     if (call.agent_name, call.document_id) in unreachable:
         raise TimeoutError("made-up outage")
-    (calls_folder / uuid.uuid4().hex).write_text(f"{call.agent_name} {call.document_id} {call.attempt}")
+    (calls_folder / uuid.uuid4().hex).write_text(json.dumps(call))
     return ModelReply(script(call), 1000, 100)
 
 
+def scripted_agents(calls_folder, unreachable=()):
+    calls_folder.mkdir(exist_ok=True)
+    clients = {role.__name__: partial(scripted, role, calls_folder, unreachable) for role in (read, validate, correct)}
+    return Agents(*(Agent(name, "7", lambda client=client: client, 2) for name, client in clients.items()))
+
+
+def calls_made(calls_folder):
+    return [ModelCall(*json.loads(path.read_text())) for path in calls_folder.iterdir()]
+
+
 def test_three_agents_take_documents_to_the_outputs_and_no_call_is_paid_twice(spark, masters, tmp_path):
     dear = line(prezzo_unitario=9)
     contents = {
@@ -47,16 +58,12 @@ def test_three_agents_take_documents_to_the_outputs_and_no_call_is_paid_twice(sp
         "delayed": order(dear),
         "unread": order(tipo="info"),
     }
-    text = f"Cliente: {BELLANI}\n- 10 x dadi M10"
-    documents = frame(spark, INBOX, [(name, "a.pdf", START, body.encode(), text) for name, body in contents.items()])
+    documents = frame(spark, INBOX, [(name, "a.pdf", START, body.encode()) for name, body in contents.items()])
     log, outputs = ReplyLog(spark, str(tmp_path / "replies")), IntakeOutputs(spark, str(tmp_path))
     calls = tmp_path / "calls"
-    calls.mkdir()
 
     def run(*unreachable):
-        clients = {role.__name__: partial(scripted, role, calls, unreachable) for role in (read, validate, correct)}
-        agents = Agents(*(Agent(name, "7", lambda client=client: client, 2) for name, client in clients.items()))
-        run_hosted_intake(documents, masters, agents, log, outputs, RUN_TIME)
+        HostedIntake(masters, scripted_agents(calls, unreachable), log).run(documents, outputs, RUN_TIME)
         return {name: (row.destination, row.attempts) for name, row in keyed(outputs.documents.read()).items()}
 
     settled = {"clean": ("erp", 0), "stubborn": ("erp", 2), "hopeless": ("review", 1)}
@@ -64,8 +71,9 @@ def test_three_agents_take_documents_to_the_outputs_and_no_call_is_paid_twice(sp
     assert during_outage == settled | {"delayed": ("review", 0), "unread": ("review", None)}
     assert run() == settled | {"delayed": ("erp", 1), "unread": ("outbox", None)}
 
-    made = Counter(path.read_text() for path in calls.iterdir())
+    made = Counter((call.agent_name, call.document_id, call.attempt) for call in calls_made(calls))
     assert set(made.values()) == {1}
+    assert all("FAS-300 | " in call.context and "C4 | " in call.context for call in calls_made(calls))
     assert sum(row.call_count for row in token_costs(log.token_usage()).collect()) == len(made) == 16
     assert tuples(outputs.erp.exported_lines(), "customer_name", "category") == [(BELLANI, "Fissaggi")] * 3
     assert list(keyed(outputs.review_queue.read())) == ["hopeless"]
@@ -73,11 +81,28 @@ def test_three_agents_take_documents_to_the_outputs_and_no_call_is_paid_twice(sp
     assert (overview["delayed"].history_statuses, overview["unread"].kind) == ("INVALID,VALID", "info")
 
 
+def test_large_masters_are_sent_in_part_and_unmapped_lines_are_matched_afterwards(spark, masters, tmp_path):
+    unmapped = order({"descrizione_raw": "dadi M10", "codice": "NON_TROVATO", "quantita": 2})
+    rows = [("typed", "a.pdf", START, order().encode(), f"Cliente: {BELLANI}\n- 10 x dadi M10")]
+    documents = frame(spark, INBOX, [*rows, ("scan", "b.pdf", START, unmapped.encode())])
+    agents, outputs = scripted_agents(tmp_path / "calls"), IntakeOutputs(spark, str(tmp_path))
+    log = ReplyLog(spark, str(tmp_path / "replies"))
+    HostedIntake(masters, agents, log, max_records_per_call=5).run(documents, outputs, RUN_TIME)
+
+    records = {
+        (call.agent_name, call.document_id): re.findall(r"(?m)^(\S+) \|", call.context)
+        for call in calls_made(tmp_path / "calls")
+    }
+    assert records.pop(("read", "scan")) == []
+    assert list(records.values()) == [["DAD-10", "C1"]] * 3
+    assert tuples(outputs.erp.exported_lines(), "document_id", "amount") == [("scan", Decimal("6.8")), ("typed", 34)]
+
+
 def test_a_new_agent_version_is_asked_again(spark, tmp_path):
     documents = frame(spark, INBOX, [("a", "a.pdf", START, b"%PDF"), ("b", "b.pdf", START, b"")])
     log = ReplyLog(spark, str(tmp_path / "replies"))
     for version in ("1", "1", "2"):
-        agent = Agent("reader", version, lambda: dry_run_client)
+        agent = Agent("reader", version, lambda: dry_run_client, tasks=3)
         log.ask(agent, "extraction", documents.withColumn("payload", pdf_payload("content")))
     assert tuples(log.results(agent, "extraction"), "document_id", "status") == [("a", "ok"), ("b", "failed")]
     assert tuples(log.token_usage(), "document_id", "total_tokens") == [("a", 25)] * 2

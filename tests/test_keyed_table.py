@@ -1,10 +1,11 @@
 import shutil
 
+import pyarrow.parquet as pq
 import pytest
 
 from orderloom.sources import storage
 from orderloom.sources.keyed_table import KeyedTable
-from tests.samples import frame, tuples
+from tests.samples import arrow_table, frame, tuples
 
 SCHEMA = "id string, value int"
 
@@ -40,6 +41,13 @@ def test_keys_without_rows_are_deleted(spark, table):
     assert tuples(table.read()) == [("a", 1), ("a", 2)]
 
 
+@pytest.mark.parametrize("path", ["", "plain.parquet"])
+def test_a_table_in_another_layout_is_refused(spark, tmp_path, path):
+    pq.write_table(arrow_table(SCHEMA, [("a", 1)]), tmp_path / "plain.parquet")
+    with pytest.raises(ValueError, match="not partitioned"):
+        KeyedTable(spark, str(tmp_path / path), SCHEMA, ["id"]).upsert(frame(spark, SCHEMA, [("a", 2)]))
+
+
 def test_a_stop_while_partitions_are_swapped_loses_nothing(spark, table, monkeypatch):
     (file_with_b,) = files_of(table, "b")
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):

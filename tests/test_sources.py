@@ -112,6 +112,15 @@ def test_a_log_appends_only_missing_keys(spark, tmp_path):
     assert {key: row.note for key, row in keyed(log.read(), "id").items()} == {"a": "first", "b": None}
 
 
+def test_a_log_does_not_commit_what_a_killed_append_left_behind(spark, tmp_path):
+    leftover = tmp_path / "_temporary/0/task_202501010000000000000000000000000_0001_m_000000"
+    leftover.mkdir(parents=True)
+    (leftover / "part-00000.json").write_text('{"id": "a"}')
+    log = AppendLog(spark, str(tmp_path), "id string", "json")
+    log.append_missing(frame(spark, "id string", ["a"]), ["id"])
+    assert tuples(log.read()) == [("a",)]
+
+
 def test_scratch_folders_are_in_the_shared_checkpoint_folder(spark):
     folder = storage.scratch_folder(spark, "test")
     assert folder.startswith(storage.shared_folder(spark).rstrip("/") + "/")

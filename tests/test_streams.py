@@ -3,6 +3,7 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from orderloom import cli
 from orderloom.plans.inputs import load_masters, read_input
 from orderloom.queries.inputs import RUN_TIME
 from orderloom.sources import schemas
@@ -80,6 +81,13 @@ def test_loop_state(spark, data, feed, tmp_path):
     assert_same_rows(job.loops.read(), run_plain_sql("stream_loop_state", data))
 
 
+def test_a_stream_runs_from_the_command_line(spark, data, tmp_path, monkeypatch):
+    Arrivals(spark, str(tmp_path)).add(schemas.TOKEN_USAGE, read_input(spark, data, schemas.TOKEN_USAGE))
+    monkeypatch.setattr(cli, "build_session", lambda name: spark)
+    cli.main(["stream", "--stream=token-spend", f"--arrivals-folder={tmp_path}", f"--output-folder={tmp_path}"])
+    assert_same_rows(TokenSpendStream(spark, str(tmp_path)).hourly.read(), run_plain_sql("stream_token_spend", data))
+
+
 def test_a_backfill_arrives_in_several_batches(spark, data, tmp_path):
     usage = read_input(spark, data, schemas.TOKEN_USAGE)
     arrivals = backfill(spark, {schemas.TOKEN_USAGE: usage}, str(tmp_path / "arrivals"), batches=3)
