@@ -42,19 +42,20 @@ def _letters(documents: DataFrame) -> DataFrame:
     mentions = F.regexp_extract_all(F.regexp_replace(text, _NOT_PROSE, ""), F.lit(_MENTION), 0)
     signer = null_if_empty(F.trim(F.regexp_extract(text, _SIGNATURE, 1)))
     sender = F.struct(F.coalesce("customer_raw", signer).alias("customer_raw"), "vat_number")
-    letters = document_text.with_header(with_computed(documents, "mentions", mentions).where("size(mentions) > 0"))
-    return document_text.once_each(letters.select("document_id", sender.alias("request"), "mentions"))
+    mentioning = with_computed(documents, "mentions", mentions).where("size(mentions) > 0")
+    letters = document_text.with_header(document_text.with_kind(mentioning))
+    return document_text.once_each(letters.select("document_id", "kind", sender.alias("request"), "mentions"))
 
 
 def prose_requests(documents: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """One row per item that a document names in running text, numbered from 1.
+    """One row per item that a document names in running text, numbered from 1, with the document's `kind`.
 
     A mention is an item if the catalog has something like it, or if its list was announced by a lead-in such as
     "si tratta di"; so "sessanta giorni" is none. The customer is the one in the header, or else the one who
     signs. Quoted earlier messages are ignored.
     """
     senders = with_customer(checkpointed(_letters(documents)), customers)
-    letters = senders.select("document_id", "request.customer_raw", "customer.customer_id", "mentions")
+    letters = senders.select("document_id", "kind", "request.customer_raw", "customer.customer_id", "mentions")
     parts = {name: F.regexp_extract("text", _PARTS, group) for group, name in enumerate(_PART_NAMES, start=1)}
     mentions = checkpointed(with_elements(letters, "mentions", "text").withColumns(parts))
 
@@ -68,6 +69,7 @@ def prose_requests(documents: DataFrame, customers: DataFrame, products: DataFra
         .select(
             "document_id",
             F.row_number().over(in_order).alias("line_number"),
+            "kind",
             "customer_raw",
             "customer_id",
             null_if_empty(F.col("quantity_text")).alias("quantity_text"),

@@ -5,7 +5,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.functions.numbers import sum_or_zero
+from orderloom.functions.numbers import TOTAL, sum_or_zero
 from orderloom.operators import facts
 from orderloom.operators.measures import order_totals, year_label
 from orderloom.operators.relational import lookup, with_grand_total
@@ -104,7 +104,7 @@ def price_drift_by_product(
             F.min(drift).alias("min_drift_pct"),
             ((lower_middle + upper_middle) / 2).cast("decimal(25,2)").alias("median_drift_pct"),
             F.max(drift).alias("max_drift_pct"),
-            sum_or_zero(F.when(over, F.col("amount"))).cast("decimal(28,2)").alias("over_revenue"),
+            sum_or_zero(F.when(over, F.col("amount"))).cast(TOTAL).alias("over_revenue"),
             F.sum("customers").alias("over_customers"),
         )
     )

@@ -2,12 +2,16 @@
 
 import base64
 import json
+import os
 import re
+import time
 import uuid
 from collections import Counter
 from decimal import Decimal
 from functools import partial
 
+import pytest
+
 from orderloom.operators.costs import token_costs
 from orderloom.plans.hosted_intake import Agents, HostedIntake
 from orderloom.plans.inference import PDF_PREFIX, Agent, ModelCall, ModelReply, ReplyLog, dry_run_client, pdf_payload
@@ -98,6 +102,27 @@ def test_large_masters_are_sent_in_part_and_unmapped_lines_are_matched_afterward
     assert tuples(outputs.erp.exported_lines(), "document_id", "amount") == [("scan", Decimal("6.8")), ("typed", 34)]
 
 
+def crash_on(document_id, replies_folder, call):
+    """Ends the Python worker at one document, once another task has stored its replies."""
+    if call.document_id == document_id:
+        deadline = time.monotonic() + 120
+        while not list(replies_folder.glob("*.parquet")) and time.monotonic() < deadline:
+            time.sleep(0.1)
+        os._exit(1)
+    return ModelReply("first run" if document_id else "second run", 1, 1)
+
+
+def test_a_job_that_dies_keeps_the_replies_of_its_finished_tasks(spark, tmp_path):
+    questions = spark.range(40).selectExpr("string(id) AS document_id", "'a.pdf' AS file_name", "'x' AS payload")
+    log = ReplyLog(spark, str(tmp_path))
+    with pytest.raises(Exception, match="exited unexpectedly"):
+        log.ask(Agent("reader", "1", lambda: partial(crash_on, "0", tmp_path), tasks=2), "extraction", questions)
+    agent = Agent("reader", "1", lambda: partial(crash_on, None, tmp_path))
+    log.ask(agent, "extraction", questions)
+    assert log.token_usage().count() == 40
+    assert {row.reply for row in log.results(agent, "extraction").collect()} == {"first run", "second run"}
+
+
 def test_a_new_agent_version_is_asked_again(spark, tmp_path):
     documents = frame(spark, INBOX, [("a", "a.pdf", START, b"%PDF"), ("b", "b.pdf", START, b"")])
     log = ReplyLog(spark, str(tmp_path / "replies"))
