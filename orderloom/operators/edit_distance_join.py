@@ -12,6 +12,8 @@ Three filters keep the work down, and none of them loses a match:
 Crowded blocks are split into tiles, so that no task has a large one to itself.
 """
 
+from collections.abc import Mapping
+from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window
@@ -32,9 +34,10 @@ _SIGNATURE = ["text", "size", "letters", *_PAIR_BITMAPS]
 
 
 def _with_bitmaps(texts: DataFrame) -> DataFrame:
-    """One bit per occurrence of a letter, of which an edit removes at most one, and per pair, at most two."""
+    """Bits for the first three occurrences of each letter, of which an edit clears one, and for pairs, two."""
+    occurrence = "int(letter <=> get(sorted, i - 1)) + int(letter <=> get(sorted, i - 2))"
     letters = sql_let(
-        """aggregate(transform(sorted, (letter, i) -> ascii(letter) + 26 * int(i - array_position(sorted, letter))),
+        f"""aggregate(transform(sorted, (letter, i) -> ascii(letter) + 26 * ({occurrence})),
             0L, (bits, bit) -> bits | shiftleft(1L, bit))""",
         sorted="sort_array(split(text, ''))",
     )
@@ -47,75 +50,86 @@ def _with_bitmaps(texts: DataFrame) -> DataFrame:
     return hashed.selectExpr("text", "wanted", "length(text) AS size", f"{letters} AS letters", *words)
 
 
-def _edits(span: str, similarity: Fraction) -> str:
-    """SQL for the most edits that a match of a known text of this length can have."""
-    return f"int({span} * {similarity.denominator - similarity.numerator}L div {similarity.numerator})"
+def _bits_lost(bitmaps: list[str]) -> str:
+    """SQL for the number of bits that one of `wanted` and `known` has and the other lacks, whichever is more."""
+
+    def only_in(one: str, other: str) -> str:
+        return " + ".join(f"bit_count({one}.{bitmap} & ~{other}.{bitmap})" for bitmap in bitmaps)
+
+    return f"greatest({only_in('wanted', 'known')}, {only_in('known', 'wanted')})"
 
 
 def _block(shift: str) -> str:
     """SQL for the block of the piece of `text` that stands for segment `part` of a known text of length `span`."""
     start, end = "part * span div (edits + 1)", "(part + 1) * span div (edits + 1)"
-    return f"xxhash64(span, part, substr(text, int({start} + {shift} + 1), int({end} - {start}))) AS block"
+    piece = f"substr(text, int({start} + {shift} + 1), int({end} - {start}))"
+    return f"if(is_cut, xxhash64(span, part, {piece}), span) AS block"
 
 
-def _segments(known: DataFrame, similarity: Fraction) -> DataFrame:
-    return (
-        known.selectExpr("*", "bigint(size) AS span", f"{_edits('size', similarity)} AS edits")
-        .selectExpr("*", "explode(sequence(0, edits)) AS part")
-        .selectExpr(*_SIGNATURE, _block("0"))
-    )
+@dataclass(frozen=True)
+class _Search:
+    """The steps of a search among known texts with the given number of texts per length."""
 
+    similarity: Fraction
+    known_lengths: Mapping[int, int]
 
-def _probes(wanted: DataFrame, similarity: Fraction, longest: int, most_edits: int) -> DataFrame:
-    """For every length within reach, the pieces of a wanted text that could be one of the last segments."""
-    kept, whole = similarity.numerator, similarity.denominator
-    return (
-        wanted.selectExpr(
-            "*", f"explode(sequence((size * {kept}L + {whole - 1}) div {whole}, size * {whole}L div {kept})) AS span"
+    def segments(self, known: DataFrame) -> DataFrame:
+        return (
+            self._with_cuts(known.selectExpr("*", "bigint(size) AS span"))
+            .selectExpr("*", "explode(sequence(0, if(is_cut, edits, 0))) AS part")
+            .selectExpr(*_SIGNATURE, _block("0"))
         )
-        .selectExpr("*", "size - span AS surplus", f"{_edits('span', similarity)} AS edits")
-        .selectExpr("*", f"least(edits, {most_edits}) AS radius")
-        .where(f"span <= {longest} AND abs(surplus) <= radius")
-        .selectExpr("*", "explode(sequence(0, radius)) AS parts_after")
-        .selectExpr(
-            "*",
-            "edits - parts_after AS part",
-            """explode(sequence(
-                greatest(parts_after - radius, surplus - parts_after),
-                least(radius - parts_after, surplus + parts_after)
-            )) AS shift""",
-        )
-        .selectExpr(*_SIGNATURE, _block("shift"))
-    )
 
+    def probes(self, wanted: DataFrame, most_edits: int) -> DataFrame:
+        """For every known length within reach, the pieces of a wanted text that could be one of the last segments."""
+        kept, whole = self.similarity.as_integer_ratio()
+        reach = f"sequence((size * {kept}L + {whole - 1}) div {whole}, size * {whole}L div {kept})"
+        spans = wanted.selectExpr("*", f"explode({reach}) AS span").where(F.col("span").isin(*self.known_lengths))
+        shifts = "sequence(greatest(later - radius, surplus - later), least(radius - later, surplus + later))"
+        return (
+            self._with_cuts(spans)
+            .where(f"abs(size - span) <= {most_edits}")
+            .selectExpr(
+                "*", f"if(is_cut, least(edits, {most_edits}), 0) AS radius", "if(is_cut, size - span, 0) AS surplus"
+            )
+            .selectExpr("*", "explode(sequence(0, radius)) AS later")
+            .selectExpr("*", "edits - later AS part", f"explode({shifts}) AS shift")
+            .selectExpr(*_SIGNATURE, _block("shift"))
+        )
 
-def _closest(probes: DataFrame, segments: DataFrame, meet_on: list[str], similarity: Fraction) -> DataFrame:
-    slack = 1 - similarity
-    longer = "greatest(wanted.size, known.size)"
-    allowed = f"int({longer} * {slack.numerator}L div {slack.denominator})"
-
-    def lost(bitmaps: list[str]) -> str:
-        sides = (("wanted", "known"), ("known", "wanted"))
-        return f"greatest({', '.join(' + '.join(f'bit_count({a}.{m} & ~{b}.{m})' for m in bitmaps) for a, b in sides)})"
-
-    place = F.rank().over(Window.partitionBy("wanted_text").orderBy(F.desc("similarity")))
-    return (
-        probes.alias("wanted")
-        .join(segments.alias("known"), meet_on)
-        .where(f"{lost(_PAIR_BITMAPS)} <= 2 * {allowed} AND {lost(['letters'])} <= {allowed}")
-        .selectExpr(
-            "wanted.text AS wanted_text",
-            "known.text AS known_text",
-            f"{longer} AS longer",
-            f"explode(array(levenshtein(wanted.text, known.text, {allowed}))) AS distance",
+    def closest(self, probes: DataFrame, segments: DataFrame, meet_on: list[str]) -> DataFrame:
+        slack, whole = (1 - self.similarity).as_integer_ratio()
+        longer = "greatest(wanted.size, known.size)"
+        allowed = f"int({longer} * {slack}L div {whole})"
+        place = F.rank().over(Window.partitionBy("wanted_text").orderBy(F.desc("similarity")))
+        return (
+            probes.alias("wanted")
+            .join(segments.alias("known"), meet_on)
+            .where(f"{_bits_lost(_PAIR_BITMAPS)} <= 2 * {allowed} AND {_bits_lost(['letters'])} <= {allowed}")
+            .selectExpr(
+                "wanted.text AS wanted_text",
+                "known.text AS known_text",
+                f"{longer} AS longer",
+                f"explode(array(levenshtein(wanted.text, known.text, {allowed}))) AS distance",
+            )
+            .where("distance >= 0")
+            .selectExpr("wanted_text", "known_text", "1 - distance / longer AS similarity")
+            .withColumn("place", place)
+            .where("place = 1")
+            .drop("place")
+            .distinct()
         )
-        .where("distance >= 0")
-        .selectExpr("wanted_text", "known_text", "1 - distance / longer AS similarity")
-        .withColumn("place", place)
-        .where("place = 1")
-        .drop("place")
-        .distinct()
-    )
+
+    def _with_cuts(self, spans: DataFrame) -> DataFrame:
+        """Add the most `edits` that a match of a known text of length `span` can have, and whether it `is_cut`.
+
+        Probes grow with the square of the edits. So a length with no more texts than edits, as very long ones
+        are, is left uncut and forms a single block.
+        """
+        per_letter = (1 - self.similarity) / self.similarity
+        cut_lengths = [length for length, count in self.known_lengths.items() if count > length * per_letter]
+        edits = F.expr(f"int(span * {per_letter.numerator} div {per_letter.denominator})")
+        return spans.withColumns({"edits": edits, "is_cut": F.col("span").isin(cut_lengths)})
 
 
 def closest_texts(
@@ -129,27 +143,27 @@ def closest_texts(
     threshold = Fraction(str(min_similarity))
     if not 0 < threshold <= 1:
         raise ValueError(f"min_similarity must be above 0 and at most 1, not {min_similarity}")
-    pair_count, longest = texts.selectExpr(
-        "double(count_if(wanted)) * count_if(NOT wanted)", "zeroifnull(max(length(text)) FILTER (WHERE NOT wanted))"
-    ).first()
-    signed = _with_bitmaps(texts)
+    # One count per length of the known texts, and one, under null, of all wanted texts.
+    counts = dict(texts.groupBy(F.expr("if(wanted, NULL, length(text))")).count().collect())
+    pair_count = counts.pop(None, 0) * sum(counts.values())
+    search, signed = _Search(threshold, counts), _with_bitmaps(texts)
     if pair_count <= few_pairs:
-        probes = _probes(signed.where("wanted"), threshold, longest, _ANY_EDITS)
-        return _closest(probes, _segments(signed.where("NOT wanted"), threshold), ["block"], threshold)
+        probes = search.probes(signed.where("wanted"), _ANY_EDITS)
+        return search.closest(probes, search.segments(signed.where("NOT wanted")), ["block"])
 
     signed = checkpointed(signed)
-    segments = _segments(signed.where("NOT wanted"), threshold)
+    segments = search.segments(signed.where("NOT wanted"))
     tile_count = F.ceil(F.count("*") / tile_size).alias("tiles")
     crowded = checkpointed(segments.groupBy("block").agg(tile_count).where("tiles > 1"))
     tiled = lookup(segments, crowded, "block").selectExpr("*", "pmod(xxhash64(text), ifnull(tiles, 1)) AS tile")
 
-    def search(wanted: DataFrame, most_edits: int) -> DataFrame:
-        probes = lookup(_probes(wanted, threshold, longest, most_edits), crowded, "block")
+    def closest_within(wanted: DataFrame, most_edits: int) -> DataFrame:
+        probes = lookup(search.probes(wanted, most_edits), crowded, "block")
         spread = probes.selectExpr("*", "explode(sequence(0L, ifnull(tiles, 1) - 1)) AS tile")
-        return _closest(spread, tiled, ["block", "tile"], threshold)
+        return search.closest(spread, tiled, ["block", "tile"])
 
     # A text that is further away than the near search looks is at best this similar.
     unbeatable = f"similarity > 1 - {NEAR_EDITS + 1} / (length(wanted_text) + {NEAR_EDITS + 1})"
-    settled = checkpointed(search(signed.where("wanted"), NEAR_EDITS).where(unbeatable))
+    settled = checkpointed(closest_within(signed.where("wanted"), NEAR_EDITS).where(unbeatable))
     left_over = signed.where("wanted").join(settled.selectExpr("wanted_text AS text"), "text", "left_anti")
-    return settled.unionByName(search(left_over, _ANY_EDITS))
+    return settled.unionByName(closest_within(left_over, _ANY_EDITS))

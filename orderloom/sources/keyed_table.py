@@ -59,6 +59,12 @@ class KeyedTable:
             return storage.no_rows(self.spark, self.schema)
         return self._scan(self.path).drop(*self._layout)
 
+    def rows_of(self, keys: DataFrame) -> DataFrame:
+        """The current rows of some keys. Few keys are broadcast, so the table is not shuffled."""
+        if not self.exists():
+            return self.read()
+        return self._scan_keys(keys.select(*self.key).distinct()).drop(*self._layout)
+
     def upsert(self, rows: DataFrame, keys: DataFrame | None = None) -> None:
         """Delete the stored rows of `keys`, by default the keys of `rows`, and add `rows`.
 
@@ -104,15 +110,18 @@ class KeyedTable:
         paths = [join_path(folder, partition) for partition in partitions] or [folder]
         return self.spark.read.schema(schema).option("basePath", folder).parquet(*paths)
 
-    def _partitions_holding(self, keys: DataFrame) -> list[str]:
-        """Folder names, at most one per file of the table."""
-        if not self.exists():
-            return []
+    def _scan_keys(self, keys: DataFrame) -> DataFrame:
         stored, leading = self._scan(self.path), self.key[0]
         if isinstance(keys.schema[leading].dataType, StringType):
             # The range lets Parquet's statistics skip most files wherever ids rise over time.
             stored = stored.where(F.col(leading).between(*keys.agg(F.min(leading), F.max(leading)).first()))
-        hit = stored.join(keys, list(self.key), "left_semi").select(*self._layout).distinct()
+        return stored.join(keys, list(self.key), "left_semi")
+
+    def _partitions_holding(self, keys: DataFrame) -> list[str]:
+        """Folder names, at most one per file of the table."""
+        if not self.exists():
+            return []
+        hit = self._scan_keys(keys).select(*self._layout).distinct()
         return ["/".join(f"{name}={row[name]}" for name in self._layout) for row in hit.collect()]
 
     def _overwrite_partitions(self, rows: DataFrame) -> None:

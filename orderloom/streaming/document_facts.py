@@ -33,7 +33,7 @@ class DocumentFactStream:
         Lines are written before winners: if the job stops in between, the same rows win again.
         """
         self.winners.recover()
-        holders = self.winners.read().join(candidates.select("document_id").distinct(), "document_id", "left_semi")
+        holders = self.winners.rows_of(candidates)
         contest = candidates.withColumn("stored", F.lit(False)).unionByName(holders.withColumn("stored", F.lit(True)))
         new_winners = checkpointed(silver.winners(contest).where("NOT stored").drop("stored"))
         rows = facts.to_fact(facts.document_lines(new_winners, self.run_time), *self.masters)

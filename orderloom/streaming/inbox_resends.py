@@ -47,6 +47,7 @@ class InboxResendStream:
 
     def _pass_on(self, batch: DataFrame, entries: DataFrame) -> None:
         """The choice is made on fingerprints, so the bytes of a file that is sent again are never shuffled."""
-        unseen = entries.join(self.originals.read(), "content_sha256", "left_anti")
+        passed_on = self.originals.read().join(entries, "content_sha256", "left_semi")
+        unseen = entries.join(passed_on, "content_sha256", "left_anti")
         chosen = unseen.select(F.col("first_document_id").alias("document_id"), "content_sha256")
         self.originals.append(once_each(lookup(batch, chosen, "document_id", "inner")))

@@ -26,7 +26,7 @@ class OrderIntakeStream:
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Process the replies that are newer than their document's stored one. The others are not even parsed."""
         self.outcomes.recover()
-        stored = self.outcomes.read().selectExpr("document_id", "struct(received_at, reply_id) AS stored")
+        stored = self.outcomes.rows_of(batch).selectExpr("document_id", "struct(received_at, reply_id) AS stored")
         newer = (
             replies.latest_per_document(batch)
             .join(stored, "document_id", "left")

@@ -63,11 +63,12 @@ def test_three_agents_take_documents_to_the_outputs_and_no_call_is_paid_twice(sp
         "unread": order(tipo="info"),
     }
     documents = frame(spark, INBOX, [(name, "a.pdf", START, body.encode()) for name, body in contents.items()])
+    scans = documents.select("document_id", "file_name", "received_at", "content")
     log, outputs = ReplyLog(spark, str(tmp_path / "replies")), IntakeOutputs(spark, str(tmp_path))
     calls = tmp_path / "calls"
 
     def run(*unreachable):
-        HostedIntake(masters, scripted_agents(calls, unreachable), log).run(documents, outputs, RUN_TIME)
+        HostedIntake(masters, scripted_agents(calls, unreachable), log).run(scans, outputs, RUN_TIME)
         return {name: (row.destination, row.attempts) for name, row in keyed(outputs.documents.read()).items()}
 
     settled = {"clean": ("erp", 0), "stubborn": ("erp", 2), "hopeless": ("review", 1)}

@@ -47,8 +47,10 @@ def test_customers_match_despite_typos_and_doubt_gives_none(spark, masters):
 @pytest.mark.parametrize("plan", [{}, {"tile_size": 4, "few_pairs": 0}], ids=["single search", "near search and tiles"])
 def test_closest_texts_equal_a_comparison_of_all_pairs(spark, threshold, plan):
     draw = random.Random(4)
-    stems = [draw.choice(["", "officina "]) + "".join(draw.choices("abcde ", k=draw.randint(1, 28))) for _ in range(30)]
-    known = {misspelt(draw, draw.choice(stems), draw.randrange(4)) for _ in range(90)}
+    # Most texts share a few lengths, so that both cut and uncut lengths occur.
+    sizes = [draw.choice([11, 20, 20, draw.randint(1, 28)]) for _ in range(40)]
+    stems = [draw.choice(["", "officina "]) + "".join(draw.choices("abcde ", k=size)) for size in sizes]
+    known = {misspelt(draw, draw.choice(stems), draw.randrange(4)) for _ in range(260)}
     wanted = {misspelt(draw, draw.choice(stems), draw.randrange(8)) for _ in range(150)} - known
 
     expected = []
@@ -62,6 +64,15 @@ def test_closest_texts_equal_a_comparison_of_all_pairs(spark, threshold, plan):
     assert tuples(closest_texts(texts, float(threshold), **plan), "wanted_text", "known_text") == sorted(expected)
 
 
+def test_very_long_texts_are_compared_to_their_last_letter(spark):
+    common = " ".join("".join(random.Random(n).choices("abcdefghij", k=7)) for n in range(700))
+    known, wanted = [f"{common} nord", f"{common} sud"], f"x{common} sudd"
+    texts = frame(spark, "text string, wanted boolean", [*((text, False) for text in known), (wanted, True)])
+    assert tuples(closest_texts(texts, 0.85), "known_text", "similarity") == [(known[1], 1 - 2 / len(wanted))]
+    products = frame(spark, "product_code string, description string", zip("NS", known))
+    assert with_product_match(frame(spark, "description_raw string", [[wanted]]), products).first().matched_code == "S"
+
+
 def test_products_match_by_trigrams_and_a_tie_gives_none(spark, masters):
     wordings = frame(spark, "description_raw string", [["DADI m10"], ["fascetta nylon"], ["martello"], ["!"], [None]])
     assert tuples(with_product_match(wordings, masters.products)) == [
