@@ -18,6 +18,7 @@ from orderloom.plans.gold_update import update_gold
 from orderloom.plans.intake import run_document_intake, run_reply_intake
 from orderloom.plans.load_audit import audit_bronze
 from orderloom.plans.silver_landing import adopt_silver, run_silver_landing
+from orderloom.plans.training import train_document_classifier, train_product_matcher
 from orderloom.plans.warning_gate import run_warning_gate
 from orderloom.session import build_session
 from orderloom.streaming.runner import STREAMS, run_stream
@@ -56,6 +57,8 @@ JOBS = {
     "export-gold": export_service_files,
     "refresh-dashboard": refresh_dashboard,
     "end-to-end": run_end_to_end,
+    "train-classifier": train_document_classifier,
+    "train-matcher": train_product_matcher,
     "stream": run_stream,
     "query": run_query,
 }
@@ -80,7 +83,7 @@ def _option(parameter: inspect.Parameter) -> dict:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="orderloom")
-    commands = parser.add_subparsers(dest="job", required=True)
+    commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)

@@ -4,6 +4,7 @@ Lines are first put into one layout (`document_lines`, `history_lines`, `merge_o
 against the masters (`to_fact`). Measures that need no flags stop after the first step and join nothing.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -67,8 +68,8 @@ def document_order_key() -> Column:
     return F.concat(F.lit(DOCUMENT_KEY_PREFIX), "document_id").alias("order_key")
 
 
-def document_lines(final_orders: DataFrame, run_time: datetime | None = None, *carried: str) -> DataFrame:
-    """One row per line of Silver's final orders. Amounts are copied, never recomputed."""
+def document_lines(final_orders: DataFrame, run_time: datetime | None = None, carried: Sequence[str] = ()) -> DataFrame:
+    """One row per line of Silver's final orders, with their `carried` columns. Amounts are copied, never recomputed."""
     headers = silver.with_order_body(silver.with_verdict(final_orders)).select(
         "document_id",
         "customer_id",

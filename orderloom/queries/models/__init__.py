@@ -2,19 +2,13 @@
 
 from datetime import UTC, date, datetime
 
-from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from orderloom.learning import calibration, document_classifier, forecast
-from orderloom.learning.evaluation import report_accuracy
-from orderloom.learning.product_matcher import ProductMatcher
-from orderloom.operators import facts
-from orderloom.operators.document_text import once_each
-from orderloom.operators.relational import lookup
-from orderloom.queries.inputs import RUN_TIME, Inputs
-from orderloom.sources.schemas import INBOX, SILVER_VALIDATION
-from orderloom.sources.storage import checkpointed, join_path, scratch_folder
+from orderloom.learning import calibration, forecast
+from orderloom.plans.training import train_document_classifier, train_product_matcher
+from orderloom.queries.inputs import Inputs
+from orderloom.sources.schemas import SILVER_VALIDATION
+from orderloom.sources.storage import scratch_folder
 
 DOCUMENTS_HELD_OUT_FROM = datetime(2025, 12, 22, tzinfo=UTC)
 LINES_HELD_OUT_FROM = datetime(2025, 6, 1, tzinfo=UTC)
@@ -25,33 +19,14 @@ def learned_document_classifier(
     spark: SparkSession, data_dir: str, held_out_from: datetime = DOCUMENTS_HELD_OUT_FROM
 ) -> DataFrame:
     """The later inbox documents, classified by a saved model of the earlier ones' labels."""
-    inbox, is_later = Inputs(spark, data_dir).table(INBOX), F.col("received_at") >= held_out_from
-    columns = ("document_id", "operator_label", "body_text")
-    earlier, later = (once_each(inbox.where(part).select(*columns)) for part in (~is_later, is_later))
-    model = document_classifier.train(earlier)
-    if model is not None:
-        path = join_path(scratch_folder(spark, "models"), "document_classifier")
-        model.save(path)
-        model = LogisticRegressionModel.load(path)
-    classified = checkpointed(document_classifier.classify(later, model))
-    report_accuracy(classified, "predicted_kind", "operator_label")
-    return classified
+    return train_document_classifier(spark, data_dir, scratch_folder(spark, "models"), held_out_from)
 
 
 def learned_product_matcher(
     spark: SparkSession, data_dir: str, held_out_from: datetime = LINES_HELD_OUT_FROM
 ) -> DataFrame:
     """The lines of later Silver orders, mapped to codes by a saved model of the earlier ones' wordings."""
-    inputs = Inputs(spark, data_dir)
-    lines = facts.document_lines(inputs.final_orders, RUN_TIME, "landed_at").where("line_description != ''")
-    known = lookup(lines, inputs.products.select("product_code"), "product_code", "left_semi")
-    examples = checkpointed(known.select("line_id", "line_description", "product_code", "landed_at"))
-    is_later, folder = F.col("landed_at") >= held_out_from, scratch_folder(spark, "product-matcher")
-    ProductMatcher.train(examples.where(~is_later), inputs.products).save(folder)
-    held_out = examples.where(is_later).selectExpr("line_id", "line_description", "product_code AS recorded_code")
-    predicted = checkpointed(ProductMatcher.load(spark, folder).predict(held_out))
-    report_accuracy(predicted, "predicted_code", "recorded_code")
-    return predicted
+    return train_product_matcher(spark, data_dir, data_dir, scratch_folder(spark, "models"), held_out_from)
 
 
 def confidence_calibration(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,10 +10,12 @@ import pytest
 from orderloom.learning import document_classifier, forecast
 from orderloom.learning.evaluation import report_accuracy
 from orderloom.learning.product_matcher import ProductMatcher
+from orderloom.plans.training import train_document_classifier, train_product_matcher
 from orderloom.queries import dashboard, models
+from orderloom.sources.schemas import INBOX, SILVER_VALIDATION
 from tests import awkward
 from tests.plain import run_plain_sql
-from tests.samples import frame, keyed, tuples, write_tables
+from tests.samples import at, frame, keyed, line, order, tuples, write_tables
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward"])
@@ -66,6 +68,20 @@ def test_product_matcher_accuracy(spark, data_root, scale, least):
     assert 0 <= of_wrong < of_right <= 1
 
 
+def test_held_out_labels_and_codes_never_affect_predictions(spark, tmp_path):
+    texts = {"ordine": "spedite subito", "info": "avete la scheda?"}
+    training = [(f"{kind}{n}", "a.pdf", at(0), None, text, kind) for kind, text in texts.items() for n in range(3)]
+    predictions = []
+    for label, code in (("ordine", "DAD-10"), ("info", "FAS-200")):
+        inbox = [*training, *((f"later{n}", "a.pdf", at(9), None, texts["ordine"], label) for n in range(9))]
+        landed = [(f"later{n}", None, "VALID", order(line(codice=code)), None, at(9)) for n in range(9)]
+        data, folder = write_tables(tmp_path / label, {INBOX: inbox, SILVER_VALIDATION: landed}), str(tmp_path)
+        kinds = train_document_classifier(spark, data, folder, at(5)).select("predicted_kind")
+        codes = train_product_matcher(spark, data, data, folder, at(5)).select("predicted_code")
+        predictions.append(tuples(kinds.union(codes).distinct()))
+    assert predictions == [[("DAD-10",), ("ordine",)]] * 2
+
+
 def test_the_matcher_learns_slang_and_favourites(spark, tmp_path):
     catalog = [(f"{kind[0]}{size}", f"{kind} {size}") for kind in ("Rondella", "Guarnizione") for size in range(1, 6)]
     accepted = [("ranella 1", "R1"), ("ranella 2", "R2"), ("ranella 3", "R3"), ("guarnizione 4", "G4")]
