@@ -51,7 +51,7 @@ class IncrementalGold:
         self.spark = spark
         self.gold = GoldTables(spark, folder)
         self._tables = FolderTables(spark, folder)
-        self._fact = KeyedTable(spark, self._tables.path(FACT), facts.FACT_SCHEMA, ["line_id"], FACT_PARTITIONS)
+        self.fact = KeyedTable(spark, self._tables.path(FACT), facts.FACT_SCHEMA, ["line_id"], FACT_PARTITIONS)
 
     def is_initialized(self) -> bool:
         return self._tables.has(PROGRESS)
@@ -77,8 +77,8 @@ class IncrementalGold:
         Returns the `fact_changes` of those documents' lines. Progress is recorded last, so a run that was stopped
         anywhere is simply applied again.
         """
-        self._fact.recover()
-        stored, progress = self._fact.read(), checkpointed(_progress_of(landed))
+        self.fact.recover()
+        stored, progress = self.fact.read(), checkpointed(_progress_of(landed))
         touched = checkpointed(self._touched_documents(landed, progress))
         lowest_id = touched.agg(F.min("document_id")).first()[0]
         if lowest_id is None:
@@ -93,7 +93,7 @@ class IncrementalGold:
         new_rows = checkpointed(self._fact_rows(versions, history.where(contested), run_time))
 
         changes = checkpointed(facts.fact_changes(old_rows, new_rows))
-        self._fact.upsert(new_rows, keys=changes)
+        self.fact.upsert(new_rows, keys=changes)
         self._finish(progress)
         return changes
 
@@ -107,7 +107,7 @@ class IncrementalGold:
         return facts.to_fact(lines, *self.gold.masters())
 
     def _finish(self, progress: DataFrame) -> None:
-        self.gold.replace(DIM_DATES, facts.dim_dates(self._fact.read()))
+        self.gold.replace(DIM_DATES, facts.dim_dates(self.fact.read()))
         self._tables.replace(PROGRESS, progress)
 
 

@@ -4,9 +4,8 @@ Each writing task puts its rows into a partition of its own, a *segment*. An ups
 to find the segments that hold a replaced key and rewrites just those, so what it writes follows the size of
 the change and not that of the table. Any Parquet reader can read the result.
 
-Overwriting partitions is not atomic, so the new content is staged next to the table first. A run that stops
-halfway leaves the staged content behind, and `recover` completes the change. There must be one writer at a
-time.
+Overwriting is not atomic, so the new content is staged first. A run that stops halfway leaves the staged
+content behind, and `recover` completes the change. There must be one writer at a time.
 """
 
 import uuid
@@ -23,7 +22,10 @@ from orderloom.sources import storage
 from orderloom.sources.storage import join_path
 from orderloom.sources.tables import SEGMENT
 
-_STAGING = "_staging"
+# Spark's overwrite modes: only the partitions that get rows, or the whole table.
+_SOME_PARTITIONS = "dynamic"
+_WHOLE_TABLE = "static"
+
 _READY = "_READY"
 _APPLIED = "_APPLIED"
 _EMPTIED = "_emptied"
@@ -60,7 +62,7 @@ class KeyedTable:
         return self._scan(self.path).drop(*self._layout)
 
     def rows_of(self, keys: DataFrame) -> DataFrame:
-        """The current rows of some keys. Few keys are broadcast, so the table is not shuffled."""
+        """The current rows of some keys. Spark broadcasts the keys if they are few, so the table is not shuffled."""
         if not self.exists():
             return self.read()
         return self._scan_keys(keys.select(*self.key).distinct()).drop(*self._layout)
@@ -68,43 +70,41 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, keys: DataFrame | None = None) -> None:
         """Delete the stored rows of `keys`, by default the keys of `rows`, and add `rows`.
 
-        The keys are read several times, so checkpoint them if they are dear to compute. Repeating an upsert changes
-        nothing.
+        The keys are read several times, so checkpoint them if they are dear to compute. Repeating an upsert
+        changes nothing.
         """
-        self._check_layout()
+        if storage.holds_files(self.spark, self.path, "*.parquet"):
+            raise ValueError(f"{self.path} is not partitioned by {self._layout}; upsert its rows into a new table")
         self.recover()
         keys = (rows if keys is None else keys).select(*self.key)
         added = with_partition_columns(rows, self.partitions)
         hit = self._partitions_holding(keys)
-        if not hit:
-            self._overwrite_partitions(added)
-            return
-        kept = self._scan(self.path, hit).join(keys, list(self.key), "left_anti")
-        with storage.folder_until_done(self.spark, join_path(self.path, _STAGING, uuid.uuid4().hex)) as staged:
-            kept.unionByName(added).write.mode("append").partitionBy(*self._layout).parquet(staged)
-            for partition in hit:
-                if not storage.exists(self.spark, join_path(staged, partition)):
-                    storage.write_marker(self.spark, join_path(staged, _EMPTIED, partition.replace("/", "+")))
-            with storage.folder_until_done(self.spark, join_path(staged, _READY)):
-                self._apply(staged)
+        if hit:
+            kept = self._scan(self.path, hit).join(keys, list(self.key), "left_anti")
+            self._stage_and_apply(kept.unionByName(added), _SOME_PARTITIONS, replaced=hit)
+        else:
+            self._overwrite(added, _SOME_PARTITIONS)
+
+    def compact(self) -> None:
+        """Rewrite the table in few segments, each with a range of keys. Do so now and then after many upserts."""
+        self.recover()
+        ranges = self.read().repartitionByRange(*self.key)
+        self._stage_and_apply(with_partition_columns(ranges, self.partitions), _WHOLE_TABLE)
 
     def recover(self) -> None:
-        """Complete an upsert that was stopped after its content had been staged."""
-        for name in storage.list_names(self.spark, join_path(self.path, _STAGING)):
-            staged = join_path(self.path, _STAGING, name)
-            ready, applied = join_path(staged, _READY), join_path(staged, _APPLIED)
-            if storage.exists(self.spark, ready) and not storage.exists(self.spark, applied):
-                self._apply(staged)
-                storage.write_marker(self.spark, applied)
+        """Complete a change that was stopped after its content had been staged."""
+        for mode in (_WHOLE_TABLE, _SOME_PARTITIONS):
+            for name in storage.list_names(self.spark, self._staging(mode)):
+                staged = join_path(self._staging(mode), name)
+                ready, applied = join_path(staged, _READY), join_path(staged, _APPLIED)
+                if storage.exists(self.spark, ready) and not storage.exists(self.spark, applied):
+                    self._apply(staged, mode)
+                    storage.write_marker(self.spark, applied)
 
     @property
     def _layout(self) -> list[str]:
         return [*self.partitions, SEGMENT]
 
-    def _check_layout(self) -> None:
-        if storage.holds_files(self.spark, self.path, "*.parquet"):
-            raise ValueError(f"{self.path} is not partitioned by {self._layout}; upsert its rows into a new table")
-
     def _scan(self, folder: str, partitions: Sequence[str] = ()) -> DataFrame:
         schema = ", ".join([self.schema, *(f"{name} string" for name in self._layout)])
         paths = [join_path(folder, partition) for partition in partitions] or [folder]
@@ -124,15 +124,28 @@ class KeyedTable:
         hit = self._scan_keys(keys).select(*self._layout).distinct()
         return ["/".join(f"{name}={row[name]}" for name in self._layout) for row in hit.collect()]
 
-    def _overwrite_partitions(self, rows: DataFrame) -> None:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*self._layout).parquet(self.path)
+    def _staging(self, mode: str) -> str:
+        """A hidden folder in the table's own, or one next to it if all of that is going to be overwritten."""
+        return f"{self.path.rstrip('/')}_staging" if mode == _WHOLE_TABLE else join_path(self.path, "_staging")
+
+    def _stage_and_apply(self, rows: DataFrame, mode: str, replaced: Sequence[str] = ()) -> None:
+        with storage.folder_until_done(self.spark, join_path(self._staging(mode), uuid.uuid4().hex)) as staged:
+            rows.write.mode("append").partitionBy(*self._layout).parquet(staged)
+            for partition in replaced:
+                if not storage.exists(self.spark, join_path(staged, partition)):
+                    storage.write_marker(self.spark, join_path(staged, _EMPTIED, partition.replace("/", "+")))
+            with storage.folder_until_done(self.spark, join_path(staged, _READY)):
+                self._apply(staged, mode)
 
-    def _apply(self, staged: str) -> None:
-        self._overwrite_partitions(self._scan(staged))
+    def _apply(self, staged: str, mode: str) -> None:
+        self._overwrite(self._scan(staged), mode)
         emptied = storage.list_names(self.spark, join_path(staged, _EMPTIED))
         run_together(self.spark, *(partial(self._empty, marker.replace("+", "/")) for marker in emptied))
 
+    def _overwrite(self, rows: DataFrame, mode: str) -> None:
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", mode)
+        writer.partitionBy(*self._layout).parquet(self.path)
+
     def _empty(self, partition: str) -> None:
         """Dynamic overwrite passes over a partition that gets no rows, so it takes a write of its own."""
         storage.no_rows(self.spark, self.schema).write.mode("overwrite").parquet(join_path(self.path, partition))

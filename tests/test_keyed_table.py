@@ -61,6 +61,24 @@ def test_a_stop_while_partitions_are_swapped_loses_nothing(spark, table, monkeyp
     assert tuples(table.read()) == [("a", 6), ("b", 3), ("c", 4)]
 
 
+def test_compaction_leaves_one_file_with_the_same_rows(table):
+    before = tuples(table.read())
+    table.compact()
+    assert (tuples(table.read()), len(table.read().inputFiles())) == (before, 1)
+
+
+def test_a_stop_during_compaction_loses_nothing(spark, table, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(KeyedTable, "_apply", stop)
+        table.compact()
+    # Spark deletes the table before it writes the new one; this is the state in between.
+    shutil.rmtree(table.path)
+
+    table.upsert(frame(spark, SCHEMA, [("a", 6)]))
+    table.recover()
+    assert tuples(table.read()) == [("a", 6), ("b", 3), ("c", 4)]
+
+
 def test_a_failure_while_staging_leaves_the_table_as_it_was(spark, table):
     before = tuples(table.read())
     keys = frame(spark, "id string", ["a"])
