@@ -73,6 +73,8 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.split("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="orderloom-")
+        file_system, target = _resolve(spark, folder)
+        file_system.deleteOnExit(target)
     if not in_use:
         context.setCheckpointDir(folder)
     return folder
@@ -93,6 +95,16 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def staged(rows: DataFrame, label: str) -> DataFrame:
+    """Compute `rows` once into a Parquet table in shared storage.
+
+    Unlike a checkpoint it is compressed, its readers scan only the columns that they use, and Spark knows its size.
+    """
+    folder = join_path(scratch_folder(rows.sparkSession, label), "rows")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """A typed frame that the optimiser knows to be empty."""
     return spark.sql(f"SELECT inline(CAST(array() AS array<struct<{schema}>>)) LIMIT 0")
