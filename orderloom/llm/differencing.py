@@ -33,20 +33,19 @@ def balance(lengths: np.ndarray, windows: int) -> np.ndarray:
     return np.unique(joined_to, return_inverse=True)[1]
 
 
-def fit_windows(lengths: np.ndarray, capacity: int, max_windows: int) -> np.ndarray | None:
-    """The window of each length with no window above `capacity`, or None if `max_windows` do not suffice.
+def fit_windows(lengths: np.ndarray, capacity: int, max_windows: int) -> np.ndarray:
+    """The window of each length. No window is above `capacity`, unless `max_windows` do not suffice for that.
 
     A length of the full capacity is a window of its own. For the rest, the count starts at the least possible and
-    rises, by a step that doubles, whenever the fullest window exceeds the capacity.
+    rises in proportion whenever the fullest window exceeds the capacity.
     """
     full = lengths == capacity
     placed, rest = np.cumsum(full) - 1, lengths[~full]
-    windows, allowed, step = -(-int(rest.sum()) // capacity), max_windows - int(full.sum()), 1
+    windows, allowed = -(-int(rest.sum()) // capacity), max_windows - int(full.sum())
     while True:
         balanced = balance(rest, windows)
-        if np.bincount(balanced, rest).max(initial=0) <= capacity:
+        fullest = int(np.bincount(balanced, rest).max(initial=0))
+        if fullest <= capacity or windows >= allowed:
             placed[~full] = balanced + full.sum()
             return placed
-        if windows >= allowed:
-            return None
-        windows, step = min(windows + step, allowed), 2 * step
+        windows = min(-(-windows * fullest // capacity), allowed)

@@ -41,9 +41,8 @@ class WordTraits:
         self.words = words = Words(texts)
         self.hashes = words.hashes()
         self.lengths = words.ends - words.starts
-        self.first, self.second, self.next_to_last, self.last = (
-            _BYTE_KINDS[words.data[places]] for places in (words.starts, words.starts + 1, words.ends - 2, words.ends - 1)
-        )
+        self.first, self.second = (_BYTE_KINDS[words.data[words.starts + place]] for place in (0, 1))
+        self.next_to_last, self.last = (_BYTE_KINDS[words.data[words.ends + place]] for place in (-2, -1))
         self._owners = np.repeat(np.arange(len(texts), dtype=np.uint64), words.counts)
 
     @cached_property
@@ -80,11 +79,11 @@ class Labeller:
 
 
 def _is_plain(word: WordTraits) -> np.ndarray:
-    return (word.first == LOWER) & (word.last == LOWER)
+    return (word.first == LOWER) & (word.last == LOWER) & ~word.repeats_previous
 
 
 def _ends_clause(word: WordTraits) -> np.ndarray:
-    return (word.last == STOP) & (word.next_to_last != STOP)
+    return (word.last == STOP) & (word.next_to_last != STOP) & ~word.repeats_previous
 
 
 LABELLERS = (

@@ -31,23 +31,6 @@ def _lots(batches: Iterable[pa.RecordBatch], lot_bytes: int) -> Iterator[pa.Reco
         yield pa.concat_batches(waiting)
 
 
-def lay_out(sizes: np.ndarray, capacity: int, max_padding: float) -> tuple[np.ndarray, ...]:
-    """Cut documents of these sizes into pieces and place them: each piece's document, start, length and window.
-
-    Documents are first cut only at multiples of the capacity. If the pieces are too coarse to fit within the padding
-    allowed, the longest piece permitted is halved; pieces of one token always fit.
-    """
-    max_windows = int(np.ceil(sizes.sum() / capacity / (1 - max_padding)))
-    longest = capacity
-    while True:
-        owners, places = enumerate_groups(-(-sizes // longest))
-        starts = places * longest
-        lengths = np.minimum(sizes[owners] - starts, longest)
-        if (windows := fit_windows(lengths, capacity, max_windows)) is not None:
-            return owners, starts, lengths, windows
-        longest //= 2
-
-
 def _offsets(lengths: np.ndarray, windows: np.ndarray) -> np.ndarray:
     """Where each piece starts in its window, the pieces of a window keeping their order."""
     order = np.argsort(windows, kind="stable")
@@ -57,6 +40,39 @@ def _offsets(lengths: np.ndarray, windows: np.ndarray) -> np.ndarray:
     return offsets
 
 
+def _move_overhang(lengths: np.ndarray, windows: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+    """Cut off what sticks out of overfull windows and lay it into the emptiest: the new lengths and their windows."""
+    overhang = np.clip(_offsets(lengths, windows) + lengths - capacity, 0, lengths)
+    room = np.maximum(capacity - np.bincount(windows, lengths).astype(np.int64), 0)
+    emptiest = np.argsort(-room, kind="stable")
+    piece_bounds, overhang_bounds, room_bounds = bounds_of(lengths), bounds_of(overhang), bounds_of(room[emptiest])
+
+    # With all overhang and all room laid end to end, a new piece starts wherever either changes.
+    cuts = np.union1d(overhang_bounds, room_bounds)
+    cuts = cuts[cuts < overhang_bounds[-1]]
+    following = np.searchsorted(overhang_bounds, cuts, "right")
+    stays = overhang < lengths
+    starts = np.concatenate((piece_bounds[:-1][stays], piece_bounds[following] - overhang_bounds[following] + cuts))
+    windows = np.concatenate((windows[stays], emptiest[np.searchsorted(room_bounds, cuts, "right") - 1]))
+    order = np.argsort(starts)
+    return np.diff(starts[order], append=piece_bounds[-1]), windows[order]
+
+
+def lay_out(sizes: np.ndarray, capacity: int, max_padding: float) -> tuple[np.ndarray, ...]:
+    """Cut documents of these sizes into pieces and place them: each piece's document, start, length and window.
+
+    A document is cut at multiples of the capacity, and beyond that only where the padding allowed leaves no choice.
+    """
+    owners, places = enumerate_groups(-(-sizes // capacity))
+    lengths = np.minimum(sizes[owners] - places * capacity, capacity)
+    least = -(-int(sizes.sum()) // capacity)
+    windows = fit_windows(lengths, capacity, max_windows=int(least / (1 - max_padding)))
+    lengths, windows = _move_overhang(lengths, windows, capacity)
+    starts, document_starts = bounds_of(lengths)[:-1], bounds_of(sizes)
+    owners = np.searchsorted(document_starts, starts, "right") - 1
+    return owners, starts - document_starts[owners], lengths, windows
+
+
 def pack_documents(
     documents: DataFrame,
     vocabulary: Vocabulary,

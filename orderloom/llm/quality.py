@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from orderloom.llm.batches import bounds_of, group_sums, per_text
 from orderloom.llm.fitting import descend, sigmoid
 from orderloom.llm.frames import bounded_sample, uniform, with_fields
+from orderloom.llm.hashing import mix
 from orderloom.llm.labellers import LABELLERS, Labeller, LabelModel, WordTraits, cast_votes, fit_label_model
-from orderloom.llm.words import mix
 
 _EXAMPLE = "target double, slots array<int>, shares array<float>"
 

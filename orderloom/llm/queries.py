@@ -6,12 +6,19 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from orderloom.llm.counting import score_documents
+from orderloom.llm.cover_tree import exact_top_k
 from orderloom.llm.language_id import train_language_model
+from orderloom.llm.line_dedup import remove_repeated_lines
 from orderloom.llm.mixing import SourceMix
+from orderloom.llm.near_dedup import near_duplicate_groups
 from orderloom.llm.packing import pack_documents
+from orderloom.llm.partition_index import PartitionIndex
+from orderloom.llm.ppm import PartialMatchModel
 from orderloom.llm.quality import train_quality_model
 from orderloom.llm.tokenizing import Vocabulary
 from orderloom.llm.warc import WebArchive
+from orderloom.llm.word_frequencies import WordFrequencies
 from orderloom.sources.storage import join_path, scratch_folder
 
 # The pages carry no time of their own, and a fixed one gives the same records in every run.
@@ -57,12 +64,43 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
 
 
+def exact_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 5 largest inner products of every fiftieth vector, with components rounded down to whole 256ths."""
+    quantized = F.expr("transform(embedding, x -> if(abs(double(x)) < 1e15, floor(256 * double(x)), NULL))")
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", quantized.alias("embedding"))
+    return exact_top_k(vectors.where("vec_id % 50 = 0"), vectors, k=5)
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the runs of lines that stood earlier in the corpus, and where those were."""
+    return remove_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 largest inner products that learned partitions find for every twentieth vector."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return PartitionIndex(vectors).search(vectors.where("vec_id % 20 = 0"), k=20)
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 4,096 tokens, with a checksum of its ids."""
     pieces = pack_documents(read_table(spark, data_dir, "documents"), standard_vocabulary())
     return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability by word frequencies and by partial matching, learned from nine tenths."""
+    documents = read_table(spark, data_dir, "documents")
+    training = documents.where(~held_out(10))
+    scores = score_documents(documents, WordFrequencies(training), PartialMatchModel(training))
+    return scores.select("doc_id", held_out(10).alias("held_out"), *scores.columns[1:])
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, at three quarters of their five-word shingles in common."""
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the standard mix takes from each document."""
     return standard_mix(read_table(spark, data_dir, "documents")).allocation()

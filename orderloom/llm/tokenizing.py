@@ -1,18 +1,23 @@
 """Applies a tokenizer file of the `tokenizers` library to many texts at once."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from orderloom.llm.batches import bounds_of, portions
+from orderloom.llm.hashing import KeyIndex
+from orderloom.llm.words import Words
 
 MAX_REMEMBERED_WORDS = 2_000_000
 
 _ID_LISTS = pa.large_list(pa.uint32())
+_SEPARATOR = " ~ "
+_WORDS_AT_ONCE = 256
 
 
 @dataclass(frozen=True)
@@ -41,35 +46,45 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(vocabulary.definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._separator_ids = self._tokenizer.encode(_SEPARATOR, add_special_tokens=False).ids
         self._forget()
 
     def _forget(self) -> None:
-        self._words, self._word_ids = pa.array([], pa.large_string()), pa.array([], _ID_LISTS)
-
-    def _tokenize(self, texts: pa.Array) -> pa.Array:
-        id_lists = [pa.array([], _ID_LISTS)]
-        for portion in portions(texts, 1 << 16):
-            encodings = self._tokenizer.encode_batch_fast(portion.to_pylist(), add_special_tokens=False)
-            id_lists.append(pa.array([encoding.ids for encoding in encodings], _ID_LISTS))
-        return pa.concat_arrays(id_lists)
-
-    def _recall(self, words: pa.Array) -> pa.Array:
-        if len(self._words) > MAX_REMEMBERED_WORDS:
+        self._known, self._word_ids = KeyIndex(np.empty(0, np.uint64)), pa.array([], _ID_LISTS)
+
+    def _tokenize(self, texts: Sequence[str]) -> pa.Array:
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return pa.array([encoding.ids for encoding in encodings], _ID_LISTS)
+
+    def _tokenize_words(self, words: Sequence[str]) -> pa.Array:
+        """Tokenize the words as one text, which is cheaper, unless the separator's id is also among their own."""
+        ids = self._tokenize([_SEPARATOR.join([*words, ""])]).flatten().to_numpy()
+        ends = np.flatnonzero(np.isin(ids, self._separator_ids))
+        if len(ends) != len(words):
+            return self._tokenize(words)
+        return pa.LargeListArray.from_arrays(np.append(0, ends - np.arange(len(ends))), np.delete(ids, ends))
+
+    def _recall(self, words: Words) -> pa.Array:
+        if len(self._word_ids) > MAX_REMEMBERED_WORDS:
             self._forget()
-        known = len(self._words)
-        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
-        self._words = numbered.dictionary
-        self._word_ids = pa.concat_arrays([self._word_ids, self._tokenize(self._words[known:])])
-        return self._word_ids.take(numbered.indices[known:])
+        hashes = words.hashes()
+        places = self._known.find(hashes)
+        missing = np.flatnonzero(places < 0)
+        new_hashes, firsts, numbers = np.unique(hashes[missing], return_index=True, return_inverse=True)
+        places[missing] = len(self._word_ids) + numbers
+        new_ids = map(self._tokenize_words, batched(words.spellings(missing[firsts]), _WORDS_AT_ONCE))
+        self._known = KeyIndex(np.concatenate((self._known.keys, new_hashes)))
+        self._word_ids = pa.concat_arrays([self._word_ids, *new_ids])
+        return self._word_ids.take(places)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each text followed by the end id, and how many each has. Null is empty."""
-        texts = texts.cast(pa.large_string()).fill_null("")
         if self._vocabulary.by_word:
-            words = pc.ascii_split_whitespace(texts)
-            id_lists, text_bounds = self._recall(words.flatten()), words.offsets.to_numpy()
+            words = Words(texts)
+            id_lists, text_bounds = self._recall(words), words.bounds
         else:
-            id_lists, text_bounds = self._tokenize(texts), np.arange(len(texts) + 1)
+            id_lists = pa.concat_arrays([self._tokenize(part.fill_null("").to_pylist()) for part in portions(texts)])
+            text_bounds = np.arange(len(texts) + 1)
         bounds = bounds_of(id_lists.value_lengths().to_numpy())[text_bounds]
         ids = np.insert(id_lists.flatten().to_numpy(), bounds[1:], self._vocabulary.end_id)
         return ids.astype("<u4", copy=False), np.diff(bounds) + 1

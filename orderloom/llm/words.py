@@ -4,21 +4,11 @@ import numpy as np
 import pyarrow as pa
 
 from orderloom.llm.batches import bounds_of, enumerate_groups, text_bytes
-
-# The increment and the two multipliers of the SplitMix64 generator.
-GOLDEN_GAMMA = np.uint64(0x9E3779B97F4A7C15)
-MIX_MULTIPLIERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
+from orderloom.llm.hashing import GOLDEN_GAMMA, mix
 
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
-def mix(values: np.ndarray) -> np.ndarray:
-    """Scramble unsigned 64-bit values one to one."""
-    values = (values ^ (values >> 30)) * MIX_MULTIPLIERS[0]
-    values = (values ^ (values >> 27)) * MIX_MULTIPLIERS[1]
-    return values ^ (values >> 31)
-
-
 class Words:
     """The words of some texts, in order.
 
@@ -34,6 +24,11 @@ class Words:
         self.bounds = np.searchsorted(self.starts, self.byte_bounds)
         self.counts = np.diff(self.bounds)
 
+    def spellings(self, chosen: np.ndarray) -> list[str]:
+        """The chosen words as strings."""
+        data, spans = self.data.data, zip(self.starts[chosen].tolist(), self.ends[chosen].tolist(), strict=True)
+        return [str(data[start:end], "utf-8", "replace") for start, end in spans]
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of all bytes of each word."""
         eight_bytes = np.ndarray(max(len(self.data) - 7, 0), "<u8", self.data, strides=(1,))
