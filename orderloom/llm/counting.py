@@ -19,7 +19,7 @@ from orderloom.llm.hashing import tally
 
 KeysOf = Callable[[pa.Array], np.ndarray]
 
-MAX_KEYS_HELD = 2_000_000
+MAX_KEYS_HELD = 1_500_000
 
 _SORTED_BYTES = 2 << 20
 
@@ -80,7 +80,7 @@ class Scorer(ABC):
         return {name: value for name, value in vars(self).items() if name != "table"}
 
 
-def score_documents(documents: DataFrame, *scorers: Scorer, block_bytes: int = 48 << 20) -> DataFrame:
+def score_documents(documents: DataFrame, *scorers: Scorer, block_bytes: int = 32 << 20) -> DataFrame:
     """`doc_id` and the columns of all `scorers` for every row, repeated ones and those without an id included.
 
     Whole texts are scored, and null is empty. Other columns are ignored, and no documents give no rows. A task holds

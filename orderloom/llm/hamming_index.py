@@ -56,7 +56,9 @@ class HammingIndex:
 
         return F.arrow_udf(compare, "boolean")(first, second)
 
-    def matches(self, bucket: int, row: int, others: np.ndarray, signatures: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    def matches(
+        self, bucket: int, row: int, others: np.ndarray, signatures: np.ndarray, keys: np.ndarray
+    ) -> np.ndarray:
         """Those of the `others` within the radius of `row` for which `bucket` is the first that they share with it.
 
         A pair that shares many buckets is thus reported in just one.

@@ -3,12 +3,11 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.llm.suffix_array import longest_earlier_matches
+from orderloom.functions.text import strip
+from orderloom.llm.suffix_array import lcp_array, longest_earlier_matches, sort_suffixes
 from orderloom.operators.relational import lookup, with_elements
 from orderloom.sources.storage import staged
 
-_BLANKS = " \t\r\v\f"
-
 
 def _document() -> Column:
     """Orders documents by id, and tells different texts under one id apart."""
@@ -18,10 +17,8 @@ def _document() -> Column:
 def _repeated_lines(documents: DataFrame) -> DataFrame:
     """The lines that occur more than once, as sequences of neighbours. No other line can be part of a repeat."""
     texts = documents.where("doc_id IS NOT NULL").select(_document(), F.split("text", "\n").alias("lines"))
-    content = F.btrim(F.col("content"), F.lit(_BLANKS))
-    hashed = with_elements(texts, "lines", "content").select(
-        "document", F.col("position").alias("line"), F.xxhash64(content).alias("symbol"), F.length(content).alias("chars")
-    )
+    trimmed = with_elements(texts, "lines", "content").withColumn("content", strip("content"))
+    hashed = trimmed.selectExpr("document", "position AS line", "xxhash64(content) AS symbol", "len(content) AS chars")
     in_order = Window.partitionBy("document").orderBy("line")
     distinct = hashed.where("chars > 0").repartition("document").distinct()
     lines = staged(distinct.withColumn("position", F.row_number().over(in_order)), "lines")
@@ -42,9 +39,10 @@ def _repeated_lines(documents: DataFrame) -> DataFrame:
 def _later_runs(documents: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
     """Per affected `document`, the `runs` of lines from `first` to `last` that copy earlier ones, in order."""
     lines = staged(_repeated_lines(documents), "repeated-lines")
+    suffixes = sort_suffixes(lines)
     # A line's row and the row of its match are merged by the aggregate, which needs no shuffle of its own.
     matched = (
-        lines.unionByName(longest_earlier_matches(lines), allowMissingColumns=True)
+        lines.unionByName(longest_earlier_matches(suffixes, lcp_array(suffixes, lines)), allowMissingColumns=True)
         .select("sequence.document", "position", "line", "chars", "matched")
         .repartition("document")
         .groupBy("document", "position")

@@ -53,13 +53,13 @@ def _links_to_centres(members: DataFrame, nodes: DataFrame, minhash: MinHash, in
     def confirm(texts: pa.Array, centre_texts: pa.Array) -> pa.Array:
         linked = []
         for rows in portion_bounds(texts):
-            linked += map(minhash.are_linked, minhash.shingle_sets(texts[rows]), minhash.shingle_sets(centre_texts[rows]))
+            linked += map(minhash.are_linked, *(minhash.shingle_sets(side[rows]) for side in (texts, centre_texts)))
         return pa.array(linked, pa.bool_())
 
     pairs = members.where("node != centre").select("node", "centre").distinct()
     near = with_both(pairs, "signature").where(index.within_radius("signature", "centre_signature"))
-    linked = with_both(near.select("node", "centre"), "text").where(F.arrow_udf(confirm, "boolean")("text", "centre_text"))
-    return _as_links(linked.select("node", "centre"))
+    is_linked = F.arrow_udf(confirm, "boolean")("text", "centre_text")
+    return _as_links(with_both(near.select("node", "centre"), "text").where(is_linked).select("node", "centre"))
 
 
 def _tiles(members: DataFrame, block_weight: int) -> DataFrame:
@@ -95,8 +95,8 @@ def _candidates(tiles: DataFrame, index: HammingIndex) -> DataFrame:
             for rows in groups:
                 for row in range(rows.start, rows.stop - 1):
                     later = slice(row + 1, rows.stop)
-                    facing = (sides[later] == -sides[row]) & (components[later] != components[row])
-                    found[row] = index.matches(buckets[row], row, np.flatnonzero(facing) + later.start, signatures, keys)
+                    facing = np.flatnonzero((sides[later] == -sides[row]) & (components[later] != components[row]))
+                    found[row] = index.matches(buckets[row], row, facing + later.start, signatures, keys)
             sizes, partners = np.array([len(partners) for partners in found]), np.concatenate(found)
             involved = sizes > 0
             involved[partners] = True

@@ -61,7 +61,8 @@ def lcp_array(suffixes: DataFrame, symbols: DataFrame) -> DataFrame:
     Neighbours at the same distance in the same two sequences lie on one diagonal and share their comparisons, so a
     repeat of n symbols costs n of them and not n squared.
     """
-    earliest = F.min(F.struct("sequence", "position", "symbol", F.least("depth", F.col("remaining") + 1).alias("reach")))
+    reach = F.least("depth", F.col("remaining") + 1).alias("reach")
+    earliest = F.min(F.struct("sequence", "position", "symbol", reach))
     grouped = suffixes.groupBy("rank").agg(earliest.alias("first"), F.count("*").alias("size"))
     entries = staged(grouped.select("rank", "size", "first.*"), "suffix-array")
     smaller = entries.selectExpr(
@@ -69,7 +70,8 @@ def lcp_array(suffixes: DataFrame, symbols: DataFrame) -> DataFrame:
     )
     diagonal = Window.partitionBy("sequence", "other", "shift")
     neighbours = entries.join(smaller, ["rank", "symbol"]).withColumn("shift", F.expr("other_position - position"))
-    stop = F.least(F.expr("position + least(reach, other_reach)"), F.lead("position").over(diagonal.orderBy("position")))
+    next_start = F.lead("position").over(diagonal.orderBy("position"))
+    stop = F.least(F.expr("position + least(reach, other_reach)"), next_start)
     cells = neighbours.withColumn("stop", stop).selectExpr(
         "sequence", "other", "shift", "rank", "position AS start", "explode(sequence(position, stop - 1)) AS position"
     )
@@ -124,15 +126,14 @@ def _read_intervals(entries: DataFrame, group: Column) -> DataFrame:
     return aged.groupBy("group").applyInArrow(read, result.schema.toNullable())
 
 
-def longest_earlier_matches(symbols: DataFrame, block_size: int = 1 << 16) -> DataFrame:
+def longest_earlier_matches(suffixes: DataFrame, entries: DataFrame, block_size: int = 1 << 16) -> DataFrame:
     """`sequence`, `position` and `matched`: the longest prefix that a suffix shares with an earlier one, if any.
 
-    The LCP array is read in blocks. Symbols are hashes, so a block exposes only about the logarithm of its size, and
-    those entries settle the intervals that span blocks, each first symbol apart.
+    The `entries` of the LCP array are read in blocks. Symbols are hashes, so a block exposes only about the logarithm
+    of its size, and those entries settle the intervals that span blocks, each first symbol apart.
     """
-    suffixes = sort_suffixes(symbols)
-    entries = lcp_array(suffixes, symbols).withColumn("matched", F.lit(0))
-    inner = staged(_read_intervals(entries, F.floor(F.col("rank") / block_size)), "lcp-intervals")
+    unmatched = entries.withColumn("matched", F.lit(0))
+    inner = staged(_read_intervals(unmatched, F.floor(F.col("rank") / block_size)), "lcp-intervals")
     earliest = inner.where("NOT exposed").unionByName(_read_intervals(inner.where("exposed"), F.col("symbol")))
     firsts = earliest.select("rank", F.struct("sequence", "position").alias("first"), "matched")
     matched = "if(struct(sequence, position) = first, matched, remaining) AS matched"
