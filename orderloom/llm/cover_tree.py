@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass, field
 from functools import cached_property, partial
+from itertools import compress
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -23,6 +24,10 @@ class Node:
     max_norm: float
     children: list["Node"] = field(default_factory=list)
 
+    @property
+    def size(self) -> int:
+        return self.rows.stop - self.rows.start
+
     @cached_property
     def _child_balls(self) -> list[np.ndarray]:
         centres = np.array([child.centre for child in self.children])
@@ -72,6 +77,13 @@ def build_tree(vectors: Vectors, leaf_size: int) -> tuple[Node, Vectors]:
     return roots[0], vectors.take(order)
 
 
+def _within_reach(leaves: list[Node], queries: Vectors, kth_scores: np.ndarray) -> list[slice]:
+    """The rows of the leaves whose ball lets at least one of the queries reach its own k-th score."""
+    radii = np.array([leaf.radius + 10 * ROUNDING * leaf.max_norm for leaf in leaves])
+    ceilings = np.array([leaf.centre for leaf in leaves]) @ queries.points.T + np.outer(radii, queries.norms)
+    return [leaf.rows for leaf in compress(leaves, (ceilings >= kth_scores).any(axis=1))]
+
+
 def dual_tree_search(queries: Vectors, data: Vectors, k: int, leaf_size: int = 256) -> Leaders:
     """Descend both trees together, most promising pair of nodes first.
 
@@ -82,8 +94,7 @@ def dual_tree_search(queries: Vectors, data: Vectors, k: int, leaf_size: int = 2
     pending = [(np.inf, query_root, data_root)]
     while pending:
         ceiling, asking, node = pending.pop()
-        worst = leaders.worst(asking.rows)
-        if ceiling < worst:
+        if ceiling < leaders.kth_scores(asking.rows).min():
             continue
         if asking.children and (not node.children or asking.radius >= node.radius / EXPANSION):
             pairs = [(bound, child, node) for bound, child in zip(asking.ceilings(node), asking.children, strict=True)]
@@ -91,13 +102,12 @@ def dual_tree_search(queries: Vectors, data: Vectors, k: int, leaf_size: int = 2
             pairs = [(bound, asking, child) for bound, child in zip(node.ceilings(asking), node.children, strict=True)]
         else:
             # Leaves that wait for the same queries are compared in one matrix product.
-            leaves, size = [node.rows], node.rows.stop - node.rows.start
+            leaves, size = [node], node.size
             while size < 8 * leaf_size and pending and pending[-1][1] is asking and not pending[-1][2].children:
-                ceiling, _, node = pending.pop()
-                if ceiling >= worst:
-                    leaves.append(node.rows)
-                    size += node.rows.stop - node.rows.start
-            leaders.offer(asking.rows, data.take(np.r_[*leaves]))
+                leaves.append(pending.pop()[2])
+                size += leaves[-1].size
+            if rows := _within_reach(leaves, queries.take(asking.rows), leaders.kth_scores(asking.rows)):
+                leaders.offer(asking.rows, data.take(np.r_[*rows]))
             continue
         pending.extend(sorted(pairs, key=lambda pair: pair[0]))
     return leaders

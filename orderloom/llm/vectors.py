@@ -74,9 +74,9 @@ class Leaders:
         self._ids = np.zeros(self._scores.shape, np.int64)
         self.compared = 0
 
-    def worst(self, rows: slice) -> float:
-        """The lowest k-th score among these queries; nothing below it can matter to any of them."""
-        return float(self._scores[rows, -1].min())
+    def kth_scores(self, rows: slice) -> np.ndarray:
+        """What a vector must score to matter to each of these queries."""
+        return self._scores[rows, -1]
 
     def offer(self, rows: slice, data: Vectors) -> None:
         """Compare some queries with `data`.
