@@ -14,11 +14,13 @@ TOTAL = "decimal(28,2)"
 
 # The exponent is bounded because rescaling a number like 1e-999999999 would stall the task.
 _NUMBER = r"^ *[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?0*\d{1,4})? *\z"
+# With a longer exponent a number overflows, unless its digits are all zero or it is far too small to show.
+_VANISHING = r"^ *[+-]?(?:(?:0++\.?0*+|\.0++)[eE][+-]?|(?:\d{1,9000}+(?:\.\d*+)?|\.\d++)[eE]-)\d++ *\z"
 
 
 def read_number(text: Column, data_type: str) -> Column:
     """A number written with a decimal point, rounded half away from zero; null for other text or overflow."""
-    return F.when(text.rlike(_NUMBER), text).try_cast(data_type)
+    return F.when(text.rlike(_NUMBER), text).when(text.rlike(_VANISHING), "0").try_cast(data_type)
 
 
 def read_quantity(text: Column) -> Column:

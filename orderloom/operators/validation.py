@@ -66,7 +66,7 @@ def line_rules(price_tolerance_pct: float | Decimal = PRICE_TOLERANCE_PCT) -> tu
     prices = ("line.unit_price", "known.product.list_price")
     off_list = "line.unit_price != known.product.list_price"
     too_far = f"""abs(line.unit_price - known.product.list_price) * 100
-        >= {Decimal(str(price_tolerance_pct)):f} * known.product.list_price"""
+        >= {Decimal(str(price_tolerance_pct)):f} * abs(known.product.list_price)"""
     return (
         Rule("product_missing", ERROR, _blank("line.product_code"), "the product code is missing"),
         Rule(

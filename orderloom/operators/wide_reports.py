@@ -11,8 +11,6 @@ from orderloom.functions.dates import year_month
 from orderloom.functions.numbers import TOTAL, sum_or_zero
 from orderloom.operators.relational import lookup
 
-MAX_REPORT_COLUMNS = 10_000
-
 
 def safe_names(names: Iterable[str]) -> list[str]:
     """The names with `_` for every character but ASCII letters and digits.
@@ -34,11 +32,8 @@ def sanitize_columns(table: DataFrame) -> DataFrame:
 
 
 def category_names(products: DataFrame) -> list[str]:
-    """The catalog's categories in code point order. They become columns, so there must not be too many."""
-    rows = products.select("category").dropna().distinct().take(MAX_REPORT_COLUMNS + 1)
-    if len(rows) > MAX_REPORT_COLUMNS:
-        raise ValueError(f"A report cannot have a column for each of over {MAX_REPORT_COLUMNS} categories")
-    return sorted(row.category for row in rows)
+    """The catalog's categories in code point order. They are collected because they become the report's schema."""
+    return sorted(row.category for row in products.select("category").dropna().distinct().collect())
 
 
 def monthly_revenue_by_category(lines: DataFrame, products: DataFrame, categories: list[str]) -> DataFrame:

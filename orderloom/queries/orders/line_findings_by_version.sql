@@ -6,7 +6,7 @@ WITH marked AS (
 ), measured AS (
     SELECT
         *,
-        abs(unit_price::DECIMAL(38, 4) - list_price) * 20 >= list_price AS far,
+        abs(unit_price::DECIMAL(38, 4) - list_price) * 20 >= abs(list_price) AS far,
         row_number() OVER (
             PARTITION BY version, document_id, is_empty, product_code, quantity, unit, unit_price ORDER BY line_number
         ) AS copy

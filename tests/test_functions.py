@@ -25,7 +25,8 @@ def test_numbers_round_half_away_from_zero_and_never_raise(spark, ansi):
         "+.5": Decimal("0.5"),
         "2E2": Decimal(200),
         "9999999999999999.994": Decimal("9999999999999999.99"),
-        **dict.fromkeys(["9999999999999999.995", "12,5", "n.d.", "", "1\n", "١", "NaN", "1e-999999999", None]),
+        **dict.fromkeys(["9999999999999999.995", "12,5", "n.d.", "", "1\n", "١", "NaN", "1e999999999", None]),
+        **dict.fromkeys(["1e-10000", "-1.5e-999999999", "0.0e999999999"], 0),
     }
     with settings(spark, {"spark.sql.ansi.enabled": ansi}):
         assert results(spark, lambda value: numbers.read_number(value, numbers.AMOUNT), cases) == cases
