@@ -1,8 +1,9 @@
 """Strict reading and faithful writing of the JSON that agents exchange."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.functions.binding import sql_over
 from orderloom.functions.text import strip
 
 _FENCE = "```"
@@ -19,18 +20,20 @@ def unfence(reply: Column) -> Column:
     return F.when(already_bare, reply).when(text.startswith(_FENCE), strip(block)).otherwise(text)
 
 
-def json_object(text: Column | str) -> Column:
-    """Text that is exactly one JSON object, as a variant; null for anything else.
+def json_object(rows: DataFrame, text: Column | str) -> Column:
+    """Text of `rows` that is exactly one JSON object, as a variant; null for anything else.
 
-    Spark's parsers stop after the first complete value and overlook whatever follows it. Text is one whole
-    value only if it makes a list of one item, and with another item after it a list of two.
-    """
-
-    def items(ending: str) -> Column:
-        return F.json_array_length(F.concat(F.lit("["), text, F.lit(ending)))
+    Spark's parser stops after the first complete value and overlooks whatever follows it. So the text is parsed as the
+    first item of a list whose second must be the text's own hash, which it cannot have supplied itself.
 
-    opens_object = F.rlike(text, F.lit(r"^\s*\{"))
-    return F.when(opens_object & (items("]") == 1) & (items(",0]") == 2), F.try_parse_json(text))
+    Of a repeated key the last value counts. Spark takes that from a setting only, which is therefore made here, in
+    whichever session the rows belong to.
+    """
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    seal = F.xxhash64(text)
+    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
+    whole = "if(try_variant_get(sealed, '$[1]', 'bigint') = seal, variant_get(sealed, '$[0]'), NULL)"
+    return F.when(F.rlike(text, F.lit(r"^\s*\{")), sql_over(whole, sealed=sealed, seal=seal))
 
 
 def json_field(body: Column | str, path: str, data_type: str = "string") -> Column:

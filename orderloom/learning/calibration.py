@@ -17,7 +17,7 @@ _ISOTONIC_FIT = """array_max(transform(starts, start ->
 def _levels(validations: DataFrame) -> DataFrame:
     """Orders and valid orders per confidence. Copies are recognised by digests, so no JSON is shuffled."""
     judged = validations.where(F.col("validation_status").isin(VALID, WARNING, INVALID))
-    stated = with_computed(judged, "stated", json_field(json_object("order_json"), "confidenza"))
+    stated = with_computed(judged, "stated", json_field(json_object(judged, "order_json"), "confidenza"))
     return (
         stated.where(read_number(F.col("stated"), "decimal(38,36)").between(0, 1))
         .withColumns({name: F.sha2(name, 256) for name in ("order_json", "validation_json")})

@@ -126,7 +126,8 @@ def merge_origins(final_orders: DataFrame, history: DataFrame, run_time: datetim
     A document's line id holds a hyphen, so it can equal a history id only as a negative number, which takes an
     empty document id. Checking the lines of that one document spares a shuffle of the whole fact.
     """
-    nameless = final_orders.where("document_id = ''").select(F.posexplode(line_texts(json_object("order_json"), [])))
+    lines = line_texts(json_object(final_orders, "order_json"), [])
+    nameless = final_orders.where("document_id = ''").select(F.posexplode(lines))
     taken = nameless.where("pos > 0").selectExpr("-bigint(pos) AS line_id")
     uncontested = history.join(F.broadcast(taken), "line_id", "left_anti")
     # The branches of a union get tasks by their bytes, which would leave the dear JSON parsing to very few.

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import seconds_between, utc_date, year_month
@@ -151,11 +151,14 @@ def correction_invariants(validations: DataFrame, corrections: DataFrame) -> Dat
         rejections(validations).select("document_id", "landed_at", "order_json", "validation_json"), ["document_id"]
     )
     compared = ("product_code", "quantity", "unit", "unit_price", "amount")
-    lines = typed_lines(json_object("order_json"), compared)
-    report = json_object("validation_json")
+    report = json_object(originals, "validation_json")
     statuses = json_field(report, "line_validations", "array<struct<line_number int, status string>>")
-    before = originals.select("document_id", lines.alias("before"), statuses.alias("statuses"))
-    after = corrected.select("document_id", lines.alias("after"))
+
+    def lines(orders: DataFrame) -> Column:
+        return typed_lines(json_object(orders, "order_json"), compared)
+
+    before = originals.select("document_id", lines(originals).alias("before"), statuses.alias("statuses"))
+    after = corrected.select("document_id", lines(corrected).alias("after"))
     same = " AND ".join(f"a.{name} <=> b.{name}" for name in compared)
     return (
         before.join(after, "document_id")

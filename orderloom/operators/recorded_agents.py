@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.binding import let
-from orderloom.functions.json_text import json_object, unfence
+from orderloom.functions.json_text import json_object, json_text, unfence
 from orderloom.operators.loop import MAX_ATTEMPTS, run_loop, with_owed_call
 from orderloom.operators.replies import NEWEST_FIRST, as_correction, as_report
 from orderloom.vocabulary import CORRECTION_STAGE, VALIDATION_STAGE
@@ -27,20 +27,27 @@ def newest_replies(max_attempts: int = MAX_ATTEMPTS) -> list[Column]:
     ]
 
 
-def _recorded(stage: str, attempt: Column, read: Callable[[Column, Column], Column]) -> Column:
+def _recorded(rows: DataFrame, stage: str, attempt: Column, read: Callable[[Column, Column], Column]) -> Column:
     call = F.get(f"{stage}_replies", attempt)
-    message = let(unfence(call["reply"]), lambda text: let(json_object(text), lambda body: read(text, body)))
-    return F.when(call.isNotNull(), message)
+    return F.when(call.isNotNull(), _read(rows, call["reply"], read))
 
 
-def recorded_validator(request: Column, attempt: Column) -> Column:
-    """A validator for rows that have their `newest_replies`."""
-    return _recorded(VALIDATION_STAGE, attempt, as_report)
+def _read(rows: DataFrame, reply: Column, read: Callable[[Column, Column], Column]) -> Column:
+    return let(unfence(reply), lambda text: let(json_object(rows, text), lambda body: read(text, body)))
 
 
-def recorded_corrector(request: Column, report: Column, attempt: Column) -> Column:
-    """A corrector for rows that have their `newest_replies`."""
-    return _recorded(CORRECTION_STAGE, attempt, as_correction)
+def with_bare_verdicts(review_replies: DataFrame) -> DataFrame:
+    """Reduce each `reply` to the one field that steers the loop, for a job that has to keep it for ever."""
+
+    def status(text: Column, body: Column) -> Column:
+        return json_text(F.struct(as_report(text, body)["validation_status"].alias("validation_status")))
+
+    def verdict(text: Column, body: Column) -> Column:
+        return json_text(F.struct(as_correction(text, body)["correctable"].alias("correggibile")))
+
+    of_validation, of_correction = (_read(review_replies, F.col("reply"), read) for read in (status, verdict))
+    bare = F.when(F.col("stage") == VALIDATION_STAGE, of_validation).otherwise(of_correction)
+    return review_replies.withColumn("reply", bare)
 
 
 def replay(recorded: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
@@ -49,5 +56,10 @@ def replay(recorded: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
     Only the replies that the loop reaches are parsed. The order that was sent (`request`) is optional.
     """
     orders = recorded if "request" in recorded.columns else recorded.withColumn("request", F.lit(None))
-    outcomes = run_loop(orders, recorded_validator, recorded_corrector, max_attempts)
+    outcomes = run_loop(
+        orders,
+        lambda request, attempt: _recorded(orders, VALIDATION_STAGE, attempt, as_report),
+        lambda request, report, attempt: _recorded(orders, CORRECTION_STAGE, attempt, as_correction),
+        max_attempts,
+    )
     return with_owed_call(outcomes.drop(f"{VALIDATION_STAGE}_replies", f"{CORRECTION_STAGE}_replies"))

@@ -54,7 +54,7 @@ def as_correction(text: Column, body: Column) -> Column:
 def _with_body(replies: DataFrame) -> DataFrame:
     """Clean `reply`, and add its JSON object as `body`, whether it has one, and otherwise a `raw_excerpt`."""
     cleaned = replies.withColumn("reply", unfence(F.col("reply")))
-    return with_computed(cleaned, "body", json_object("reply")).selectExpr(
+    return with_computed(cleaned, "body", json_object(cleaned, "reply")).selectExpr(
         "*", "body IS NOT NULL AS parsed", f"if(body IS NULL, left(reply, {EXCERPT_LENGTH}), NULL) AS raw_excerpt"
     )
 

@@ -84,16 +84,16 @@ def with_verdict(orders: DataFrame) -> DataFrame:
         "report_status": F.ifnull(json_field("_report", "validation_status"), F.lit(VALID)),
         "customer_id": null_if_empty(json_field("_report", "customer_validation.matched_customer_id")),
     }
-    return orders.withColumn("_report", json_object("validation_json")).withColumns(verdict).drop("_report")
+    return orders.withColumn("_report", json_object(orders, "validation_json")).withColumns(verdict).drop("_report")
 
 
 def with_order_body(orders: DataFrame) -> DataFrame:
     """Add `body`: `order_json` as a variant, null if it is not a JSON object."""
-    return with_computed(orders, "body", json_object("order_json"))
+    return with_computed(orders, "body", json_object(orders, "order_json"))
 
 
 def with_order_totals(orders: DataFrame) -> DataFrame:
     """Add `line_count` and `revenue` from `order_json`."""
-    amounts = typed_lines(json_object("order_json"), ["amount"])["amount"]
+    amounts = typed_lines(json_object(orders, "order_json"), ["amount"])["amount"]
     totals = {"line_count": F.size("_amounts"), "revenue": total_of("_amounts")}
     return orders.withColumn("_amounts", amounts).withColumns(totals).drop("_amounts")

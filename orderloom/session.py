@@ -14,8 +14,6 @@ RECOMMENDED_SETTINGS = {
     # JSON and text compress very well and are dear to parse, so even a small partition is worth a task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.files.openCostInBytes": "512k",
-    # A reply that repeats a JSON key keeps the last value instead of counting as unreadable.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

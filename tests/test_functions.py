@@ -53,7 +53,9 @@ def test_fences_are_removed_only_at_the_start(spark):
 def test_json_must_be_exactly_one_object(spark):
     good = ["{}", ' {"a": [1, {"b": "]"}]}\n', '{"a": 1, "a": 2}']
     bad = ["", "[{}]", "{} x", "{},{}", "{}]", "{},0]", "{'a': 1}", '{"a": 1,}', '{"a": "line\nbreak"}', "null", None]
-    found = results(spark, lambda value: json_text.json_object(value).isNotNull(), good + bad)
+    bad += ["{},0", '{"a": [1', '{"a": "']
+    rows = frame(spark, "value string", [[value] for value in good + bad])
+    found = dict(rows.select("value", json_text.json_object(rows, "value").isNotNull()).collect())
     assert found == dict.fromkeys(good, True) | dict.fromkeys(bad, False)
 
 
