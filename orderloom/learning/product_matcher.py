@@ -103,7 +103,6 @@ class ProductMatcher:
         translated = checkpointed(self._translate(keyed.select("_written").distinct()))
         choices = (
             leading_entries(translated.select("wording").distinct(), self.entries, MIN_SCORE)
-            .distinct()
             .groupBy("wording", F.expr("shared / gram_count AS fit"))
             .agg(F.expr("max(struct(weight, entry_id)).entry_id AS code"), F.expr("max(weight) / sum(weight) AS odds"))
             .groupBy("wording")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.text import identifier_key, phrase
-from orderloom.operators.edit_distance_join import closest_texts
+from orderloom.operators.edit_distance_join import TextIndex
 from orderloom.operators.relational import lookup
 from orderloom.sources.storage import checkpointed
 
@@ -25,55 +25,55 @@ def _keys(name: str, vat_number: str) -> dict[str, Column]:
     return {"_name": name_key(name), "_vat": F.ifnull(identifier_key(vat_number), F.lit(""))}
 
 
-def _directory(requests: DataFrame, customers: DataFrame) -> DataFrame:
-    """Per name and VAT scope: whether a request asks for it, how many customers hold it, and one of them."""
-    held = customers.select("customer_name", "vat_number", F.struct(*CUSTOMER_FIELDS).alias("holder"))
-    asked = requests.selectExpr("request.customer_raw AS customer_name", "request.vat_number").distinct()
-    return (
-        held.unionByName(asked, allowMissingColumns=True)
-        .withColumns(_keys("customer_name", "vat_number"))
-        .selectExpr("_name", f"{_VAT_SCOPES} AS _vat", "holder")
-        .groupBy("_name", "_vat")
-        .agg(
-            F.bool_or(F.isnull("holder")).alias("asked"),
-            F.count("holder").alias("holders"),
-            F.max("holder").alias("holder"),
-        )
-    )
-
-
-def _closest_names(directory: DataFrame, min_similarity: float) -> DataFrame:
-    """For each name asked for, the master names that tie for most similar. Exact hits skip the search."""
-    names = directory.where("_vat = ''").withColumnRenamed("_name", "text")
-    exact = names.where("asked AND holders > 0").selectExpr(
-        "text AS wanted_text", "text AS known_text", "1D AS similarity"
-    )
-    near = closest_texts(names.selectExpr("text", "holders = 0 AS wanted"), min_similarity)
-    return exact.unionByName(near).withColumnRenamed("wanted_text", "_name")
-
-
-def _verdicts(directory: DataFrame, min_similarity: float) -> DataFrame:
-    """The one customer, if there is just one, for each name and VAT number asked for."""
-    asked = directory.where("asked").selectExpr("_name", "_vat", f"{_VAT_SCOPES} AS scope")
-    held = directory.where("holders > 0").selectExpr("_name AS known_text", "_vat AS scope", "holders", "holder")
-    named = lookup(asked, _closest_names(directory, min_similarity), "_name", "inner")
-    candidates = lookup(named, held, ["known_text", "scope"], "inner")
-    customer = F.col("holder").withField("confidence", F.col("similarity"))
-
-    def sole(in_scope: Column) -> Column:
-        return F.when(F.sum(F.when(in_scope, F.col("holders"))) == 1, F.max(F.when(in_scope, customer)))
-
-    any_vat = F.col("scope") == ""
-    return candidates.groupBy("_name", "_vat").agg(F.coalesce(sole(any_vat), sole(~any_vat)).alias("customer"))
-
-
-def with_customer(requests: DataFrame, customers: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
-    """Add `customer`: the master record most similar to `request.customer_raw`, with a `confidence`, or null.
-
-    The VAT number only breaks ties, so that validation can still notice a wrong one. The result equals that
-    of comparing every request with every customer, but each distinct spelling is resolved once, and customers
-    who share a name are counted instead of listed. `requests` is read twice.
+class CustomerIndex:
+    """The customer master, prepared once for matching any number of batches of requests.
+
+    Customers who share a name are counted instead of listed.
     """
-    directory = checkpointed(_directory(requests, customers)).where("_name != ''")
-    keyed = requests.drop("customer").withColumns(_keys("request.customer_raw", "request.vat_number"))
-    return lookup(keyed, _verdicts(directory, min_similarity), ["_name", "_vat"]).drop("_name", "_vat")
+
+    def __init__(self, customers: DataFrame, min_similarity: float = MIN_SIMILARITY) -> None:
+        self._held = checkpointed(
+            customers.withColumns({**_keys("customer_name", "vat_number"), "holder": F.struct(*CUSTOMER_FIELDS)})
+            .selectExpr("_name AS known_text", f"{_VAT_SCOPES} AS scope", "holder")
+            .groupBy("known_text", "scope")
+            .agg(F.count("*").alias("holders"), F.max("holder").alias("holder"))
+        ).where("known_text != ''")
+        self._known = self._held.where("scope = ''").selectExpr("known_text AS text")
+        self._names = TextIndex(self._known, min_similarity)
+
+    def match(self, requests: DataFrame) -> DataFrame:
+        """Add `customer`: the master record most similar to `request.customer_raw`, with a `confidence`, or null.
+
+        The VAT number only breaks ties, so that validation can still notice a wrong one. The result equals that of
+        comparing every request with every customer, but each distinct spelling is resolved once. `requests` is read
+        twice.
+        """
+        keyed = requests.drop("customer").withColumns(_keys("request.customer_raw", "request.vat_number"))
+        return lookup(keyed, self._verdicts(keyed), ["_name", "_vat"]).drop("_name", "_vat")
+
+    def _closest_names(self, names: DataFrame) -> DataFrame:
+        """For each name asked for, the master names that tie for most similar. Exact hits skip the search."""
+        exact = names.where("exact").selectExpr("_name", "_name AS known_text", "1D AS similarity")
+        near = self._names.closest(names.where("exact IS NULL").selectExpr("_name AS text"))
+        return exact.unionByName(near.withColumnRenamed("wanted_text", "_name"))
+
+    def _verdicts(self, keyed: DataFrame) -> DataFrame:
+        """The one customer, if there is just one, for each name and VAT number asked for."""
+        spellings = keyed.selectExpr("_name", f"{_VAT_SCOPES} AS _vat").distinct()
+        listed = self._known.selectExpr("text AS _name", "true AS exact")
+        asked = checkpointed(lookup(spellings, listed, "_name")).where("_name != ''")
+        scoped = asked.selectExpr("_name", "_vat", f"{_VAT_SCOPES} AS scope")
+        named = lookup(scoped, self._closest_names(asked.where("_vat = ''")), "_name", "inner")
+        candidates = lookup(named, self._held, ["known_text", "scope"], "inner")
+        customer = F.col("holder").withField("confidence", F.col("similarity"))
+
+        def sole(in_scope: Column) -> Column:
+            return F.when(F.sum(F.when(in_scope, F.col("holders"))) == 1, F.max(F.when(in_scope, customer)))
+
+        any_vat = F.col("scope") == ""
+        return candidates.groupBy("_name", "_vat").agg(F.coalesce(sole(any_vat), sole(~any_vat)).alias("customer"))
+
+
+def with_customer(requests: DataFrame, customers: DataFrame | CustomerIndex) -> DataFrame:
+    """Add `customer` by `CustomerIndex.match`, from an index or from the customer dimension itself."""
+    return (customers if isinstance(customers, CustomerIndex) else CustomerIndex(customers)).match(requests)

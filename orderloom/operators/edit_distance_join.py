@@ -19,14 +19,13 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderloom.concurrency import run_together
 from orderloom.functions.binding import sql_let
 from orderloom.operators.relational import lookup
-from orderloom.sources.storage import checkpointed
+from orderloom.sources.storage import staged
 
 NEAR_EDITS = 2
 TILE_SIZE = 1_000
-# Up to this many pairs in all, a single search without tiles is quicker.
-FEW_PAIRS = 20_000_000
 
 _ANY_EDITS = 2**31 - 1
 _PAIR_BITMAPS = [f"pairs_{word}" for word in range(4)]
@@ -46,8 +45,8 @@ def _with_bitmaps(texts: DataFrame) -> DataFrame:
         f"aggregate(pairs, 0L, (bits, bit) -> if(bit >> 6 = {word}, bits | shiftleft(1L, bit), bits)) AS {name}"
         for word, name in enumerate(_PAIR_BITMAPS)
     )
-    hashed = texts.selectExpr("text", "wanted", f"{pairs} AS pairs")
-    return hashed.selectExpr("text", "wanted", "length(text) AS size", f"{letters} AS letters", *words)
+    hashed = texts.selectExpr("text", f"{pairs} AS pairs")
+    return hashed.selectExpr("text", "length(text) AS size", f"{letters} AS letters", *words)
 
 
 def _bits_lost(bitmaps: list[str]) -> str:
@@ -97,14 +96,14 @@ class _Search:
             .selectExpr(*_SIGNATURE, _block("shift"))
         )
 
-    def closest(self, probes: DataFrame, segments: DataFrame, meet_on: list[str]) -> DataFrame:
+    def closest(self, probes: DataFrame, segments: DataFrame) -> DataFrame:
         slack, whole = (1 - self.similarity).as_integer_ratio()
         longer = "greatest(wanted.size, known.size)"
         allowed = f"int({longer} * {slack}L div {whole})"
         place = F.rank().over(Window.partitionBy("wanted_text").orderBy(F.desc("similarity")))
         return (
             probes.alias("wanted")
-            .join(segments.alias("known"), meet_on)
+            .join(segments.alias("known"), ["block", "tile"])
             .where(f"{_bits_lost(_PAIR_BITMAPS)} <= 2 * {allowed} AND {_bits_lost(['letters'])} <= {allowed}")
             .selectExpr(
                 "wanted.text AS wanted_text",
@@ -132,38 +131,37 @@ class _Search:
         return spans.withColumns({"edits": edits, "is_cut": F.col("span").isin(cut_lengths)})
 
 
-def closest_texts(
-    texts: DataFrame, min_similarity: float, tile_size: int = TILE_SIZE, few_pairs: int = FEW_PAIRS
-) -> DataFrame:
-    """For each wanted text, the known ones that tie for most similar: `wanted_text`, `known_text`, `similarity`.
+class TextIndex:
+    """Distinct non-empty values of `text`, prepared once for any number of searches. They are read several times.
 
     Similarity is 1 minus the Levenshtein distance divided by the longer length, and must reach `min_similarity`.
-    The input has distinct non-empty values of `text`, each `wanted` or else known. It is read several times.
     """
-    threshold = Fraction(str(min_similarity))
-    if not 0 < threshold <= 1:
-        raise ValueError(f"min_similarity must be above 0 and at most 1, not {min_similarity}")
-    # One count per length of the known texts, and one, under null, of all wanted texts.
-    counts = dict(texts.groupBy(F.expr("if(wanted, NULL, length(text))")).count().collect())
-    pair_count = counts.pop(None, 0) * sum(counts.values())
-    search, signed = _Search(threshold, counts), _with_bitmaps(texts)
-    if pair_count <= few_pairs:
-        probes = search.probes(signed.where("wanted"), _ANY_EDITS)
-        return search.closest(probes, search.segments(signed.where("NOT wanted")), ["block"])
-
-    signed = checkpointed(signed)
-    segments = search.segments(signed.where("NOT wanted"))
-    tile_count = F.ceil(F.count("*") / tile_size).alias("tiles")
-    crowded = checkpointed(segments.groupBy("block").agg(tile_count).where("tiles > 1"))
-    tiled = lookup(segments, crowded, "block").selectExpr("*", "pmod(xxhash64(text), ifnull(tiles, 1)) AS tile")
-
-    def closest_within(wanted: DataFrame, most_edits: int) -> DataFrame:
-        probes = lookup(search.probes(wanted, most_edits), crowded, "block")
-        spread = probes.selectExpr("*", "explode(sequence(0L, ifnull(tiles, 1) - 1)) AS tile")
-        return search.closest(spread, tiled, ["block", "tile"])
 
-    # A text that is further away than the near search looks is at best this similar.
-    unbeatable = f"similarity > 1 - {NEAR_EDITS + 1} / (length(wanted_text) + {NEAR_EDITS + 1})"
-    settled = checkpointed(closest_within(signed.where("wanted"), NEAR_EDITS).where(unbeatable))
-    left_over = signed.where("wanted").join(settled.selectExpr("wanted_text AS text"), "text", "left_anti")
-    return settled.unionByName(closest_within(left_over, _ANY_EDITS))
+    def __init__(self, known: DataFrame, min_similarity: float, tile_size: int = TILE_SIZE) -> None:
+        threshold = Fraction(str(min_similarity))
+        if not 0 < threshold <= 1:
+            raise ValueError(f"min_similarity must be above 0 and at most 1, not {min_similarity}")
+        self._search = _Search(threshold, dict(known.groupBy(F.length("text")).count().collect()))
+        segments = self._search.segments(_with_bitmaps(known))
+        crowded = segments.groupBy("block").agg(F.ceil(F.count("*") / tile_size).alias("tiles")).where("tiles > 1")
+        segments, self._crowded = run_together(
+            known.sparkSession, lambda: staged(segments, "segments"), lambda: staged(crowded, "crowded-blocks")
+        )
+        tile = "pmod(xxhash64(text), ifnull(tiles, 1)) AS tile"
+        self._segments = lookup(segments, self._crowded, "block").selectExpr("*", tile)
+
+    def closest(self, wanted: DataFrame) -> DataFrame:
+        """For each distinct `text`, the known ones that tie for most similar. `wanted` is read twice.
+
+        The result has `wanted_text`, `known_text` and `similarity`.
+        """
+        # A text that is further away than the near search looks is at best this similar.
+        unbeatable = f"similarity > 1 - {NEAR_EDITS + 1} / (length(wanted_text) + {NEAR_EDITS + 1})"
+        settled = staged(self._closest_within(wanted, NEAR_EDITS).where(unbeatable), "near-matches")
+        left_over = wanted.join(settled.selectExpr("wanted_text AS text"), "text", "left_anti")
+        return settled.unionByName(self._closest_within(left_over, _ANY_EDITS))
+
+    def _closest_within(self, wanted: DataFrame, most_edits: int) -> DataFrame:
+        probes = lookup(self._search.probes(_with_bitmaps(wanted), most_edits), self._crowded, "block")
+        spread = probes.selectExpr("*", "explode(sequence(0L, ifnull(tiles, 1) - 1)) AS tile")
+        return self._search.closest(spread, self._segments)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.text import or_not_available
-from orderloom.operators.customer_matching import CUSTOMER_FIELDS, with_customer
+from orderloom.operators.customer_matching import CUSTOMER_FIELDS, CustomerIndex, with_customer
 from orderloom.operators.relational import lookup, with_elements
 
 PRODUCT_FIELDS = ("product_code", "description", "category", "unit", "list_price")
@@ -39,7 +39,7 @@ def with_catalog(requests: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def with_masters(requests: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+def with_masters(requests: DataFrame, customers: DataFrame | CustomerIndex, products: DataFrame) -> DataFrame:
     """Add both `customer` and `catalog`. `requests` is read twice."""
     return with_catalog(with_customer(requests, customers), products)
 

@@ -3,6 +3,9 @@
 An entry that shares `n` of a wording's `m` catalog trigrams must have one of any `m - n + 1` of them (prefix
 filtering: Chaudhuri, Ganti and Kaushik, ICDE 2006), so only the rarest are looked up. A first look under the
 two rarest shows how many the best entry shares at least, which shortens that list further.
+
+Wordings and entries meet with only a bitmap of their trigrams. It rules out nearly all pairs where they are made,
+and the trigrams themselves are fetched for the distinct pairs that remain. Long lists of entries are split into tiles.
 """
 
 from fractions import Fraction
@@ -14,15 +17,30 @@ from orderloom.functions.text import trigrams
 from orderloom.operators.relational import lookup
 from orderloom.sources.storage import checkpointed
 
+TILE_SIZE = 1_000
+
+_WORDS = range(4)
+
 
 def gram_ids(normalised: str) -> Column:
     """Trigrams as numbers, which intersect faster. No two of the possible trigrams have the same hash."""
     return F.transform(trigrams(normalised), lambda gram: F.xxhash64(gram))
 
 
-def _rarest_first(wordings: DataFrame, postings: DataFrame, min_score: Fraction) -> DataFrame:
-    """Each wording with its catalog trigrams, rarest first, and the number of shared trigrams `needed`."""
-    frequencies = postings.groupBy("gram").agg(F.count("*").alias("frequency"))
+def _bitmap(grams: str, name: str) -> dict[str, Column]:
+    """Columns with one of 256 bits set for each trigram."""
+    add = "(bits, gram) -> if((gram & 255) >> 6 = {}, bits | shiftleft(1L, int(gram & 63)), bits)"
+    return {f"{name}_{word}": F.expr(f"aggregate({grams}, 0L, {add.format(word)})") for word in _WORDS}
+
+
+def _bits(pattern: str) -> str:
+    """SQL for the number of bits that are set in an expression over `wanted_#` and `listed_#`."""
+    counts = (f"bit_count({pattern})".replace("#", str(word)) for word in _WORDS)
+    return f"({' + '.join(counts)})"
+
+
+def _rarest_first(wordings: DataFrame, frequencies: DataFrame, min_score: Fraction) -> DataFrame:
+    """Each wording with its catalog trigrams as `probes`, rarest first, and the number of shared ones `needed`."""
     grams = wordings.withColumn("grams", gram_ids("wording")).selectExpr(
         "wording", "size(grams) AS gram_count", "explode_outer(grams) AS gram"
     )
@@ -30,35 +48,54 @@ def _rarest_first(wordings: DataFrame, postings: DataFrame, min_score: Fraction)
     return (
         lookup(grams, frequencies, "gram", "inner")
         .groupBy("wording", "gram_count")
-        .agg(F.expr("sort_array(collect_list(struct(frequency, gram))).gram AS grams"))
-        .withColumn("needed", F.expr(needed))
-        .where("size(grams) >= needed")
+        .agg(F.expr("sort_array(collect_list(struct(frequency, gram, tiles))) AS probes"))
+        .withColumns({"needed": F.expr(needed), **_bitmap("probes.gram", "wanted")})
+        .where("size(probes) >= needed")
     )
 
 
-def _found_under(probe_count: str, wordings: DataFrame, postings: DataFrame, entries: DataFrame) -> DataFrame:
-    """The entries listed under a wording's first `probe_count` trigrams, with the number `shared`."""
-    probes = wordings.selectExpr("*", f"explode(slice(grams, 1, {probe_count})) AS gram")
-    found = probes.join(postings, "gram").join(entries, "entry_id")
-    return found.withColumn("shared", F.size(F.array_intersect("grams", "entry_grams")))
+def _found_under(probe_count: str, wordings: DataFrame, postings: DataFrame) -> DataFrame:
+    """The entries listed under a wording's first `probe_count` trigrams."""
+    rarest = f"inline(slice(probes, 1, {probe_count}))"
+    probes = wordings.selectExpr("* EXCEPT (probes)", "size(probes) AS known", rarest)
+    return probes.selectExpr("*", "explode(sequence(0L, tiles - 1)) AS tile").join(postings, ["gram", "tile"])
+
+
+def _with_shared(pairs: DataFrame, wordings: DataFrame, entries: DataFrame) -> DataFrame:
+    """For pairs of `wording` and `entry_id`, the columns of both and the number of trigrams `shared`."""
+    both = lookup(lookup(pairs, wordings, "wording", "inner"), entries, "entry_id", "inner")
+    return both.withColumn("shared", F.size(F.array_intersect("probes.gram", "entry_grams")))
 
 
-def leading_entries(wordings: DataFrame, entries: DataFrame, min_score: float) -> DataFrame:
+def leading_entries(wordings: DataFrame, entries: DataFrame, min_score: float, tile_size: int = TILE_SIZE) -> DataFrame:
     """Pair distinct wordings with entries (`entry_id`, `entry_phrase`, ...), both normalised by the caller.
 
     The pairs have `wording`, its `gram_count`, the number `shared`, and the entry's columns. They include
     every entry that ties for the most shared trigrams, provided those are `min_score` of the wording's or
-    more. Runners-up and repeats may be among them, so reduce them with a maximum.
+    more. Runners-up may be among them, so reduce them with a maximum.
     """
     threshold = Fraction(str(min_score))
     if not 0 < threshold <= 1:
         raise ValueError(f"min_score must be above 0 and at most 1, not {min_score}")
     indexed = checkpointed(entries.withColumn("entry_grams", gram_ids("entry_phrase")))
-    postings = indexed.selectExpr("entry_id", "explode(entry_grams) AS gram")
-    bounded = (
-        _found_under("2", _rarest_first(wordings, postings, threshold), postings, indexed)
-        .groupBy("wording", "gram_count", "grams")
-        .agg(F.max(F.greatest("needed", "shared")).alias("needed"))
+    bitmap = _bitmap("entry_grams", "listed")
+    listed = indexed.withColumns(bitmap).select("entry_id", *bitmap, F.explode("entry_grams").alias("gram"))
+    counted = listed.groupBy("gram").agg(F.count("*").alias("frequency"))
+    frequencies = counted.withColumn("tiles", F.ceil(F.col("frequency") / tile_size))
+    postings = lookup(listed, frequencies.where("tiles > 1"), "gram").selectExpr(
+        *listed.columns, "pmod(xxhash64(entry_id), ifnull(tiles, 1)) AS tile"
+    )
+
+    ranked = checkpointed(_rarest_first(wordings, frequencies, threshold))
+    above_chance = f"256 * {_bits('wanted_# & listed_#')} - {_bits('wanted_#')} * {_bits('listed_#')}"
+    likeliest = F.expr(f"max_by(entry_id, {above_chance}) AS entry_id")
+    first_look = _with_shared(_found_under("2", ranked, postings).groupBy("wording").agg(likeliest), ranked, indexed)
+    bounded = first_look.withColumn("needed", F.greatest("needed", "shared")).select(*ranked.columns)
+    pairs = (
+        _found_under("size(probes) - needed + 1", bounded, postings)
+        .where(f"known - {_bits('wanted_# & ~listed_#')} >= needed")
+        .select("wording", "entry_id", "needed")
+        .distinct()
     )
-    pairs = _found_under("size(grams) - needed + 1", bounded, postings, indexed)
-    return pairs.where("shared >= needed").select("wording", "gram_count", "shared", *entries.columns)
+    scored = _with_shared(pairs, ranked.drop("needed"), indexed)
+    return scored.where("shared >= needed").select("wording", "gram_count", "shared", *entries.columns)

@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.operators import bronze
+from orderloom.operators.customer_matching import CustomerIndex
 from orderloom.sources.bronze import BronzeFolder
 from orderloom.sources.schemas import CUSTOMERS, HISTORY_TABLES, PRODUCTS, SCHEMAS, SILVER_TABLES
 from orderloom.sources.storage import checkpointed, no_rows
@@ -28,6 +29,17 @@ class Masters(NamedTuple):
         """The masters computed once, for a job that joins them again and again."""
         return Masters(*map(checkpointed, self))
 
+    def indexed(self) -> "IndexedMasters":
+        """The masters with the customers prepared for matching, for a job that matches more than once."""
+        return IndexedMasters(CustomerIndex(self.customers), self.products)
+
+
+class IndexedMasters(NamedTuple):
+    """What orders are matched against."""
+
+    customers: CustomerIndex
+    products: DataFrame
+
 
 class Silver(NamedTuple):
     """The two Silver tables."""

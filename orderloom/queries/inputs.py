@@ -5,6 +5,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderloom.concurrency import run_together
 from orderloom.operators import bronze, facts, routing, silver
 from orderloom.operators.master_data import with_masters
 from orderloom.plans.inputs import Masters, Silver
@@ -20,6 +21,7 @@ RUN_TIME = datetime(2026, 1, 15, tzinfo=UTC)
 
 class Inputs:
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
+        self._spark = spark
         self.table = FolderTables(spark, data_dir).read
 
     @cached_property
@@ -72,4 +74,5 @@ class Inputs:
 
     @cached_property
     def orders_with_masters(self) -> DataFrame:
-        return with_masters(self.orders, *self.masters)
+        orders, masters = run_together(self._spark, lambda: self.orders, self.masters.indexed)
+        return with_masters(orders, *masters)

@@ -4,8 +4,9 @@ from fractions import Fraction
 import pytest
 
 from orderloom.operators.customer_matching import with_customer
-from orderloom.operators.edit_distance_join import closest_texts
+from orderloom.operators.edit_distance_join import TextIndex
 from orderloom.operators.product_matching import with_product_match
+from orderloom.operators.trigram_join import leading_entries
 from tests.samples import frame, keyed, order, requests, tuples
 
 
@@ -18,6 +19,10 @@ def levenshtein(a, b):
     return row[-1]
 
 
+def texts(spark, values):
+    return frame(spark, "text string", [[value] for value in values])
+
+
 def misspelt(draw, text, edits):
     for _ in range(edits):
         position = draw.randrange(len(text) + 1)
@@ -44,8 +49,8 @@ def test_customers_match_despite_typos_and_doubt_gives_none(spark, masters):
 
 
 @pytest.mark.parametrize("threshold", ["0.85", "0.6"])
-@pytest.mark.parametrize("plan", [{}, {"tile_size": 4, "few_pairs": 0}], ids=["single search", "near search and tiles"])
-def test_closest_texts_equal_a_comparison_of_all_pairs(spark, threshold, plan):
+@pytest.mark.parametrize("tile_size", [4, 1000])
+def test_closest_texts_equal_a_comparison_of_all_pairs(spark, threshold, tile_size):
     draw = random.Random(4)
     # Most texts share a few lengths, so that both cut and uncut lengths occur.
     sizes = [draw.choice([11, 20, 20, draw.randint(1, 28)]) for _ in range(40)]
@@ -59,16 +64,16 @@ def test_closest_texts_equal_a_comparison_of_all_pairs(spark, threshold, plan):
         best = max(*scores.values(), Fraction(threshold))
         expected += [(text, other) for other, score in scores.items() if score == best]
 
-    texts = frame(spark, "text string, wanted boolean", [(text, text in wanted) for text in known | wanted])
+    found = TextIndex(texts(spark, known), float(threshold), tile_size).closest(texts(spark, wanted))
     assert len(expected) > 40
-    assert tuples(closest_texts(texts, float(threshold), **plan), "wanted_text", "known_text") == sorted(expected)
+    assert tuples(found, "wanted_text", "known_text") == sorted(expected)
 
 
 def test_very_long_texts_are_compared_to_their_last_letter(spark):
     common = " ".join("".join(random.Random(n).choices("abcdefghij", k=7)) for n in range(700))
     known, wanted = [f"{common} nord", f"{common} sud"], f"x{common} sudd"
-    texts = frame(spark, "text string, wanted boolean", [*((text, False) for text in known), (wanted, True)])
-    assert tuples(closest_texts(texts, 0.85), "known_text", "similarity") == [(known[1], 1 - 2 / len(wanted))]
+    found = TextIndex(texts(spark, known), 0.85).closest(texts(spark, [wanted]))
+    assert tuples(found, "known_text", "similarity") == [(known[1], 1 - 2 / len(wanted))]
     products = frame(spark, "product_code string, description string", zip("NS", known))
     assert with_product_match(frame(spark, "description_raw string", [[wanted]]), products).first().matched_code == "S"
 
@@ -105,3 +110,9 @@ def test_product_matches_equal_scoring_the_whole_catalog(spark):
     products = frame(spark, "product_code string, description string", catalog.items())
     found = with_product_match(frame(spark, "description_raw string", [[wording] for wording in wordings]), products)
     assert tuples(found) == sorted(map(match, wordings))
+
+
+def test_tiles_lose_no_entry_and_repeat_none(spark):
+    entries = frame(spark, "entry_id string, entry_phrase string", [(f"P{n:02}", f"dado inox {n}") for n in range(40)])
+    found = leading_entries(frame(spark, "wording string", [["dado inox"]]), entries, 0.6, tile_size=3)
+    assert tuples(found, "entry_id", "shared") == [(f"P{n:02}", 6) for n in range(40)]
