@@ -12,11 +12,12 @@ from orderloom.vocabulary import ALL
 def keep_greatest(rows: DataFrame, key: Sequence[str], ranked_by: Sequence[str] = ()) -> DataFrame:
     """One row per key: the greatest by `ranked_by` and then by the other columns in order, nulls lowest.
 
-    It is an aggregate and not a window, so a flood of copies shrinks to one row per task before the shuffle.
+    It is an aggregate and not a window, so a flood of copies shrinks to one row per task before the shuffle. The
+    leading column has a maximum of its own, so a reader that needs only that one scans no other.
     """
-    ranking = [*ranked_by, *(name for name in rows.columns if name not in (*key, *ranked_by))]
-    greatest = rows.groupBy(*key).agg(F.max(F.struct(*ranking)).alias("_greatest"))
-    return greatest.select(*(name if name in key else f"_greatest.{name}" for name in rows.columns))
+    leading, *others = [*ranked_by, *(name for name in rows.columns if name not in (*key, *ranked_by))]
+    greatest = rows.groupBy(*key).agg(F.max(leading).alias(leading), F.max(F.struct(leading, *others)).alias("_row"))
+    return greatest.select(*(f"_row.{name}" if name in others else name for name in rows.columns))
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str | Sequence[str], how: str = "left") -> DataFrame:

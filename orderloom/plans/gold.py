@@ -15,7 +15,7 @@ from orderloom.operators.wide_reports import sanitize_columns
 from orderloom.plans.dashboard_names import with_dashboard_names
 from orderloom.plans.inputs import Masters, load_history, load_masters, load_silver, read_input
 from orderloom.sources import semicolon_files
-from orderloom.sources.keyed_table import with_partition_columns
+from orderloom.sources.keyed_table import in_new_segments, with_partition_columns
 from orderloom.sources.schemas import OPERATOR_REVIEWS
 from orderloom.sources.storage import checkpointed, join_path
 from orderloom.sources.tables import SEGMENT, open_tables
@@ -30,7 +30,12 @@ GOLD_SCHEMAS = {
     FACT: facts.FACT_SCHEMA,
 }
 # Undated lines are filed under the year 0.
-FACT_PARTITIONS = {"order_year": "ifnull(year(order_date), 0)"}
+FACT_PARTITIONS = {
+    "origin": f"if(data_origin = '{HISTORY_ORIGIN}', 'history', 'documents')",
+    "order_year": "ifnull(year(order_date), 0)",
+}
+FACT_KEY = ["line_id"]
+OF_DOCUMENTS = "origin = 'documents'"
 
 
 @dataclass(frozen=True)
@@ -44,6 +49,16 @@ class GoldReport:
     drifted_history_lines: int
 
 
+def _laid_out(fact: DataFrame) -> DataFrame:
+    """The documents' lines in the ranges that upserts need, and the history in sized files, one folder a year.
+
+    The origin is a constant in each branch of the fact's plan, so each filter computes only its own branch.
+    """
+    rows = with_partition_columns(fact, FACT_PARTITIONS)
+    history = rows.where(f"NOT {OF_DOCUMENTS}").hint("rebalance", "date_id").withColumn(SEGMENT, F.lit("all"))
+    return in_new_segments(rows.where(OF_DOCUMENTS), list(FACT_PARTITIONS), FACT_KEY).unionByName(history)
+
+
 class GoldTables:
     """The four Gold tables, in a folder or a catalog database."""
 
@@ -60,7 +75,7 @@ class GoldTables:
     def replace(self, name: str, rows: DataFrame) -> None:
         rows = sanitize_columns(rows)
         if name == FACT:
-            self.tables.replace(name, with_partition_columns(rows, FACT_PARTITIONS), [*FACT_PARTITIONS, SEGMENT])
+            self.tables.replace(name, _laid_out(rows), [*FACT_PARTITIONS, SEGMENT])
         else:
             self.tables.replace(name, rows)
 

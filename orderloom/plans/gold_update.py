@@ -9,12 +9,13 @@ from orderloom.concurrency import run_together
 from orderloom.functions.dates import utc_date
 from orderloom.operators import facts, silver
 from orderloom.operators.relational import lookup
-from orderloom.plans.gold import FACT_PARTITIONS, GoldTables
+from orderloom.plans.gold import FACT_KEY, FACT_PARTITIONS, OF_DOCUMENTS, GoldTables
 from orderloom.plans.inputs import Masters, Silver, load_history, load_masters, load_silver
+from orderloom.sources import storage
 from orderloom.sources.keyed_table import KeyedTable
 from orderloom.sources.storage import checkpointed
 from orderloom.sources.tables import FolderTables
-from orderloom.vocabulary import DIM_CUSTOMERS, DIM_DATES, DIM_PRODUCTS, DOCUMENT_ORIGIN, FACT
+from orderloom.vocabulary import DIM_CUSTOMERS, DIM_DATES, DIM_PRODUCTS, FACT
 
 PROGRESS = "silver_progress"
 _PROGRESS_SCHEMA = "landed_on date, row_count bigint, checksum decimal(38,0), last_landed_at timestamp"
@@ -23,24 +24,32 @@ _PROGRESS_SCHEMA = "landed_on date, row_count bigint, checksum decimal(38,0), la
 def _landings(landed: Silver) -> DataFrame:
     """All rows count, whatever their status: landing a rejection may have displaced an accepted version."""
     rows = landed.validations.unionByName(landed.corrections, allowMissingColumns=True)
-    status = F.coalesce("validation_status", "correction_status").alias("status")
-    return rows.select("document_id", "landed_at", status, utc_date("landed_at").alias("landed_on"))
+    # A hash passes over nulls, so they are marked to tell which column a value stood in.
+    row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).cast("decimal(28,0)").alias("row_hash")
+    return rows.select("document_id", "landed_at", row_hash, utc_date("landed_at").alias("landed_on"))
 
 
 def _progress_of(landed: Silver) -> DataFrame:
     """A fingerprint per landing day. Unlike a single high-water mark, it also notices rows that arrive late."""
-    row_hash = F.xxhash64("document_id", "landed_at", "status").cast("decimal(28,0)")
     return (
         _landings(landed)
         .groupBy("landed_on")
         .agg(
             F.count("*").alias("row_count"),
-            F.sum(row_hash).alias("checksum"),
+            F.sum("row_hash").alias("checksum"),
             F.max("landed_at").alias("last_landed_at"),
         )
     )
 
 
+def _changed_orders(old_rows: DataFrame, new_rows: DataFrame) -> DataFrame:
+    """Both sets of lines, told apart by `is_new`, without the orders that differ in nothing but the time of the run."""
+    both = checkpointed(old_rows.withColumn("is_new", F.lit(False)).union(new_rows.withColumn("is_new", F.lit(True))))
+    unpaired = both.groupBy(*old_rows.drop("processed_at").columns).count().where("count = 1")
+    changed = unpaired.select(F.struct("order_key").alias("_order")).distinct()
+    return lookup(both.withColumn("_order", F.struct("order_key")), changed, "_order", "left_semi").drop("_order")
+
+
 class IncrementalGold:
     """Gold in a folder, with a record of how far Silver has been applied to it.
 
@@ -51,7 +60,9 @@ class IncrementalGold:
         self.spark = spark
         self.gold = GoldTables(spark, folder)
         self._tables = FolderTables(spark, folder)
-        self.fact = KeyedTable(spark, self._tables.path(FACT), facts.FACT_SCHEMA, ["line_id"], FACT_PARTITIONS)
+        self.fact = KeyedTable(spark, self._tables.path(FACT), facts.FACT_SCHEMA, FACT_KEY, FACT_PARTITIONS)
+        # Replacing the progress table, the last step of every run, also clears this marker.
+        self._unfinished = storage.join_path(self._tables.path(PROGRESS), "_UNFINISHED")
 
     def is_initialized(self) -> bool:
         return self._tables.has(PROGRESS)
@@ -69,16 +80,16 @@ class IncrementalGold:
             lambda: self.gold.replace(DIM_PRODUCTS, masters.products),
         )
         self.gold.replace(FACT, self._fact_rows(silver.candidates(*landed), history, run_time))
-        self._finish(progress)
+        self._finish(facts.dim_dates(self.fact.read()), progress)
 
     def update(self, history: DataFrame, landed: Silver, run_time: datetime) -> DataFrame:
-        """Replace the lines of the documents that have new Silver rows, deleting lines that they no longer have.
+        """Replace the lines of the documents whose final order has changed, deleting lines that they no longer have.
 
-        Returns the `fact_changes` of those documents' lines. Progress is recorded last, so a run that was stopped
-        anywhere is simply applied again.
+        Returns the `fact_changes` of those documents' lines; all others keep their `processed_at`. Progress is
+        recorded last, so a run that was stopped anywhere is simply applied again.
         """
         self.fact.recover()
-        stored, progress = self.fact.read(), checkpointed(_progress_of(landed))
+        stored, progress = self.fact.read(OF_DOCUMENTS), checkpointed(_progress_of(landed))
         touched = checkpointed(self._touched_documents(landed, progress))
         lowest_id = touched.agg(F.min("document_id")).first()[0]
         if lowest_id is None:
@@ -86,16 +97,28 @@ class IncrementalGold:
 
         # Only the document with the empty id can take, or give back, the ids of negative history lines.
         contested = F.lit(lowest_id == "") & F.col("line_id").cast("string").startswith("-")
-        of_document = F.col("data_origin") == DOCUMENT_ORIGIN
-        stale = stored.where(of_document).join(touched.select(facts.document_order_key()), "order_key", "left_semi")
-        old_rows = stored.where(~of_document & contested).unionByName(stale)
+        stale = stored.join(touched.select(facts.document_order_key()), "order_key", "left_semi")
+        old_rows = self.fact.read(f"NOT {OF_DOCUMENTS}").where(contested).unionByName(stale)
         versions = lookup(silver.candidates(*landed), touched, "document_id", "left_semi")
-        new_rows = checkpointed(self._fact_rows(versions, history.where(contested), run_time))
+        changed = checkpointed(_changed_orders(old_rows, self._fact_rows(versions, history.where(contested), run_time)))
+        removed, added = (changed.where(F.col("is_new") == is_new).drop("is_new") for is_new in (False, True))
+
+        was_stopped = storage.exists(self.spark, self._unfinished)
+        storage.write_marker(self.spark, self._unfinished)
+        self.fact.upsert(added, keys=changed, within="true" if lowest_id == "" else OF_DOCUMENTS)
+        self._finish(facts.dim_dates(self.fact.read()) if was_stopped else self._dates_after(removed, added), progress)
+        return facts.fact_changes(removed, added)
 
-        changes = checkpointed(facts.fact_changes(old_rows, new_rows))
-        self.fact.upsert(new_rows, keys=changes)
-        self._finish(progress)
-        return changes
+    def _dates_after(self, removed: DataFrame, added: DataFrame) -> DataFrame:
+        """The stored days with those of added lines. The fact is consulted only on days that lost lines.
+
+        The calendar bounds the number of those, so they are collected.
+        """
+        lost = [day for (day,) in removed.select("date_id").dropna().subtract(added.select("date_id")).collect()]
+        in_doubt, years = F.col("date_id").isin(lost), {f"'{day // 10_000}'" for day in lost} or {"NULL"}
+        confirmed = self.fact.read(f"order_year IN ({', '.join(years)})").where(in_doubt)
+        untouched = self.gold.read(DIM_DATES).where(~in_doubt).selectExpr("date AS order_date")
+        return checkpointed(facts.dim_dates(untouched.union(confirmed.unionByName(added).select("order_date"))))
 
     def _touched_documents(self, landed: Silver, progress: DataFrame) -> DataFrame:
         """The documents of the days that differ from the record. The calendar bounds the broadcast."""
@@ -106,8 +129,8 @@ class IncrementalGold:
         lines = facts.merge_origins(silver.winners(candidates), history, run_time)
         return facts.to_fact(lines, *self.gold.masters())
 
-    def _finish(self, progress: DataFrame) -> None:
-        self.gold.replace(DIM_DATES, facts.dim_dates(self.fact.read()))
+    def _finish(self, dates: DataFrame, progress: DataFrame) -> None:
+        self.gold.replace(DIM_DATES, dates)
         self._tables.replace(PROGRESS, progress)
 
 

@@ -21,6 +21,7 @@ _CSV_OPTIONS = {
 
 # A file with line breaks inside its fields cannot be split, so its size decides the size of a reading task.
 _RECORDS_PER_FILE = 100_000
+_TASK_BYTES = 128 << 20
 
 
 @dataclass(frozen=True)
@@ -37,9 +38,15 @@ class BronzeFolder:
         return storage.exists(self.spark, self._path(name, "json"))
 
     def read_csv(self, name: str) -> DataFrame:
-        """Scan a master or history table. Quoted fields may span lines and unquoted ones may hold a quote."""
-        reader = self.spark.read.schema(SCHEMAS[name]).options(**_CSV_OPTIONS, multiLine="true")
-        return reader.csv(self._path(name, "csv"))
+        """Scan a master or history table. Quoted fields may span lines and unquoted ones may hold a quote.
+
+        Such a file is read by one task. The rows of large ones are spread out before anything else is done to them.
+        """
+        path = self._path(name, "csv")
+        rows = self.spark.read.schema(SCHEMAS[name]).options(**_CSV_OPTIONS, multiLine="true").csv(path)
+        if storage.mean_file_size(self.spark, path) <= _TASK_BYTES:
+            return rows
+        return rows.repartition(int(self.spark.conf.get("spark.sql.shuffle.partitions")))
 
     def land_csv(self, name: str, rows: DataFrame) -> None:
         """Write a master or history table, replacing an earlier delivery."""

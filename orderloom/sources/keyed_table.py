@@ -1,8 +1,8 @@
 """Upserts into a plain Parquet table, by dynamic partition overwrite.
 
-Each writing task puts its rows into a partition of its own, a *segment*. An upsert scans only the key column
-to find the segments that hold a replaced key and rewrites just those, so what it writes follows the size of
-the change and not that of the table. Any Parquet reader can read the result.
+Every write sorts its rows by key and cuts them into partitions of Spark's advisory size, the *segments*. An upsert
+scans only the key column to find the segments that hold a replaced key and rewrites just those: few if the keys are
+close together, and at worst one for each key. Any Parquet reader can read the result.
 
 Overwriting is not atomic, so the new content is staged first. A run that stops halfway leaves the staged
 content behind, and `recover` completes the change. There must be one writer at a time.
@@ -11,13 +11,12 @@ content behind, and `recover` completes the change. There must be one writer at
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import partial
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from orderloom.concurrency import run_together
 from orderloom.sources import storage
 from orderloom.sources.storage import join_path
 from orderloom.sources.tables import SEGMENT
@@ -29,13 +28,18 @@ _WHOLE_TABLE = "static"
 _READY = "_READY"
 _APPLIED = "_APPLIED"
 _EMPTIED = "_emptied"
+_EVERYWHERE = "true"
 
 
 def with_partition_columns(rows: DataFrame, partitions: Mapping[str, str]) -> DataFrame:
-    """Add the coarse `partitions`, and the `segment` that gives each writing task a partition of its own."""
-    columns = {name: F.expr(value).cast("string") for name, value in partitions.items()}
-    columns[SEGMENT] = F.concat(F.lit(f"s{uuid.uuid4().hex[:12]}-"), F.spark_partition_id())
-    return rows.withColumns(columns)
+    """Add the coarse `partitions` of a `KeyedTable`."""
+    return rows.withColumns({name: F.expr(value).cast("string") for name, value in partitions.items()})
+
+
+def in_new_segments(rows: DataFrame, partitions: Sequence[str], key: Sequence[str]) -> DataFrame:
+    """Add a `segment` for each range of keys. Their number follows the size of the rows, which are read twice."""
+    segment = F.concat(F.lit(f"s{uuid.uuid4().hex[:12]}-"), F.spark_partition_id())
+    return rows.repartitionByRange(*partitions, *key).withColumn(SEGMENT, segment)
 
 
 @dataclass(frozen=True)
@@ -55,11 +59,11 @@ class KeyedTable:
     def exists(self) -> bool:
         return storage.exists(self.spark, self.path)
 
-    def read(self) -> DataFrame:
-        """The current rows, none before the first write."""
+    def read(self, within: str = _EVERYWHERE) -> DataFrame:
+        """The current rows, none before the first write. `within` is a condition on the coarse partitions."""
         if not self.exists():
             return storage.no_rows(self.spark, self.schema)
-        return self._scan(self.path).drop(*self._layout)
+        return self._scan(self.path).where(within).drop(*self._layout)
 
     def rows_of(self, keys: DataFrame) -> DataFrame:
         """The current rows of some keys. Spark broadcasts the keys if they are few, so the table is not shuffled."""
@@ -67,29 +71,27 @@ class KeyedTable:
             return self.read()
         return self._scan_keys(keys.select(*self.key).distinct()).drop(*self._layout)
 
-    def upsert(self, rows: DataFrame, keys: DataFrame | None = None) -> None:
+    def upsert(self, rows: DataFrame, keys: DataFrame | None = None, within: str = _EVERYWHERE) -> None:
         """Delete the stored rows of `keys`, by default the keys of `rows`, and add `rows`.
 
-        The keys are read several times, so checkpoint them if they are dear to compute. Repeating an upsert
-        changes nothing.
+        Both are read several times, so store them first if they are dear to compute. If the keys can only lie
+        `within` some coarse partitions, the others are not scanned. Repeating an upsert changes nothing.
         """
         if storage.holds_files(self.spark, self.path, "*.parquet"):
             raise ValueError(f"{self.path} is not partitioned by {self._layout}; upsert its rows into a new table")
         self.recover()
         keys = (rows if keys is None else keys).select(*self.key)
-        added = with_partition_columns(rows, self.partitions)
-        hit = self._partitions_holding(keys)
+        hit = self._partitions_holding(keys, within)
         if hit:
-            kept = self._scan(self.path, hit).join(keys, list(self.key), "left_anti")
-            self._stage_and_apply(kept.unionByName(added), _SOME_PARTITIONS, replaced=hit)
+            kept = self._scan(self.path, hit).join(keys, list(self.key), "left_anti").hint("rebalance", *self._layout)
+            self._stage_and_apply(kept.unionByName(self._segmented(rows)), _SOME_PARTITIONS, replaced=hit)
         else:
-            self._overwrite(added, _SOME_PARTITIONS)
+            self._overwrite(self._segmented(rows), _SOME_PARTITIONS)
 
     def compact(self) -> None:
-        """Rewrite the table in few segments, each with a range of keys. Do so now and then after many upserts."""
+        """Rewrite the table in few segments that do not overlap. Do so now and then after many upserts."""
         self.recover()
-        ranges = self.read().repartitionByRange(*self.key)
-        self._stage_and_apply(with_partition_columns(ranges, self.partitions), _WHOLE_TABLE)
+        self._stage_and_apply(self._segmented(self.read()), _WHOLE_TABLE)
 
     def recover(self) -> None:
         """Complete a change that was stopped after its content had been staged."""
@@ -105,23 +107,29 @@ class KeyedTable:
     def _layout(self) -> list[str]:
         return [*self.partitions, SEGMENT]
 
+    def _segmented(self, rows: DataFrame) -> DataFrame:
+        return in_new_segments(with_partition_columns(rows, self.partitions), list(self.partitions), self.key)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.sortWithinPartitions(*self._layout, *self.key).write.partitionBy(*self._layout)
+
     def _scan(self, folder: str, partitions: Sequence[str] = ()) -> DataFrame:
         schema = ", ".join([self.schema, *(f"{name} string" for name in self._layout)])
         paths = [join_path(folder, partition) for partition in partitions] or [folder]
         return self.spark.read.schema(schema).option("basePath", folder).parquet(*paths)
 
-    def _scan_keys(self, keys: DataFrame) -> DataFrame:
-        stored, leading = self._scan(self.path), self.key[0]
+    def _scan_keys(self, keys: DataFrame, within: str = _EVERYWHERE) -> DataFrame:
+        stored, leading = self._scan(self.path).where(within), self.key[0]
         if isinstance(keys.schema[leading].dataType, StringType):
             # The range lets Parquet's statistics skip most files wherever ids rise over time.
             stored = stored.where(F.col(leading).between(*keys.agg(F.min(leading), F.max(leading)).first()))
         return stored.join(keys, list(self.key), "left_semi")
 
-    def _partitions_holding(self, keys: DataFrame) -> list[str]:
-        """Folder names, at most one per file of the table."""
+    def _partitions_holding(self, keys: DataFrame, within: str) -> list[str]:
+        """The names of the segments to rewrite, which Spark's commit has to hold in any case."""
         if not self.exists():
             return []
-        hit = self._scan_keys(keys).select(*self._layout).distinct()
+        hit = self._scan_keys(keys, within).select(*self._layout).distinct()
         return ["/".join(f"{name}={row[name]}" for name in self._layout) for row in hit.collect()]
 
     def _staging(self, mode: str) -> str:
@@ -130,22 +138,24 @@ class KeyedTable:
 
     def _stage_and_apply(self, rows: DataFrame, mode: str, replaced: Sequence[str] = ()) -> None:
         with storage.folder_until_done(self.spark, join_path(self._staging(mode), uuid.uuid4().hex)) as staged:
-            rows.write.mode("append").partitionBy(*self._layout).parquet(staged)
-            for partition in replaced:
-                if not storage.exists(self.spark, join_path(staged, partition)):
-                    storage.write_marker(self.spark, join_path(staged, _EMPTIED, partition.replace("/", "+")))
+            self._writer(rows).mode("append").parquet(staged)
+            written = storage.matching(self.spark, staged, "/".join(f"{name}=*" for name in self._layout))
+            for partition in set(replaced) - set(written):
+                storage.write_marker(self.spark, join_path(staged, _EMPTIED, partition.replace("/", "+")))
             with storage.folder_until_done(self.spark, join_path(staged, _READY)):
                 self._apply(staged, mode)
 
     def _apply(self, staged: str, mode: str) -> None:
         self._overwrite(self._scan(staged), mode)
-        emptied = storage.list_names(self.spark, join_path(staged, _EMPTIED))
-        run_together(self.spark, *(partial(self._empty, marker.replace("+", "/")) for marker in emptied))
+        if emptied := storage.list_names(self.spark, join_path(staged, _EMPTIED)):
+            self._empty([marker.replace("+", "/") for marker in emptied])
 
     def _overwrite(self, rows: DataFrame, mode: str) -> None:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", mode)
-        writer.partitionBy(*self._layout).parquet(self.path)
-
-    def _empty(self, partition: str) -> None:
-        """Dynamic overwrite passes over a partition that gets no rows, so it takes a write of its own."""
-        storage.no_rows(self.spark, self.schema).write.mode("overwrite").parquet(join_path(self.path, partition))
+        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", mode).parquet(self.path)
+
+    def _empty(self, partitions: Sequence[str]) -> None:
+        """Dynamic overwrite passes over partitions that get no rows, so one file without rows stands in for theirs."""
+        blank = storage.staged(storage.no_rows(self.spark, self.schema), "blank").inputFiles()[0]
+        for partition in partitions:
+            for file in storage.matching(self.spark, self.path, f"{partition}/*.parquet"):
+                storage.copy_file(self.spark, unquote(blank), join_path(self.path, file))

@@ -40,6 +40,26 @@ def holds_files(spark: SparkSession, path: str, pattern: str) -> bool:
     return file_system.isFile(target) or bool(file_system.globStatus(_resolve(spark, join_path(path, pattern))[1]))
 
 
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths below a folder, relative to it, that match a glob pattern."""
+    file_system, target = _resolve(spark, join_path(folder, pattern))
+    depth = pattern.count("/") + 1
+    return ["/".join(found.getPath().toString().split("/")[-depth:]) for found in file_system.globStatus(target) or []]
+
+
+def mean_file_size(spark: SparkSession, path: str) -> float:
+    """The size in bytes of a file, or of the average file in a folder."""
+    file_system, target = _resolve(spark, path)
+    summary = file_system.getContentSummary(target)
+    return summary.getLength() / max(summary.getFileCount(), 1)
+
+
+def copy_file(spark: SparkSession, source: str, target: str) -> None:
+    """Give `target` the content of a small file."""
+    copy = spark._jvm.org.apache.hadoop.fs.FileUtil.copy
+    copy(*_resolve(spark, source), *_resolve(spark, target), False, spark._jsc.hadoopConfiguration())
+
+
 def make_folder(spark: SparkSession, folder: str) -> str:
     """Create a folder if need be, and return its full URI."""
     file_system, target = _resolve(spark, folder)

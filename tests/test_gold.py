@@ -21,7 +21,7 @@ from orderloom.sources.schemas import EXTRACTION_REPLIES, SILVER_CORRECTION, SIL
 from orderloom.vocabulary import DIM_DATES, FACT
 from tests import awkward
 from tests.plain import assert_same_rows, run_plain_sql
-from tests.samples import RUN_TIME, at, keyed, order, reply_rows, tuples, write_tables
+from tests.samples import RUN_TIME, at, keyed, line, order, reply_rows, settings, tuples, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -131,6 +131,29 @@ def test_an_order_that_lands_again_as_rejected_leaves_the_fact(spark, tmp_path):
         assert gold.read(FACT).count() == gold.read(DIM_DATES).count() == (status == "VALID")
 
 
+def test_the_folders_of_the_fact_do_not_follow_the_number_of_tasks(spark, gold, tmp_path):
+    with settings(spark, {"spark.sql.shuffle.partitions": "40"}):
+        GoldTables(spark, str(tmp_path)).replace(FACT, gold.read(FACT).repartition(40))
+    years = gold.read(FACT).selectExpr("data_origin", "year(order_date)").distinct().count()
+    assert len(list(tmp_path.glob("*/origin=*/order_year=*/segment=*"))) == years
+
+
+def test_an_update_replaces_exactly_the_orders_that_changed(spark, tmp_path):
+    def land(changed_order, run_time):
+        orders = {"changed": changed_order, "same": order()}
+        rows = [(name, "a.pdf", "VALID", text, None, at(0)) for name, text in orders.items()]
+        data = write_tables(tmp_path / "in", awkward.TABLES | {SILVER_VALIDATION: rows, SILVER_CORRECTION: []})
+        update_gold(spark, data, data, str(tmp_path / "gold"), run_time)
+        return set(tmp_path.glob("gold/*/origin=history/*/*/*.parquet"))
+
+    history_files = land(order(data_ordine="2019-01-01"), at(1))
+    assert land(order(line(importo=340), data_ordine="2019-01-02"), at(2)) == history_files != set()
+    gold = GoldTables(spark, str(tmp_path / "gold"))
+    lines = gold.read(FACT).where("order_key LIKE 'D:%'").selectExpr("line_id", "amount", "unix_seconds(processed_at)")
+    assert tuples(lines) == [("changed-0", 340, at(2).timestamp()), ("same-0", 34, at(1).timestamp())]
+    assert tuples(gold.read(DIM_DATES)) == tuples(facts.dim_dates(gold.read(FACT)))
+
+
 def test_an_end_to_end_run_resumes_at_its_first_unfinished_stage(spark, tmp_path, monkeypatch):
     data = write_tables(tmp_path / "in", {EXTRACTION_REPLIES: reply_rows({"a": order(), "b": order(cliente_raw=None)})})
     arguments = spark, data, data, str(tmp_path / "silver"), str(tmp_path / "gold"), RUN_TIME

@@ -5,7 +5,7 @@ import pytest
 
 from orderloom.sources import storage
 from orderloom.sources.keyed_table import KeyedTable
-from tests.samples import arrow_table, frame, tuples
+from tests.samples import arrow_table, frame, settings, tuples
 
 SCHEMA = "id string, value int"
 
@@ -87,3 +87,14 @@ def test_a_failure_while_staging_leaves_the_table_as_it_was(spark, table):
     assert storage.list_names(spark, f"{table.path}/_staging")
     table.recover()
     assert tuples(table.read()) == before
+
+
+def test_neighbouring_keys_lie_in_few_files_however_the_rows_arrived(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "table"), SCHEMA, ["id"])
+    rows = spark.range(200_000).selectExpr("format_string('%06d', id) AS id", "int(id) AS value")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        table.upsert(rows.repartition(24, "value"))
+    before = set(table.read().inputFiles())
+    table.upsert(rows.where("value BETWEEN 70000 AND 70199").selectExpr("id", "-value AS value"))
+    assert len(before) == 8 and len(before - set(table.read().inputFiles())) <= 2
+    assert tuples(table.read().selectExpr("count(*)", "count_if(value < 0)")) == [(200_000, 200)]

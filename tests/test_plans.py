@@ -43,3 +43,8 @@ def test_a_reply_is_parsed_once_however_it_is_filtered(plan_of):
 
 def test_copies_shrink_before_the_shuffle(plan_of):
     assert "partial_max" in plan_of("route_requests")
+
+
+def test_the_date_dimension_does_not_scan_the_descriptions(plan_of):
+    plan = plan_of("dim_dates")
+    assert "ReadSchema: struct<id_riga:bigint,id_ordine:bigint>" in plan and "descrizione_articolo" not in plan
