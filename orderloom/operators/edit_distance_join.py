@@ -19,7 +19,6 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.concurrency import run_together
 from orderloom.functions.binding import sql_let
 from orderloom.operators.relational import lookup
 from orderloom.sources.storage import staged
@@ -142,11 +141,9 @@ class TextIndex:
         if not 0 < threshold <= 1:
             raise ValueError(f"min_similarity must be above 0 and at most 1, not {min_similarity}")
         self._search = _Search(threshold, dict(known.groupBy(F.length("text")).count().collect()))
-        segments = self._search.segments(_with_bitmaps(known))
+        segments = staged(self._search.segments(_with_bitmaps(known)), "segments")
         crowded = segments.groupBy("block").agg(F.ceil(F.count("*") / tile_size).alias("tiles")).where("tiles > 1")
-        segments, self._crowded = run_together(
-            known.sparkSession, lambda: staged(segments, "segments"), lambda: staged(crowded, "crowded-blocks")
-        )
+        self._crowded = staged(crowded, "crowded-blocks")
         tile = "pmod(xxhash64(text), ifnull(tiles, 1)) AS tile"
         self._segments = lookup(segments, self._crowded, "block").selectExpr("*", tile)
 
