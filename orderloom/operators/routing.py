@@ -18,6 +18,7 @@ NO_REASON_GIVEN = "non specificato"
 _DISPOSITION_TYPES = {
     "document_id": "string",
     "reply_id": "bigint",
+    "previous_reply_id": "bigint",
     "file_name": "string",
     "received_at": "timestamp",
     "route": "string",
@@ -53,21 +54,45 @@ def routed_to(requests: DataFrame, *routes: str) -> DataFrame:
     return requests.where(F.col("route").isin(*routes))
 
 
+def not_superseded(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
+    """Of one reply or request per document, those that are not older than the document's `stored` disposition.
+
+    They get `previous_reply_id`, the reply that was current before theirs, and `seen` if theirs is the stored one.
+    """
+    known = stored.selectExpr("document_id", "struct(received_at, reply_id) AS _stored", "previous_reply_id")
+    seen = F.expr("struct(received_at, reply_id) <=> _stored")
+    previous = F.when(seen, F.col("previous_reply_id")).otherwise(F.col("_stored.reply_id"))
+    return (
+        arrivals.join(known, "document_id", "left")
+        .where("_stored IS NULL OR struct(received_at, reply_id) >= _stored")
+        .withColumns({"previous_reply_id": previous, "seen": seen})
+        .drop("_stored")
+    )
+
+
 def dispositions(requests: DataFrame, outcomes: DataFrame) -> DataFrame:
     """One row per document: its `destination`, and for a review the `cause` and `detail`.
 
     Orders also show how their loop went. Their outcomes still carry the request's columns, so no join is needed.
+    Both frames may have a `previous_reply_id`, and a `call_error` if an agent could not be reached.
     """
-    identity = ("reply_id", "file_name", "received_at", "route")
+    optional = {"previous_reply_id": F.lit(None).cast("bigint"), "call_error": F.lit(None).cast("string")}
+    requests, outcomes = (
+        rows.withColumns({name: absent for name, absent in optional.items() if name not in rows.columns})
+        for rows in (requests, outcomes)
+    )
+    identity = ("reply_id", "file_name", "received_at", "route", *optional)
     route, status = F.col("route"), F.col("final_status")
 
     def review(cause: str, detail: Column) -> Column:
         return F.struct(F.lit(cause).alias("cause"), detail.cast("string").alias("detail"))
 
+    unavailable = review("agent_unavailable", F.col("call_error"))
     others = requests.where(route != ORDER).select(
         "document_id",
         *identity,
-        F.when(~F.col("parsed"), review("bad_reply", F.col("raw_excerpt")))
+        F.when(F.isnotnull("call_error"), unavailable)
+        .when(~F.col("parsed"), review("bad_reply", F.col("raw_excerpt")))
         .when(F.col("request.kind") == HUMAN, review("human", F.ifnull("request.reason", F.lit(NO_REASON_GIVEN))))
         .when(route == HUMAN, review("low_confidence", F.lit(None)))
         .when(route == UNKNOWN_ROUTE, review("unknown_kind", F.col("request.kind")))
@@ -75,9 +100,9 @@ def dispositions(requests: DataFrame, outcomes: DataFrame) -> DataFrame:
     )
     orders = outcome_summaries(outcomes, *identity).withColumn(
         "review",
-        F.when(status == WARNING, review("order_warning", F.col("open_rules"))).when(
-            status != VALID, review("order_invalid", F.col("open_rules"))
-        ),
+        F.when(F.col("stop_reason") == "waiting", unavailable)
+        .when(status == WARNING, review("order_warning", F.col("open_rules")))
+        .when(status != VALID, review("order_invalid", F.col("open_rules"))),
     )
     destination = F.when(route.isin(INFO, QUOTE), TO_OUTBOX).when(status == VALID, TO_ERP).otherwise(TO_REVIEW)
     both = orders.unionByName(others, allowMissingColumns=True)

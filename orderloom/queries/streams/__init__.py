@@ -62,4 +62,4 @@ def stream_loop_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each order's loop stands, and which agent call it still waits for."""
     job = LoopStateStream(spark, scratch_folder(spark, "loop-state"))
     job.start(_arrivals(spark, data_dir, schemas.REVIEW_REPLIES)).awaitTermination()
-    return job.loops.read()
+    return job.loops()

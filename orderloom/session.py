@@ -14,10 +14,6 @@ RECOMMENDED_SETTINGS = {
     # JSON and text compress very well and are dear to parse, so even a small partition is worth a task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.files.openCostInBytes": "512k",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The nested rows generate more classes than the default cache holds, and streams reuse them every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -8,18 +8,15 @@ from orderloom.concurrency import run_together
 from orderloom.operators.contents import REGISTER_SCHEMA, content_register, with_fingerprint
 from orderloom.operators.document_text import once_each
 from orderloom.operators.relational import lookup
-from orderloom.sources.keyed_table import KeyedTable
-from orderloom.sources.logs import AppendLog
-from orderloom.sources.schemas import INBOX, SCHEMAS
+from orderloom.sources.schemas import INBOX
 from orderloom.sources.storage import checkpointed, join_path
-from orderloom.sources.tables import FolderTables
+from orderloom.sources.tables import SEGMENT, FolderTables
 from orderloom.streaming.arrivals import Arrivals, start
-
-_SIGHTING_SCHEMA = "content_sha256 string, size_bytes bigint, received_at timestamp, document_id string"
+from orderloom.streaming.running_totals import RunningTable, SeenIds
 
 
 class InboxResendStream:
-    """Keeps `register`, one row per content, and `originals`, an inbox table with each content once.
+    """Keeps `register`, one row per content, and an inbox table of originals, with each content once.
 
     Point intake at the job's folder to have it read the originals.
     """
@@ -27,27 +24,35 @@ class InboxResendStream:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
-        self.sightings = AppendLog(spark, join_path(folder, "sightings"), _SIGHTING_SCHEMA)
-        self.register = KeyedTable(spark, join_path(folder, "register"), REGISTER_SCHEMA, ["content_sha256"])
-        inbox_path = FolderTables(spark, folder).path(INBOX)
-        self.originals = AppendLog(spark, inbox_path, f"{SCHEMAS[INBOX]}, content_sha256 string")
+        self.documents = SeenIds(spark, join_path(folder, "documents"), "document_id", "string", "received_at")
+        self.register = RunningTable(spark, join_path(folder, "register"), REGISTER_SCHEMA, ["content_sha256"])
 
     def start(self, arrivals: Arrivals, interval: str | None = None) -> StreamingQuery:
         return start(arrivals.stream(INBOX), self.apply, self.folder, interval)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Log the batch's fingerprints, count its contents afresh and pass on those not passed on before."""
+        """Merge the batch's new documents into the register, and pass on the contents that are new too."""
         fingerprints = with_fingerprint(batch).select("content_sha256", "size_bytes", "received_at", "document_id")
-        sighted = checkpointed(fingerprints)
-        self.sightings.append(sighted)
-        contents = sighted.select("content_sha256").distinct()
-        related = lookup(self.sightings.read(), contents, "content_sha256", "left_semi")
-        entries = checkpointed(content_register(related))
-        run_together(self.spark, lambda: self.register.upsert(entries), lambda: self._pass_on(batch, entries))
-
-    def _pass_on(self, batch: DataFrame, entries: DataFrame) -> None:
-        """The choice is made on fingerprints, so the bytes of a file that is sent again are never shuffled."""
-        passed_on = self.originals.read().join(entries, "content_sha256", "left_semi")
-        unseen = entries.join(passed_on, "content_sha256", "left_anti")
-        chosen = unseen.select(F.col("first_document_id").alias("document_id"), "content_sha256")
-        self.originals.append(once_each(lookup(batch, chosen, "document_id", "inner")))
+        additions = content_register(self.documents.admit(fingerprints, batch_id))
+        entries = checkpointed(self.register.with_stored(additions, batch_id))
+        first = F.least(
+            F.struct("first_received_at", "first_document_id"),
+            F.when(F.isnotnull("stored"), F.struct("stored.first_received_at", "stored.first_document_id")),
+        )
+        merged = {
+            "first_received_at": first["first_received_at"],
+            "first_document_id": first["first_document_id"],
+            "last_received_at": F.greatest("last_received_at", "stored.last_received_at"),
+            "resend_count": F.col("resend_count") + F.zeroifnull(F.col("stored.resend_count") + 1),
+        }
+        run_together(
+            self.spark,
+            lambda: self.register.save(entries.withColumns(merged), batch_id),
+            lambda: self._pass_on(batch, entries.where("is_first"), batch_id),
+        )
+
+    def _pass_on(self, batch: DataFrame, entries: DataFrame, batch_id: int) -> None:
+        """The choice is made on fingerprints. Each batch has a folder of its own, so a repeat adds nothing."""
+        chosen = entries.select(F.col("first_document_id").alias("document_id"), "content_sha256")
+        folder = join_path(FolderTables(self.spark, self.folder).path(INBOX), f"{SEGMENT}=b{batch_id}")
+        once_each(lookup(batch, chosen, "document_id", "inner")).write.mode("overwrite").parquet(folder)

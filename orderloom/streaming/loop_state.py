@@ -5,53 +5,56 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.operators.loop import MAX_ATTEMPTS
-from orderloom.operators.recorded_agents import newest_replies, replay
-from orderloom.sources.keyed_table import KeyedTable
+from orderloom.operators.recorded_agents import newest_replies, replay, with_bare_verdicts
 from orderloom.sources.schemas import REVIEW_REPLIES
-from orderloom.sources.storage import checkpointed, join_path
+from orderloom.sources.storage import join_path
 from orderloom.streaming.arrivals import Arrivals, start
+from orderloom.streaming.running_totals import RunningTable, SeenIds
 
 LOOP_SCHEMA = (
     "document_id string, reply_count bigint, last_received_at timestamp, final_status string, attempts int, "
     "stop_reason string, next_stage string, next_attempt int"
 )
 
+_CALLS = ("validation_replies", "correction_replies")
+_VERDICTS = ", ".join(f"{name} array<struct<received_at timestamp, reply_id bigint, reply string>>" for name in _CALLS)
+
 
 class LoopStateStream:
-    """Keeps `loops`, one row per document.
+    """Keeps one row per document, with only the verdict of each call's newest reply.
 
-    Spark's state store holds the ids of the replies seen and, per document, the newest reply of each call. It
-    cannot expire, because a newer reply may reopen a finished loop; the recommended session keeps it in RocksDB.
+    Nothing expires, because a newer reply may reopen a finished loop; so all of it is in storage, not in executors.
     """
 
     def __init__(self, spark: SparkSession, folder: str, max_attempts: int = MAX_ATTEMPTS) -> None:
         self.folder = folder
         self.max_attempts = max_attempts
-        self.loops = KeyedTable(spark, join_path(folder, "loops"), LOOP_SCHEMA, ["document_id"])
+        self.replies = SeenIds(spark, join_path(folder, "replies"), "reply_id", "bigint", "received_at")
+        schema = f"{LOOP_SCHEMA}, verdicts struct<{_VERDICTS}>"
+        self.states = RunningTable(spark, join_path(folder, "loops"), schema, ["document_id"])
+
+    def loops(self) -> DataFrame:
+        """Where each document's loop stands."""
+        return self.states.read().drop("verdicts")
 
     def start(self, arrivals: Arrivals, interval: str | None = None) -> StreamingQuery:
-        recorded = (
-            arrivals.stream(REVIEW_REPLIES)
-            .dropDuplicates(["reply_id"])
-            .groupBy("document_id")
-            .agg(
-                F.count("*").alias("reply_count"),
-                F.max("received_at").alias("last_received_at"),
-                *newest_replies(self.max_attempts),
-            )
-        )
-        return start(recorded, self.apply, self.folder, interval)
+        return start(arrivals.stream(REVIEW_REPLIES), self.apply, self.folder, interval)
 
-    def apply(self, changed: DataFrame, batch_id: int) -> None:
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Replay the loops of the documents that got a new reply."""
-        loops = replay(changed, self.max_attempts).selectExpr(
-            "document_id",
-            "reply_count",
-            "last_received_at",
-            "if(report IS NULL, NULL, final_status) AS final_status",
-            "size(history) - 1 AS attempts",
-            "stop_reason",
-            "next_stage",
-            "next_attempt",
+        additions = self.replies.admit(with_bare_verdicts(batch), batch_id).groupBy("document_id").agg(
+            F.count("*").alias("reply_count"),
+            F.max("received_at").alias("last_received_at"),
+            *newest_replies(self.max_attempts),
+        )
+        newest = "zip_with({0}, ifnull(stored.verdicts.{0}, array()), (new, old) -> greatest(new, old))"
+        merged = self.states.with_stored(additions, batch_id).withColumns(
+            {
+                "reply_count": F.col("reply_count") + F.zeroifnull("stored.reply_count"),
+                "last_received_at": F.greatest("last_received_at", "stored.last_received_at"),
+                **{name: F.expr(newest.format(name)) for name in _CALLS},
+            }
         )
-        self.loops.upsert(checkpointed(loops))
+        loops = replay(merged.withColumn("verdicts", F.struct(*_CALLS)), self.max_attempts)
+        status = F.when(F.isnotnull("report"), F.col("final_status"))
+        self.states.save(loops.withColumns({"final_status": status, "attempts": F.size("history") - 1}), batch_id)

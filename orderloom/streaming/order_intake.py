@@ -17,7 +17,7 @@ class OrderIntakeStream:
 
     def __init__(self, spark: SparkSession, folder: str, masters: Masters) -> None:
         self.folder = folder
-        self.masters = masters.checkpointed()
+        self.masters = masters.checkpointed().indexed()
         self.outcomes = KeyedTable(spark, join_path(folder, "outcomes"), routing.DISPOSITION_SCHEMA, ["document_id"])
 
     def start(self, arrivals: Arrivals, interval: str | None = None) -> StreamingQuery:
@@ -26,12 +26,6 @@ class OrderIntakeStream:
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Process the replies that are newer than their document's stored one. The others are not even parsed."""
         self.outcomes.recover()
-        stored = self.outcomes.rows_of(batch).selectExpr("document_id", "struct(received_at, reply_id) AS stored")
-        newer = (
-            replies.latest_per_document(batch)
-            .join(stored, "document_id", "left")
-            .where("stored IS NULL OR struct(received_at, reply_id) > stored")
-            .drop("stored")
-        )
-        requests = checkpointed(routing.route_requests(replies.parse_requests(newer)))
-        self.outcomes.upsert(routing.dispositions(requests, process_orders(requests, self.masters)), keys=requests)
+        current = routing.not_superseded(replies.latest_per_document(batch), self.outcomes.rows_of(batch))
+        requests = checkpointed(routing.route_requests(replies.parse_requests(current.where("NOT seen"))))
+        self.outcomes.upsert(checkpointed(routing.dispositions(requests, process_orders(requests, self.masters))))

@@ -1,20 +1,16 @@
 """Monitors model calls, tokens and cost per hour and agent."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderloom.functions.dates import utc_hour
 from orderloom.operators.costs import HOURLY_SPEND_SCHEMA, STANDARD_RATES, Rates, hourly_spend
-from orderloom.sources.keyed_table import KeyedTable
-from orderloom.sources.schemas import SCHEMAS, TOKEN_USAGE
-from orderloom.sources.storage import checkpointed, join_path
+from orderloom.sources.schemas import TOKEN_USAGE
+from orderloom.sources.storage import join_path
 from orderloom.streaming.arrivals import Arrivals, start
-from orderloom.streaming.event_log import EventLog
+from orderloom.streaming.running_totals import RunningTable, SeenIds
 
-_HOUR = timedelta(hours=1)
+_COUNTS = ("call_count", "input_tokens", "output_tokens")
 
 
 class TokenSpendStream:
@@ -23,18 +19,14 @@ class TokenSpendStream:
     def __init__(self, spark: SparkSession, folder: str, rates: Rates = STANDARD_RATES) -> None:
         self.folder = folder
         self.rates = rates
-        self.calls = EventLog(spark, join_path(folder, "calls"), SCHEMAS[TOKEN_USAGE], "called_at")
-        self.hourly = KeyedTable(spark, join_path(folder, "hourly"), HOURLY_SPEND_SCHEMA, ["hour_start", "agent"])
+        self.calls = SeenIds(spark, join_path(folder, "calls"), "call_id", "bigint", "called_at")
+        self.hourly = RunningTable(spark, join_path(folder, "hourly"), HOURLY_SPEND_SCHEMA, ["hour_start", "agent"])
 
     def start(self, arrivals: Arrivals, interval: str | None = None) -> StreamingQuery:
         return start(arrivals.stream(TOKEN_USAGE), self.apply, self.folder, interval)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Recompute the hours that the batch has calls in. The calendar bounds their number, so they are broadcast."""
-        period = self.calls.add(batch)
-        if period is None:
-            return
-        hours = F.broadcast(batch.select(utc_hour("called_at").alias("hour")).distinct())
-        nearby = self.calls.during(period.widened(_HOUR, _HOUR))
-        affected = nearby.join(hours, utc_hour("called_at") == F.col("hour"), "left_semi")
-        self.hourly.upsert(checkpointed(hourly_spend(affected, self.rates)))
+        """Add the totals of the batch's new calls to their hours."""
+        spend = self.hourly.with_stored(hourly_spend(self.calls.admit(batch, batch_id), self.rates), batch_id)
+        totals = spend.withColumns({name: F.col(name) + F.zeroifnull(f"stored.{name}") for name in _COUNTS})
+        self.hourly.save(totals.withColumn("cost_usd", self.rates.cost()), batch_id)

@@ -78,7 +78,7 @@ def test_correction_turnaround(spark, data, feed, tmp_path):
 
 def test_loop_state(spark, data, feed, tmp_path):
     job = feed(LoopStateStream(spark, str(tmp_path)), schemas.REVIEW_REPLIES)
-    assert_same_rows(job.loops.read(), run_plain_sql("stream_loop_state", data))
+    assert_same_rows(job.loops(), run_plain_sql("stream_loop_state", data))
 
 
 def test_a_stream_runs_from_the_command_line(spark, data, tmp_path, monkeypatch):
