@@ -1,4 +1,4 @@
-"""Quantities written in Italian words: "tre", "centoventotto", "duemilacinquecento", "una dozzina"."""
+"""Quantities as Italian prose has them: "1.000", "2,5", "centottanta", "duemilacinquecento", "mezza dozzina"."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ _UNITS += ["diciassette", "diciotto", "diciannove"]
 _TENS = "venti trenta quaranta cinquanta sessanta settanta ottanta novanta".split()
 _PARTS = {
     **dict.fromkeys(("un", "uno", "una"), 1),
+    **dict.fromkeys(("mezzo", "mezza"), 0.5),
     **{word: value for value, word in enumerate(_UNITS, start=2)},
     "tré": 3,
     **{ten: 10 * value for value, ten in enumerate(_TENS, start=2)},
@@ -33,22 +34,30 @@ _COLLECTIVES = {
 }
 
 
-def _any_of(words: dict[str, int]) -> str:
+def _any_of(words: dict[str, float]) -> str:
     return f"(?:{'|'.join(sorted(words, key=len, reverse=True))})"
 
 
-def _value_of(word: str, values: dict[str, int]) -> str:
+def _value_of(word: str, values: dict[str, float]) -> str:
     return f"try_element_at(map({', '.join(f'{key!r}, {value}D' for key, value in values.items())}), {word})"
 
 
+# "Cento" too drops its last vowel before "otto" and "ottanta".
+_PART = f"(?:cent(?=ott)|{_any_of(_PARTS)})"
+_THOUSANDS = r"[1-9]\d{0,2}+(?:\.\d{3}(?!\d))++(?:,\d++)?+"
+
 # A whole quantity, in digits or words, as a regular expression without groups.
-QUANTITY_PATTERN = rf"(?:\d++(?:[.,]\d++)?+|{_any_of(_PARTS)}{{1,12}}+)(?: {_any_of(_COLLECTIVES)})?+"
+QUANTITY_PATTERN = rf"(?:{_THOUSANDS}|\d++(?:[.,]\d++)?+|{_PART}++)(?: {_any_of(_COLLECTIVES)})?+"
 
 
 def read_quantity_words(text: Column) -> Column:
-    """The value of text that matches `QUANTITY_PATTERN`. A rough count such as "una ventina" is taken at its word."""
+    """The value of text that matches `QUANTITY_PATTERN`, null for any other.
+
+    A point before three digits separates thousands. A round count such as "una ventina" is taken at its word.
+    """
+    part_value = _value_of("part", _PARTS | {"cent": 100})
     spelled_out = f"""aggregate(
-        transform(regexp_extract_all(get(words, 0), '{_any_of(_PARTS)}', 0), part -> {_value_of("part", _PARTS)}),
+        transform(regexp_extract_all(get(words, 0), '{_PART}', 0), part -> {part_value}),
         0D,
         (total, part) -> CASE part
             WHEN 1000 THEN greatest(total, 1) * 1000
@@ -57,4 +66,7 @@ def read_quantity_words(text: Column) -> Column:
         total -> if(total > 0, total, NULL))"""
     multiplier = f"int(coalesce({_value_of('get(words, 1)', _COLLECTIVES)}, 1))"
     value = f"try_cast(coalesce(digits, try_cast({spelled_out} AS {QUANTITY})) * {multiplier} AS {QUANTITY})"
-    return sql_over(value, words=F.split(F.lower(text), " "), digits=read_quantity(F.substring_index(text, " ", 1)))
+    number = F.substring_index(text, " ", 1)
+    digits = read_quantity(F.when(number.rlike(rf"^{_THOUSANDS}\z"), F.replace(number, F.lit("."))).otherwise(number))
+    is_quantity = text.rlike(rf"(?iu)^{QUANTITY_PATTERN}\z")
+    return F.when(is_quantity, sql_over(value, words=F.split(F.lower(text), " "), digits=digits))

@@ -1,81 +1,86 @@
 """Reads customers, products and quantities out of letters and faxes that have no table and no list."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.functions.numerals import QUANTITY_PATTERN, read_quantity_words
-from orderloom.functions.text import null_if_empty
+from orderloom.functions import prose_grammar
+from orderloom.functions.numerals import read_quantity_words
+from orderloom.functions.text import phrase
 from orderloom.operators import document_text
 from orderloom.operators.customer_matching import with_customer
 from orderloom.operators.product_matching import MIN_SCORE, with_product_match
-from orderloom.operators.relational import with_computed, with_elements
+from orderloom.operators.relational import lookup, with_computed, with_elements
 from orderloom.sources.storage import checkpointed
 
 # Wordings that are announced as goods may carry slang and stray words, so they get more leeway than usual.
 MIN_SCORE_IF_ANNOUNCED = 0.5
 
-# As regular expressions: phrases that announce goods, words that join them, words that point at goods without
-# naming them, and greetings that a signature follows.
-LEAD_INS = "si tratta di|ci servono|ci occorrono|ordiniamo|mandateci|spediteci|inviateci"
-CONNECTORS = "e anche|e poi|poi|più|oltre a|nonché|ed|e"
-POINTERS = "il|lo|la|i|gli|le|quest[oaie]|quell[oaie]|quanto|tutt[oaie]"
-CLOSINGS = "cordiali saluti|distinti saluti|saluti|cordialmente|in fede"
-
-_JOINT = rf"(?:[,;]?+ (?:{CONNECTORS})|[,;]) +"
-# A wording runs to the next item or the end of its sentence. A full stop after its first word does not count,
-# as that word is often abbreviated.
-_WORDING = rf"\p{{L}}[\p{{L}}']*+\.?+.*?(?={_JOINT}| (?:{LEAD_INS}) |[.!?] +(?-i:\p{{Lu}})|[.!?]? *$)"
-_ITEM = rf"(?:({QUANTITY_PATTERN}) +(?:(?:pezzi|pz\.?) +)?(?:di +)?)?({_WORDING})"
-# An item follows a lead-in, follows the item before it, or starts with a quantity.
-_MENTION = rf"(?imdu)(?:\G(?!\A){_JOINT}|(?<!\S)(?:(?:{LEAD_INS}) +|(?={QUANTITY_PATTERN} ))){_ITEM}"
-_PARTS = rf"(?idu)^(?:({_JOINT})|({LEAD_INS}) +)?{_ITEM}"
-_PART_NAMES = ("joint", "lead_in", "quantity_text", "description_raw")
-
 _LABELS = "|".join(rf"\Q{label}\E" for label in (*document_text.LABELS.values(), "Da:"))
-_NOT_PROSE = rf"(?imd)^ *(?:>|- |{_LABELS}|.*\|).*$"
-_SIGNATURE = rf"(?imd)^ *(?:{CLOSINGS})[,.]? *\n+ *([^>\s].*)$"
+_NOT_PROSE = rf"(?imd)^ *(?:(?:>|- |{_LABELS}).*|[^|\n]*+(?:\|[^|\n]*+){{4}})$"
+
+
+def with_prose(documents: DataFrame, wanted: Column | None = None) -> DataFrame:
+    """Add the `mentions` of goods and the `sender` in the running text of all documents, or of those `wanted`.
+
+    Labelled lines, table rows, bullets and quoted earlier messages are no running text.
+    """
+    text = F.regexp_replace(document_text.plain_text(), _NOT_PROSE, "")
+    text = text if wanted is None else F.when(wanted, text)
+    mentioning = with_computed(documents, "mentions", prose_grammar.mentions(text))
+    return mentioning.withColumn("sender", prose_grammar.sender(text))
 
 
-def _letters(documents: DataFrame) -> DataFrame:
-    """The documents with `mentions` of goods in their running text, and their sender as `request`."""
-    text = document_text.plain_text()
-    mentions = F.regexp_extract_all(F.regexp_replace(text, _NOT_PROSE, ""), F.lit(_MENTION), 0)
-    signer = null_if_empty(F.trim(F.regexp_extract(text, _SIGNATURE, 1)))
-    sender = F.struct(F.coalesce("customer_raw", signer).alias("customer_raw"), "vat_number")
-    mentioning = with_computed(documents, "mentions", mentions).where("size(mentions) > 0")
-    letters = document_text.with_header(document_text.with_kind(mentioning))
-    return document_text.once_each(letters.select("document_id", "kind", sender.alias("request"), "mentions"))
+def _with_fractions_joined(text: Column | str) -> Column:
+    """Single digits have no trigram; as one word, 1/8 can be told from 3/8."""
+    return F.regexp_replace(text, r"(?<=\d)/(?=\d)", "su")
 
 
-def prose_requests(documents: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """One row per item that a document names in running text, numbered from 1, with the document's `kind`.
+def _translated(items: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Replace the words of each `wording` by the catalog's. The words gathered again are those of one wording."""
+    words = items.select("wording").distinct().select("wording", F.posexplode(F.split("wording", " ")))
+    in_order = F.sort_array(F.collect_list(F.struct("pos", F.coalesce("catalog_word", "word").alias("word"))))
+    translations = lookup(words.withColumnRenamed("col", "word"), lexicon, "word").groupBy("wording")
+    translated = lookup(items, translations.agg(F.array_join(in_order["word"], " ").alias("translation")), "wording")
+    return translated.withColumn("wording", F.col("translation"))
 
-    A mention is an item if the catalog has something like it, or if its list was announced by a lead-in such as
-    "si tratta di"; so "sessanta giorni" is none. The customer is the one in the header, or else the one who
-    signs. Quoted earlier messages are ignored.
+
+def prose_lines(letters: DataFrame, products: DataFrame, lexicon: DataFrame | None = None) -> DataFrame:
+    """One row per item among the `mentions` of stored letters, numbered from 1, with their other columns.
+
+    A mention is an item if the catalog has something like it, or if it was announced as goods; so "due macchine
+    ferme" is none. A vague, ranged or illegible quantity is null and flagged. A `lexicon` of `word` and
+    `catalog_word`, such as `ProductMatcher` learns, translates slang and abbreviations first.
     """
-    senders = with_customer(checkpointed(_letters(documents)), customers)
-    letters = senders.select("document_id", "kind", "request.customer_raw", "customer.customer_id", "mentions")
-    parts = {name: F.regexp_extract("text", _PARTS, group) for group, name in enumerate(_PART_NAMES, start=1)}
-    mentions = checkpointed(with_elements(letters, "mentions", "text").withColumns(parts))
-
-    in_order = Window.partitionBy("document_id").orderBy("position")
-    announces = (F.col("lead_in") != "") & ~F.col("description_raw").rlike(f"(?i)^(?:{POINTERS}) ")
-    list_announced = F.last(F.when(F.col("joint") == "", announces), ignorenulls=True).over(in_order)
+    items = with_elements(letters, "mentions", "mention").select("*", "mention.*")
+    items = items.withColumn("wording", phrase(_with_fractions_joined("description_raw")))
+    items = items if lexicon is None else checkpointed(_translated(items, lexicon))
+    catalog = products.withColumn("description", _with_fractions_joined("description"))
     return (
-        with_product_match(mentions, products, min_score=MIN_SCORE_IF_ANNOUNCED)
-        .withColumn("announced", list_announced)
+        with_product_match(items, catalog, "wording", MIN_SCORE_IF_ANNOUNCED)
         .where(f"announced OR score >= {MIN_SCORE}")
+        .withColumn("quantity", read_quantity_words(F.col("quantity_text")))
         .select(
             "document_id",
-            F.row_number().over(in_order).alias("line_number"),
-            "kind",
-            "customer_raw",
-            "customer_id",
-            null_if_empty(F.col("quantity_text")).alias("quantity_text"),
-            read_quantity_words(F.col("quantity_text")).alias("quantity"),
+            F.row_number().over(Window.partitionBy("document_id").orderBy("position")).alias("line_number"),
+            *letters.drop("document_id", "mentions").columns,
+            "quantity_text",
+            "quantity",
+            F.expr("quantity_text IS NOT NULL AND quantity IS NULL AS quantity_unclear"),
             "description_raw",
             F.col("matched_code").alias("product_code"),
             "score",
         )
     )
+
+
+def prose_requests(
+    documents: DataFrame, customers: DataFrame, products: DataFrame, lexicon: DataFrame | None = None
+) -> DataFrame:
+    """The `prose_lines` of all documents, with each one's `kind` and customer: that of the header, else the sender."""
+    mentioning = with_prose(documents).where("size(mentions) > 0")
+    read = document_text.with_header(document_text.with_kind(mentioning))
+    request = F.struct(F.coalesce("customer_raw", "sender").alias("customer_raw"), "vat_number").alias("request")
+    letters = checkpointed(document_text.once_each(read.select("document_id", "kind", request, "mentions")))
+    senders = with_customer(letters, customers).select("document_id", "request.customer_raw", "customer.customer_id")
+    lines = prose_lines(letters.drop("request"), products, lexicon)
+    return lines.join(senders, "document_id").select(*lines.columns[:3], *senders.columns[1:], *lines.columns[3:])
