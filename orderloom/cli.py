@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderloom import queries
 from orderloom.plans.dashboard import refresh_dashboard
-from orderloom.plans.end_to_end import run_end_to_end
+from orderloom.plans.dispatch import dispatch_notices
+from orderloom.plans.end_to_end import run_documents_to_dashboard, run_end_to_end
 from orderloom.plans.gold import build_gold, export_service_files
 from orderloom.plans.gold_update import update_gold
 from orderloom.plans.intake import run_document_intake, run_reply_intake
@@ -48,6 +49,7 @@ def run_query(spark: SparkSession, name: str, data_dir: str, output_folder: str
 JOBS = {
     "reply-intake": run_reply_intake,
     "document-intake": run_document_intake,
+    "dispatch-notices": dispatch_notices,
     "adopt-silver": adopt_silver,
     "land-silver": run_silver_landing,
     "gate-warnings": run_warning_gate,
@@ -57,6 +59,7 @@ JOBS = {
     "export-gold": export_service_files,
     "refresh-dashboard": refresh_dashboard,
     "end-to-end": run_end_to_end,
+    "documents-to-dashboard": run_documents_to_dashboard,
     "train-classifier": train_document_classifier,
     "train-matcher": train_product_matcher,
     "stream": run_stream,

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.text import phrase
+from orderloom.operators.facts import document_lines
 from orderloom.operators.relational import lookup
 from orderloom.operators.trigram_join import leading_entries
 from orderloom.sources.storage import checkpointed
@@ -27,6 +28,18 @@ _LEXICON_SCHEMA = "word string, catalog_word string"
 _ENTRY_SCHEMA = "entry_phrase string, entry_id string, weight bigint"
 
 
+def accepted_wordings(final_orders: DataFrame, products: DataFrame) -> DataFrame:
+    """The lines of Silver's final orders that have a description and a catalog code, with their `landed_at`."""
+    lines = document_lines(final_orders, carried=["landed_at"]).where("line_description != ''")
+    known = lookup(lines, products.select("product_code"), "product_code", "left_semi")
+    return known.select("line_id", "line_description", "product_code", "landed_at")
+
+
+def learned_lexicon(final_orders: DataFrame, products: DataFrame) -> DataFrame:
+    """The slang and abbreviations in Silver's final orders: each `word` with its `catalog_word`."""
+    return ProductMatcher.train(accepted_wordings(final_orders, products), products).lexicon
+
+
 def _distinct_words(normalised: str) -> Column:
     return F.array_distinct(F.split(normalised, " "))
 

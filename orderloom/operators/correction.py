@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.binding import sql_let, sql_over
 from orderloom.functions.dates import written_date
-from orderloom.functions.numbers import AMOUNT, QUANTITY, TOTAL
+from orderloom.functions.numbers import AMOUNT, QUANTITY, TOTAL, total_of
 from orderloom.functions.text import tidy_spacing
 from orderloom.operators.relational import with_computed
 from orderloom.vocabulary import INVALID
@@ -179,3 +179,38 @@ def line_changes(corrected: DataFrame) -> DataFrame:
         *(column for before_and_after in values for column in before_and_after),
         f"array_join({_differences('line.old', 'line.new')}.field, ',') AS changed_fields",
     )
+
+
+def applied_changes(outcomes: DataFrame) -> DataFrame:
+    """One row per value that differs between a corrected order as received and as it ended. The header is line 0."""
+    header = {
+        "customer_name": ("received.customer_raw", "request.customer_raw"),
+        "customer_ref": ("received.customer_ref", "request.customer_ref"),
+        "order_date": ("received.order_date_raw", "request.order_date_raw"),
+        "total": ("string(received.declared_total)", "string(final_total)"),
+    }
+    values = (f"struct('{field}' AS field, {old} AS old, {new} AS new)" for field, (old, new) in header.items())
+    of_header = f"filter(array({', '.join(values)}), value -> value.old IS DISTINCT FROM value.new)"
+    of_lines = f"zip_with(received.lines, request.lines, (before, after) -> {_differences('before', 'after')})"
+    corrected = outcomes.where("get(history, 1).correction.correctable")
+    return (
+        corrected.withColumn("final_total", total_of("request.lines.amount"))
+        .selectExpr(
+            "document_id",
+            "history[0].report.customer_validation.matched_customer_id AS customer_id",
+            "final_status",
+            f"posexplode_outer(concat(array({of_header}), {of_lines})) AS (line_number, changes)",
+        )
+        .selectExpr("*", "inline(changes)")
+        .selectExpr(
+            "document_id",
+            "line_number",
+            "field",
+            "old AS old_value",
+            "new AS new_value",
+            "customer_id",
+            "final_status",
+            """format_string('%s: %s changed from %s to %s', if(line_number = 0, 'Header', 'Line ' || line_number),
+                replace(field, '_', ' '), ifnull(old, 'nothing'), ifnull(new, 'nothing')) AS message""",
+        )
+    )

@@ -1,30 +1,43 @@
 """Turns inbox documents into priced requests, in the layout of a reading agent's parsed replies."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.messages import LINE_COLUMNS, new_request
 from orderloom.functions.numbers import AMOUNT, line_amount, sum_or_zero
-from orderloom.operators import document_text
+from orderloom.operators import document_text, prose
 from orderloom.operators.customer_matching import with_customer
 from orderloom.operators.master_data import catalog_text, distinct_products, with_product
 from orderloom.operators.product_matching import with_product_match
 from orderloom.operators.relational import lookup
 from orderloom.operators.replies import request_lines
 from orderloom.sources.storage import checkpointed
-from orderloom.vocabulary import HUMAN, INFO, NOT_FOUND
+from orderloom.vocabulary import HUMAN, INFO, NOT_FOUND, ORDER, QUOTE
 
 UNCLEAR_KIND = "Il testo non indica con chiarezza che cosa si richiede"
+UNCLEAR_QUANTITIES = "Quantità non chiara alla riga "
 ANSWER_OPENING = "Gentile cliente, ecco i dati di catalogo (codice | descrizione | categoria | unità | listino):"
 ANSWER_WITHOUT_PRODUCTS = "Gentile cliente, non abbiamo individuato a catalogo gli articoli di vostro interesse."
 ANSWER_ON_UNMATCHED = "Per le voci che non abbiamo riconosciuto vi chiediamo di indicarci il codice."
 
 
+def _read(documents: DataFrame) -> DataFrame:
+    texts = documents.select("document_id", "file_name", "received_at", "body_text")
+    return document_text.with_item_texts(document_text.with_header(document_text.with_kind(texts)))
+
+
 def read_texts(documents: DataFrame) -> DataFrame:
     """One row per document with its kind, header fields and `item_texts`, and without its bulky columns."""
-    texts = documents.select("document_id", "file_name", "received_at", "body_text")
-    read = document_text.with_item_texts(document_text.with_header(document_text.with_kind(texts)))
-    return document_text.once_each(read.drop("body_text"))
+    return document_text.once_each(_read(documents).drop("body_text"))
+
+
+def read_texts_and_prose(documents: DataFrame, kinds: Sequence[str] = (ORDER, QUOTE)) -> DataFrame:
+    """As `read_texts`. Documents of the `kinds` without items also get `mentions`, and a sender if none is labelled."""
+    read = prose.with_prose(_read(documents), F.col("kind").isin(*kinds) & (F.size("item_texts") == 0))
+    named = read.withColumn("customer_raw", F.coalesce("customer_raw", "sender"))
+    return document_text.once_each(named.drop("body_text", "sender"))
 
 
 def uncoded_wordings(lines: DataFrame, products: DataFrame) -> DataFrame:
@@ -33,18 +46,17 @@ def uncoded_wordings(lines: DataFrame, products: DataFrame) -> DataFrame:
     return lookup(lines, codes, "code_raw", "left_anti").select("description_raw").dropna().distinct()
 
 
-def price_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Resolve item lines to products, by their code or else their description, and price them.
-
-    Description, unit and price come from the catalog: what the customer wrote may be out of date.
-    """
+def _with_codes(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Add `product_code`: the line's `code_raw` if the catalog lists it, or else the match of its description."""
     codes = products.selectExpr("product_code AS code_raw", "product_code AS listed_code")
     coded = checkpointed(lookup(lines, codes, "code_raw"))
     matched = with_product_match(coded, products, F.when(F.isnull("listed_code"), F.col("description_raw")))
-    resolved = matched.withColumn("product_code", F.coalesce("listed_code", "matched_code"))
-    return with_product(resolved, products).select(
+    return matched.select(*lines.columns, F.coalesce("listed_code", "matched_code").alias("product_code"))
+
+
+def _with_prices(lines: DataFrame, products: DataFrame) -> DataFrame:
+    return with_product(lines, products).select(
         *lines.columns,
-        "product_code",
         "product",
         "product.description",
         "product.unit",
@@ -53,6 +65,14 @@ def price_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def price_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Resolve item lines to products, by their code or else their description, and price them.
+
+    Description, unit and price come from the catalog: what the customer wrote may be out of date.
+    """
+    return _with_prices(_with_codes(lines, products), products)
+
+
 def with_document_total(priced_lines: DataFrame) -> DataFrame:
     """Add `document_total`. A document's lines come from one input row, which bounds the window."""
     total = F.sum("amount").over(Window.partitionBy("document_id"))
@@ -66,38 +86,63 @@ def _draft_answer(catalog: Column) -> Column:
     return F.when(F.size(products) > 0, with_facts).otherwise(ANSWER_WITHOUT_PRODUCTS)
 
 
-def _priced_items(lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Per document, its priced lines in order (`items`) and their `total`. They all come from one input row."""
-    item = F.struct("line_number", F.struct(*LINE_COLUMNS).alias("line"), "product")
-    return (
-        price_lines(lines, products)
-        .groupBy("document_id")
-        .agg(F.sort_array(F.collect_list(item)).alias("items"), sum_or_zero("amount").try_cast(AMOUNT).alias("total"))
-    )
+def _gathered(lines: DataFrame, flag: str) -> DataFrame:
+    """Per document, each `line` with its `product` and a flag (`items`), and their `total`.
+
+    A document's lines all come from one input row, which bounds the group.
+    """
+    items = F.sort_array(F.collect_list(F.struct("line_number", "line", "product", flag))).alias("items")
+    return lines.groupBy("document_id").agg(items, sum_or_zero("line.amount").try_cast(AMOUNT).alias("total"))
+
 
+def resolve_lines(requests: DataFrame, products: DataFrame) -> DataFrame:
+    """Complete what a reader could not, having seen only part of the catalog. `requests` is read twice.
 
-def resolve_lines(requests: DataFrame, products: DataFrame, needs_it: Column) -> DataFrame:
-    """Match and price the lines of the requests that were read without the catalog. `requests` is read twice."""
-    lines = request_lines(requests.where(needs_it)).selectExpr(
-        "document_id", "line_number", "product_code AS code_raw", "description_raw", "quantity"
+    A line without a catalog code or without a price is matched and priced; other lines stay as they were read. A
+    question about known products gets its answer drafted from their records.
+    """
+    lines = request_lines(requests).withColumn("as_read", F.struct(*LINE_COLUMNS))
+    lines = lines.selectExpr(
+        "document_id", "line_number", "product_code AS code_raw", "description_raw", "quantity", "as_read"
     )
-    request = F.col("request")
-    resolved = request.withField("lines", F.col("items.line")).withField("declared_total", F.col("total"))
-    return (
-        requests.join(_priced_items(lines, products), "document_id", "left")
-        .withColumn("request", F.when(F.isnull("items"), request).otherwise(resolved))
-        .drop("items", "total")
+    repaired = F.expr("product IS NOT NULL AND (NOT code_raw <=> product_code OR as_read.unit_price IS NULL)")
+    line = F.when(repaired, F.struct(*LINE_COLUMNS)).otherwise(F.col("as_read"))
+    items = _gathered(price_lines(lines, products).withColumns({"repaired": repaired, "line": line}), "repaired")
+
+    request, catalog = F.col("request"), F.col("items.product")
+    total = F.when(F.array_contains("items.repaired", True), F.col("total")).otherwise(request["declared_total"])
+    answer = F.when((request["kind"] == INFO) & (F.size(F.array_compact(catalog)) > 0), _draft_answer(catalog))
+    resolved = (
+        request.withField("lines", F.coalesce("items.line", request["lines"]))
+        .withField("declared_total", total)
+        .withField("answer", F.coalesce(answer, request["answer"]))
     )
+    return requests.join(items, "document_id", "left").withColumn("request", resolved).drop("items", "total")
 
 
-def to_requests(texts: DataFrame, products: DataFrame) -> DataFrame:
-    """Routed requests, with their `catalog`, for the rows of `read_texts`, which are read twice."""
+def _notes() -> Column:
+    """The document's notes, followed by the lines whose quantity is written but cannot be read."""
+    unclear = F.filter("items", lambda item: item["quantity_unclear"])["line_number"].cast("array<string>")
+    remark = F.concat(F.lit(UNCLEAR_QUANTITIES), F.array_join(unclear, ", "))
+    return F.when(F.size(unclear) > 0, F.concat_ws("; ", "notes", remark)).otherwise(F.col("notes"))
+
+
+def to_requests(texts: DataFrame, products: DataFrame, lexicon: DataFrame | None = None) -> DataFrame:
+    """Routed requests, with their `catalog`, for stored rows of `read_texts` or `read_texts_and_prose`.
+
+    The `lexicon` serves the lines in prose.
+    """
     kind = F.col("kind")
-    items = _priced_items(document_text.item_lines(texts.where(kind != HUMAN)), products)
+    lines = _with_codes(document_text.item_lines(texts.where(kind != HUMAN)), products).drop("code_raw")
+    if "mentions" in texts.columns:
+        in_prose = prose.prose_lines(texts.select("document_id", "mentions"), products, lexicon)
+        lines = lines.unionByName(in_prose.select(*lines.columns))
+    items = _gathered(_with_prices(lines, products).withColumn("line", F.struct(*LINE_COLUMNS)), "quantity_unclear")
     catalog = F.coalesce("items.product", F.array())
     request = new_request(
         F.coalesce("items.line", F.array()),
-        **{name: F.col(name) for name in ("kind", "confidence", "customer_raw", "vat_number", "customer_ref", "notes")},
+        **{name: F.col(name) for name in ("kind", "confidence", "customer_raw", "vat_number", "customer_ref")},
+        notes=_notes(),
         order_date_raw=F.col("order_date"),
         declared_total=F.when(F.isnull("items"), 0).otherwise(F.col("total")),
         answer=F.when(kind == INFO, _draft_answer(catalog)),
@@ -117,6 +162,7 @@ def to_requests(texts: DataFrame, products: DataFrame) -> DataFrame:
             "request",
             "kind AS route",
             "catalog",
+            "ifnull(size(item_texts) <= 0, true) AS is_prose",
         )
     )
 

@@ -42,6 +42,12 @@ def once_each(documents: DataFrame) -> DataFrame:
     return documents.dropDuplicates(["document_id"])
 
 
+def with_letters(documents: DataFrame, letters: DataFrame) -> DataFrame:
+    """The texts of the inbox followed by the letters, whose id as text is their `document_id`."""
+    columns = ("file_name", "received_at", "body_text")
+    return documents.select("document_id", *columns).union(letters.selectExpr("string(letter_id)", *columns))
+
+
 def plain_text() -> Column:
     """`body_text` with line feeds as its only line ends."""
     return F.replace("body_text", F.lit("\r"))

@@ -2,12 +2,12 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import iso_date
 from orderloom.functions.messages import order_number
-from orderloom.functions.numbers import AMOUNT, PRICE, QUANTITY
+from orderloom.functions.numbers import AMOUNT, PRICE, QUANTITY, TOTAL, total_of
 from orderloom.operators.relational import with_elements
 from orderloom.sources.semicolon_files import file_content
 from orderloom.vocabulary import VALID
@@ -37,6 +37,16 @@ _IMPORT_COLUMNS = (
 HEADINGS = {name: heading for name, _, heading in _IMPORT_COLUMNS}
 ERP_SCHEMA = "document_id string, line_number int, " + ", ".join(f"{name} {kind}" for name, kind, _ in _IMPORT_COLUMNS)
 
+EXPORTED = "exported"
+AMENDED = "amended"
+WITHDRAWN = "withdrawn"
+
+_CAUSE_TYPES = {"run_number": "int", "reply_id": "bigint", "previous_reply_id": "bigint", "destination": "string"}
+CHANGE_SCHEMA = (
+    "run_number int, document_id string, change string, reply_id bigint, previous_reply_id bigint, "
+    f"destination string, old_total {TOTAL}, new_total {TOTAL}, lines array<struct<{ERP_SCHEMA}>>"
+)
+
 _NUMBER_LENGTH_IN_NAME = 80
 
 
@@ -60,10 +70,46 @@ def erp_lines(outcomes: DataFrame, run_time: datetime) -> DataFrame:
     return lines.selectExpr("document_id", "position + 1 AS line_number", *HEADINGS)
 
 
-def import_records(lines: DataFrame) -> DataFrame:
-    """`erp_lines` under the ERP's headings, with each order's lines together and in order."""
-    ordered = lines.repartition("document_id").sortWithinPartitions("document_id", "line_number")
-    return ordered.select(*HEADINGS).toDF(*HEADINGS.values())
+def export_changes(old_lines: DataFrame, new_lines: DataFrame, documents: DataFrame | None = None) -> DataFrame:
+    """One row per order whose `erp_lines` differ in more than the time of the run, with its new `lines`.
+
+    `documents` may give the cause of each change: the run, the reply before and after, and the new destination.
+    An order's lines come from one input row, which bounds the group.
+    """
+    old, new = (
+        rows.select("document_id", F.struct("document_id", "line_number", *HEADINGS).alias(name))
+        for rows, name in ((old_lines, "old"), (new_lines, "lines"))
+    )
+    parts = old.unionByName(new, allowMissingColumns=True)
+    parts = parts.withColumns({name: F.lit(None).cast(kind) for name, kind in _CAUSE_TYPES.items()})
+    if documents is not None:
+        parts = parts.unionByName(documents.select("document_id", *_CAUSE_TYPES), allowMissingColumns=True)
+    versions = (F.sort_array(F.collect_list(name)).alias(name) for name in ("old", "lines"))
+
+    def content(lines: str) -> Column:
+        return F.transform(lines, lambda line: line.dropFields("processed_at"))
+
+    def total(lines: str) -> Column:
+        return F.when(F.size(lines) > 0, total_of(f"{lines}.amount"))
+
+    change = F.when(F.size("old") == 0, EXPORTED).when(F.size("lines") == 0, WITHDRAWN).otherwise(AMENDED)
+    return (
+        parts.groupBy("document_id")
+        .agg(*versions, *(F.max(name).alias(name) for name in _CAUSE_TYPES))
+        .where(content("old") != content("lines"))
+        .withColumns({"change": change, "old_total": total("old"), "new_total": total("lines")})
+        .drop("old")
+    )
+
+
+def changed_lines(changes: DataFrame) -> DataFrame:
+    """The new `erp_lines` of `export_changes`, with each order's lines together and in order."""
+    return changes.select(F.inline("lines"))
+
+
+def import_records(changes: DataFrame) -> DataFrame:
+    """The `changed_lines` under the ERP's headings."""
+    return changed_lines(changes).select(*HEADINGS).toDF(*HEADINGS.values())
 
 
 def order_files(lines: DataFrame) -> DataFrame:

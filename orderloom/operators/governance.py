@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import seconds_between, utc_date, year_month
-from orderloom.functions.json_text import json_field, json_object
+from orderloom.functions.json_text import json_field, json_object, json_text
 from orderloom.functions.messages import typed_lines, typed_request
-from orderloom.functions.numbers import TOTAL, ratio
+from orderloom.functions.numbers import TOTAL, ratio, total_of
 from orderloom.operators import silver
 from orderloom.operators.master_data import with_masters
 from orderloom.operators.next_event import with_next_event
@@ -182,3 +182,43 @@ def correction_invariants(validations: DataFrame, corrections: DataFrame) -> Dat
         )
         .selectExpr("*", "lines_before != lines_after OR changed_codes + changed_valid_lines > 0 AS violates")
     )
+
+
+def gold_reconciliation(validations: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Per Silver document: its `fate` on the way to Gold, what it adds to the fact, and whether that is `outdated`.
+
+    Gold is outdated where Silver has a later row than the version in use. Copies of rows are recognised by digests,
+    so counting them shuffles no JSON.
+    """
+
+    def landings(rows: DataFrame, status: str, is_correction: bool) -> DataFrame:
+        digest = F.sha2(json_text(F.struct(*rows.drop("landed_at").columns)), 256)
+        described = rows.select("document_id", "landed_at", F.lit(is_correction), status, digest)
+        return described.toDF("document_id", "landed_at", "is_correction", "status", "digest")
+
+    history = (
+        landings(validations, "validation_status", False)
+        .union(landings(corrections, "correction_status", True))
+        .distinct()
+        .groupBy("document_id")
+        .agg(F.count("*").alias("silver_rows"), F.max(F.struct("landed_at", "is_correction", "status")).alias("latest"))
+    )
+    in_use = silver.with_order_body(silver.final_orders(validations, corrections)).select(
+        "document_id",
+        "landed_at",
+        F.isnotnull("body").alias("readable"),
+        typed_lines("body", ["amount"])["amount"].alias("amounts"),
+    )
+    totals = in_use.withColumns({"fact_lines": F.size("amounts"), "revenue": total_of("amounts")})
+    return history.join(totals, "document_id", "left").selectExpr(
+        "document_id",
+        "silver_rows",
+        """CASE WHEN readable IS NULL THEN 'not_accepted'
+                WHEN NOT readable THEN 'unreadable'
+                WHEN fact_lines = 0 THEN 'no_lines'
+                ELSE 'loaded' END AS fate""",
+        "zeroifnull(fact_lines) AS fact_lines",
+        "zeroifnull(revenue) AS revenue",
+        "latest.status AS latest_status",
+        "(latest.landed_at > landed_at) IS TRUE AS outdated",
+    )

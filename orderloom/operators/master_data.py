@@ -65,21 +65,6 @@ def catalog_text(products: Column) -> Column:
     return F.array_join(F.transform(products, lambda product: _record_text(product, PRODUCT_FIELDS)), "\n")
 
 
-def whole_context(customers: DataFrame, products: DataFrame, max_records: int) -> dict[str, Column] | None:
-    """The columns of `with_context` for the masters as a whole; None if they have more than `max_records`."""
-    catalog, register = (
-        sorted(text for (text,) in rows.select(_record_text(F.struct(*fields), fields)).take(max_records + 1))
-        for rows, fields in ((products, PRODUCT_FIELDS), (customers, CUSTOMER_FIELDS))
-    )
-    if len(catalog) + len(register) > max_records:
-        return None
-    return {
-        "product_count": F.lit(len(catalog)),
-        "catalog_context": F.lit("\n".join(catalog)),
-        "customer_context": F.lit("\n".join(register)),
-    }
-
-
 def with_context(requests: DataFrame) -> DataFrame:
     """Render the output of `with_masters` as text for a model, which whole masters would not fit."""
     products, customer = distinct_products("catalog"), F.col("customer")

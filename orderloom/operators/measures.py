@@ -234,3 +234,27 @@ def dashboard_figures(fact: DataFrame) -> DataFrame:
             _money("amount").alias("revenue"),
         )
     )
+
+
+def intake_figures(fact: DataFrame, landed: DataFrame) -> DataFrame:
+    """Orders, lines and revenue per month and origin, and the part of the orders just `landed`.
+
+    Those have `order_key` and `is_prose`. Orders read from prose are less certain, so they are shown apart and count
+    in no other figure.
+    """
+    orders = (
+        fact.groupBy(month_label().alias("year_month"), "data_origin", "order_key")
+        .agg(F.count("*").alias("lines"), F.sum("amount").alias("amount"))
+        .join(landed, "order_key", "left")
+    )
+    prose, inbox = F.col("is_prose"), ~F.col("is_prose")
+    certain, key, amount = ~prose.eqNullSafe(True), F.col("order_key"), F.col("amount")
+    return orders.groupBy("year_month", "data_origin").agg(
+        F.count(F.when(certain, key)).alias("order_count"),
+        sum_or_zero(F.when(certain, F.col("lines"))).alias("line_count"),
+        _money(F.when(certain, amount)).alias("revenue"),
+        F.count(F.when(inbox, key)).alias("inbox_orders"),
+        _money(F.when(inbox, amount)).alias("inbox_revenue"),
+        F.count(F.when(prose, key)).alias("prose_orders"),
+        _money(F.when(prose, amount)).alias("prose_revenue"),
+    )

@@ -3,6 +3,7 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
+from pkgutil import resolve_name
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,12 +13,15 @@ from orderloom.functions.json_text import json_text
 from orderloom.functions.numbers import AMOUNT
 from orderloom.operators.outside_calls import Handler, Record, call_per_row
 from orderloom.operators.relational import keep_greatest
+from orderloom.plans.intake import IntakeOutputs
 from orderloom.sources.logs import AppendLog
+from orderloom.sources.storage import join_path
 
 # Takes a message ({"to", "subject", "bodyHtml"}) and a key that is the same whenever that message is retried.
 Sender = Callable[[dict[str, Any], str], None]
 
 OPERATOR_ADDRESS = "operatore@example.invalid"
+DRY_RUN = f"{__name__}:dry_run_sender"
 DELIVERED = "ok"
 FAILED = "errore_invio"
 
@@ -71,3 +75,13 @@ class DeliveryLog:
     def _log(self) -> AppendLog:
         schema = f"{_ATTEMPT_SCHEMA}, outcome string, attempted_at timestamp"
         return AppendLog(self.spark, self.folder, schema, keep_partial_work=True)
+
+
+def dispatch_notices(spark: SparkSession, output_folder: str, sender: str, recipient: str | None = None) -> DeliveryLog:
+    """Send the notices in an intake's outbox to the operator, and log each outcome under `deliveries`.
+
+    `sender` names a `Sender` as `package.module:function`; `orderloom.plans.dispatch:dry_run_sender` sends nothing.
+    """
+    send, log = resolve_name(sender), DeliveryLog(spark, join_path(output_folder, "deliveries"))
+    log.dispatch(IntakeOutputs(spark, output_folder).outbox.read(), lambda: send, recipient or OPERATOR_ADDRESS)
+    return log

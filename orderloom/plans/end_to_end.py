@@ -1,14 +1,22 @@
-"""All three stages in one run: replies into Silver, Silver and Bronze into Gold, Gold into dashboard figures."""
+"""All stages in one run: replies or documents into Silver, Silver and Bronze into Gold, Gold into figures."""
 
 import logging
+from collections.abc import Callable, Mapping
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.functions.numbers import TOTAL
-from orderloom.operators.measures import dashboard_figures
+from orderloom.learning.product_matcher import learned_lexicon
+from orderloom.operators.document_requests import read_texts_and_prose
+from orderloom.operators.facts import document_order_key
+from orderloom.operators.measures import dashboard_figures, intake_figures
+from orderloom.operators.silver import final_orders
+from orderloom.plans.dispatch import dispatch_notices
 from orderloom.plans.gold import GoldTables, build_gold
-from orderloom.plans.silver_landing import run_silver_landing
+from orderloom.plans.inputs import load_inbox, load_masters
+from orderloom.plans.intake import IntakeOutputs, take_in_texts
+from orderloom.plans.silver_landing import SilverTables, run_silver_landing
 from orderloom.sources import storage
 from orderloom.sources.tables import FolderTables
 from orderloom.vocabulary import FACT
@@ -20,6 +28,29 @@ FIGURES_SCHEMA = (
     "year_month string, data_origin string, validation_status string, order_count bigint, customer_count bigint, "
     f"line_count bigint, incomplete_lines bigint, revenue {TOTAL}"
 )
+INTAKE_FIGURES = "intake_figures"
+INTAKE_FIGURES_SCHEMA = (
+    f"year_month string, data_origin string, order_count bigint, line_count bigint, revenue {TOTAL}, "
+    f"inbox_orders bigint, inbox_revenue {TOTAL}, prose_orders bigint, prose_revenue {TOTAL}"
+)
+
+_LANDED = "landed_orders"
+_LANDED_SCHEMA = "order_key string, is_prose boolean"
+
+
+def _run_folder(gold_folder: str, run_time: datetime, job: str) -> str:
+    return storage.join_path(gold_folder, "_runs", f"{run_time.astimezone(UTC):%Y%m%dT%H%M%S%f}-{job}")
+
+
+def _run_stages(spark: SparkSession, run_folder: str, stages: Mapping[str, Callable[[], object]]) -> None:
+    """Run, in order, the stages that have left no marker in the run's folder."""
+    for name, run_stage in stages.items():
+        marker = storage.join_path(run_folder, name)
+        if storage.exists(spark, marker):
+            logger.info("Stage %s of this run is already done", name)
+            continue
+        run_stage()
+        storage.write_marker(spark, marker)
 
 
 def run_end_to_end(
@@ -30,7 +61,7 @@ def run_end_to_end(
     gold_folder: str,
     run_time: datetime,
 ) -> DataFrame:
-    """Run the stages and return the stored figures.
+    """Take the reading agent's replies to the dashboard, and return the stored figures.
 
     A run is identified by its `run_time`. Started again with the same one, it resumes at its first unfinished
     stage.
@@ -41,11 +72,46 @@ def run_end_to_end(
         "gold": lambda: build_gold(spark, bronze_location, silver_folder, gold_folder, run_time),
         "dashboard": lambda: gold.replace(FIGURES, dashboard_figures(GoldTables(spark, gold_folder).read(FACT))),
     }
-    for name, run_stage in stages.items():
-        marker = storage.join_path(gold_folder, "_runs", f"{run_time.astimezone(UTC):%Y%m%dT%H%M%S%f}", name)
-        if storage.exists(spark, marker):
-            logger.info("Stage %s of this run is already done", name)
-            continue
-        run_stage()
-        storage.write_marker(spark, marker)
+    _run_stages(spark, _run_folder(gold_folder, run_time, "replies"), stages)
     return gold.read(FIGURES, FIGURES_SCHEMA)
+
+
+def run_documents_to_dashboard(
+    spark: SparkSession,
+    inbox_location: str,
+    bronze_location: str,
+    output_folder: str,
+    silver_folder: str,
+    gold_folder: str,
+    sender: str,
+    run_time: datetime,
+) -> DataFrame:
+    """Take unread documents and letters through intake, notices, Silver and Gold, and return the stored figures.
+
+    Prose is read with the slang learned from Silver's other orders. `sender` is that of `dispatch_notices`. A run is
+    identified by its `run_time`. Started again with the same one, it resumes at its first unfinished stage.
+    """
+    gold, silver = FolderTables(spark, gold_folder), SilverTables(spark, silver_folder)
+    run = FolderTables(spark, _run_folder(gold_folder, run_time, "documents"))
+
+    def take_in() -> None:
+        documents, masters = load_inbox(spark, inbox_location), load_masters(spark, bronze_location).checkpointed()
+        # Leaving out the documents at hand makes a second run read them just as the first did.
+        others = final_orders(*silver.recovered()).join(documents, "document_id", "left_anti")
+        lexicon, outputs = learned_lexicon(others, masters.products), IntakeOutputs(spark, output_folder)
+        outcomes = take_in_texts(read_texts_and_prose(documents), masters, outputs, run_time, lexicon)
+        run.replace(_LANDED, outcomes.select(document_order_key(), "is_prose"))
+        silver.land(outcomes, run_time)
+
+    def report() -> None:
+        fact = GoldTables(spark, gold_folder).read(FACT)
+        gold.replace(INTAKE_FIGURES, intake_figures(fact, run.read(_LANDED, _LANDED_SCHEMA)))
+
+    stages = {
+        "intake": take_in,
+        "notices": lambda: dispatch_notices(spark, output_folder, sender),
+        "gold": lambda: build_gold(spark, bronze_location, silver_folder, gold_folder, run_time),
+        "dashboard": report,
+    }
+    _run_stages(spark, run.folder, stages)
+    return gold.read(INTAKE_FIGURES, INTAKE_FIGURES_SCHEMA)

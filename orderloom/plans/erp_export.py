@@ -1,64 +1,89 @@
-"""Hands valid orders to the ERP, each exactly once."""
-
-from dataclasses import dataclass
+"""Hands valid orders to the ERP, each exactly once, and records when one is amended or withdrawn afterwards."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderloom.concurrency import run_together
 from orderloom.operators import erp
 from orderloom.sources import semicolon_files, storage
+from orderloom.sources.keyed_table import KeyedTable
 from orderloom.sources.named_files import write_named_files
 from orderloom.sources.storage import join_path
 
 _COMPLETE = "_COMPLETE"
 
 
-@dataclass(frozen=True)
 class ErpExport:
-    """Numbered deliveries in a folder: `ledger/<n>` says what was exported and `files/<n>` is for the ERP.
+    """Numbered deliveries in a folder.
+
+    `ledger/<n>` says which orders a delivery changed. `files/<n>` holds its new orders for the ERP to import, and
+    `amendments/<n>` the new versions of orders that it already has, which are for an operator to enter. The table
+    `current` has every order as it now stands.
 
-    The ledger is written first and the files are made from it, so a stopped export neither loses nor repeats
-    an order. A folder counts once it has its `_COMPLETE` marker.
+    The ledger is written first and all else is made from it, so a stopped export neither loses nor repeats an order.
     """
 
-    spark: SparkSession
-    folder: str
-    file_per_order: bool = False
+    def __init__(self, spark: SparkSession, folder: str, file_per_order: bool = False) -> None:
+        self.spark = spark
+        self.folder = folder
+        self.file_per_order = file_per_order
+        self._current = KeyedTable(spark, join_path(folder, "current"), erp.ERP_SCHEMA, ["document_id"])
 
     def exported_lines(self) -> DataFrame:
-        """The lines of all deliveries so far."""
-        return self._read_ledger(*self._complete("ledger"))
+        """The lines of the current version of every exported order."""
+        return self._current.read()
+
+    def changes(self) -> DataFrame:
+        """The `erp.export_changes` of all deliveries, without their lines."""
+        return self._read_ledger(*self._deliveries()).drop("lines")
 
     def files_folder(self) -> str:
         """Where the ERP finds its files, in one subfolder per delivery."""
         return join_path(self.folder, "files")
 
-    def deliver(self, lines: DataFrame) -> None:
-        """Export the orders among `erp_lines` that no earlier delivery holds."""
-        deliveries = self._complete("ledger")
+    def deliver(self, lines: DataFrame, documents: DataFrame | None = None) -> None:
+        """Make `erp_lines` the export of their orders, and withdraw that of the `documents` which have no lines."""
+        deliveries, exported = self._deliveries(), storage.no_rows(self.spark, erp.ERP_SCHEMA)
         if deliveries:
-            lines = storage.checkpointed(lines.join(self._read_ledger(*deliveries), "document_id", "left_anti"))
-        if not (deliveries and lines.isEmpty()):
-            deliveries.append(f"{len(deliveries) + 1:06d}")
-            ledger = join_path(self.folder, "ledger", deliveries[-1])
-            lines.write.mode("overwrite").parquet(ledger)
-            storage.write_marker(self.spark, join_path(ledger, _COMPLETE))
-        for delivery in sorted(set(deliveries) - set(self._complete("files"))):
-            self._write_files(delivery)
-
-    def _write_files(self, delivery: str) -> None:
-        lines, target = self._read_ledger(delivery), join_path(self.files_folder(), delivery)
+            self._finish(deliveries[-1])
+            lines = storage.checkpointed(lines)
+            exported = self._current.rows_of(lines if documents is None else documents)
+        changes = erp.export_changes(exported, lines, documents)
+        if deliveries and (changes := storage.checkpointed(changes)).isEmpty():
+            return
+        delivery = f"{len(deliveries) + 1:06d}"
+        changes.write.mode("overwrite").parquet(join_path(self.folder, "ledger", delivery))
+        storage.write_marker(self.spark, self._marker("ledger", delivery))
+        self._finish(delivery)
+
+    def _deliveries(self) -> list[str]:
+        """The deliveries whose ledger is whole. Only the last can have been interrupted."""
+        names = storage.list_names(self.spark, join_path(self.folder, "ledger"))
+        return names if names and storage.exists(self.spark, self._marker("ledger", names[-1])) else names[:-1]
+
+    def _finish(self, delivery: str) -> None:
+        if storage.exists(self.spark, self._marker("files", delivery)):
+            return
+        changes = self._read_ledger(delivery)
+        new, amended = (changes.where(changes["change"] == change) for change in (erp.EXPORTED, erp.AMENDED))
+        run_together(
+            self.spark,
+            lambda: self._current.upsert(erp.changed_lines(changes), keys=changes),
+            lambda: self._write_files(new, join_path(self.files_folder(), delivery)),
+            lambda: amended.isEmpty() or self._write_files(amended, join_path(self.folder, "amendments", delivery)),
+        )
+        storage.write_marker(self.spark, self._marker("files", delivery))
+
+    def _write_files(self, changes: DataFrame, target: str) -> None:
         if self.file_per_order:
-            write_named_files(erp.order_files(lines), target)
+            write_named_files(erp.order_files(erp.changed_lines(changes)), target)
         else:
-            semicolon_files.write_files(erp.import_records(lines), target, records_per_file=0)
-        storage.write_marker(self.spark, join_path(target, _COMPLETE))
+            semicolon_files.write_files(erp.import_records(changes), target, records_per_file=0)
 
-    def _complete(self, part: str) -> list[str]:
-        names = storage.list_names(self.spark, join_path(self.folder, part))
-        return [name for name in names if storage.exists(self.spark, join_path(self.folder, part, name, _COMPLETE))]
+    def _marker(self, part: str, delivery: str) -> str:
+        return join_path(self.folder, part, delivery, _COMPLETE)
 
     def _read_ledger(self, *deliveries: str) -> DataFrame:
         if not deliveries:
-            return storage.no_rows(self.spark, erp.ERP_SCHEMA)
+            return storage.no_rows(self.spark, erp.CHANGE_SCHEMA)
         paths = (join_path(self.folder, "ledger", delivery) for delivery in deliveries)
-        return self.spark.read.schema(erp.ERP_SCHEMA).parquet(*paths)
+        return self.spark.read.schema(erp.CHANGE_SCHEMA).parquet(*paths)

@@ -4,7 +4,8 @@ Every reply is stored before it is used. The job replays the loop on the stored
 order still waits for, makes those calls and replays again. A rerun therefore pays for no answered call twice
 and retries the failed ones.
 
-Small masters go out whole with every call. Of larger ones a call gets the records that its document points to.
+A call gets the master records that its own document points to, however large or small the masters are. What the
+reader cannot map, as in a scan whose text is not known beforehand, is matched against the whole catalog afterwards.
 """
 
 from datetime import datetime
@@ -16,16 +17,15 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.json_text import json_text
 from orderloom.functions.messages import sourced_json_struct
-from orderloom.operators import document_requests, document_text, master_data, recorded_agents, replies, routing
-from orderloom.operators.customer_matching import with_customer
+from orderloom.operators import document_requests, master_data, recorded_agents, replies, routing
+from orderloom.operators.customer_matching import CustomerIndex
 from orderloom.operators.loop import MAX_ATTEMPTS
-from orderloom.plans.inference import ANSWERED, Agent, ReplyLog, pdf_payload
+from orderloom.plans.inference import ANSWERED, Agent, ReplyLog
 from orderloom.plans.inputs import Masters
 from orderloom.plans.intake import IntakeOutputs
-from orderloom.sources.storage import checkpointed
-from orderloom.vocabulary import CORRECTION_STAGE, EXTRACTION_STAGE, ORDER, VALIDATION_STAGE
+from orderloom.sources.storage import checkpointed, staged
+from orderloom.vocabulary import CORRECTION_STAGE, EXTRACTION_STAGE, KINDS, ORDER, VALIDATION_STAGE
 
-MAX_RECORDS_PER_CALL = 200
 CONTEXT = "Catalog:\n%s\n\nCustomers:\n%s"
 
 
@@ -47,19 +47,12 @@ def _payload(stage: str) -> Column:
 
 
 class HostedIntake:
-    def __init__(
-        self,
-        masters: Masters,
-        agents: Agents,
-        log: ReplyLog,
-        max_attempts: int = MAX_ATTEMPTS,
-        max_records_per_call: int = MAX_RECORDS_PER_CALL,
-    ) -> None:
+    def __init__(self, masters: Masters, agents: Agents, log: ReplyLog, max_attempts: int = MAX_ATTEMPTS) -> None:
         self.masters = masters.checkpointed()
         self.agents = agents
         self.log = log
         self.max_attempts = max_attempts
-        self._whole_masters = master_data.whole_context(*self.masters, max_records_per_call)
+        self._customers = CustomerIndex(self.masters.customers)
 
     def run(self, documents: DataFrame, outputs: IntakeOutputs, run_time: datetime) -> None:
         """Take documents through the agents to the outputs.
@@ -68,40 +61,32 @@ class HostedIntake:
         """
         if "body_text" not in documents.columns:
             documents = documents.withColumn("body_text", F.lit(None).cast("string"))
-        requests = checkpointed(routing.route_requests(self._read(documents)))
+        answers = outputs.not_superseded(self._read(documents))
+        parsed = staged(replies.parse_requests(answers), "parsed-replies")
+        resolved = document_requests.resolve_lines(parsed, self.masters.products)
+        requests = staged(routing.route_requests(resolved), "requests")
         outcomes = master_data.with_reported_customer(self._review(requests), self.masters.customers)
         outputs.publish(requests, master_data.with_catalog(outcomes, self.masters.products), run_time)
 
-    def _reading_contexts(self, documents: DataFrame) -> DataFrame:
-        if self._whole_masters:
-            return document_text.once_each(documents).withColumns(self._whole_masters)
-        texts = checkpointed(document_requests.read_texts(documents).withColumn("kind", F.lit(ORDER)))
-        drafts = checkpointed(document_requests.to_requests(texts, self.masters.products))
-        return master_data.with_context(with_customer(drafts, self.masters.customers))
-
     def _read(self, documents: DataFrame) -> DataFrame:
-        """The documents as requests. A failed call has no reply, which sends its document to a person.
+        """The reader's reply to each document, or the `call_error` that stands for it.
 
-        Where the reader could be shown no products, as for a scan or a letter, its lines are matched afterwards.
+        The reader is shown the customer and the products that the text layer names, in items or in prose.
         """
-        described = ("document_id", "file_name", "received_at", "product_count")
-        contexts = checkpointed(self._reading_contexts(documents).select(*described, _context()))
-        files = document_text.once_each(documents.select("document_id", "content")).join(contexts, "document_id")
-        self.log.ask(self.agents.reader, EXTRACTION_STAGE, files.withColumn("payload", pdf_payload("content")))
+        texts = document_requests.read_texts_and_prose(documents, KINDS).withColumn("kind", F.lit(ORDER))
+        drafts = staged(document_requests.to_requests(staged(texts, "texts"), self.masters.products), "drafts")
+        contexts = master_data.with_context(self._customers.match(drafts)).select("document_id", _context())
+        self.log.read_files(self.agents.reader, documents, staged(contexts, "contexts"))
 
-        reply_id = F.unix_micros("called_at").alias("reply_id")
-        answers = self.log.results(self.agents.reader, EXTRACTION_STAGE).select("document_id", reply_id, "reply")
-        requests = checkpointed(replies.parse_requests(contexts.drop("context").join(answers, "document_id")))
-        resolved = document_requests.resolve_lines(requests, self.masters.products, F.col("product_count") == 0)
-        return resolved.drop("product_count")
+        answers = self.log.results(self.agents.reader, EXTRACTION_STAGE).selectExpr(
+            "document_id", "unix_micros(called_at) AS reply_id", "reply", "error AS call_error"
+        )
+        return drafts.select("document_id", "file_name", "received_at").join(answers, "document_id")
 
     def _review(self, requests: DataFrame) -> DataFrame:
         """Take the orders through the loop, one call at a time. Each pass looks only at the orders still waiting."""
-        orders = routing.routed_to(requests, ORDER)
-        if self._whole_masters:
-            described = orders.withColumns(self._whole_masters)
-        else:
-            described = master_data.with_context(master_data.with_masters(orders, *self.masters))
+        orders = routing.routed_to(requests, ORDER).drop("call_error")
+        described = master_data.with_context(master_data.with_masters(orders, self._customers, self.masters.products))
         unsettled = orders = checkpointed(described.select(*orders.columns, _context()))
 
         self._ask(VALIDATION_STAGE, 0, orders)
@@ -112,16 +97,23 @@ class HostedIntake:
             is_due = (F.col("next_stage") == stage) & (F.col("next_attempt") == attempt)
             self._ask(stage, attempt, waiting.where(is_due))
             unsettled = waiting.withColumn("request", F.col("received")).select(*orders.columns)
-        return self._replay(orders.drop("context"))
+
+        call = {"document_id": "document_id", "stage": "next_stage", "attempt": "next_attempt"}
+        failures = self._results().where(F.col("status") != ANSWERED).select(*call, "error")
+        errors = failures.toDF(*call.values(), "call_error")
+        return self._replay(orders.drop("context")).join(errors, list(call.values()), "left")
 
     def _ask(self, stage: str, attempt: int, orders: DataFrame) -> None:
         agent = self.agents.validator if stage == VALIDATION_STAGE else self.agents.corrector
         self.log.ask(agent, stage, orders.withColumns({"attempt": F.lit(attempt), "payload": _payload(stage)}))
 
+    def _results(self) -> DataFrame:
+        validations = self.log.results(self.agents.validator, VALIDATION_STAGE)
+        return validations.unionByName(self.log.results(self.agents.corrector, CORRECTION_STAGE))
+
     def _replay(self, orders: DataFrame) -> DataFrame:
         recorded = (
-            self.log.results(self.agents.validator, VALIDATION_STAGE)
-            .unionByName(self.log.results(self.agents.corrector, CORRECTION_STAGE))
+            self._results()
             .where(F.col("status") == ANSWERED)
             .withColumnsRenamed({"called_at": "received_at", "call_id": "reply_id"})
             .groupBy("document_id")

@@ -10,9 +10,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.operators.document_text import once_each
+from orderloom.operators.key_filter import with_possible_key
 from orderloom.operators.outside_calls import Handler, Record, call_per_row
 from orderloom.operators.relational import keep_greatest
 from orderloom.sources.logs import AppendLog
+from orderloom.sources.storage import staged
+from orderloom.vocabulary import EXTRACTION_STAGE
 
 ANSWERED = "ok"
 FAILED = "failed"
@@ -74,6 +78,11 @@ def pdf_payload(content: Column | str) -> Column:
     return F.concat(F.lit(PDF_PREFIX), F.replace(F.base64(content), F.lit("\r\n")))
 
 
+def _with_defaults(questions: DataFrame) -> DataFrame:
+    defaults = {"attempt": F.lit(0), "context": F.lit(None).cast("string")}
+    return questions.withColumns({name: defaults[name] for name in defaults.keys() - questions.columns})
+
+
 def _connect(agent: Agent) -> Handler:
     client = agent.make_client()
 
@@ -96,10 +105,31 @@ class ReplyLog:
         Questions have `document_id`, `file_name` and `payload`, and may have `attempt` and `context`. A failed
         call is recorded, affects no other, and is tried again by the next run.
         """
-        defaults = {"attempt": F.lit(0), "context": F.lit(None).cast("string")}
-        questions = questions.withColumns({name: defaults[name] for name in defaults.keys() - questions.columns})
-        answered = self._calls(agent, stage).where(F.col("status") == ANSWERED)
-        due = questions.join(answered, _CALL_KEY, "left_anti").select(*_CALL_KEY, "file_name", "payload", "context")
+        self._call(agent, stage, _with_defaults(questions).join(self._answered(agent, stage), _CALL_KEY, "left_anti"))
+
+    def read_files(self, agent: Agent, documents: DataFrame, contexts: DataFrame | None = None) -> None:
+        """Have the agent read each document's `content` once, with its `context` if any, unless it already has.
+
+        Copies and answered calls are settled on ids. The bytes of answered documents are dropped where they are
+        scanned, and those of the others are shuffled only if they may have a copy, or to meet their context.
+        """
+        answered = self._answered(agent, EXTRACTION_STAGE).select("document_id", F.lit(False).alias("due"))
+        sightings = documents.select("document_id", F.lit(True).alias("due")).union(answered).groupBy("document_id")
+        ids = staged(sightings.agg(F.bool_and("due").alias("due"), F.count("*").alias("count")), "document-ids")
+
+        files = documents.select("document_id", "file_name", "content")
+        files = with_possible_key(files, ids.where("count > 1"), "document_id", "in_doubt")
+        doubtful = with_possible_key(files.where("in_doubt"), ids.where("due"), "document_id", "may_be_due")
+        settled = once_each(doubtful.where("may_be_due")).join(ids.where("due"), "document_id", "left_semi")
+        due = files.where("NOT in_doubt").unionByName(settled.drop("may_be_due"))
+        due = due if contexts is None else due.join(contexts.select("document_id", "context"), "document_id")
+        self._call(agent, EXTRACTION_STAGE, _with_defaults(due.withColumn("payload", pdf_payload("content"))))
+
+    def _answered(self, agent: Agent, stage: str) -> DataFrame:
+        return self._calls(agent, stage).where(F.col("status") == ANSWERED)
+
+    def _call(self, agent: Agent, stage: str, questions: DataFrame) -> None:
+        due = questions.select(*_CALL_KEY, "file_name", "payload", "context")
         record = {
             "stage": F.lit(stage),
             "agent": F.lit(agent.name),

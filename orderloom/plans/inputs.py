@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.operators import bronze
 from orderloom.operators.customer_matching import CustomerIndex
+from orderloom.operators.document_text import with_letters
 from orderloom.sources.bronze import BronzeFolder
-from orderloom.sources.schemas import CUSTOMERS, HISTORY_TABLES, PRODUCTS, SCHEMAS, SILVER_TABLES
+from orderloom.sources.schemas import CUSTOMERS, HISTORY_TABLES, INBOX, LETTERS, PRODUCTS, SCHEMAS, SILVER_TABLES
 from orderloom.sources.storage import checkpointed, no_rows
 from orderloom.sources.tables import CATALOG_PREFIX, open_tables
 
@@ -76,6 +77,15 @@ def load_masters(spark: SparkSession, location: str) -> Masters:
     )
 
 
+def load_inbox(spark: SparkSession, location: str) -> DataFrame:
+    """The texts of the unread documents, and of the letters if the location has any."""
+    try:
+        letters = read_input(spark, location, LETTERS)
+    except MissingInput:
+        letters = no_rows(spark, SCHEMAS[LETTERS])
+    return with_letters(read_input(spark, location, INBOX), letters)
+
+
 def load_silver(spark: SparkSession, location: str) -> Silver:
     return Silver(*(read_input(spark, location, name) for name in SILVER_TABLES))
 

@@ -4,20 +4,20 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderloom.concurrency import run_together
 from orderloom.functions.messages import LINE_COLUMNS
 from orderloom.operators import document_requests, erp, notices, replies, routing
-from orderloom.operators.customer_matching import with_customer
 from orderloom.operators.loop import MAX_ATTEMPTS, Validator, run_loop
 from orderloom.operators.master_data import with_masters
 from orderloom.operators.validation import STANDARD_RULES
 from orderloom.plans.audit import AuditArchive
 from orderloom.plans.erp_export import ErpExport
-from orderloom.plans.inputs import Masters, load_masters, read_input
+from orderloom.plans.inputs import IndexedMasters, Masters, load_masters, read_input
 from orderloom.sources.keyed_table import KeyedTable
 from orderloom.sources.schemas import EXTRACTION_REPLIES, INBOX
-from orderloom.sources.storage import checkpointed, join_path
+from orderloom.sources.storage import checkpointed, join_path, list_names, staged, write_marker
 from orderloom.vocabulary import ORDER
 
 _BY_DOCUMENT = ["document_id"]
@@ -33,24 +33,47 @@ class IntakeOutputs:
         self.outbox = KeyedTable(spark, join_path(folder, "outbox"), notices.OUTBOX_SCHEMA, _BY_DOCUMENT)
         self.review_queue = KeyedTable(spark, join_path(folder, "review_queue"), routing.REVIEW_SCHEMA, _BY_DOCUMENT)
         self.documents = KeyedTable(spark, join_path(folder, "documents"), routing.DISPOSITION_SCHEMA, _BY_DOCUMENT)
+        self._finished_runs = join_path(folder, "runs")
 
-    def publish(self, requests: DataFrame, outcomes: DataFrame, run_time: datetime) -> None:
-        """Write all outputs for checkpointed requests and the outcomes of their orders.
+    def not_superseded(self, arrivals: DataFrame) -> DataFrame:
+        """Drop the replies or documents that are older than what an earlier run has published.
 
-        Each output either replaces a document's rows or skips a document that it has, so after a stop at any
-        point the same call leaves every document in its place exactly once.
+        An equal one is let through, so that running a stopped delivery again finishes it.
         """
-        outcomes = checkpointed(outcomes)
-        dispositions = routing.dispositions(requests, outcomes)
-        run_together(
+        self.documents.recover()
+        return routing.not_superseded(arrivals, self.documents.rows_of(arrivals)).drop("seen")
+
+    def publish(self, requests: DataFrame, outcomes: DataFrame, run_time: datetime) -> DataFrame:
+        """Write all outputs for stored requests that are `not_superseded`, and return their outcomes as stored.
+
+        The documents' new versions are recorded before anything acts on them, so an older reply cannot slip in after
+        a stop. Each output either replaces a document's rows or skips a document that it has, so the same call then
+        leaves every document in its place exactly once.
+        """
+
+        def record() -> tuple[DataFrame, DataFrame]:
+            stored = staged(outcomes, "outcomes")
+            decided = checkpointed(routing.dispositions(requests, stored))
+            self.documents.upsert(decided)
+            return stored, decided
+
+        (stored_outcomes, dispositions), drafts, _ = run_together(
             self.spark,
-            lambda: self.erp.deliver(erp.erp_lines(outcomes, run_time)),
-            lambda: self.outbox.upsert(notices.notices(requests), keys=requests),
-            lambda: self.review_queue.upsert(routing.review_queue(dispositions), keys=requests),
+            record,
+            lambda: checkpointed(notices.notices(requests)),
             lambda: self.audit.add_requests(requests),
-            lambda: self.audit.add_outcomes(outcomes),
-            lambda: self.documents.upsert(dispositions, keys=requests),
         )
+        run_number = len(list_names(self.spark, self._finished_runs)) + 1
+        causes = dispositions.withColumn("run_number", F.lit(run_number))
+        run_together(
+            self.spark,
+            lambda: self.erp.deliver(erp.erp_lines(stored_outcomes, run_time), causes),
+            lambda: self.outbox.upsert(drafts, keys=dispositions),
+            lambda: self.review_queue.upsert(routing.review_queue(dispositions), keys=dispositions),
+            lambda: self.audit.add_outcomes(stored_outcomes),
+        )
+        write_marker(self.spark, join_path(self._finished_runs, f"{run_number:06d}"))
+        return stored_outcomes
 
 
 def read_requests(extraction_replies: DataFrame, line_columns: Sequence[str] = LINE_COLUMNS) -> DataFrame:
@@ -59,13 +82,37 @@ def read_requests(extraction_replies: DataFrame, line_columns: Sequence[str] = L
 
 
 def process_orders(
-    requests: DataFrame, masters: Masters, validator: Validator = STANDARD_RULES, max_attempts: int = MAX_ATTEMPTS
+    requests: DataFrame,
+    masters: Masters | IndexedMasters,
+    validator: Validator = STANDARD_RULES,
+    max_attempts: int = MAX_ATTEMPTS,
 ) -> DataFrame:
-    """Match, validate and correct the orders among checkpointed requests."""
+    """Match, validate and correct the orders among stored requests."""
     orders = with_masters(routing.routed_to(requests, ORDER), masters.customers, masters.products)
     return run_loop(orders, validator, max_attempts=max_attempts)
 
 
+def take_in_replies(delivery: DataFrame, masters: Masters, outputs: IntakeOutputs, run_time: datetime) -> None:
+    """Publish one delivery of the reading agent's raw replies. Those that are out of date are not even parsed."""
+    current = outputs.not_superseded(replies.latest_per_document(delivery))
+    parsed = routing.route_requests(replies.parse_requests(current))
+    requests, indexed = run_together(outputs.spark, lambda: staged(parsed, "requests"), masters.indexed)
+    outputs.publish(requests, process_orders(requests, indexed), run_time)
+
+
+def take_in_texts(
+    texts: DataFrame, masters: Masters, outputs: IntakeOutputs, run_time: datetime, lexicon: DataFrame | None = None
+) -> DataFrame:
+    """Publish documents as `document_requests` has read them, and return the stored outcomes of their orders."""
+
+    def priced() -> DataFrame:
+        current = outputs.not_superseded(staged(texts, "texts").withColumn("reply_id", F.lit(None).cast("bigint")))
+        return staged(document_requests.to_requests(current, masters.products, lexicon), "requests")
+
+    requests, indexed = run_together(outputs.spark, priced, masters.indexed)
+    return outputs.publish(requests, run_loop(indexed.customers.match(routing.routed_to(requests, ORDER))), run_time)
+
+
 def run_reply_intake(
     spark: SparkSession,
     replies_location: str,
@@ -75,9 +122,9 @@ def run_reply_intake(
     erp_file_per_order: bool = False,
 ) -> IntakeOutputs:
     """Take the reading agent's raw replies to their destinations. A bad reply never stops the run."""
-    requests = checkpointed(read_requests(read_input(spark, replies_location, EXTRACTION_REPLIES)))
     outputs = IntakeOutputs(spark, output_folder, erp_file_per_order)
-    outputs.publish(requests, process_orders(requests, load_masters(spark, masters_location)), run_time)
+    delivery = read_input(spark, replies_location, EXTRACTION_REPLIES)
+    take_in_replies(delivery, load_masters(spark, masters_location), outputs, run_time)
     return outputs
 
 
@@ -90,10 +137,7 @@ def run_document_intake(
     erp_file_per_order: bool = False,
 ) -> IntakeOutputs:
     """Take inbox documents to their destinations by their text layer alone, without a hosted model."""
-    masters = load_masters(spark, masters_location)
-    texts = checkpointed(document_requests.read_texts(read_input(spark, inbox_location, INBOX)))
-    requests = checkpointed(document_requests.to_requests(texts, masters.products))
-    outcomes = run_loop(with_customer(routing.routed_to(requests, ORDER), masters.customers))
     outputs = IntakeOutputs(spark, output_folder, erp_file_per_order)
-    outputs.publish(requests, outcomes, run_time)
+    texts = document_requests.read_texts(read_input(spark, inbox_location, INBOX))
+    take_in_texts(texts, load_masters(spark, masters_location), outputs, run_time)
     return outputs

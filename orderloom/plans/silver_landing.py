@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from orderloom.concurrency import run_together
 from orderloom.operators import silver
-from orderloom.plans.inputs import load_masters, read_input
+from orderloom.plans.inputs import Silver, load_masters, read_input
 from orderloom.plans.intake import process_orders, read_requests
 from orderloom.sources.keyed_table import KeyedTable
 from orderloom.sources.schemas import EXTRACTION_REPLIES, SCHEMAS, SILVER_CORRECTION, SILVER_VALIDATION
-from orderloom.sources.storage import checkpointed
+from orderloom.sources.storage import staged
 from orderloom.sources.tables import FolderTables
 
 
@@ -33,8 +33,14 @@ class SilverTables:
             lambda: self.corrections.upsert(read_input(self.spark, location, SILVER_CORRECTION)),
         )
 
+    def recovered(self) -> Silver:
+        """Both tables, after completing any landing that was stopped halfway through one of them."""
+        self.validations.recover()
+        self.corrections.recover()
+        return Silver(self.validations.read(), self.corrections.read())
+
     def land(self, outcomes: DataFrame, run_time: datetime) -> None:
-        """Replace all rows of the orders in checkpointed `outcomes`, in both tables.
+        """Replace all rows of the orders in stored `outcomes`, in both tables.
 
         An order that needed no correction this time loses its earlier one. After a stop between the two
         writes, landing again finishes the job.
@@ -65,8 +71,8 @@ def run_silver_landing(
     spark: SparkSession, replies_location: str, masters_location: str, silver_folder: str, run_time: datetime
 ) -> DataFrame:
     """Validate and correct the orders among the replies and land them. Returns their outcomes."""
-    requests = checkpointed(read_requests(read_input(spark, replies_location, EXTRACTION_REPLIES)))
+    requests = staged(read_requests(read_input(spark, replies_location, EXTRACTION_REPLIES)), "requests")
     outcomes = process_orders(requests, load_masters(spark, masters_location))
-    outcomes = checkpointed(outcomes.drop("customer", "catalog"))
+    outcomes = staged(outcomes.drop("customer", "catalog"), "outcomes")
     SilverTables(spark, silver_folder).land(outcomes, run_time)
     return outcomes

@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 
 from orderloom.learning import document_classifier
 from orderloom.learning.evaluation import report_accuracy
-from orderloom.learning.product_matcher import ProductMatcher
-from orderloom.operators import bronze, facts, silver
+from orderloom.learning.product_matcher import ProductMatcher, accepted_wordings
+from orderloom.operators import bronze, silver
 from orderloom.operators.document_text import once_each
-from orderloom.operators.relational import lookup
 from orderloom.plans.inputs import load_silver, read_input
 from orderloom.sources.schemas import INBOX, PRODUCTS
 from orderloom.sources.storage import checkpointed, join_path
@@ -47,10 +46,7 @@ def train_product_matcher(
     Returns those lines with their predictions.
     """
     products = bronze.dim_products(read_input(spark, masters_location, PRODUCTS))
-    orders = silver.final_orders(*load_silver(spark, silver_location))
-    lines = facts.document_lines(orders, carried=["landed_at"]).where("line_description != ''")
-    known = lookup(lines, products.select("product_code"), "product_code", "left_semi")
-    examples = checkpointed(known.select("line_id", "line_description", "product_code", "landed_at"))
+    examples = checkpointed(accepted_wordings(silver.final_orders(*load_silver(spark, silver_location)), products))
     is_later = F.col("landed_at") >= held_out_from
 
     path = join_path(model_folder, "product_matcher")

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.learning.product_matcher import learned_lexicon
 from orderloom.operators import contents, document_requests, document_text, prose
 from orderloom.operators.costs import STANDARD_RATES
 from orderloom.operators.product_matching import with_product_match
-from orderloom.plans.inference import Agent, ReplyLog, dry_run_client, pdf_payload
+from orderloom.plans.inference import Agent, ReplyLog, dry_run_client
+from orderloom.plans.inputs import load_inbox
 from orderloom.queries.inputs import Inputs
 from orderloom.sources.documents import read_stored_documents, store_documents
 from orderloom.sources.schemas import INBOX
@@ -45,9 +47,13 @@ def extract_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_prose_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customers, products and quantities that letters and faxes name in running text."""
+    """The customers, products and quantities that letters and faxes name in running text.
+
+    Slang is read as Silver's accepted orders have used it.
+    """
     inputs = Inputs(spark, data_dir)
-    return prose.prose_requests(inputs.table(INBOX), *inputs.masters)
+    lexicon = learned_lexicon(inputs.final_orders, inputs.products)
+    return prose.prose_requests(load_inbox(spark, data_dir), *inputs.masters, lexicon)
 
 
 def match_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,9 +93,8 @@ def answer_info_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_batch_inference(spark: SparkSession, data_dir: str, agent: Agent = DRY_RUN_READER) -> DataFrame:
     """Every document sent to an agent, with the stored reply, its tokens and its cost."""
-    documents = document_text.once_each(Inputs(spark, data_dir).table(INBOX))
     log = ReplyLog(spark, scratch_folder(spark, "bronze-replies"))
-    log.ask(agent, EXTRACTION_STAGE, documents.withColumn("payload", pdf_payload("content")))
+    log.read_files(agent, Inputs(spark, data_dir).table(INBOX))
     return log.results(agent, EXTRACTION_STAGE).select(
         "document_id",
         "status",

@@ -6,13 +6,14 @@ from orderloom.concurrency import run_together
 from orderloom.operators import erp, loop, notices, routing
 from orderloom.plans import intake
 from orderloom.plans.audit import AuditArchive
-from orderloom.plans.dispatch import DeliveryLog, dry_run_sender
-from orderloom.plans.end_to_end import run_end_to_end
+from orderloom.plans.dispatch import DRY_RUN, dispatch_notices
+from orderloom.plans.end_to_end import run_documents_to_dashboard, run_end_to_end
 from orderloom.plans.erp_export import ErpExport
 from orderloom.plans.silver_landing import SilverTables, run_silver_landing
 from orderloom.queries.inputs import RUN_TIME, Inputs
 from orderloom.sources.documents import read_documents
-from orderloom.sources.storage import checkpointed, join_path, scratch_folder
+from orderloom.sources.schemas import EXTRACTION_REPLIES
+from orderloom.sources.storage import checkpointed, scratch_folder
 
 
 def _copy_of_silver(spark: SparkSession, data_dir: str) -> str:
@@ -56,7 +57,7 @@ def review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = checkpointed(inputs.requests)
     dispositions = routing.dispositions(requests, intake.process_orders(requests, inputs.masters))
     queue = intake.IntakeOutputs(spark, scratch_folder(spark, "intake")).review_queue
-    queue.upsert(routing.review_queue(dispositions), keys=requests)
+    queue.upsert(checkpointed(routing.review_queue(dispositions)), keys=requests)
     return queue.read()
 
 
@@ -64,9 +65,8 @@ def operator_notice_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outbox stored and handed to a sender that sends nothing; returns each message's outcome."""
     folder = scratch_folder(spark, "intake")
     outbox = intake.IntakeOutputs(spark, folder).outbox
-    outbox.upsert(notices.notices(Inputs(spark, data_dir).requests))
-    log = DeliveryLog(spark, join_path(folder, "deliveries"))
-    log.dispatch(outbox.read(), lambda: dry_run_sender)
+    outbox.upsert(checkpointed(notices.notices(Inputs(spark, data_dir).requests)))
+    log = dispatch_notices(spark, folder, DRY_RUN)
     return log.results().select("document_id", "kind", "recipient", "subject", "customer", "source", "total", "outcome")
 
 
@@ -93,3 +93,18 @@ def replies_to_dashboard_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """All three stages on a copy of Silver; returns the dashboard's figures per month, origin and status."""
     silver_folder, gold_folder = _copy_of_silver(spark, data_dir), scratch_folder(spark, "gold")
     return run_end_to_end(spark, data_dir, data_dir, silver_folder, gold_folder, RUN_TIME)
+
+
+def documents_to_dashboard_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents and letters taken through every stage on a copy of Silver; returns the figures per month and origin."""
+    folders = scratch_folder(spark, "intake"), _copy_of_silver(spark, data_dir), scratch_folder(spark, "gold")
+    return run_documents_to_dashboard(spark, data_dir, data_dir, *folders, DRY_RUN, RUN_TIME)
+
+
+def intake_change_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders exported, amended or withdrawn when replies come out of order: odd ids, even ids, then all again."""
+    inputs, outputs = Inputs(spark, data_dir), intake.IntakeOutputs(spark, scratch_folder(spark, "intake"))
+    replies, masters = inputs.table(EXTRACTION_REPLIES), inputs.masters.checkpointed()
+    for delivery in (replies.where("reply_id % 2 != 0"), replies.where("reply_id % 2 = 0"), replies):
+        intake.take_in_replies(delivery, masters, outputs, RUN_TIME)
+    return outputs.erp.changes()

@@ -81,6 +81,11 @@ def correction_loop(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def applied_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value that correction changed, old and new, for telling customers what was altered."""
+    return correction.applied_changes(loop.run_loop(Inputs(spark, data_dir).orders_with_masters))
+
+
 def attempt_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every validation and correction attempt of every order."""
     return loop.attempt_history(loop.run_loop(Inputs(spark, data_dir).orders_with_masters))

@@ -37,6 +37,11 @@ def correction_invariant_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return governance.correction_invariants(*Inputs(spark, data_dir).silver_tables)
 
 
+def silver_gold_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What becomes of each Silver order in Gold, and whether Silver has since rejected or replaced it."""
+    return governance.gold_reconciliation(*Inputs(spark, data_dir).silver_tables)
+
+
 def token_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model calls, tokens and cost per document and agent."""
     return costs.token_costs(Inputs(spark, data_dir).table(TOKEN_USAGE))

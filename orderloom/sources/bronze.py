@@ -26,7 +26,10 @@ _TASK_BYTES = 128 << 20
 
 @dataclass(frozen=True)
 class BronzeFolder:
-    """Holds `<table>.csv` and `<table>.json`, each a single file or a folder of files."""
+    """Holds `<table>.csv` and `<table>.json`, each a single file or a folder of files.
+
+    The reading agent's replies may instead lie in a folder `extraction_replies.files`, one raw file for each.
+    """
 
     spark: SparkSession
     folder: str
@@ -35,7 +38,7 @@ class BronzeFolder:
         return storage.exists(self.spark, self._path(name, "csv"))
 
     def has_replies(self, name: str = EXTRACTION_REPLIES) -> bool:
-        return storage.exists(self.spark, self._path(name, "json"))
+        return storage.exists(self.spark, self._path(name, "json")) or self._has_reply_files(name)
 
     def read_csv(self, name: str) -> DataFrame:
         """Scan a master or history table. Quoted fields may span lines and unquoted ones may hold a quote.
@@ -54,13 +57,18 @@ class BronzeFolder:
         writer.mode("overwrite").csv(self._path(name, "csv"))
 
     def read_replies(self, name: str = EXTRACTION_REPLIES) -> DataFrame:
-        """Scan raw replies. Each is one JSON record that holds the reply's text, line breaks included."""
+        """Scan raw replies: each a file of its own, or one JSON record that holds its text, line breaks included."""
+        if self._has_reply_files(name):
+            return read_reply_files(self.spark, self._path(name, "files"))
         return self.spark.read.schema(SCHEMAS[name]).options(**JSON_OPTIONS).json(self._path(name, "json"))
 
     def land_replies(self, rows: DataFrame, name: str = EXTRACTION_REPLIES) -> None:
         """Add raw replies to those that are there."""
         rows.write.options(**JSON_OPTIONS).mode("append").json(self._path(name, "json"))
 
+    def _has_reply_files(self, name: str) -> bool:
+        return name == EXTRACTION_REPLIES and storage.exists(self.spark, self._path(name, "files"))
+
     def _path(self, name: str, extension: str) -> str:
         return storage.join_path(self.folder, f"{name}.{extension}")
 

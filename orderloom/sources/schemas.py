@@ -5,6 +5,7 @@ PRODUCTS = "articoli"
 HISTORY_ORDERS = "ordini_storici"
 HISTORY_LINES = "righe_ordini_storici"
 INBOX = "inbox_documents"
+LETTERS = "inbox_letters"
 EXTRACTION_REPLIES = "extraction_replies"
 REVIEW_REPLIES = "review_replies"
 SILVER_VALIDATION = "silver_validation"
@@ -32,6 +33,7 @@ SCHEMAS = {
         "document_id string, file_name string, received_at timestamp, content binary, body_text string, "
         "operator_label string"
     ),
+    LETTERS: "letter_id bigint, file_name string, received_at timestamp, body_text string",
     EXTRACTION_REPLIES: (
         "reply_id bigint, document_id string, file_name string, received_at timestamp, reply string"
     ),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from orderloom.operators import document_requests, document_text, notices
 from orderloom.operators.prose import prose_requests
 from orderloom.queries import inbox
-from orderloom.sources.schemas import INBOX
+from orderloom.sources.schemas import INBOX, LETTERS
 from orderloom.sources.tables import FolderTables
 from tests import awkward
 from tests.samples import BELLANI, START, frame, keyed, line, order, requests, tuples
@@ -124,8 +124,11 @@ def test_prose_in_the_sample_inbox_is_split_and_resolved(spark, data_root):
         for name, row in keyed(letters).items()
         for number, item in enumerate(re.split(r", poi |, | e anche ", row.sentence), start=1)
     }
-    items = inbox.extract_prose_requests(spark, folder).collect()
+    found = inbox.extract_prose_requests(spark, folder).collect()
+    letter_ids = {str(row.letter_id) for row in FolderTables(spark, folder).read(LETTERS).collect()}
+    items = [item for item in found if item.document_id not in letter_ids]
+    assert len({item.document_id for item in found} & letter_ids) > 0.9 * len(letter_ids)
     assert {(item.document_id, item.line_number): item.quantity for item in items} == expected
     assert len(items) == len(expected)
-    assert sum(item.product_code != "NON_TROVATO" for item in items) > 0.85 * len(items)
-    assert sum(item.customer_id is not None for item in items) > 0.85 * len(items)
+    assert sum(item.product_code != "NON_TROVATO" for item in found) > 0.85 * len(found)
+    assert sum(item.customer_id is not None for item in found) > 0.85 * len(found)

@@ -12,6 +12,7 @@ from functools import partial
 
 import pytest
 
+from orderloom.operators.bronze import PRODUCT_SCHEMA
 from orderloom.operators.costs import token_costs
 from orderloom.plans.hosted_intake import Agents, HostedIntake
 from orderloom.plans.inference import PDF_PREFIX, Agent, ModelCall, ModelReply, ReplyLog, dry_run_client, pdf_payload
@@ -53,6 +54,10 @@ def calls_made(calls_folder):
     return [ModelCall(*json.loads(path.read_text())) for path in calls_folder.iterdir()]
 
 
+def records_in(call):
+    return re.findall(r"(?m)^(\S+) \|", call.context)
+
+
 def test_three_agents_take_documents_to_the_outputs_and_no_call_is_paid_twice(spark, masters, tmp_path):
     dear = line(prezzo_unitario=9)
     contents = {
@@ -74,11 +79,14 @@ def test_three_agents_take_documents_to_the_outputs_and_no_call_is_paid_twice(sp
     settled = {"clean": ("erp", 0), "stubborn": ("erp", 2), "hopeless": ("review", 1)}
     during_outage = run(("read", "unread"), ("correct", "delayed"))
     assert during_outage == settled | {"delayed": ("review", 0), "unread": ("review", None)}
+    assert tuples(outputs.review_queue.read().where("cause = 'agent_unavailable'"), "document_id", "detail") == [
+        (name, "TimeoutError: made-up outage") for name in ("delayed", "unread")
+    ]
     assert run() == settled | {"delayed": ("erp", 1), "unread": ("outbox", None)}
 
     made = Counter((call.agent_name, call.document_id, call.attempt) for call in calls_made(calls))
     assert set(made.values()) == {1}
-    assert all("FAS-300 | " in call.context and "C4 | " in call.context for call in calls_made(calls))
+    assert all(records_in(call) == ["DAD-10", "C1"] for call in calls_made(calls) if call.agent_name != "read")
     assert sum(row.call_count for row in token_costs(log.token_usage()).collect()) == len(made) == 16
     assert tuples(outputs.erp.exported_lines(), "customer_name", "category") == [(BELLANI, "Fissaggi")] * 3
     assert list(keyed(outputs.review_queue.read())) == ["hopeless"]
@@ -86,21 +94,28 @@ def test_three_agents_take_documents_to_the_outputs_and_no_call_is_paid_twice(sp
     assert (overview["delayed"].history_statuses, overview["unread"].kind) == ("INVALID,VALID", "info")
 
 
-def test_large_masters_are_sent_in_part_and_unmapped_lines_are_matched_afterwards(spark, masters, tmp_path):
-    unmapped = order({"descrizione_raw": "dadi M10", "codice": "NON_TROVATO", "quantita": 2})
-    rows = [("typed", "a.pdf", START, order().encode(), f"Cliente: {BELLANI}\n- 10 x dadi M10")]
-    documents = frame(spark, INBOX, [*rows, ("scan", "b.pdf", START, unmapped.encode())])
-    agents, outputs = scripted_agents(tmp_path / "calls"), IntakeOutputs(spark, str(tmp_path))
-    log = ReplyLog(spark, str(tmp_path / "replies"))
-    HostedIntake(masters, agents, log, max_records_per_call=5).run(documents, outputs, RUN_TIME)
-
-    records = {
-        (call.agent_name, call.document_id): re.findall(r"(?m)^(\S+) \|", call.context)
-        for call in calls_made(tmp_path / "calls")
+@pytest.mark.parametrize("unrelated", [0, 200])
+def test_a_call_sees_its_own_records_and_unmapped_lines_are_matched_afterwards(spark, masters, tmp_path, unrelated):
+    others = frame(spark, PRODUCT_SCHEMA, [(f"X-{n}", f"Guarnizione {n}") for n in range(unrelated)])
+    unmapped = {"descrizione_raw": "dadi M10", "codice": "NON_TROVATO", "quantita": 2}
+    contents = {
+        "typed": (order(), f"Cliente: {BELLANI}\n- 10 x dadi M10"),
+        "letter": (order(line(), unmapped), f"Ci servono dieci dadi M10.\nSaluti\n{BELLANI}"),
+        "scan": (order(unmapped), None),
+        "question": (order(unmapped, tipo="info"), None),
     }
-    assert records.pop(("read", "scan")) == []
-    assert list(records.values()) == [["DAD-10", "C1"]] * 3
-    assert tuples(outputs.erp.exported_lines(), "document_id", "amount") == [("scan", Decimal("6.8")), ("typed", 34)]
+    rows = [(name, "a.pdf", START, reply.encode(), text) for name, (reply, text) in contents.items()]
+    agents, outputs = scripted_agents(tmp_path / "calls"), IntakeOutputs(spark, str(tmp_path))
+    grown, log = masters._replace(products=masters.products.union(others)), ReplyLog(spark, str(tmp_path / "replies"))
+    HostedIntake(grown, agents, log).run(frame(spark, INBOX, rows + rows[:1]), outputs, RUN_TIME)
+
+    records = {(call.agent_name, call.document_id): records_in(call) for call in calls_made(tmp_path / "calls")}
+    assert len(records) == len(calls_made(tmp_path / "calls"))
+    assert records.pop(("read", "scan")) == records.pop(("read", "question")) == []
+    assert list(records.values()) == [["DAD-10", "C1"]] * 5
+    exported = tuples(outputs.erp.changes(), "document_id", "new_total")
+    assert exported == [("letter", Decimal("40.8")), ("scan", Decimal("6.8")), ("typed", 34)]
+    assert "DAD-10 | Dado M10 inox | Fissaggi | nr | 3.4000" in keyed(outputs.outbox.read())["question"].body_html
 
 
 def crash_on(document_id, replies_folder, call):

@@ -5,9 +5,10 @@ from functools import partial
 
 import pytest
 
+from orderloom import cli
 from orderloom.operators import erp, notices
 from orderloom.plans import intake
-from orderloom.plans.dispatch import DeliveryLog
+from orderloom.plans.dispatch import DRY_RUN, DeliveryLog
 from orderloom.plans.erp_export import ErpExport
 from orderloom.plans.silver_landing import SilverTables, run_silver_landing
 from orderloom.sources import semicolon_files
@@ -15,7 +16,7 @@ from orderloom.sources.keyed_table import KeyedTable
 from orderloom.sources.schemas import EXTRACTION_REPLIES, INBOX, SILVER_CORRECTION, SILVER_VALIDATION
 from orderloom.sources.storage import checkpointed
 from tests import awkward
-from tests.samples import RUN_TIME, at, keyed, line, order, reply_rows, report, requests, tuples, write_tables
+from tests.samples import RUN_TIME, at, frame, keyed, line, order, reply_rows, report, requests, tuples, write_tables
 
 REPLIES = {
     "valid": order(line(), line(quantita=1, importo=3.4), note="già pagato"),
@@ -76,6 +77,44 @@ def test_reply_intake_survives_a_stop_and_follows_newer_replies(spark, tmp_path,
     assert keyed(outputs.audit.overview())["garbled"].history_statuses == "VALID"
 
 
+def test_later_deliveries_amend_and_withdraw_but_stale_replies_change_nothing(spark, masters, tmp_path, monkeypatch):
+    outputs, invalid = intake.IntakeOutputs(spark, str(tmp_path)), order(cliente_raw=None)
+
+    def deliver(replies, hours):
+        rows = [(n, document, "a.pdf", at(n), text) for n, document, text in replies]
+        intake.take_in_replies(frame(spark, EXTRACTION_REPLIES, rows), masters, outputs, at(hours))
+
+    first = [(2, "stale", invalid), (3, "amended", order()), (4, "withdrawn", order()), (5, "same", order())]
+    larger = order(line(quantita=100, importo=340))
+    second = [(1, "stale", order()), (6, "amended", larger), (7, "withdrawn", invalid), (8, "same", order())]
+    deliver(first, 100)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(ErpExport, "deliver", stop)
+        deliver(second, 101)
+    deliver(first + second, 102)
+
+    assert tuples(outputs.erp.changes().where("run_number > 1")) == [
+        (2, "amended", "amended", 6, 3, "erp", 34, 340),
+        (2, "withdrawn", "withdrawn", 7, 4, "review", 34, None),
+    ]
+    assert tuples(outputs.erp.exported_lines(), "document_id", "quantity") == [("amended", 100), ("same", 10)]
+    assert keyed(outputs.review_queue.read()).keys() == {"stale", "withdrawn"}
+    assert len(erp_records(tmp_path / "erp")) == 3
+    assert ";100.000;" in "".join(path.read_text() for path in tmp_path.glob("erp/amendments/*/*.csv"))
+
+
+def test_the_command_line_takes_in_reply_files_and_sends_the_notices(spark, tmp_path, monkeypatch):
+    data, output = write_tables(tmp_path / "in", {}), str(tmp_path / "out")
+    (tmp_path / "extraction_replies.files").mkdir()
+    (tmp_path / "extraction_replies.files" / "offerta.pdf.json").write_text(order(tipo="quotazione"))
+    monkeypatch.setattr(cli, "build_session", lambda name: spark)
+    inputs = [f"--replies-location={tmp_path}", f"--masters-location={data}"]
+    cli.main(["reply-intake", *inputs, "--output-folder", output])
+    cli.main(["dispatch-notices", "--output-folder", output, "--sender", DRY_RUN])
+    deliveries = DeliveryLog(spark, f"{output}/deliveries").results()
+    assert tuples(deliveries, "document_id", "outcome") == [("offerta.pdf", "ok")]
+
+
 def test_document_intake_writes_the_same_outputs(spark, tmp_path):
     data = write_tables(tmp_path / "in", {INBOX: awkward.INBOX})
     outputs = intake.run_document_intake(spark, data, data, str(tmp_path / "out"), RUN_TIME)
