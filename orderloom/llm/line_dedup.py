@@ -88,9 +88,11 @@ def remove_repeated_lines(documents: DataFrame, min_lines: int = 1, min_chars: i
 
     Null and empty texts, and rows without an id, are unchanged, and a full copy becomes empty. Rows equal in id and
     text are one document and get the same result; different texts under one id are ordered by a hash. Other columns
-    pass through, but one named `removed_runs` is replaced. The texts are moved once at most, to meet their runs.
+    pass through, but one named `removed_runs` is replaced. The texts are shuffled once, to meet their runs.
     """
-    runs = staged(_later_runs(documents, min_lines, min_chars), "line-runs")
+    # Runs grow with the corpus and compress so well that their size on disk is no bound for a broadcast. A hash join
+    # spares the texts a sort.
+    runs = staged(_later_runs(documents, min_lines, min_chars), "line-runs").hint("shuffle_hash")
     marked = lookup(documents.select(F.struct("*").alias("row"), _document()), runs, "document")
     # Passing the lines through a one-element array splits the text once, and not once for every gap.
     shortened = F.transform(F.array(F.split("row.text", "\n")), _without_runs)[0]
