@@ -15,6 +15,8 @@ from orderloom.llm.frames import hash_range, range_count, with_prefix_sum
 from orderloom.operators.relational import lookup
 from orderloom.sources.storage import staged
 
+MAX_BLOCK_SIZE = 1 << 20
+
 
 def _refined(suffixes: DataFrame, key: str, key_range: Column, depth: int) -> DataFrame:
     """Split each group of tied suffixes by `key`, which tells their first `depth` symbols apart."""
@@ -126,12 +128,14 @@ def _read_intervals(entries: DataFrame, group: Column) -> DataFrame:
     return aged.groupBy("group").applyInArrow(read, result.schema.toNullable())
 
 
-def longest_earlier_matches(suffixes: DataFrame, entries: DataFrame, block_size: int = 1 << 16) -> DataFrame:
+def longest_earlier_matches(suffixes: DataFrame, entries: DataFrame, block_size: int | None = None) -> DataFrame:
     """`sequence`, `position` and `matched`: the longest prefix that a suffix shares with an earlier one, if any.
 
-    The `entries` of the LCP array are read in blocks. Symbols are hashes, so a block exposes only about the logarithm
-    of its size, and those entries settle the intervals that span blocks, each first symbol apart.
+    The `entries` of the LCP array are read in blocks, by default a few for each shuffle partition. Symbols are hashes,
+    so a block exposes only about the logarithm of its size, and those entries settle the intervals that span blocks,
+    each first symbol apart.
     """
+    block_size = block_size or min(suffixes.count() // range_count(suffixes) + 1, MAX_BLOCK_SIZE)
     unmatched = entries.withColumn("matched", F.lit(0))
     inner = staged(_read_intervals(unmatched, F.floor(F.col("rank") / block_size)), "lcp-intervals")
     earliest = inner.where("NOT exposed").unionByName(_read_intervals(inner.where("exposed"), F.col("symbol")))
