@@ -20,8 +20,9 @@ LEAD_INS = (
     "|(?:preventivo|offerta|quotazione) per|informazioni su|aggiungete|non dimenticate|inoltre|e poi|siete, anche"
 )
 CONNECTORS = "e anche|e poi|e infine|infine|poi|più|oltre a|nonché|anche|ed|e"
-UNITS = r"pezz[oi]|pz\.?|metr[oi]|mt\.?|m|chil[oi]|kg\.?|litr[oi]|scatol[ae]|confezion[ei]|bobin[ae]|rotol[oi]|kit"
-VAGUE_QUANTITIES = r"un po'|qualche|alcun[ei]|divers[ei]|parecchie?|\d*+[?\N{REPLACEMENT CHARACTER}]++\d*+"
+UNITS = "pezz[oi]|pz|metr[oi]|mt|m|chil[oi]|kg|litr[oi]|scatol[ae]|confezion[ei]|bobin[ae]|rotol[oi]|kit"
+VAGUE_QUANTITIES = "un po'|qualche|alcun[ei]|divers[ei]|parecchie?"
+ILLEGIBLE_QUANTITIES = r"\d*+[?\N{REPLACEMENT CHARACTER}]++\d*+|\d++(?-i:O)++\d*+|(?-i:l)\d++"
 ARTICLES = "il|lo|la|i|gli|le|del|dei|degli|delle|quest[oaie]|quell[oaie]"
 # Words that cannot open the name of a product.
 NOT_GOODS = (
@@ -45,23 +46,27 @@ _JOINT = rf"\.?+(?:[,;]?+ (?:{CONNECTORS})|[,;]) "
 _UNIT = rf"(?: (?:{UNITS}){_WORD_END})"
 _DOUBTFUL = (
     rf"(?:(?:da|tra) )?{QUANTITY_PATTERN}(?: ?[-–] ?| [oa] ){QUANTITY_PATTERN}|circa {QUANTITY_PATTERN}"
-    rf"|tra {QUANTITY_PATTERN} e {QUANTITY_PATTERN}|{QUANTITY_PATTERN}{_UNIT}? e mezz[oa]|{VAGUE_QUANTITIES}"
+    rf"|tra {QUANTITY_PATTERN} e {QUANTITY_PATTERN}|{QUANTITY_PATTERN}{_UNIT}? e mezz[oa]"
+    rf"|{VAGUE_QUANTITIES}|{ILLEGIBLE_QUANTITIES}"
 )
 _COUNT = rf"(?:n[r°]?+\.?+ ?+)??((?>(?:{_DOUBTFUL}|{QUANTITY_PATTERN}){_WORD_END})){_UNIT}?+"
+_COUNT_BEFORE = rf"{_COUNT}(?:(?<=pz|mt|kg)\.)?+ "
+_BREAK = rf"(?:un')?{_LEAD_IN}|(?:{CONNECTORS}|{REMARKS}|{REFUSALS}|{PAST_DELIVERIES}){_WORD_END}"
 # A full stop belongs to a wording after its first word, inside a word, and before a model number.
 _WORDING = (
-    rf"(?!{_LEAD_IN}|(?:(?:{ARTICLES}|un[oa]?) |un')?(?:{NOT_GOODS}|{CONNECTORS}){_WORD_END}|{QUANTITY_PATTERN} )"
+    rf"(?!{_BREAK}|(?:(?:{ARTICLES}|un[oa]?) |un')?(?:{NOT_GOODS}){_WORD_END}|{QUANTITY_PATTERN} )"
     rf"(?:i )?\p{{L}}[\p{{L}}']++(?:\.(?= ))?+"
     rf"(?:[^ .,;:!?(|\n]|[.,](?=[\p{{L}}\d])|(?<= mod| art| cod| gr)\.(?= \d)"
-    rf"| (?![(|]|(?:{CONNECTORS}|{REMARKS}){_WORD_END}|{_LEAD_IN}))*+"
+    rf"| (?![(|]|{_BREAK}))*+"
 )
 _COUNT_AFTER = (
-    rf"\.?+(?:[,:] | \()(?:(?:quantit[àa]|q\.?t[àa]):? )?{_COUNT}"
+    rf"\.?+(?:[,:] | \()(?:(?:quantit[àa]|q\.?t[àa]):? )?{_COUNT}(?!\. (?:di |(?-i:\p{{Ll}})))"
     rf"(?:\)|(?=[.,;!?\n]|\z| \|| (?:{CONNECTORS}|{REMARKS}){_WORD_END}))"
 )
-_ITEM = rf"(?:{_COUNT} (?:di |d')?+)?+({_WORDING})(?:{_COUNT_AFTER})?+"
+_ITEM = rf"(?:{_COUNT_BEFORE}(?:di |d')?+)?+({_WORDING})(?:{_COUNT_AFTER})?+"
 _LIST = (
-    rf"(?iu)(?:\G|(?<=[.!?\n]))(?<before>[^.!?\n]*?){_WORD_START}(?:(?<lead>{_LEAD_IN})|(?<![^ \n])(?={_COUNT} ))"
+    rf"(?iu)(?:\G|(?<=[.!?\n]))(?<before>[^.!?\n]*?)"
+    rf"(?:{_WORD_START}(?<lead>{_LEAD_IN})|(?<![^ \n])(?={_COUNT_BEFORE}))"
     rf"(?<items>{_ITEM}(?:(?!\. (?-i:E) poi ){_JOINT}{_ITEM})*+)(?=(?<after>(?:\.,)?[^.!?\n]*+))"
 )
 

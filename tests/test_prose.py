@@ -38,6 +38,10 @@ ITEMS = {
     "Ordiniamo 10 o 12 dadi M10 inox e 5-6 pezzi di fascette nylon 200mm.": [(NUT, UNCLEAR), (SHORT_TIE, UNCLEAR)],
     "Mandateci un po' di dadi M10. E poi ?? fascette nylon 300mm.": [(NUT, UNCLEAR), (LONG_TIE, UNCLEAR)],
     "Ordiniamo dadi M10 (due o tre pezzi) e due metri e mezzo di tubo flessibile.": [(NUT, UNCLEAR), (HOSE, UNCLEAR)],
+    "Ordiniamo dadi M10, 1O pz; 4 pz. di fascette nylon 200mm.": [(NUT, UNCLEAR), (SHORT_TIE, 4)],
+    "Ordiniamo dadi M10, 2 pz. Scusate il ritardo.": [(NUT, 2)],
+    "Ordiniamo 3 dadi M10, possibilmente entro 10 giorni.": [(NUT, 3)],
+    "Attendiamo un cenno. Ieri sono arrivati 40 dadi M10 inox.": [],
     "Non ci servono 10 dadi M10 inox": [],
     "Non ci servono più 10 dadi M10 e 4 fascette nylon 200mm. E poi 2 tubi flessibili.": [(HOSE, 2)],
     "Ordiniamo 5 dadi M10, non mandate 9 fascette nylon 200mm.": [(NUT, 5)],
