@@ -28,6 +28,12 @@ def broadcast_if_few(ids: DataFrame) -> DataFrame:
     return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
 
 
+def without_small_partitions(rows: DataFrame, min_bytes: int) -> DataFrame:
+    """Merge partitions, without a shuffle, until by Spark's estimate they average `min_bytes`."""
+    estimate = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return rows.coalesce(min(estimate // min_bytes + 1, 2**31 - 1))
+
+
 def range_count(rows: DataFrame) -> int:
     """Into how many ranges to cut a sort key, so that even a single group keeps every shuffle partition busy."""
     return 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

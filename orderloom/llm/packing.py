@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from orderloom.llm.batches import bounds_of, enumerate_groups, portion_bounds, run_bounds
 from orderloom.llm.differencing import fit_windows
+from orderloom.llm.frames import without_small_partitions
 from orderloom.llm.tokenizing import Encoder, Vocabulary
 
 ID_BYTES = 4
@@ -113,7 +114,9 @@ def pack_documents(
             )
             next_sequence += int(windows.max()) + 1
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(pack, _PIECES)
+    # Every partition ends in a sequence that is not full, which weighs heavily if there are many small ones.
+    texts = without_small_partitions(documents.select(F.col("doc_id").cast("long"), "text"), lot_bytes // 4 + 1)
+    return texts.mapInArrow(pack, _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int = 4096, padding_id: int = 0) -> DataFrame:

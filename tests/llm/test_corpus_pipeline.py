@@ -28,7 +28,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     assert {*texts, None} - ids["language_id"] == {41, 43, 45}
     assert ids["language_id"] - ids["line_dedup"] == {47} and ids["line_dedup"] - ids["near_dedup"] == {51}
     changed = [row for row in kept["near_dedup"] if row.text != texts.get(row.doc_id, row.text)]
-    assert [(row.doc_id, row.text, row.n_chars, row.score) for row in changed] == [(49, own_part, len(own_part), "extra")]
+    assert [(row.doc_id, row.text, row.n_chars) for row in changed] == [(49, own_part, len(own_part))]
+    assert {(row.score, row.epoch) for row in kept["source_mixing"]} == {("extra", "extra")}
     before, after = (sum(len(words_of(row.text)) for row in kept[name]) for name in ("near_dedup", "source_mixing"))
     assert abs(after - 1.5 * before) <= 3
     packed = Counter(piece.doc_id for piece in kept["packing"] if piece.start == 0)

@@ -36,7 +36,8 @@ class TextbookModel:
         return reached / (256 - len(excluded))
 
     def score(self, text):
-        return sum(count * log10(self.probability(*pair)) for pair, count in Counter(contexts(text, self.order)).items())
+        pairs = Counter(contexts(text, self.order))
+        return sum(count * log10(self.probability(*pair)) for pair, count in pairs.items())
 
 
 def test_the_textbook_model_is_a_distribution():
