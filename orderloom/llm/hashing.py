@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from orderloom.llm.batches import bounds_of, run_bounds
+from orderloom.llm.batches import run_bounds
 
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN_GAMMA = np.uint64(0x9E3779B97F4A7C15)
@@ -32,9 +32,10 @@ class KeyIndex:
         order = np.argsort(hashed)
         self._shift = 64 - bits
         self._hashed = np.append(hashed[order], np.uint64(2**64 - 1))
-        self._places = np.append(order, -1)
-        sizes = np.bincount((hashed >> self._shift).view(np.int64), minlength=1 << bits)
-        self._directory = bounds_of(sizes).astype(np.int32)
+        self._places = np.append(order, -1).astype(np.int32)
+        self._directory = np.zeros((1 << bits) + 1, np.int32)
+        np.add.at(self._directory[1:], (hashed >> self._shift).view(np.int64), np.int32(1))
+        np.cumsum(self._directory, dtype=np.int32, out=self._directory)
 
     def find(self, keys: np.ndarray) -> np.ndarray:
         """The place of each key among those indexed, or -1."""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from orderloom.llm.batches import bounds_of, enumerate_groups, portion_bounds, run_bounds
 from orderloom.llm.differencing import fit_windows
 from orderloom.llm.frames import without_small_partitions
-from orderloom.llm.tokenizing import Encoder, Vocabulary
+from orderloom.llm.tokenizing import Vocabulary, shared_encoder
 
 ID_BYTES = 4
 
@@ -94,9 +94,10 @@ def pack_documents(
     """
     if capacity < 1 or not 0 <= max_padding < 1:
         raise ValueError("capacity must be positive, and max_padding at least 0 and below 1")
+    worker_encoder = shared_encoder(documents.sparkSession, vocabulary)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, next_sequence = Encoder(vocabulary), TaskContext.get().partitionId() << 32
+        encoder, next_sequence = worker_encoder(), TaskContext.get().partitionId() << 32
         for lot in _lots(batches, lot_bytes):
             ids, sizes = encoder.encode(lot["text"])
             owners, starts, lengths, windows = lay_out(sizes, capacity, max_padding)

@@ -1,23 +1,24 @@
 """Applies a tokenizer file of the `tokenizers` library to many texts at once."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-from itertools import batched
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from orderloom.llm.batches import bounds_of, portions
 from orderloom.llm.hashing import KeyIndex
 from orderloom.llm.words import Words
 
-MAX_REMEMBERED_WORDS = 2_000_000
+MAX_REMEMBERED_WORDS = 1_000_000
 
 _ID_LISTS = pa.large_list(pa.uint32())
 _SEPARATOR = " ~ "
-_WORDS_AT_ONCE = 256
+_WORDS_AT_ONCE = 1024
+_BYTES_AT_ONCE = 2 << 20
 
 
 @dataclass(frozen=True)
@@ -39,7 +40,7 @@ class Vocabulary:
 
 
 class Encoder:
-    """One task's tokenizer, with the ids of the words that it has met."""
+    """A tokenizer, with the ids of the words that it has met."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self._vocabulary = vocabulary
@@ -72,19 +73,40 @@ class Encoder:
         missing = np.flatnonzero(places < 0)
         new_hashes, firsts, numbers = np.unique(hashes[missing], return_index=True, return_inverse=True)
         places[missing] = len(self._word_ids) + numbers
-        new_ids = map(self._tokenize_words, batched(words.spellings(missing[firsts]), _WORDS_AT_ONCE))
+        groups = np.array_split(missing[firsts], len(firsts) // _WORDS_AT_ONCE + 1)
+        new_ids = [self._tokenize_words(words.spellings(group)) for group in groups]
         self._known = KeyIndex(np.concatenate((self._known.keys, new_hashes)))
         self._word_ids = pa.concat_arrays([self._word_ids, *new_ids])
         return self._word_ids.take(places)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each text followed by the end id, and how many each has. Null is empty."""
+        ids, sizes = zip(*map(self._encode_portion, portions(texts, _BYTES_AT_ONCE)), strict=True)
+        pa.default_memory_pool().release_unused()
+        return np.concatenate(ids), np.concatenate(sizes)
+
+    def _encode_portion(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if self._vocabulary.by_word:
             words = Words(texts)
             id_lists, text_bounds = self._recall(words), words.bounds
         else:
-            id_lists = pa.concat_arrays([self._tokenize(part.fill_null("").to_pylist()) for part in portions(texts)])
-            text_bounds = np.arange(len(texts) + 1)
+            id_lists, text_bounds = self._tokenize(texts.fill_null("").to_pylist()), np.arange(len(texts) + 1)
         bounds = bounds_of(id_lists.value_lengths().to_numpy())[text_bounds]
         ids = np.insert(id_lists.flatten().to_numpy(), bounds[1:], self._vocabulary.end_id)
         return ids.astype("<u4", copy=False), np.diff(bounds) + 1
+
+
+def shared_encoder(spark: SparkSession, vocabulary: Vocabulary) -> Callable[[], Encoder]:
+    """A function that gives a task the encoder of its Python worker.
+
+    A worker keeps a broadcast value from one task to the next, and with it the words that are already tokenized.
+    """
+    broadcast = spark.sparkContext.broadcast({"vocabulary": asdict(vocabulary)})
+
+    def encoder() -> Encoder:
+        kept = broadcast.value
+        if "encoder" not in kept:
+            kept["encoder"] = Encoder(Vocabulary(**kept["vocabulary"]))
+        return kept["encoder"]
+
+    return encoder
