@@ -58,8 +58,9 @@ def _links_to_centres(members: DataFrame, nodes: DataFrame, minhash: MinHash, in
 
     pairs = members.where("node != centre").select("node", "centre").distinct()
     near = with_both(pairs, "signature").where(index.within_radius("signature", "centre_signature"))
+    near = staged(near.select("node", "centre"), "minhash-near-centres")
     is_linked = F.arrow_udf(confirm, "boolean")("text", "centre_text")
-    return _as_links(with_both(near.select("node", "centre"), "text").where(is_linked).select("node", "centre"))
+    return _as_links(with_both(near, "text").where(is_linked).select("node", "centre"))
 
 
 def _tiles(members: DataFrame, block_weight: int) -> DataFrame:
