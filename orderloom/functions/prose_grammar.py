@@ -89,11 +89,12 @@ def _items(found: Column) -> Column:
     past = before.rlike(rf"(?iu)(?:{PAST_DELIVERIES}){_WORD_END}") | after.rlike(f"(?iu){AFTERTHOUGHTS}")
 
     def mention(item: Column) -> Column:
-        article = f"(?i)^(?:{ARTICLES}) "
+        # An article without a quantity often only points at goods, as in "ordiniamo il necessario".
+        article, quantity = f"(?i)^(?:{ARTICLES}) ", F.coalesce(null_if_empty(item[0]), null_if_empty(item[2]))
         return F.struct(
-            ((lead_in != "") & ~item[1].rlike(article)).alias("announced"),
-            F.coalesce(null_if_empty(item[0]), null_if_empty(item[2])).alias("quantity_text"),
-            F.trim(F.regexp_replace(item[1], article, "")).alias("description_raw"),
+            ((lead_in != "") & (quantity.isNotNull() | ~item[1].rlike(article))).alias("announced"),
+            quantity.alias("quantity_text"),
+            F.trim(F.regexp_replace(item[1], "(?i)^(?:il|lo|la|i|gli|le) ", "")).alias("description_raw"),
         )
 
     wanted = F.when(refused | ((lead_in == "") & past), "").otherwise(items)

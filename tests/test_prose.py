@@ -33,6 +33,7 @@ ITEMS = {
     "Abbiamo due macchine ferme da tre giorni e ci servono 10 dadi M10.": [(NUT, 10)],
     "Per il cantiere andrebbero bene ventitré dadi M10 inox.": [(NUT, 23)],
     "Ordiniamo i dadi M10 inox.": [(NUT, None)],
+    "Ordiniamo 2 dadi M10 e dieci di quelli della volta scorsa.": [(NUT, 2), (OTHER, 10)],
     "Ordiniamo 5 fascette nylon.": [(OTHER, 5)],
     "Ci servono trenta stringicavi 300mm.": [(LONG_TIE, 30)],
     "Ordiniamo 10 o 12 dadi M10 inox e 5-6 pezzi di fascette nylon 200mm.": [(NUT, UNCLEAR), (SHORT_TIE, UNCLEAR)],
