@@ -21,6 +21,7 @@ from orderloom.llm.warc_records import RESPONSE, REVISIT, digest_of, read_record
 from orderloom.operators.relational import keep_greatest, lookup
 from orderloom.sources.storage import join_path, make_folder, staged
 
+_TASK_BYTES = 128 << 20
 _INDEX = pa.schema(
     {
         "archive": pa.string(),
@@ -105,7 +106,7 @@ class WebArchive:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
-        self._archives = make_folder(spark, join_path(folder, "archives"))
+        self._archives = make_folder(spark, join_path(folder, "archives")).replace("s3a://", "s3://", 1)
         self._index = join_path(folder, "index")
 
     def write(self, pages: DataFrame, captured_at: datetime, archive_bytes: int = 1 << 30) -> None:
@@ -153,7 +154,10 @@ class WebArchive:
                 yield pa.RecordBatch.from_pylist(records, _RECORDS)
 
         ranges = selected.select("archive", "offset", "length", "url")
-        ordered = ranges.repartition("archive", F.floor(F.col("offset") / max_read))
+        # Index rows are tiny beside the records that they stand for, so Spark would give them too few tasks.
+        size = ranges.agg(F.zeroifnull(F.sum("length"))).first()[0]
+        tasks = max(size // _TASK_BYTES, self._spark.sparkContext.defaultParallelism)
+        ordered = ranges.repartition(tasks, "archive", F.floor(F.col("offset") / max_read))
         return ordered.sortWithinPartitions("archive", "offset").mapInArrow(read, from_arrow_schema(_RECORDS))
 
     def pages(self, selected: DataFrame) -> DataFrame:
