@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.concurrency import run_together
 from orderloom.operators import correction, intake_reports, loop, master_data
-from orderloom.operators.customer_matching import with_customer
 from orderloom.operators.relational import with_computed
 from orderloom.operators.routing import routed_to
 from orderloom.operators.validation import STANDARD_RULES, report_summaries
@@ -16,7 +16,8 @@ from orderloom.vocabulary import ORDER, QUOTE
 def _with_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     orders = routed_to(inputs.request_headers, ORDER).select("document_id", "request")
-    return with_customer(checkpointed(orders), inputs.customers)
+    stored, masters = run_together(spark, lambda: checkpointed(orders), inputs.masters.indexed)
+    return masters.customers.match(stored)
 
 
 def _corrected(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Registers arriving documents by content, so that a file sent again is not read and paid for twice."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -33,8 +35,10 @@ class InboxResendStream:
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Merge the batch's new documents into the register, and pass on the contents that are new too."""
         fingerprints = with_fingerprint(batch).select("content_sha256", "size_bytes", "received_at", "document_id")
-        additions = content_register(self.documents.admit(fingerprints, batch_id))
-        entries = checkpointed(self.register.with_stored(additions, batch_id))
+        self.documents.admit(fingerprints, batch_id, partial(self._add, batch))
+
+    def _add(self, batch: DataFrame, fingerprints: DataFrame, batch_id: int) -> None:
+        entries = checkpointed(self.register.with_stored(content_register(fingerprints), batch_id))
         first = F.least(
             F.struct("first_received_at", "first_document_id"),
             F.when(F.isnotnull("stored"), F.struct("stored.first_received_at", "stored.first_document_id")),

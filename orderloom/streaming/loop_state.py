@@ -42,7 +42,10 @@ class LoopStateStream:
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Replay the loops of the documents that got a new reply."""
-        additions = self.replies.admit(with_bare_verdicts(batch), batch_id).groupBy("document_id").agg(
+        self.replies.admit(with_bare_verdicts(batch), batch_id, self._add)
+
+    def _add(self, replies: DataFrame, batch_id: int) -> None:
+        additions = replies.groupBy("document_id").agg(
             F.count("*").alias("reply_count"),
             F.max("received_at").alias("last_received_at"),
             *newest_replies(self.max_attempts),

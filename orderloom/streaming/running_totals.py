@@ -1,9 +1,13 @@
 """Adds each batch to stored results exactly once, so that no batch has to count earlier ones again."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from orderloom.concurrency import run_together
 from orderloom.sources.keyed_table import KeyedTable
 from orderloom.sources.logs import AppendLog
 from orderloom.sources.storage import checkpointed
@@ -20,15 +24,18 @@ class SeenIds:
         self._log = AppendLog(spark, path, f"{key} {key_type}, hour bigint, batch_id bigint")
         self._key, self._time = key, time
 
-    def admit(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """The records that no earlier batch has brought, once each. A repeated batch gets the same ones again."""
+    def admit(self, batch: DataFrame, batch_id: int, add: Callable[[DataFrame, int], None]) -> None:
+        """Call `add` with the records that no earlier batch has brought, once each, while their ids are logged.
+
+        A repeated batch brings the same records again.
+        """
         hour = F.floor(F.unix_seconds(self._time) / 3600).alias("hour")
         hours = batch.agg(F.array_join(F.collect_set(hour.cast("string")), ",")).first()[0]
         earlier = self._log.read().where(f"batch_id < {batch_id} AND hour IN ({hours or 'NULL'})")
         new = checkpointed(batch.distinct().join(earlier, self._key, "left_anti"))
         ids = new.select(self._key, hour, F.lit(batch_id).cast("bigint").alias("batch_id"))
-        self._log.append(ids.sortWithinPartitions("hour"))
-        return new
+        log_ids = partial(self._log.append, ids.sortWithinPartitions("hour"))
+        run_together(batch.sparkSession, log_ids, partial(add, new, batch_id))
 
 
 class RunningTable:

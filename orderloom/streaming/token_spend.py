@@ -27,6 +27,9 @@ class TokenSpendStream:
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Add the totals of the batch's new calls to their hours."""
-        spend = self.hourly.with_stored(hourly_spend(self.calls.admit(batch, batch_id), self.rates), batch_id)
+        self.calls.admit(batch, batch_id, self._add)
+
+    def _add(self, calls: DataFrame, batch_id: int) -> None:
+        spend = self.hourly.with_stored(hourly_spend(calls, self.rates), batch_id)
         totals = spend.withColumns({name: F.col(name) + F.zeroifnull(f"stored.{name}") for name in _COUNTS})
         self.hourly.save(totals.withColumn("cost_usd", self.rates.cost()), batch_id)
