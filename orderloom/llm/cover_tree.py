@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm.batches import bounds_of
-from orderloom.llm.vectors import ROUNDING, Leaders, Vectors, search_in_tiles, usable_vectors
+from orderloom.llm.cover_cells import cover_with_cells
+from orderloom.llm.vectors import ROUNDING, Leaders, Vectors, ranked, search_in_tiles, usable_vectors
+from orderloom.sources.storage import staged
 
 EXPANSION = 1.3
 
@@ -114,7 +116,7 @@ def dual_tree_search(queries: Vectors, data: Vectors, k: int, leaf_size: int = 2
 
 
 def exact_top_k(
-    queries: DataFrame, data: DataFrame, k: int, block_rows: int = 16_384, leaf_size: int = 256
+    queries: DataFrame, data: DataFrame, k: int, block_rows: int = 16_384, leaf_size: int = 256, sample_size: int = 8192
 ) -> DataFrame:
     """`query_id`, `rank` from 1, `vec_id` and `score` of each query's `k` largest inner products, or all if fewer.
 
@@ -122,9 +124,20 @@ def exact_top_k(
     not meet the row with its own id. Vectors of whole numbers get exact whole scores. A shorter vector continues with
     zeros. `usable_vectors` says which rows take no part, and an empty side gives no rows.
 
-    Each block of about `block_rows` queries is searched against each such block of data. Pruning pays on clustered
+    The top level of the tree spans the cluster: cells around centres from at most `sample_size` vectors. A query first
+    searches its most promising cell, and is then sent only to those whose radius lets it reach its k-th score so far.
+    In a cell, blocks of about `block_rows` queries and vectors descend their trees together. Pruning pays on clustered
     data; on evenly spread vectors of many dimensions nearly every pair has to be scored, as with any exact method.
     """
-    queries, data = (usable_vectors(rows).withColumn("part", F.lit(0)) for rows in (queries, data))
-    query_blocks, data_blocks = (F.lit(rows.count() // block_rows + 1) for rows in (queries, data))
-    return search_in_tiles(queries, data, query_blocks, data_blocks, partial(dual_tree_search, leaf_size=leaf_size), k)
+    data, cells = cover_with_cells(usable_vectors(data), block_rows, sample_size)
+    home = F.arrow_udf(cells.most_promising, "int")("embedding")
+    queries = staged(usable_vectors(queries).withColumn("home", home), "vector-homes")
+
+    def search(routed: DataFrame) -> DataFrame:
+        return search_in_tiles(routed, data, cells.sizes, block_rows, partial(dual_tree_search, leaf_size=leaf_size), k)
+
+    at_home = staged(search(queries.withColumn("parts", F.array("home"))), "vector-leaders")
+    kth = at_home.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "double(score) AS kth_score")
+    to_reach = F.coalesce("kth_score", F.lit(-np.inf))
+    others = F.arrow_udf(cells.within_reach, "array<int>")("embedding", to_reach, "home")
+    return ranked(at_home.unionByName(search(queries.join(kth, "vec_id", "left").withColumn("parts", others))), k)

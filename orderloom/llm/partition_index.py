@@ -9,13 +9,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.llm.batches import bounds_of
 from orderloom.llm.frames import bounded_sample, uniform
 from orderloom.llm.graph_partitions import Router
-from orderloom.llm.vectors import as_matrix, ranked, read_vectors, scan, search_in_tiles, usable_vectors
+from orderloom.llm.vectors import (
+    as_matrix,
+    part_lists,
+    part_sizes,
+    ranked,
+    read_vectors,
+    scan,
+    search_in_tiles,
+    usable_vectors,
+)
 from orderloom.sources.storage import staged
 
 
@@ -24,11 +32,6 @@ def _directed(rows: DataFrame) -> DataFrame:
     return usable_vectors(doubles.where(F.exists("embedding", lambda x: x != 0)))
 
 
-def _part_sizes(rows: DataFrame, parts: int) -> np.ndarray:
-    counted = dict(rows.groupBy("part").count().collect())
-    return np.array([counted.get(part, 0) for part in range(parts)])
-
-
 class PartitionIndex:
     """All vectors of `data` (`vec_id`, `embedding`), filed by part in shared storage.
 
@@ -57,7 +60,7 @@ class PartitionIndex:
             return pa.array(router.logits(as_matrix(embeddings, router.width)).argmax(axis=1), pa.int32())
 
         self.rows = staged(vectors.withColumn("part", F.arrow_udf(most_probable, "int")("embedding")), "vector-index")
-        self.sizes = _part_sizes(self.rows, router.count)
+        self.sizes = part_sizes(self.rows, router.count)
 
     def recall_by_probes(self, queries: DataFrame, k: int, trials: int = 256) -> np.ndarray:
         """The share of the true `k` neighbours within 1, 2, ... parts.
@@ -101,11 +104,7 @@ class PartitionIndex:
             order = np.argsort(-router.logits(as_matrix(embeddings, router.width)), axis=1, kind="stable")
             met = sizes[order]
             visited = (met > 0) & ((np.arange(len(sizes)) < probes) | (met.cumsum(axis=1) - met <= k))
-            return pa.ListArray.from_arrays(bounds_of(visited.sum(axis=1)), order[visited].astype(np.int32))
-
-        def blocks(counts: np.ndarray) -> Column:
-            return F.lit(counts // block_rows + 1)[F.col("part")]
+            return part_lists(visited, order)
 
-        routed = staged(queries.withColumn("parts", F.arrow_udf(route, "array<int>")("embedding")), "vector-routes")
-        visits = routed.select("vec_id", "embedding", F.explode("parts").alias("part"))
-        return search_in_tiles(visits, self.rows, blocks(_part_sizes(visits, len(sizes))), blocks(sizes), scan, k)
+        routed = queries.withColumn("parts", F.arrow_udf(route, "array<int>")("embedding"))
+        return search_in_tiles(routed, self.rows, sizes, block_rows, scan, k)

@@ -5,10 +5,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.llm.batches import enumerate_groups
+from orderloom.llm.batches import bounds_of, enumerate_groups
 from orderloom.operators.relational import keep_greatest
 from orderloom.sources.storage import staged
 
@@ -125,24 +125,37 @@ def ranked(candidates: DataFrame, k: int) -> DataFrame:
     return candidates.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
+def part_sizes(rows: DataFrame, parts: int) -> np.ndarray:
+    """The number of rows in each `part`."""
+    counted = dict(rows.groupBy("part").count().collect())
+    return np.array([counted.get(part, 0) for part in range(parts)])
+
+
+def part_lists(visited: np.ndarray, parts: np.ndarray) -> pa.Array:
+    """For each row of `visited`, the list of the `parts` that it marks."""
+    chosen = np.broadcast_to(parts, visited.shape)[visited]
+    return pa.ListArray.from_arrays(bounds_of(visited.sum(axis=1)), chosen.astype(np.int32))
+
+
 def search_in_tiles(
     queries: DataFrame,
     data: DataFrame,
-    query_blocks: Column,
-    data_blocks: Column,
+    sizes: np.ndarray,
+    block_rows: int,
     search: Callable[[Vectors, Vectors, int], Leaders],
     k: int,
 ) -> DataFrame:
-    """Run `search` for the queries and data of each `part`, and merge the answers.
+    """Run `search` for the queries on the data of each of their `parts`, which have these `sizes`; merge the answers.
 
-    Both sides of a part are dealt by id into the given numbers of blocks, and one call gets one block of each, so
-    neither a crowded part nor a flood of equal vectors can overload a task.
+    Both sides of a part are dealt by id into blocks of about `block_rows`, and one call gets one block of each, so
+    neither a crowded part nor a flood of equal vectors can overload a task. Parts without visitors are not shuffled.
     """
     if k < 1:
         raise ValueError("k must be positive")
 
-    def tiled(rows: DataFrame, own: str, own_count: Column, other: str, other_count: Column):
-        dealt = rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), own_count).cast("int"))
+    def tiled(rows: DataFrame, own: str, own_sizes: np.ndarray, other: str, other_sizes: np.ndarray):
+        own_count, other_count = (F.lit(-(-side // block_rows))[F.col("part")] for side in (own_sizes, other_sizes))
+        dealt = rows.where(other_count > 0).withColumn(own, F.pmod(F.xxhash64("vec_id"), own_count).cast("int"))
         copied = dealt.withColumn(other, F.explode(F.sequence(F.lit(0), other_count.cast("int") - 1)))
         renamed = copied.select(*(F.col(name).alias(name) for name in copied.columns))
         return renamed.groupBy("part", "query_block", "data_block")
@@ -154,8 +167,10 @@ def search_in_tiles(
 
     whole = all(dict(rows.dtypes)["embedding"] == "array<bigint>" for rows in (queries, data))
     score_type = pa.int64() if whole else pa.float64()
-    tiles = tiled(queries, "query_block", query_blocks, "data_block", data_blocks).cogroup(
-        tiled(data, "data_block", data_blocks, "query_block", query_blocks)
+    visits = staged(queries, "vector-routes").select("vec_id", "embedding", F.explode("parts").alias("part"))
+    visitors = part_sizes(visits, len(sizes))
+    tiles = tiled(visits, "query_block", visitors, "data_block", sizes).cogroup(
+        tiled(data.select(*visits.columns), "data_block", sizes, "query_block", visitors)
     )
     schema = f"query_id long, vec_id long, score {'long' if whole else 'double'}"
     return ranked(tiles.applyInArrow(search_tile, schema), k)
