@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.concurrency import run_together
 from orderloom.llm.batches import bounds_of
 from orderloom.llm.cover_cells import cover_with_cells
 from orderloom.llm.vectors import ROUNDING, Leaders, Vectors, ranked, search_in_tiles, usable_vectors
@@ -129,15 +130,21 @@ def exact_top_k(
     In a cell, blocks of about `block_rows` queries and vectors descend their trees together. Pruning pays on clustered
     data; on evenly spread vectors of many dimensions nearly every pair has to be scored, as with any exact method.
     """
-    data, cells = cover_with_cells(usable_vectors(data), block_rows, sample_size)
-    home = F.arrow_udf(cells.most_promising, "int")("embedding")
-    queries = staged(usable_vectors(queries).withColumn("home", home), "vector-homes")
-
-    def search(routed: DataFrame) -> DataFrame:
-        return search_in_tiles(routed, data, cells.sizes, block_rows, partial(dual_tree_search, leaf_size=leaf_size), k)
-
-    at_home = staged(search(queries.withColumn("parts", F.array("home"))), "vector-leaders")
+    asking, (placed, cells) = run_together(
+        data.sparkSession,
+        lambda: usable_vectors(queries),
+        lambda: cover_with_cells(usable_vectors(data), block_rows, sample_size),
+    )
+    asking = staged(asking.withColumn("home", F.arrow_udf(cells.most_promising, "int")("embedding")), "vector-homes")
+    descend = partial(dual_tree_search, leaf_size=leaf_size)
+    search = partial(search_in_tiles, data=placed, sizes=cells.sizes, block_rows=block_rows, search=descend, k=k)
+
+    at_home = search(asking.withColumn("parts", F.array("home")))
+    if len(cells.sizes) == 1:
+        return at_home
+    at_home = staged(at_home, "vector-leaders")
     kth = at_home.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "double(score) AS kth_score")
     to_reach = F.coalesce("kth_score", F.lit(-np.inf))
     others = F.arrow_udf(cells.within_reach, "array<int>")("embedding", to_reach, "home")
-    return ranked(at_home.unionByName(search(queries.join(kth, "vec_id", "left").withColumn("parts", others))), k)
+    onward = staged(asking.join(kth, "vec_id", "left").withColumn("parts", others), "vector-routes")
+    return ranked(at_home.unionByName(search(onward)), k)

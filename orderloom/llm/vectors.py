@@ -149,6 +149,7 @@ def search_in_tiles(
 
     Both sides of a part are dealt by id into blocks of about `block_rows`, and one call gets one block of each, so
     neither a crowded part nor a flood of equal vectors can overload a task. Parts without visitors are not shuffled.
+    The queries are read twice.
     """
     if k < 1:
         raise ValueError("k must be positive")
@@ -167,7 +168,7 @@ def search_in_tiles(
 
     whole = all(dict(rows.dtypes)["embedding"] == "array<bigint>" for rows in (queries, data))
     score_type = pa.int64() if whole else pa.float64()
-    visits = staged(queries, "vector-routes").select("vec_id", "embedding", F.explode("parts").alias("part"))
+    visits = queries.select("vec_id", "embedding", F.explode("parts").alias("part"))
     visitors = part_sizes(visits, len(sizes))
     tiles = tiled(visits, "query_block", visitors, "data_block", sizes).cogroup(
         tiled(data.select(*visits.columns), "data_block", sizes, "query_block", visitors)

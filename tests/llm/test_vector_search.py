@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from orderloom.llm.cover_cells import cover_with_cells
 from orderloom.llm.cover_tree import EXPANSION, build_tree, dual_tree_search, exact_top_k
 from orderloom.llm.graph_partitions import balanced_parts, directions, neighbour_graph
 from orderloom.llm.partition_index import PartitionIndex
@@ -75,6 +76,20 @@ def test_exact_search_over_many_tiles_equals_brute_force(spark):
     assert tuples(found) == brute_force([row for row in rows if row[0] % 10 == 0], rows, 5)
 
 
+def test_cells_out_of_reach_hold_no_neighbour_and_are_the_most(spark):
+    rows = list(enumerate(clustered(7, 1200).tolist()))
+    placed, cells = cover_with_cells(vectors(spark, rows), cell_rows=50, sample_size=600)
+    part_of, queries = dict(tuples(placed, "vec_id", "part")), rows[::40]
+    truth = brute_force(queries, rows, 5)
+    embeddings = pa.array([vector for _, vector in queries])
+    homes, kth_scores = cells.most_promising(embeddings), pa.array([row[3] for row in truth if row[1] == 5])
+    others = cells.within_reach(embeddings, kth_scores, homes).to_pylist()
+    visited = {n: [home, *rest] for (n, _), home, rest in zip(queries, homes.to_pylist(), others, strict=True)}
+    assert cells.sizes.sum() == len(rows)
+    assert all(visited[query_id].count(part_of[n]) == 1 for query_id, _, n, _ in truth)
+    assert sum(cells.sizes[parts].sum() for parts in visited.values()) < 0.25 * len(queries) * len(rows)
+
+
 def test_graph_parts_are_balanced_and_cut_few_edges():
     points = directions(clustered(4, 1200, spread=0.2))
     neighbours = neighbour_graph(points, 10)
