@@ -15,13 +15,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm.batches import portions, run_bounds
+from orderloom.llm.frames import broadcast_if_few
 from orderloom.llm.hashing import tally
+from orderloom.sources.storage import staged
 
 KeysOf = Callable[[pa.Array], np.ndarray]
 
 MAX_KEYS_HELD = 1_500_000
 
 _SORTED_BYTES = 2 << 20
+_COPIES_AT_ONCE = 1 << 16
 
 
 def _merged(tallies: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
@@ -80,16 +83,40 @@ class Scorer(ABC):
         return {name: value for name, value in vars(self).items() if name != "table"}
 
 
+def _without_floods(texts: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
+    """The rows with the `copies` that each stands for, and their size in bytes.
+
+    Equal rows have one `row_hash` and go to one block, so those that would overfill it are counted instead of sent.
+    """
+    row_bytes = F.zeroifnull(F.octet_length("text")) + 32
+    groups = texts.groupBy("row_hash").agg(F.count("*").alias("copies"), F.sum(row_bytes).alias("bytes"))
+    is_flood = (F.col("copies") > 1) & (F.col("bytes") > block_bytes)
+    size, flood_count = groups.agg(F.zeroifnull(F.sum("bytes")), F.count_if(is_flood)).first()
+    single = texts.withColumn("copies", F.lit(1).cast("long"))
+    if not flood_count:
+        return single, size
+    floods = broadcast_if_few(staged(groups.where(is_flood).select("row_hash"), "floods"))
+    counted = texts.join(floods, "row_hash", "semi").groupBy(*texts.columns).agg(F.count("*").alias("copies"))
+    return single.join(floods, "row_hash", "anti").unionByName(counted), size
+
+
+def _with_all_copies(rows: DataFrame) -> DataFrame:
+    """Repeat each row `copies` times, in two steps so that no array grows with their number."""
+    starts = rows.withColumn("start", F.expr(f"explode(sequence(1L, copies, {_COPIES_AT_ONCE}L))"))
+    copy = F.expr(f"explode(sequence(start, least(start + {_COPIES_AT_ONCE - 1}, copies)))")
+    return starts.withColumn("copy", copy).drop("copies", "start", "copy")
+
+
 def score_documents(documents: DataFrame, *scorers: Scorer, block_bytes: int = 32 << 20) -> DataFrame:
     """`doc_id` and the columns of all `scorers` for every row, repeated ones and those without an id included.
 
     Whole texts are scored, and null is empty. Other columns are ignored, and no documents give no rows. A task holds
     one block of about `block_bytes` of text at a time, with the part of each model that occurs in it.
     """
-    texts = documents.select(F.col("doc_id").cast("long"), "text")
-    size = texts.agg(F.zeroifnull(F.sum(F.zeroifnull(F.octet_length("text")) + 32))).first()[0]
+    hashed = documents.select(F.col("doc_id").cast("long"), "text").withColumn("row_hash", F.xxhash64("doc_id", "text"))
+    texts, size = _without_floods(hashed, block_bytes)
     count = max(size // block_bytes + 1, min(documents.sparkSession.sparkContext.defaultParallelism, size >> 20))
-    blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(count))).groupBy("block")
+    blocks = texts.withColumn("block", F.pmod("row_hash", F.lit(count))).drop("row_hash").groupBy("block")
 
     def ask(block: tuple, rows: pa.Table) -> pa.Table:
         keys = [scorer.wanted(rows["text"].combine_chunks()).view(np.int64) for scorer in scorers]
@@ -97,7 +124,7 @@ def score_documents(documents: DataFrame, *scorers: Scorer, block_bytes: int = 3
         return pa.table({"block": pa.repeat(block[0], len(models)), "model": models, "key": np.concatenate(keys)})
 
     def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        columns, block_texts = {"doc_id": rows["doc_id"]}, rows["text"].combine_chunks()
+        columns, block_texts = {"doc_id": rows["doc_id"], "copies": rows["copies"]}, rows["text"].combine_chunks()
         models, keys, values = (answers[name].to_numpy() for name in ("model", "key", "value"))
         for model, scorer in enumerate(scorers):
             columns |= scorer.score(block_texts, keys[models == model].view(np.uint64), values[models == model])
@@ -106,5 +133,5 @@ def score_documents(documents: DataFrame, *scorers: Scorer, block_bytes: int = 3
     tables = [scorer.table.withColumn("model", F.lit(model).cast("tinyint")) for model, scorer in enumerate(scorers)]
     questions = blocks.applyInArrow(ask, "block long, model tinyint, key long")
     answers = questions.join(reduce(DataFrame.unionByName, tables), ["model", "key"], "left")
-    schema = ", ".join(["doc_id long", *(scorer.columns for scorer in scorers)])
-    return blocks.cogroup(answers.groupBy("block")).applyInArrow(score, schema)
+    schema = ", ".join(["doc_id long, copies long", *(scorer.columns for scorer in scorers)])
+    return _with_all_copies(blocks.cogroup(answers.groupBy("block")).applyInArrow(score, schema))

@@ -77,6 +77,21 @@ def test_without_training_every_byte_is_equally_likely(spark):
     assert counting.score_documents(nothing, *scorers).collect() == []
 
 
+def test_a_flood_of_equal_rows_is_scored_once_and_returned_in_full(spark, monkeypatch):
+    class BlockSizes(WordFrequencies):
+        columns = "block_rows long"
+
+        def score(self, texts, keys, values):
+            return {"block_rows": [len(texts)] * len(texts)}
+
+    monkeypatch.setattr(counting, "_COPIES_AT_ONCE", 100)
+    rows = [(None, "the same")] * 1001 + [(1, None)] * 300 + [(2, "twice")] * 2 + [(3, "long " * 1000), (1, "other")]
+    given = documents(spark, rows)
+    found = counting.score_documents(given, BlockSizes(given), block_bytes=2000).collect()
+    assert Counter(row.doc_id for row in found) == Counter(doc_id for doc_id, _ in rows)
+    assert max(row.block_rows for row in found) <= 6
+
+
 def test_keys_beyond_what_a_task_holds_at_once_are_not_lost(monkeypatch):
     monkeypatch.setattr(counting, "MAX_KEYS_HELD", 10)
     monkeypatch.setattr(counting, "_SORTED_BYTES", 20)
