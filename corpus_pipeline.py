@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage is a function of `(spark, docs, sf_dir)` that works on all the documents its predecessor kept. All but the
-last return the columns that they were given.
+last return the columns that they were given, whatever their names. Texts of any length are read whole, and no
+documents give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,29 +32,46 @@ def _unwrapped(rows: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents without a letter, and those that resemble none of the corpus's labelled languages enough."""
+    """Drop the documents without a letter, and those that resemble none of the corpus's labelled languages enough.
+
+    Null and empty texts go. A row without `lang` teaches nothing but is judged like any other, and so is one without
+    an id or a repeated one. If no row has a `lang`, no language is known and every document goes.
+    """
     identified = train_language_model(docs).identify(_wrapped(docs, "text"))
     return identified.where(F.col("score") >= MIN_LANGUAGE_SCORE).select("original.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of runs of lines, and drop the documents of which no word is left."""
+    """Delete later copies of runs of lines, and drop the documents of which no word is left.
+
+    The copy in the document with the smallest id stays. Null and blank texts go, rows without an id are not shortened,
+    and rows equal in id and text are treated alike.
+    """
     shortened = remove_repeated_lines(_wrapped(docs, "doc_id", "text"))
     return _unwrapped(shortened.where(F.col("text").rlike(r"\S")))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near copies, keep the document with the smallest id."""
+    """Of each group of near copies, keep the document with the smallest id.
+
+    Texts without words and rows without an id are copies of nothing and stay. Rows that share an id share their fate.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each source its budget of words. A document that is taken twice has two rows."""
+    """Give each source its budget of words. A document that is taken twice has two rows.
+
+    A null source is a source of its own, texts without words go, and repeated rows and those without an id all count.
+    """
     return _unwrapped(standard_mix(_wrapped(docs, "doc_id", "text", "source")).documents())
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every row, as pieces of sequences of 4,096."""
+    """The token ids of every row, as pieces of sequences of 4,096.
+
+    A null or empty text is the end id alone. Repeated rows and those without an id are packed too.
+    """
     return pack_documents(docs, standard_vocabulary())
 
 
