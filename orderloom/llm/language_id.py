@@ -15,8 +15,8 @@ from orderloom.llm.frames import uniform, with_fields
 UNDETERMINED = "und"
 WINDOW_BYTES = 68
 FILTER_WIDTHS = (1, 2, 3, 5)
+LETTER = r"\p{L}"
 
-_LETTER = r"\p{L}"
 _EXCERPT_CHARS = 256
 
 
@@ -53,7 +53,7 @@ class LanguageModel:
         """
         if not self.languages:
             return documents.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
-        readable = F.col("text").rlike(_LETTER)
+        readable = F.col("text").rlike(LETTER)
         return with_fields(documents, per_text(self._predict, "lang_pred string, score double")).withColumns(
             {
                 "lang_pred": F.when(readable, F.col("lang_pred")).otherwise(UNDETERMINED),
@@ -70,7 +70,7 @@ def train_language_model(
     The network is fitted on at most `sample_size` documents, shared equally among the languages so that rare ones are
     learned too. Each gives an excerpt from a random place. The sample does not depend on the partitioning.
     """
-    usable = labelled.select("doc_id", "text", "lang").where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
+    usable = labelled.select("doc_id", "text", "lang").where(F.col("lang").isNotNull() & F.col("text").rlike(LETTER))
     sizes = dict(usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(sample_size))
     if not sizes:
         return LanguageModel((), None)
