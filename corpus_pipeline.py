@@ -8,7 +8,7 @@ documents give no rows.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.llm.language_id import train_language_model
+from orderloom.llm.language_id import LETTER, train_language_model
 from orderloom.llm.line_dedup import remove_repeated_lines
 from orderloom.llm.near_dedup import drop_near_duplicates
 from orderloom.llm.packing import pack_documents
@@ -35,10 +35,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop the documents without a letter, and those that resemble none of the corpus's labelled languages enough.
 
     Null and empty texts go. A row without `lang` teaches nothing but is judged like any other, and so is one without
-    an id or a repeated one. If no row has a `lang`, no language is known and every document goes.
+    an id or a repeated one. If no row has a `lang`, there is nothing to compare with and all texts with a letter stay.
     """
-    identified = train_language_model(docs).identify(_wrapped(docs, "text"))
-    return identified.where(F.col("score") >= MIN_LANGUAGE_SCORE).select("original.*")
+    model = train_language_model(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(LETTER))
+    return model.identify(_wrapped(docs, "text")).where(F.col("score") >= MIN_LANGUAGE_SCORE).select("original.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
