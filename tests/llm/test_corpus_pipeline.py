@@ -36,6 +36,11 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     assert packed == Counter(row.doc_id for row in kept["source_mixing"])
 
 
+def test_a_corpus_without_language_labels_keeps_its_readable_documents(spark):
+    unlabelled = documents(spark, [(1, prose(random.Random(1), 20)), (2, None), (3, "404")])
+    assert [row.doc_id for row in corpus_pipeline.keep_known_languages(spark, unlabelled, "unused").collect()] == [1]
+
+
 def test_an_empty_corpus_passes_through_every_stage(spark, tmp_path):
     pq.write_table(arrow_table(DOCUMENTS, []), tmp_path / "documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
