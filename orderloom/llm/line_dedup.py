@@ -1,6 +1,11 @@
-"""Deletes later copies of runs of lines, such as boilerplate, quoted passages and whole repeated documents."""
+"""Deletes later copies of runs of lines, such as boilerplate, quoted passages and whole repeated documents.
 
-from pyspark.sql import Column, DataFrame, Window
+Lines become hashes, and those that occur only once cut each text into *stretches*. Every distinct stretch enters the
+suffix array once, so a footer or a flood of copies weighs there no more than its first occurrence. The LCP intervals
+of that array give the maximal runs that stand earlier too.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.text import strip
@@ -14,57 +19,68 @@ def _document() -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("id"), F.hash("text").alias("version")).alias("document")
 
 
-def _repeated_lines(documents: DataFrame) -> DataFrame:
-    """The lines that occur more than once, as sequences of neighbours. No other line can be part of a repeat."""
-    texts = documents.where("doc_id IS NOT NULL").select(_document(), F.split("text", "\n").alias("lines"))
-    trimmed = with_elements(texts, "lines", "content").withColumn("content", strip("content"))
-    hashed = trimmed.selectExpr("document", "position AS line", "xxhash64(content) AS symbol", "len(content) AS chars")
-    in_order = Window.partitionBy("document").orderBy("line")
-    distinct = hashed.where("chars > 0").repartition("document").distinct()
-    lines = staged(distinct.withColumn("position", F.row_number().over(in_order)), "lines")
+def _hashed_lines(documents: DataFrame) -> DataFrame:
+    """Each line that is not blank: its `position` among those, its number as `line`, its hash and its `chars`."""
+
+    def described(content: Column, number: Column) -> Column:
+        return F.struct(number.alias("line"), F.xxhash64(content).alias("symbol"), F.length(content).alias("chars"))
+
+    lines = F.filter(F.transform(F.transform(F.split("text", "\n"), strip), described), lambda line: line.chars > 0)
+    texts = documents.where("doc_id IS NOT NULL").select(_document(), lines.alias("lines"))
+    return with_elements(texts, "lines", "described").select("document", "position", "described.*")
 
+
+def _stretches(lines: DataFrame) -> DataFrame:
+    """The `lines` of each `sequence` of neighbours that all occur more than once. No repeat reaches beyond one."""
     repeated = lookup(lines, lines.groupBy("symbol").count().where("count > 1").select("symbol"), "symbol", "inner")
-    skipped = F.col("position") - F.row_number().over(in_order)
-    stretch = Window.partitionBy("document", "skipped")
-    return repeated.withColumn("skipped", skipped).select(
-        F.struct("document", "skipped").alias("sequence"),
-        "position",
-        "symbol",
-        (F.max("position").over(stretch) - F.col("position") + 1).alias("remaining"),
-        "line",
-        "chars",
-    )
+    # A set shrinks a flood of equal rows before the shuffle, and holds no more than the lines of one text.
+    gathered = F.sort_array(F.collect_set(F.struct("position", "line", "symbol", "chars"))).alias("lines")
+    bounds = "filter(sequence(0, size(lines)), i -> NOT get(lines, i).position <=> get(lines, i - 1).position + 1)"
+    pieces = "transform(slice(bounds, 2, size(bounds)), (stop, i) -> slice(lines, bounds[i] + 1, stop - bounds[i]))"
+    cut = repeated.groupBy("document").agg(gathered).selectExpr("*", f"{bounds} AS bounds")
+    stretches = with_elements(cut.selectExpr("document", f"{pieces} AS pieces"), "pieces", "lines")
+    return stretches.selectExpr("struct(document, position AS stretch) AS sequence", "lines")
+
+
+def _first_copies(stretches: DataFrame) -> DataFrame:
+    """The symbols of the earliest of equal stretches. A later one has no suffix that did not start there before."""
+    earliest = F.min(F.struct("sequence", F.col("lines.symbol").alias("symbols"))).alias("first")
+    content = F.col("lines")[0]["symbol"], F.xxhash64("lines.symbol")
+    firsts = stretches.groupBy(*content).agg(earliest).select("first.*")
+    symbols = firsts.selectExpr("sequence", "size(symbols) AS size", "posexplode(symbols) AS (position, symbol)")
+    return symbols.selectExpr("sequence", "position", "symbol", "size - position AS remaining")
+
+
+def _maximal_matches(symbols: DataFrame) -> DataFrame:
+    """For every `sequence`, the `spans` from `start` up to `stop` that stand earlier too and cannot be extended."""
+    suffixes = sort_suffixes(symbols)
+    matches = longest_earlier_matches(suffixes, lcp_array(suffixes, symbols))
+    ends = matches.selectExpr("sequence", "position", "position + matched AS stop")
+    unmatched = symbols.where("position = 0").selectExpr("sequence", "position", "position AS stop")
+    # Of the matches that end at one place, all but the longest are only its tails.
+    spans = ends.union(unmatched).repartition("sequence").groupBy("sequence", "stop").agg(F.expr("min(position) start"))
+    return spans.groupBy("sequence").agg(F.expr("collect_list(if(start < stop, struct(start, stop), NULL)) AS spans"))
 
 
 def _later_runs(documents: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
     """Per affected `document`, the `runs` of lines from `first` to `last` that copy earlier ones, in order."""
-    lines = staged(_repeated_lines(documents), "repeated-lines")
-    suffixes = sort_suffixes(lines)
-    # A line's row and the row of its match are merged by the aggregate, which needs no shuffle of its own.
-    matched = (
-        lines.unionByName(longest_earlier_matches(suffixes, lcp_array(suffixes, lines)), allowMissingColumns=True)
-        .select("sequence.document", "position", "line", "chars", "matched")
-        .repartition("document")
-        .groupBy("document", "position")
-        .agg(*(F.zeroifnull(F.max(name)).alias(name) for name in ("line", "chars", "matched")))
-    )
-    in_order = Window.partitionBy("document").orderBy("position")
-    described = matched.withColumns(
-        {
-            "chars_so_far": F.sum("chars").over(in_order),
-            # A match that is one shorter than its predecessor's is only the tail of that.
-            "maximal": F.col("matched") >= F.greatest(F.lag("matched").over(in_order), F.lit(max(min_lines, 1))),
-        }
-    )
-    gathered = F.sort_array(F.collect_list(F.struct("line", "chars", "chars_so_far", "matched", "maximal")))
-
-    def run_from(line: Column, index: Column) -> Column:
-        last = F.col("lines")[index + line.matched - 1]
-        long_enough = last.chars_so_far - line.chars_so_far + line.chars >= min_chars
-        return F.when(line.maximal, F.when(long_enough, F.struct(line.line.alias("first"), last.line.alias("last"))))
-
-    runs = F.array_compact(F.transform("lines", run_from)).alias("runs")
-    return described.groupBy("document").agg(gathered.alias("lines")).select("document", runs).where("size(runs) > 0")
+
+    def run_of(span: Column) -> Column:
+        lines, length = F.col("lines"), span.stop - span.start
+        # Every line has a character, so the first `min_chars` of them decide whether the run has enough.
+        opening = F.slice(lines, span.start + 1, F.least(length, F.lit(max(min_chars, 0))))
+        chars = F.aggregate(opening, F.lit(0), lambda total, line: total + line.chars)
+        run = F.struct(lines[span.start].line.alias("first"), lines[span.stop - 1].line.alias("last"))
+        return F.when((length >= min_lines) & (chars >= min_chars), run)
+
+    stretches = staged(_stretches(staged(_hashed_lines(documents), "lines")), "stretches")
+    matches = _maximal_matches(staged(_first_copies(stretches), "distinct-stretches"))
+    # A stretch that is not in the suffix array repeats one that is, from end to end.
+    spans = F.expr("ifnull(spans, array(struct(0 AS start, size(lines) AS stop)))")
+    found = stretches.join(matches.hint("merge"), "sequence", "left")
+    runs = found.select("sequence.document", F.array_compact(F.transform(spans, run_of)).alias("runs"))
+    in_order = F.sort_array(F.flatten(F.collect_list("runs"))).alias("runs")
+    return runs.groupBy("document").agg(in_order).where("size(runs) > 0")
 
 
 def _without_runs(lines: Column) -> Column:

@@ -1,6 +1,7 @@
 import os
 import random
 
+from orderloom.llm import line_dedup
 from orderloom.llm.line_dedup import remove_repeated_lines
 from orderloom.llm.suffix_array import lcp_array, longest_earlier_matches, sort_suffixes
 from orderloom.sources.storage import staged
@@ -67,3 +68,19 @@ def test_later_copies_go_and_everything_else_stays(spark):
     assert {row[:2] for row in found} == {*expected.items(), *odd} and len(found) == len(texts) + 4
     assert [expected[n] for n in (1, 2, 3, 5, 6, 10)] == [texts[1], "B\n\nC", clean, passage, "again and again", ""]
     assert found[3][2:] == ([(2, 4)], "extra") and result.columns == [*given.columns, "removed_runs"]
+
+
+def test_a_flood_of_copies_enters_the_suffix_array_once(spark, monkeypatch):
+    sorted_lines = []
+
+    def counting_sort(symbols):
+        sorted_lines.append(symbols.count())
+        return sort_suffixes(symbols)
+
+    monkeypatch.setattr(line_dedup, "sort_suffixes", counting_sort)
+    footer = [f"line {n} of a footer that is long enough to be deleted alone" for n in range(40)]
+    texts = {n: "\n".join([f"own {n}", *footer]) for n in range(1, 300)} | {0: footer[7], 300: f"{footer[9]}\nown"}
+    found = remove_repeated_lines(documents(spark, [*texts.items(), *[(5, texts[5])] * 100]))
+    assert dict(tuples(found, "doc_id", "text")) == without_later_runs(texts, 1, 50)
+    # The footer, the repeated row with its first line, and the two lines that also stand alone.
+    assert sorted_lines == [40 + 41 + 2]
