@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.dates import iso_date
 from orderloom.functions.numbers import AMOUNT, PRICE, QUANTITY, read_number
+from orderloom.operators.key_filter import split_by_possible_key
 from orderloom.operators.relational import keep_greatest, lookup
 
 CUSTOMER_SCHEMA = (
@@ -43,6 +44,20 @@ def one_row_per_key(raw: DataFrame) -> DataFrame:
     return keep_greatest(empty_text_as_null(raw).where(F.isnotnull(key)), [key])
 
 
+def _without_reexports(raw: DataFrame) -> DataFrame:
+    """`one_row_per_key` of a large export, which is scanned twice in full and once for its keys.
+
+    Repeats are found on the keys alone, so only their rows are sorted and shuffled. That takes a broadcast bitmap; in
+    a session that allows no broadcast, all rows are compared.
+    """
+    if raw.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return one_row_per_key(raw)
+    key = raw.columns[0]
+    keyed = empty_text_as_null(raw).where(F.isnotnull(key))
+    contested, single = split_by_possible_key(keyed, keyed.groupBy(key).count().where("count > 1"), key)
+    return single.unionByName(one_row_per_key(contested))
+
+
 def dim_customers(raw_customers: DataFrame) -> DataFrame:
     """The customer dimension. Every value stays text, so postcodes and phone numbers keep leading zeros."""
     return one_row_per_key(raw_customers).selectExpr(
@@ -71,14 +86,14 @@ def dim_products(raw_products: DataFrame) -> DataFrame:
 
 def history_order_lines(raw_orders: DataFrame, raw_lines: DataFrame) -> DataFrame:
     """Typed ERP lines without re-exports, each with its header. A line whose header is missing stays."""
-    headers = one_row_per_key(raw_orders).select(
+    headers = _without_reexports(raw_orders).select(
         F.col("id_ordine").alias("order_id"),
         F.lit(True).alias("has_header"),
         F.col("riferimento_cliente").alias("customer_ref"),
         F.col("id_cliente").alias("customer_id"),
         typed("data_ordine").alias("order_date"),
     )
-    lines = one_row_per_key(raw_lines).select(
+    lines = _without_reexports(raw_lines).select(
         F.col("id_riga").alias("line_id"),
         F.col("id_ordine").alias("order_id"),
         F.col("codice_articolo").alias("product_code"),

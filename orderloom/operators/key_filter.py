@@ -17,3 +17,9 @@ def with_possible_key(rows: DataFrame, keys: DataFrame, key: str, name: str) ->
     bitmap = keys.groupBy(word).agg(F.bit_or(bit).alias("_bits"))
     flag = F.zeroifnull("_bits").bitwiseAND(bit) != 0
     return rows.select("*", word).join(F.broadcast(bitmap), "_word", "left").select(*rows.columns, flag.alias(name))
+
+
+def split_by_possible_key(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose `key` may be among `keys`, and those whose key is not. All rows of a key are on the same side."""
+    flagged = with_possible_key(rows, keys, key, "_possible")
+    return flagged.where("_possible").drop("_possible"), flagged.where("NOT _possible").drop("_possible")
