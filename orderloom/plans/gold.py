@@ -50,12 +50,13 @@ class GoldReport:
 
 
 def _laid_out(fact: DataFrame) -> DataFrame:
-    """The documents' lines in the ranges that upserts need, and the history in sized files, one folder a year.
+    """The documents' lines in the ranges that upserts need, and the history in one folder a year.
 
+    The history is written by the tasks that joined it to its headers, which keeps each order's lines side by side.
     The origin is a constant in each branch of the fact's plan, so each filter computes only its own branch.
     """
     rows = with_partition_columns(fact, FACT_PARTITIONS)
-    history = rows.where(f"NOT {OF_DOCUMENTS}").hint("rebalance", "date_id").withColumn(SEGMENT, F.lit("all"))
+    history = rows.where(f"NOT {OF_DOCUMENTS}").withColumn(SEGMENT, F.lit("all"))
     return in_new_segments(rows.where(OF_DOCUMENTS), list(FACT_PARTITIONS), FACT_KEY).unionByName(history)
 
 

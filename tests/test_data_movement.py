@@ -1,10 +1,19 @@
 """Jobs shuffle and write no more than they have to."""
 
-from orderloom.operators import bronze
+from pyspark.sql import functions as F
+
+from orderloom.operators import bronze, facts
+from orderloom.plans.gold import GoldTables
 from orderloom.sources.schemas import HISTORY_LINES, HISTORY_ORDERS
+from orderloom.vocabulary import FACT, HISTORY_ORIGIN
 from tests.samples import frame, tuples
 
 
+def ranges_per_file(spark, folder, number):
+    rows = spark.read.parquet(str(folder)).selectExpr("_metadata.file_path", f"int({number}) AS number")
+    return tuples(rows.groupBy("file_path").agg(F.min("number"), F.max("number"), F.count("*")).drop("file_path"))
+
+
 def test_only_reexported_history_rows_are_compared(spark, monkeypatch):
     headers = [(1, "PO-1", "C1", "2024-01-02"), (2, "PO-2", "C1", "2024-01-03"), (2, "PO-3", "C2", "2024-01-03")]
     once = [(n, 1, "DAD-10", "") for n in range(2_000)]
@@ -18,3 +27,11 @@ def test_only_reexported_history_rows_are_compared(spark, monkeypatch):
     expected = [changed.get(n, (n, "PO-1", None)) for n in range(2_000)]
     assert tuples(history, "line_id", "customer_ref", "description") == expected
     assert [rows.count() for rows in compared] == [2, 8]
+
+
+def test_history_lines_are_not_shuffled_to_be_written(spark, tmp_path):
+    values = {"line_id": "id", "order_date": "'2024-01-02'", "date_id": 20240102, "data_origin": f"'{HISTORY_ORIGIN}'"}
+    columns = (f"CAST({values.get(name, 'NULL')} AS {kind}) AS {name}" for name, kind in facts.FACT_TYPES.items())
+    gold = GoldTables(spark, str(tmp_path))
+    gold.replace(FACT, spark.range(0, 300, 1, 3).selectExpr(*columns))
+    assert ranges_per_file(spark, gold.tables.path(FACT), "line_id") == [(0, 99, 100), (100, 199, 100), (200, 299, 100)]
