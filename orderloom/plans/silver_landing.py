@@ -11,7 +11,7 @@ from orderloom.plans.inputs import Silver, load_masters, read_input
 from orderloom.plans.intake import process_orders, read_requests
 from orderloom.sources.keyed_table import KeyedTable
 from orderloom.sources.schemas import EXTRACTION_REPLIES, SCHEMAS, SILVER_CORRECTION, SILVER_VALIDATION
-from orderloom.sources.storage import staged
+from orderloom.sources.storage import PARQUET_CODEC, staged
 from orderloom.sources.tables import FolderTables
 
 
@@ -71,8 +71,8 @@ def run_silver_landing(
     spark: SparkSession, replies_location: str, masters_location: str, silver_folder: str, run_time: datetime
 ) -> DataFrame:
     """Validate and correct the orders among the replies and land them. Returns their outcomes."""
-    requests = staged(read_requests(read_input(spark, replies_location, EXTRACTION_REPLIES)), "requests")
+    requests = staged(read_requests(read_input(spark, replies_location, EXTRACTION_REPLIES)), "requests", PARQUET_CODEC)
     outcomes = process_orders(requests, load_masters(spark, masters_location))
-    outcomes = staged(outcomes.drop("customer", "catalog"), "outcomes")
+    outcomes = staged(outcomes.drop("customer", "catalog"), "outcomes", PARQUET_CODEC)
     SilverTables(spark, silver_folder).land(outcomes, run_time)
     return outcomes

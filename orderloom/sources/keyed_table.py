@@ -111,7 +111,8 @@ class KeyedTable:
         return in_new_segments(with_partition_columns(rows, self.partitions), list(self.partitions), self.key)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.sortWithinPartitions(*self._layout, *self.key).write.partitionBy(*self._layout)
+        writer = rows.sortWithinPartitions(*self._layout, *self.key).write.partitionBy(*self._layout)
+        return writer.option("compression", storage.PARQUET_CODEC)
 
     def _scan(self, folder: str, partitions: Sequence[str] = ()) -> DataFrame:
         schema = ", ".join([self.schema, *(f"{name} string" for name in self._layout)])

@@ -8,6 +8,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# Keys, text and JSON take far less room in this than in Snappy, which is Spark's default.
+PARQUET_CODEC = "zstd"
 
 
 def join_path(folder: str, *names: str) -> str:
@@ -115,13 +117,13 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def staged(rows: DataFrame, label: str) -> DataFrame:
+def staged(rows: DataFrame, label: str, codec: str | None = None) -> DataFrame:
     """Compute `rows` once into a Parquet table in shared storage.
 
     Unlike a checkpoint it is compressed, its readers scan only the columns that they use, and Spark knows its size.
     """
     folder = join_path(scratch_folder(rows.sparkSession, label), "rows")
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, compression=codec)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

@@ -1,12 +1,20 @@
 """Jobs shuffle and write no more than they have to."""
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from orderloom.operators import bronze, facts
 from orderloom.plans.gold import GoldTables
-from orderloom.sources.schemas import HISTORY_LINES, HISTORY_ORDERS
+from orderloom.plans.silver_landing import SilverTables
+from orderloom.sources.schemas import HISTORY_LINES, HISTORY_ORDERS, SILVER_VALIDATION
+from orderloom.sources.storage import PARQUET_CODEC, staged
 from orderloom.vocabulary import FACT, HISTORY_ORIGIN
-from tests.samples import frame, tuples
+from tests.samples import at, frame, order, report, tuples
+
+
+def codecs(rows):
+    files = (pq.read_metadata(path.removeprefix("file://")) for path in rows.inputFiles())
+    return {file.row_group(0).column(0).compression for file in files if file.num_rows}
 
 
 def ranges_per_file(spark, folder, number):
@@ -35,3 +43,12 @@ def test_history_lines_are_not_shuffled_to_be_written(spark, tmp_path):
     gold = GoldTables(spark, str(tmp_path))
     gold.replace(FACT, spark.range(0, 300, 1, 3).selectExpr(*columns))
     assert ranges_per_file(spark, gold.tables.path(FACT), "line_id") == [(0, 99, 100), (100, 199, 100), (200, 299, 100)]
+
+
+def test_silver_and_staged_rows_are_stored_compactly(spark, tmp_path):
+    rows = frame(spark, SILVER_VALIDATION, [("a", "a.pdf", "VALID", order(), report(), at(0))])
+    stored, validations = staged(rows, "orders", PARQUET_CODEC), SilverTables(spark, str(tmp_path)).validations
+    for _ in range(2):
+        validations.upsert(stored)
+        assert codecs(stored) == codecs(validations.read()) == {"ZSTD"}
+    assert tuples(validations.read()) == tuples(rows)
