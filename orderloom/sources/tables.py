@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from orderloom.sources.schemas import SCHEMAS
-from orderloom.sources.storage import exists, join_path
+from orderloom.sources.storage import PARQUET_CODEC, exists, join_path
 
 CATALOG_PREFIX = "catalog:"
 SEGMENT = "segment"
@@ -14,6 +14,8 @@ SEGMENT = "segment"
 
 def _replacing(rows: DataFrame, table_format: str, partition_by: Sequence[str]) -> DataFrameWriter:
     writer = rows.write.format(table_format).mode("overwrite").option("partitionOverwriteMode", "static")
+    if table_format == "parquet":
+        writer = writer.option("compression", PARQUET_CODEC)
     return writer.partitionBy(*partition_by) if partition_by else writer
 
 

@@ -8,7 +8,7 @@ from orderloom.plans.gold import GoldTables
 from orderloom.plans.silver_landing import SilverTables
 from orderloom.sources.schemas import HISTORY_LINES, HISTORY_ORDERS, SILVER_VALIDATION
 from orderloom.sources.storage import PARQUET_CODEC, staged
-from orderloom.vocabulary import FACT, HISTORY_ORIGIN
+from orderloom.vocabulary import DIM_CUSTOMERS, FACT, HISTORY_ORIGIN
 from tests.samples import at, frame, order, report, tuples
 
 
@@ -52,3 +52,10 @@ def test_silver_and_staged_rows_are_stored_compactly(spark, tmp_path):
         validations.upsert(stored)
         assert codecs(stored) == codecs(validations.read()) == {"ZSTD"}
     assert tuples(validations.read()) == tuples(rows)
+
+
+def test_gold_tables_are_stored_compactly(spark, masters, tmp_path):
+    gold = GoldTables(spark, str(tmp_path))
+    gold.replace(DIM_CUSTOMERS, masters.customers)
+    assert codecs(gold.read(DIM_CUSTOMERS)) == {"ZSTD"}
+    assert tuples(gold.read(DIM_CUSTOMERS)) == tuples(masters.customers)
