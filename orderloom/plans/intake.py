@@ -17,7 +17,7 @@ from orderloom.plans.erp_export import ErpExport
 from orderloom.plans.inputs import IndexedMasters, Masters, load_masters, read_input
 from orderloom.sources.keyed_table import KeyedTable
 from orderloom.sources.schemas import EXTRACTION_REPLIES, INBOX
-from orderloom.sources.storage import checkpointed, join_path, list_names, staged, write_marker
+from orderloom.sources.storage import PARQUET_CODEC, checkpointed, join_path, list_names, staged, write_marker
 from orderloom.vocabulary import ORDER
 
 _BY_DOCUMENT = ["document_id"]
@@ -52,7 +52,7 @@ class IntakeOutputs:
         """
 
         def record() -> tuple[DataFrame, DataFrame]:
-            stored = staged(outcomes, "outcomes")
+            stored = staged(outcomes, "outcomes", PARQUET_CODEC)
             decided = checkpointed(routing.dispositions(requests, stored))
             self.documents.upsert(decided)
             return stored, decided
@@ -96,7 +96,7 @@ def take_in_replies(delivery: DataFrame, masters: Masters, outputs: IntakeOutput
     """Publish one delivery of the reading agent's raw replies. Those that are out of date are not even parsed."""
     current = outputs.not_superseded(replies.latest_per_document(delivery))
     parsed = routing.route_requests(replies.parse_requests(current))
-    requests, indexed = run_together(outputs.spark, lambda: staged(parsed, "requests"), masters.indexed)
+    requests, indexed = run_together(outputs.spark, lambda: staged(parsed, "requests", PARQUET_CODEC), masters.indexed)
     outputs.publish(requests, process_orders(requests, indexed), run_time)
 
 

@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from orderloom.operators.key_filter import split_by_possible_key
 from orderloom.sources import storage
 
 # JSON that keeps null fields and microseconds, whatever the session's time zone.
@@ -46,9 +48,24 @@ class AppendLog:
         rows.write.save(self.path, self.file_format, "append", **self._options, **commit)
 
     def append_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Append the rows whose key is not there yet; null equals null."""
-        stored = self.read().select(*key)
-        self.append(rows.join(stored, [rows[name].eqNullSafe(stored[name]) for name in key], "left_anti"))
+        """Append the rows whose key is not there yet; null equals null.
+
+        Which rows are new is settled on the keys, so only the few that their bitmaps leave in doubt are shuffled.
+        Unless the log is new, `rows` is read three times.
+        """
+        if not storage.exists(self.spark, self.path):
+            self.append(rows)
+            return
+        keys = rows.select(*key, F.lit(False).alias("_stored")).union(self.read().select(*key, F.lit(True)))
+        seen = keys.groupBy(*key).agg(F.max("_stored").alias("_present"), (~F.min("_stored")).alias("_offered"))
+        digest = F.xxhash64(*(F.col(name).cast(kind) for name, kind in keys.dtypes if name in key))
+        offered = storage.staged(seen.where("_offered"), "offered-keys").withColumn("_digest", digest)
+        present = offered.where("_present")
+        wanted, _ = split_by_possible_key(rows.withColumn("_digest", digest), offered.where("NOT _present"), "_digest")
+        doubtful, new = split_by_possible_key(wanted, present, "_digest")
+        same_key = [F.col(f"doubtful.{name}").eqNullSafe(F.col(f"present.{name}")) for name in key]
+        cleared = doubtful.alias("doubtful").join(present.alias("present"), same_key, "left_anti")
+        self.append(new.unionByName(cleared).drop("_digest"))
 
     @property
     def _options(self) -> dict[str, str]:

@@ -1,15 +1,17 @@
 """Jobs shuffle and write no more than they have to."""
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
-from orderloom.operators import bronze, facts
+from orderloom.operators import bronze, facts, key_filter
 from orderloom.plans.gold import GoldTables
 from orderloom.plans.silver_landing import SilverTables
+from orderloom.sources.logs import AppendLog
 from orderloom.sources.schemas import HISTORY_LINES, HISTORY_ORDERS, SILVER_VALIDATION
 from orderloom.sources.storage import PARQUET_CODEC, staged
 from orderloom.vocabulary import DIM_CUSTOMERS, FACT, HISTORY_ORIGIN
-from tests.samples import at, frame, order, report, tuples
+from tests.samples import at, frame, order, report, settings, tuples
 
 
 def codecs(rows):
@@ -59,3 +61,20 @@ def test_gold_tables_are_stored_compactly(spark, masters, tmp_path):
     gold.replace(DIM_CUSTOMERS, masters.customers)
     assert codecs(gold.read(DIM_CUSTOMERS)) == {"ZSTD"}
     assert tuples(gold.read(DIM_CUSTOMERS)) == tuples(masters.customers)
+
+
+def test_new_rows_reach_a_large_log_without_a_shuffle(spark, tmp_path):
+    log = AppendLog(spark, str(tmp_path / "log"), "id bigint")
+    log.append(spark.range(0, 50, 1, 1))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        log.append_missing(spark.range(0, 300, 1, 3), ["id"])
+    assert ranges_per_file(spark, log.path, "id") == [(0, 49, 50), (50, 99, 50), (100, 199, 100), (200, 299, 100)]
+
+
+def test_full_bitmaps_neither_lose_nor_repeat_a_row_of_a_log(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(key_filter, "BITMAP_WORDS", 1)
+    schema, keys = "id int, version int, note string", [(n, version) for n in range(100) for version in (None, 1)]
+    log = AppendLog(spark, str(tmp_path / "log"), schema)
+    for note, offered in (("first", keys[::3]), ("second", keys[1:]), ("third", keys)):
+        log.append_missing(frame(spark, schema, [(*key, note) for key in offered]), ["id", "version"])
+    assert tuples(log.read()) == [(*key, "second" if n % 3 else "first") for n, key in enumerate(keys)]
