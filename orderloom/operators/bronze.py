@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.dates import iso_date
 from orderloom.functions.numbers import AMOUNT, PRICE, QUANTITY, read_number
+from orderloom.operators.facts import with_customer_columns
 from orderloom.operators.key_filter import split_by_possible_key
 from orderloom.operators.relational import keep_greatest, lookup
 
@@ -84,8 +85,11 @@ def dim_products(raw_products: DataFrame) -> DataFrame:
     )
 
 
-def history_order_lines(raw_orders: DataFrame, raw_lines: DataFrame) -> DataFrame:
-    """Typed ERP lines without re-exports, each with its header. A line whose header is missing stays."""
+def history_order_lines(raw_orders: DataFrame, raw_lines: DataFrame, customers: DataFrame | None = None) -> DataFrame:
+    """Typed ERP lines without re-exports, each with its header. A line whose header is missing stays.
+
+    With `customers` the lines also get `known_customer`, which is looked up once per header.
+    """
     headers = _without_reexports(raw_orders).select(
         F.col("id_ordine").alias("order_id"),
         F.lit(True).alias("has_header"),
@@ -93,6 +97,7 @@ def history_order_lines(raw_orders: DataFrame, raw_lines: DataFrame) -> DataFram
         F.col("id_cliente").alias("customer_id"),
         typed("data_ordine").alias("order_date"),
     )
+    checked = headers if customers is None else with_customer_columns(headers, customers)
     lines = _without_reexports(raw_lines).select(
         F.col("id_riga").alias("line_id"),
         F.col("id_ordine").alias("order_id"),
@@ -102,7 +107,7 @@ def history_order_lines(raw_orders: DataFrame, raw_lines: DataFrame) -> DataFram
         typed("prezzo_unitario").alias("unit_price"),
         typed("importo_riga").alias("amount"),
     )
-    return lookup(lines, headers, "order_id").selectExpr(
+    return lookup(lines, checked, "order_id").selectExpr(
         "line_id",
         "order_id",
         "has_header IS NOT NULL AS has_header",
@@ -114,4 +119,5 @@ def history_order_lines(raw_orders: DataFrame, raw_lines: DataFrame) -> DataFram
         "quantity",
         "unit_price",
         "amount",
+        *checked.drop(*headers.columns).columns,
     )

@@ -102,8 +102,8 @@ def document_lines(final_orders: DataFrame, run_time: datetime | None = None, ca
     )
 
 
-def history_lines(history: DataFrame) -> DataFrame:
-    """The ERP's order lines in the layout of `document_lines`."""
+def history_lines(history: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """The ERP's order lines in the layout of `document_lines`, with their `carried` columns."""
     return history.selectExpr(
         "string(line_id) AS line_id",
         f"concat('{HISTORY_KEY_PREFIX}', order_id) AS order_key",
@@ -117,14 +117,19 @@ def history_lines(history: DataFrame) -> DataFrame:
         "amount",
         "CAST(NULL AS timestamp) AS processed_at",
         *_constants(HISTORY_LABELS),
+        *carried,
     )
 
 
-def merge_origins(final_orders: DataFrame, history: DataFrame, run_time: datetime | None = None) -> DataFrame:
+def merge_origins(
+    final_orders: DataFrame, history: DataFrame, run_time: datetime | None = None, customers: DataFrame | None = None
+) -> DataFrame:
     """The lines of both origins, one per `line_id`; where both have an id, the document's line wins.
 
     A document's line id holds a hyphen, so it can equal a history id only as a negative number, which takes an
     empty document id. Checking the lines of that one document spares a shuffle of the whole fact.
+
+    With the `customers` that the history was checked against, the lines of both origins have `known_customer`.
     """
     lines = line_texts(json_object(final_orders, "order_json"), [])
     nameless = final_orders.where("document_id = ''").select(F.posexplode(lines))
@@ -133,7 +138,9 @@ def merge_origins(final_orders: DataFrame, history: DataFrame, run_time: datetim
     # The branches of a union get tasks by their bytes, which would leave the dear JSON parsing to very few.
     # Rebalancing the parsed lines gives it a stage of its own.
     of_documents = document_lines(final_orders, run_time).hint("rebalance", "order_key")
-    return of_documents.unionByName(history_lines(uncontested))
+    if customers is None:
+        return of_documents.unionByName(history_lines(uncontested))
+    return with_customer_columns(of_documents, customers).unionByName(history_lines(uncontested, ["known_customer"]))
 
 
 def with_product_columns(lines: DataFrame, products: DataFrame) -> DataFrame:
@@ -154,9 +161,14 @@ def price_drift(unit_price: Column, list_price: Column) -> Column:
 
 
 def to_fact(lines: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Fact rows: the lines with their date key and quality flags. Unmatched lines are flagged, not dropped."""
+    """Fact rows: the lines with their date key and quality flags. Unmatched lines are flagged, not dropped.
+
+    Lines that already have `known_customer` are not joined to the customers again.
+    """
     derived = {"date_id": date_key("order_date"), "is_incomplete": F.isnull("known_customer") | F.isnull("category")}
-    checked = with_customer_columns(with_product_columns(lines, products), customers)
+    checked = with_product_columns(lines, products)
+    if "known_customer" not in lines.columns:
+        checked = with_customer_columns(checked, customers)
     return checked.withColumns(derived).select(*FACT_TYPES)
 
 

@@ -100,7 +100,6 @@ def build_gold(
     """
     gold = GoldTables(spark, gold_location)
     masters = load_masters(spark, bronze_location)
-    history = load_history(spark, bronze_location)
     orders = silver.final_orders(*load_silver(spark, silver_location))
     if reviews_location:
         gated = governance.gate_warnings(orders, read_input(spark, reviews_location, OPERATOR_REVIEWS))
@@ -112,7 +111,10 @@ def build_gold(
         partial(_replace_and_count, gold, DIM_CUSTOMERS, masters.customers),
         partial(_replace_and_count, gold, DIM_PRODUCTS, masters.products),
     )
-    gold.replace(FACT, facts.to_fact(facts.merge_origins(orders, history.lines, run_time), *gold.masters()))
+    customers, products = gold.masters()
+    history = load_history(spark, bronze_location, customers)
+    lines = facts.merge_origins(orders, history.lines, run_time, customers)
+    gold.replace(FACT, facts.to_fact(lines, customers, products))
 
     # One narrow pass over the written fact yields both the date dimension and the counts.
     per_day = checkpointed(gold.read(FACT).groupBy("order_date", "data_origin").agg(*quality.quality_counts()))

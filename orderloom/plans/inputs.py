@@ -90,11 +90,14 @@ def load_silver(spark: SparkSession, location: str) -> Silver:
     return Silver(*(read_input(spark, location, name) for name in SILVER_TABLES))
 
 
-def load_history(spark: SparkSession, location: str) -> History:
-    """History is optional, but only its absence is: a file that cannot be read still fails the job."""
+def load_history(spark: SparkSession, location: str, customers: DataFrame | None = None) -> History:
+    """History is optional, but only its absence is: a file that cannot be read still fails the job.
+
+    With `customers` its lines also have `known_customer`.
+    """
     try:
         raw, available = [read_input(spark, location, name) for name in HISTORY_TABLES], True
     except MissingInput as missing:
         logger.warning("ERP history is unavailable, going on with documents only. %s", missing)
         raw, available = [no_rows(spark, SCHEMAS[name]) for name in HISTORY_TABLES], False
-    return History(bronze.history_order_lines(*raw), available)
+    return History(bronze.history_order_lines(*raw, customers), available)

@@ -5,13 +5,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderloom.operators import bronze, facts, key_filter
-from orderloom.plans.gold import GoldTables
+from orderloom.plans.gold import GoldTables, build_gold
 from orderloom.plans.silver_landing import SilverTables
 from orderloom.sources.logs import AppendLog
 from orderloom.sources.schemas import HISTORY_LINES, HISTORY_ORDERS, SILVER_VALIDATION
 from orderloom.sources.storage import PARQUET_CODEC, staged
 from orderloom.vocabulary import DIM_CUSTOMERS, FACT, HISTORY_ORIGIN
-from tests.samples import at, frame, order, report, settings, tuples
+from tests.samples import RUN_TIME, at, frame, order, report, settings, tuples, write_tables
 
 
 def codecs(rows):
@@ -78,3 +78,14 @@ def test_full_bitmaps_neither_lose_nor_repeat_a_row_of_a_log(spark, tmp_path, mo
     for note, offered in (("first", keys[::3]), ("second", keys[1:]), ("third", keys)):
         log.append_missing(frame(spark, schema, [(*key, note) for key in offered]), ["id", "version"])
     assert tuples(log.read()) == [(*key, "second" if n % 3 else "first") for n, key in enumerate(keys)]
+
+
+def test_the_history_meets_the_customers_once_per_order(spark, tmp_path, monkeypatch):
+    headers = [(0, "PO-1", "C1", "2024-01-02"), (1, "PO-2", "retired", "2024-01-03")]
+    lines = [(n, n % 3, "DAD-10", "Dado", "1", "3.40", "3.40") for n in range(300)]
+    data = write_tables(tmp_path / "in", {HISTORY_ORDERS: headers, HISTORY_LINES: lines})
+    asked, lookup = [], facts.lookup
+    monkeypatch.setattr(facts, "lookup", lambda rows, table, key: asked.append((key, rows)) or lookup(rows, table, key))
+    built = build_gold(spark, data, data, str(tmp_path / "gold"), RUN_TIME)
+    assert (built.history_lines, built.incomplete_history_lines) == (300, 200)
+    assert sum(rows.count() for key, rows in asked if key == "customer_id") == 2
